@@ -1,0 +1,126 @@
+"""The low-latency feed of session features, on Spark's state store under a bound on lateness.
+
+Unlike :mod:`cartsignal.streaming.sessions` it touches no table to answer a batch, but it drops events that
+fall behind the watermark, and each live session's distinct product ids must fit into one state row.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from cartsignal.functions.times import HOUR, MINUTE, micros, period_number, whole_seconds_between
+from cartsignal.operators.session_features import viewed_product
+from cartsignal.operators.stretches import IDLE_LIMIT
+from cartsignal.schemas import ADD_TO_CART
+from cartsignal.sources.stores import dated_table, with_event_date
+from cartsignal.sources.streams import Source, for_each_batch, interval
+from cartsignal.sources.tables import MicroBatch
+from cartsignal.streaming.sessions import session_events
+
+# Tasks receive this module's functions by value, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SPAN_FIELDS = ("started", "ended", "carts", "products")
+_SPAN = "started bigint, ended bigint, carts bigint, products array<string>"
+
+
+def feed_session_updates(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    lateness: timedelta = HOUR,
+    idle_limit: timedelta = IDLE_LIMIT,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append one cumulative feature row per touched session and micro-batch to a table."""
+    feed = dated_table(spark, output)
+
+    def append(updates: DataFrame, batch: MicroBatch) -> None:
+        # Written even on a retry, because the state store commits only once its output has been read.
+        draft = feed.stage(with_event_date(updates.withColumn("batch_id", F.lit(batch.batch_id).cast("long"))), cluster=False)
+        if not feed.has_applied(batch):
+            feed.commit(draft, batch=batch)
+
+    updates = session_updates(session_events(spark, source), lateness, idle_limit)
+    return for_each_batch(updates, append, checkpoint, every, output_mode="update")
+
+
+def session_updates(events: DataFrame, lateness: timedelta = HOUR, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The update-mode stream of session features. Lateness is judged to the minute."""
+    narrow = events.select(
+        "session_id",
+        period_number("event_timestamp", min(MINUTE, idle_limit)).alias("minute"),
+        F.unix_micros("event_timestamp").alias("time"),
+        F.col("event_type").eqNullSafe(ADD_TO_CART).cast("long").alias("carts"),
+        viewed_product().alias("product"),
+    )
+    return (
+        narrow.mapInArrow(_combine_minutes, f"session_id string, {_SPAN}")
+        .withColumn("event_timestamp", F.timestamp_micros("ended"))
+        .withWatermark("event_timestamp", interval(lateness))
+        .groupBy("session_id")
+        .applyInPandasWithState(
+            partial(_advance_session, idle_limit=micros(idle_limit)),
+            outputStructType="session_id string, started bigint, ended bigint, carts bigint, products bigint",
+            stateStructType=f"stretches array<struct<{_SPAN}>>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+        .select(
+            "session_id",
+            whole_seconds_between(F.timestamp_micros("started"), F.timestamp_micros("ended")).alias("session_duration_seconds"),
+            F.col("products").alias("distinct_products_viewed_count"),
+            F.col("carts").alias("add_to_cart_count"),
+            F.timestamp_micros("ended").alias("event_timestamp"),
+        )
+    )
+
+
+def _combine_minutes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce an input partition to a row per session and minute, so that a busy session shuffles little.
+
+    Spark allows no aggregation of its own in front of a stateful operator.
+    """
+    batches = list(batches)
+    if batches:
+        totals = [("time", "min"), ("time", "max"), ("carts", "sum"), ("product", "distinct")]
+        spans = pa.Table.from_batches(batches).group_by(["session_id", "minute"], use_threads=False).aggregate(totals)
+        spans = spans.select(["session_id", *map("_".join, totals)]).rename_columns(["session_id", *_SPAN_FIELDS])
+        yield from spans.to_batches()
+
+
+def _advance_session(
+    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState, idle_limit: int
+) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    watermark = state.getCurrentWatermarkMs() * 1000
+    arrived = (span for chunk in chunks for span in zip(*(chunk[name].tolist() for name in _SPAN_FIELDS)))
+    spans = [span for span in arrived if span[1] >= watermark]
+    if not spans:
+        return
+
+    stretches: list[list] = []
+    for started, ended, carts, products in sorted([*spans, *(state.get[0] if state.exists else ())], key=lambda span: span[0]):
+        if not stretches or started - stretches[-1][1] > idle_limit:
+            stretches.append([started, ended, 0, set()])
+        current = stretches[-1]
+        current[1:3] = max(current[1], ended), current[2] + carts
+        current[3].update(products)
+
+    # An earlier stretch is kept for as long as an event within the lateness bound could still bridge to it.
+    state.update(([(*totals, list(products)) for *totals, products in stretches if totals[1] + idle_limit >= watermark],))
+    started, ended, carts, products = stretches[-1]
+    state.setTimeoutTimestamp((ended + idle_limit) // 1000 + 1)
+    yield pd.DataFrame([(key[0], started, ended, carts, len(products))])
