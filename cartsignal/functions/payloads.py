@@ -60,7 +60,7 @@ def with_json_tokens(rows: DataFrame, name: str, text: Column, fields: Sequence[
     members = ", ".join(f"` {field}` string" for field in fields)
     parsed = _parse_followed_by('{"end":true}', text, f"struct<{members}, end boolean>")
     items = F.col(name)["items"]
-    is_object = F.col(name)["malformed"].isNull() & F.get(items, 1)["end"]
+    is_object = F.col(name)["malformed"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["end"]
     tokens = F.struct(*[F.get(items, 0)[f" {field}"].alias(field) for field in fields])
     return rows.withColumn(name, computed_once(parsed)).withColumn(
         name, computed_once(F.when(is_object, tokens))

@@ -173,13 +173,15 @@ def _range_openings(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
     opened = F.col("opened")
     return (
         steps.groupBy(*sample, "range")
-        .agg(F.sum("n").alias("n"), F.min("value").alias("low"))
+        .agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .repartition("column_name")
         .withColumns(
             {
                 "through": F.sum("n").over(so_far),
                 "sample_size": F.sum("n").over(whole_sample),
                 "next_low": F.min("low").over(later_ranges),
+                "baseline_min": F.min(F.when(F.col("is_baseline"), F.col("low"))).over(column),
+                "baseline_max": F.max(F.when(F.col("is_baseline"), F.col("high"))).over(column),
                 "opened": F.sequence(first_opened, last_opened),
             }
         )
@@ -189,6 +191,8 @@ def _range_openings(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
             opened.alias("range"),
             (F.col("through") - F.when(opened > F.col("range"), 0).otherwise(F.col("n"))).alias("n"),
             "sample_size",
+            "baseline_min",
+            "baseline_max",
             F.when(opened == F.col("range"), F.col("next_low")).alias("next_low"),
         )
     )
@@ -198,15 +202,24 @@ def _with_baseline_curve(steps: DataFrame) -> DataFrame:
     """Locate each step, and the end of its range, on the baseline's distribution function.
 
     ``x`` is measured from the start of the range, and ``area`` is the area under the function up to there.
+    A value outside the baseline's span is placed on its edge, with the rest of the way in ``overshoot``, so
+    that one group's outlier costs the other groups no precision.
     """
     so_far = Window.partitionBy("column_name", "range").orderBy("value")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     of_baseline = F.when(F.col("is_baseline"), F.col("n"))
-    low = F.min("value").over(whole)
+
+    def within_baseline(value: Column) -> Column:
+        return F.least(F.greatest(value, F.max("baseline_min").over(whole)), F.max("baseline_max").over(whole))
+
+    low = within_baseline(F.min("value").over(whole))
+    high = within_baseline(F.coalesce(F.max("next_low").over(whole), F.max("value").over(whole)))
+    place = within_baseline(F.coalesce("value", low))
     located = steps.withColumns(
         {
-            "x": F.zeroifnull(F.col("value") - low),
-            "end_x": F.coalesce(F.max("next_low").over(whole), F.max("value").over(whole)) - low,
+            "x": place - low,
+            "end_x": high - low,
+            "overshoot": F.zeroifnull(F.abs(F.col("value") - place)),
             "n_baseline": F.max(F.when(F.col("is_baseline"), F.col("sample_size"))).over(whole),
             "baseline_n": F.zeroifnull(F.sum(of_baseline).over(so_far.rangeBetween(0, 0))),
             "baseline_through": F.sum(of_baseline).over(so_far),
@@ -247,11 +260,12 @@ def _with_gaps(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
 
     gap_after = F.abs(F.col("baseline_through") / F.col("n_baseline") - level)
     gap_before = F.abs(baseline_below / F.col("n_baseline") - (F.col("through") - F.col("n")) / F.col("n_current"))
+    area = F.when(F.col("baseline_is_flat"), gap_after * (F.col("next_x") - F.col("x"))).otherwise(
+        after_minus_before_crossing("area") - level * after_minus_before_crossing("x")
+    )
     return steps.withColumns(
         {
             "gap": F.when(F.col("value").isNotNull(), F.greatest(gap_before, gap_after)),
-            "area_between": F.when(F.col("baseline_is_flat"), gap_after * (F.col("next_x") - F.col("x"))).otherwise(
-                after_minus_before_crossing("area") - level * after_minus_before_crossing("x")
-            ),
+            "area_between": area + F.col("overshoot") * F.col("n") / F.col("n_current"),
         }
     )

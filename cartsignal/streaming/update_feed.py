@@ -123,4 +123,4 @@ def _advance_session(
     state.update(([(*totals, list(products)) for *totals, products in stretches if totals[1] + idle_limit >= watermark],))
     started, ended, carts, products = stretches[-1]
     state.setTimeoutTimestamp((ended + idle_limit) // 1000 + 1)
-    yield pd.DataFrame([(key[0], started, ended, carts, len(products))])
+    yield pd.DataFrame([(key[0], started, ended, carts, len(products))], columns=["session_id", *_SPAN_FIELDS])
