@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartsignal.jobs import events, features, monitoring, promotion, rollout, store, training
 from cartsignal.sources.frames import cached
-from cartsignal.streaming import ingestion, monitors, serving, sessions, update_feed
+from cartsignal.streaming import ingestion, monitors, serving, sessions
 from cartsignal.verdicts import CheckFailed, Verdict
 from cartsignal.views import VIEWS, FeatureView
 
@@ -39,7 +39,7 @@ JOBS = (
     sessions.expire_sessions,
     sessions.append_updates,
     sessions.upsert_updates,
-    update_feed.feed_session_updates,
+    sessions.feed_session_updates,
     features.run_daily_user_features,
     features.backfill_user_features,
     features.update_user_features,
@@ -132,7 +132,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if settings is not None:
             required = parameter.default is parameter.empty
             hint = None if required else f"default: {parameter.default}"
-            command.add_argument(f"--{_dashed(name)}", required=required, default=argparse.SUPPRESS, help=hint, **settings)
+            command.add_argument(
+                f"--{_dashed(name)}", required=required, default=argparse.SUPPRESS, help=hint, **settings
+            )
 
 
 def _finish(result: DataFrame | Verdict | StreamingQuery | list[StreamingQuery] | None) -> None:
@@ -156,7 +158,11 @@ def _follow(queries: list[StreamingQuery]) -> None:
                 for progress in query.recentProgress:
                     if progress.numInputRows and progress.batchId > reported[query.id]:
                         reported[query.id] = progress.batchId
-                        counts = (f"{n} {name}" for row in progress.observedMetrics.values() for name, n in row.asDict().items())
+                        counts = (
+                            f"{n} {name}"
+                            for row in progress.observedMetrics.values()
+                            for name, n in row.asDict().items()
+                        )
                         print(", ".join([f"query {query.id} finished batch {progress.batchId}", *counts]))
             if all(ended):
                 return

@@ -1,18 +1,16 @@
 """Guards against NaN and infinity, which Spark orders above every number instead of ignoring."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_finite(name: str) -> Column:
-    return F.abs(F.col(name).cast("double")) < math.inf
+    return F.expr(f"abs(double(`{name}`)) < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The column as a double, with NaN and infinities turned into null and -0.0 into 0.0."""
-    return F.when(is_finite(name), F.col(name).cast("double") + 0.0)
+    return F.when(is_finite(name), F.expr(f"double(`{name}`) + 0D"))
 
 
 def nan_to_null(value: Column) -> Column:

@@ -25,7 +25,11 @@ def quarantine_rejects(spark: SparkSession, records: str, output: str) -> DataFr
 
 
 def replay_archive(
-    spark: SparkSession, archive: str, output: str, first_hour: datetime | None = None, last_hour: datetime | None = None
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    first_hour: datetime | None = None,
+    last_hour: datetime | None = None,
 ) -> DataFrame:
     """Validate archived records again and store the recovered events by hour, replacing only those hours."""
     events = ingestion.valid_events(read_archived_hours(spark, archive, first_hour, last_hour)).select(
@@ -69,7 +73,9 @@ def merge_events(spark: SparkSession, records: str, table: str, quarantine: str)
     parsed = materialize(parsed, "parsed-events")
     Table(spark, quarantine, key=incoming.columns).add(parsed.where(~usable).select(*incoming.columns))
 
-    ranked = dict.fromkeys(["server_timestamp", "sequence_number", *[name for name in fields if name not in _EVENT_IDENTITY]])
+    ranked = dict.fromkeys(
+        ["server_timestamp", "sequence_number", *[name for name in fields if name not in _EVENT_IDENTITY]]
+    )
     firsts = parsed.where(usable).groupBy(*_EVENT_IDENTITY).agg(F.min(F.struct(*ranked)).alias("first"))
     winners = firsts.select(*_EVENT_IDENTITY, "first.*").select(*fields)
     return add_unseen(dated_table(spark, table), winners, _EVENT_IDENTITY).read()

@@ -58,7 +58,9 @@ def backfill_user_features(
     rebuilt = user_features.daily_snapshots(user_features.pool_totals(totals, first_day, last_day), first_day, last_day)
     days = dates_between(first_day, last_day)
     history = _snapshot_table(spark, snapshots)
-    history.overwrite_partitions(rebuilt.select("user_id", "event_timestamp", *USER_VIEW.features, "snapshot_date"), days)
+    history.overwrite_partitions(
+        rebuilt.select("user_id", "event_timestamp", *USER_VIEW.features, "snapshot_date"), days
+    )
     return history.read(days).drop("snapshot_date")
 
 
@@ -71,7 +73,9 @@ def update_user_features(spark: SparkSession, events: str, state: str, snapshots
     history = _snapshot_table(spark, snapshots)
     previous = date.fromisoformat(stored.notes["run_date"]) if stored.version else None
     if previous is None or previous < run_date:
-        arrivals = read_table(spark, events, schemas.SILVER_EVENTS).where(F.col("server_timestamp") <= instant(run_date))
+        arrivals = read_table(spark, events, schemas.SILVER_EVENTS).where(
+            F.col("server_timestamp") <= instant(run_date)
+        )
         if previous is None:
             totals = user_features.dated_totals(arrivals)
         else:
@@ -106,7 +110,9 @@ def build_training_set(
         USER_VIEW: read_table(spark, user_history, USER_VIEW.schema),
         SESSION_VIEW: read_table(spark, session_history, SESSION_VIEW.schema),
     }
-    examples = retrieval.with_device_flags(retrieval.point_in_time_join(requests, "request_timestamp", histories)).select(
+    examples = retrieval.with_device_flags(
+        retrieval.point_in_time_join(requests, "request_timestamp", histories)
+    ).select(
         "request_id",
         "user_id",
         "session_id",

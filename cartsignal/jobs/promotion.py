@@ -71,13 +71,17 @@ def stage_model(
     A model that the table already holds is not added again.
     """
     of_name = versions.where(F.col("model_name") == model_name)
-    highest, own = of_name.agg(F.max("version"), F.max(F.when(F.col("run_id") == model.run_id, F.col("version")))).first()
+    highest, own = of_name.agg(
+        F.max("version"), F.max(F.when(F.col("run_id") == model.run_id, F.col("version")))
+    ).first()
     if own is not None:
         return own
     version = (highest or 0) + 1
     row = model.to_row() | {"model_name": model_name, "version": version, "test_auc": test_auc, "accepted": True}
     added = small_frame(versions.sparkSession, [row], f"{MODEL_VERSIONS}, accepted boolean")
-    _write_stages(registry.with_new_stage(versions.unionByName(added, allowMissingColumns=True)), versions.columns, output)
+    _write_stages(
+        registry.with_new_stage(versions.unionByName(added, allowMissingColumns=True)), versions.columns, output
+    )
     return version
 
 

@@ -19,7 +19,13 @@ from cartsignal.views import SESSION_VIEW, USER_VIEW
 
 
 def backfill_scores(
-    spark: SparkSession, requests: str, user_history: str, session_history: str, models: str, model_name: str, output: str
+    spark: SparkSession,
+    requests: str,
+    user_history: str,
+    session_history: str,
+    models: str,
+    model_name: str,
+    output: str,
 ) -> DataFrame:
     """Score past requests with the production model and the features of their time, replacing its old scores."""
     model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name)
@@ -30,7 +36,9 @@ def backfill_scores(
     scored = score_in_hindsight(read_table(spark, requests, schemas.PREDICTION_REQUESTS), histories, model)
     scores = Table(spark, output, partition_by="run_id")
     run_ids = [model.run_id] if model else []
-    scores.commit(scores.stage(scored.select("request_id", "run_id", "propensity"), cluster=False), replace_partitions=run_ids)
+    scores.commit(
+        scores.stage(scored.select("request_id", "run_id", "propensity"), cluster=False), replace_partitions=run_ids
+    )
     return scores.read(run_ids)
 
 
@@ -59,5 +67,7 @@ def check_canary(
     bake_minutes: int = canary.BAKE_PERIOD // MINUTE,
 ) -> Verdict:
     """Decide whether each endpoint's challenger stayed within its latency and error limits while baking."""
-    report = canary.canary_gate(read_table(spark, metrics, schemas.ENDPOINT_METRICS), end, bake_minutes * MINUTE, endpoints)
+    report = canary.canary_gate(
+        read_table(spark, metrics, schemas.ENDPOINT_METRICS), end, bake_minutes * MINUTE, endpoints
+    )
     return Verdict("a challenger is unhealthy", report, ~F.col("healthy"))

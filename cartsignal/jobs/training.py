@@ -85,7 +85,9 @@ def compare_settings(
         for fit in fits
     ]
     aucs = gates.auc_by_model(rows.where("is_validation"), "target", [fit.model for fit in fits])
-    report = small_frame(spark, figures, _SETTING_FIGURES).join(aucs.select("run_id", F.col("auc").alias("validation_auc")), "run_id")
+    report = small_frame(spark, figures, _SETTING_FIGURES).join(
+        aucs.select("run_id", F.col("auc").alias("validation_auc")), "run_id"
+    )
     report = materialize(report, "compared-settings")
     store = Runs(spark, runs)
     store.save(*fits)
@@ -114,7 +116,9 @@ def retrain_weekly(
     store = Runs(spark, runs)
     versions = Table(spark, models).read()
     rules = tuple(dict.fromkeys([*LABELLED_REQUEST_RULES, *TRAINABLE_RULES]))
-    training = features.build_training_set(spark, labels, user_history, session_history, f"{runs}/{run_id}/training_set", rules)
+    training = features.build_training_set(
+        spark, labels, user_history, session_history, f"{runs}/{run_id}/training_set", rules
+    )
     fit = store.load(run_id) or _fit_and_save(
         with_validation_flag(training, "request_id"), schemas.MODEL_INPUTS, settings, store, run_id, "schedule"
     )

@@ -107,7 +107,7 @@ class BinnedExamples:
                     growing.append([])
                 loss, *histograms = margins.summarise(finished, growing)
                 if finished:
-                    losses.append(float(loss) / self.n_validation)
+                    losses.append(loss / self.n_validation)
                     best_round = int(np.argmin(losses)) + 1
                     if not growing or len(losses) - best_round >= settings.patience:
                         break
@@ -123,7 +123,9 @@ class BinnedExamples:
         # A bucket excludes its upper end, while a split sends its threshold left.
         edges = [[-math.inf, *(math.nextafter(t, math.inf) for t in found), math.inf] for found in self._thresholds]
         bucketizer = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins, handleInvalid="keep")
-        doubles = {value: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for value, name in zip(values, self.inputs)}
+        doubles = {
+            value: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for value, name in zip(values, self.inputs)
+        }
         cells = (
             bucketizer.transform(examples.withColumns(doubles))
             .groupBy(

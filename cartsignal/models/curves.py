@@ -1,7 +1,7 @@
 """Replaying stored models tree by tree, to see where early stopping would have ended them."""
 
 from collections.abc import Sequence
-from functools import partial
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.models import kernels
 from cartsignal.models.boosting import DEFAULT_SETTINGS
-from cartsignal.models.ensemble import TreeEnsemble, with_margin_terms
+from cartsignal.models.ensemble import TreeEnsemble, input_columns
 from cartsignal.operators.metrics import SMALLEST_PROBABILITY
 
 # Equal losses can differ by this much when their partial sums are added in another order.
@@ -18,21 +18,22 @@ _SUMMATION_NOISE = 1e-14
 
 def loss_by_round(examples: DataFrame, models: Sequence[TreeEnsemble]) -> DataFrame:
     """The ``log_loss`` on labelled examples of each model's first ``round_number`` trees."""
-    run_ids = {f"_terms_{index}": model.run_id for index, model in enumerate(models)}
-    summed_loss = partial(kernels.summed_log_loss, clip=SMALLEST_PROBABILITY)
+    inputs = input_columns(examples, models)
+    names, shipped = list(inputs), {model.run_id: model.for_tasks() for model in models}
 
-    # Spark has no running sum along an array, and exploding would shuffle a row per example and tree.
     def sum_losses(batches):
-        for batch in filter(len, batches):
-            target = batch["target"].to_numpy().astype(float)
-            for column, run_id in run_ids.items():
-                margins = batch[column].flatten().to_numpy().reshape(len(batch), -1).cumsum(axis=1)[:, 1:]
-                losses = summed_loss(margins, target, 1 - target)
-                yield pa.record_batch({"run_id": [run_id], "n": [len(batch)], "losses": [losses]})
+        for batch in batches:
+            target = batch.column(0).to_numpy()
+            values = kernels.as_arrays(names, batch.columns[1:])
+            for run_id, model in shipped.items():
+                after_each_tree = islice(accumulate(kernels.margin_terms(model, values, len(batch))), 1, None)
+                losses = [kernels.summed_log_loss(z, target, 1 - target, SMALLEST_PROBABILITY) for z in after_each_tree]
+                yield pa.record_batch(
+                    {"run_id": [run_id], "n": [len(batch)], "losses": pa.array([losses], pa.list_(pa.float64()))}
+                )
 
     return (
-        with_margin_terms(examples, dict(zip(run_ids, models)))
-        .select("target", *run_ids)
+        examples.select("target", *inputs.values())
         .mapInArrow(sum_losses, "run_id string, n bigint, losses array<double>")
         .select("run_id", "n", F.posexplode("losses").alias("position", "loss"))
         .groupBy("run_id", (F.col("position") + 1).alias("round_number"))

@@ -1,17 +1,19 @@
-"""Boosted-tree classifiers as stored in the model table, and scoring with them as plain Spark SQL."""
+"""Boosted-tree classifiers as stored in the model table, and scoring with them.
+
+Scoring is a vectorised Arrow function. Trees written out as SQL conditions branch unpredictably on every
+row and take seconds to plan and compile, which makes them several times slower.
+"""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartsignal.functions.numbers import nan_to_null
-
-# Longer chains of additions nest too deeply for the planner's stack.
-_TERMS_PER_SUM = 50
+from cartsignal.models import kernels
 
 
 class Node(NamedTuple):
@@ -49,94 +51,40 @@ class TreeEnsemble:
         ]
         return {"run_id": self.run_id, "base_score": self.base_score, "nodes": nodes}
 
-    @property
-    def features(self) -> list[str]:
-        return sorted({node.feature for tree in self.trees for node in tree.values()} - {None})
-
-
-@dataclass(frozen=True, eq=False)
-class Scoring:
-    """A model applied to rows, with some inputs ``changed``; the score is null outside ``where``."""
+    def for_tasks(self) -> kernels.Model:
+        return self.base_score, [{number: tuple(node) for number, node in tree.items()} for tree in self.trees]
 
-    model: TreeEnsemble
-    changed: Mapping[str, Column] = field(default_factory=dict)
-    where: Column | None = None
+    @property
+    def features(self) -> set[str]:
+        return {node.feature for tree in self.trees for node in tree.values()} - {None}
 
 
 def with_score(rows: DataFrame, model: TreeEnsemble, name: str = "score") -> DataFrame:
-    return with_scores(rows, {name: Scoring(model)})
-
-
-def with_scores(rows: DataFrame, scorings: Mapping[str, Scoring]) -> DataFrame:
-    """Add a column per scoring, all in one pass without a shuffle. Works on streams too."""
-    inputs = _Inputs(rows)
-    scores = {}
-    for name, scoring in scorings.items():
-        leaves = _sum_sql(inputs.tree_sql(scoring))
-        score = 1 / (1 + F.exp(-(_base_score(scoring.model) + F.expr(leaves))))
-        scores[name] = score if scoring.where is None else F.when(scoring.where, score)
-    return inputs.project(scores)
-
-
-def with_margin_terms(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
-    """Add an array per model: its base score, then the value of the leaf reached in each tree."""
-    inputs = _Inputs(rows)
-    return inputs.project(
-        {
-            name: F.array(_base_score(model), *map(F.expr, inputs.tree_sql(Scoring(model))))
-            for name, model in models.items()
-        }
-    )
-
-
-class _Inputs:
-    """Converts each model input once per row, however many splits test it."""
-
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-        self._columns: dict[str, Column] = {}
-
-    def tree_sql(self, scoring: Scoring) -> list[str]:
-        """For each tree, a SQL expression for the value of the leaf that a row reaches."""
-        names = {feature: self._column_for(feature, scoring.changed.get(feature)) for feature in scoring.model.features}
-        return [_node_sql(tree, 1, names) for tree in scoring.model.trees]
-
-    def project(self, outputs: Mapping[str, Column]) -> DataFrame:
-        kept = [name for name in self._rows.columns if name not in outputs]
-        return self._rows.withColumns(self._columns).select(*kept, *[value.alias(name) for name, value in outputs.items()])
-
-    def _column_for(self, feature: str, changed: Column | None) -> str:
-        if changed is not None:
-            name, value = f"_changed_{len(self._columns)}", changed
-        else:
-            name, value = f"_input_{feature}", F.col(feature) if feature in self._rows.columns else F.lit(None)
-        self._columns[name] = nan_to_null(value)
-        return "`" + name.replace("`", "``") + "`"
-
-
-def _base_score(model: TreeEnsemble) -> Column:
-    # Whole-stage code generation would put all trees into one method, too long for the JIT compiler and
-    # five times slower. A lambda opts the projection out of it, and Spark then emits many short methods.
-    return F.transform(F.array(F.lit(model.base_score)), lambda value: value)[0]
-
-
-def _node_sql(tree: Mapping[int, Node], number: int, columns: Mapping[str, str]) -> str:
-    node = tree[number]
-    if node.feature is None:
-        return _double_sql(node.leaf_value)
-    left, right = (_node_sql(tree, child, columns) for child in (2 * number, 2 * number + 1))
-    value, threshold = columns[node.feature], _double_sql(node.threshold)
-    # A comparison with null takes the last branch.
-    if node.missing_left:
-        return f"if({value} > {threshold}, {right}, {left})"
-    return f"if({value} <= {threshold}, {left}, {right})"
-
-
-def _double_sql(value: float) -> str:
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-
-
-def _sum_sql(terms: Sequence[str]) -> str:
-    if len(terms) <= _TERMS_PER_SUM:
-        return f"({' + '.join(terms) or '0D'})"
-    return _sum_sql([_sum_sql(terms[start : start + _TERMS_PER_SUM]) for start in range(0, len(terms), _TERMS_PER_SUM)])
+    """Add the model's score, without a shuffle. Works on streams too."""
+    return rows.withColumn(name, scores(rows, [model])[0])
+
+
+def scores(rows: DataFrame, models: Sequence[TreeEnsemble], changed: Mapping[str, Column] | None = None) -> Column:
+    """An array with each model's score for a row of ``rows``, optionally with some inputs ``changed``."""
+    inputs = input_columns(rows, models, changed)
+    names, shipped = list(inputs), [model.for_tasks() for model in models]
+
+    # The first argument tells the length of the batch even if the models have no inputs.
+    @F.arrow_udf("array<double>")
+    def score_trees(*columns: pa.Array) -> pa.Array:
+        length = len(columns[0])
+        values = kernels.as_arrays(names, columns[1:])
+        margins = np.array([sum(kernels.margin_terms(model, values, length)) for model in shipped])
+        offsets = np.arange(length + 1, dtype=np.int32) * len(shipped)
+        return pa.ListArray.from_arrays(offsets, kernels.probability(margins).T.ravel())
+
+    return score_trees(F.lit(True), *inputs.values())
+
+
+def input_columns(
+    rows: DataFrame, models: Sequence[TreeEnsemble], changed: Mapping[str, Column] | None = None
+) -> dict[str, Column]:
+    """Every feature that one of the models tests, as a double; null if the rows have no such column."""
+    features = sorted({feature for model in models for feature in model.features})
+    given = {name: F.col(name) for name in features if name in rows.columns} | dict(changed or {})
+    return {name: given.get(name, F.lit(None)).cast("double") for name in features}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.models import registry
-from cartsignal.models.ensemble import Scoring, TreeEnsemble, with_scores
+from cartsignal.models.ensemble import TreeEnsemble, scores
 from cartsignal.operators import metrics
 from cartsignal.operators.metrics import FAILED, PASSED, SKIPPED
 from cartsignal.sources.frames import small_frame
@@ -48,20 +48,9 @@ def scores_by_model(
     probes: Mapping[str, Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """One row per input row and model: ``run_id``, ``score``, and per probe the score with its changed inputs."""
-    probes = probes or {}
-    scorings, results = {}, []
-    for index, model in enumerate(models):
-        columns = dict.fromkeys(["score", *probes], f"_score_{index}")
-        scorings[columns["score"]] = Scoring(model)
-        for name, changed in probes.items():
-            # A model cannot react to a column that it never looks at.
-            if changed.keys() & model.features:
-                columns[name] = f"_{name}_{index}"
-                scorings[columns[name]] = Scoring(model, changed)
-        results.append(F.struct(F.lit(model.run_id), *columns.values()))
-    result_type = f"struct<run_id string, {', '.join(f'{name} double' for name in ('score', *probes))}>"
-    per_model = F.array(*[result.cast(result_type) for result in results]).cast(f"array<{result_type}>")
-    return with_scores(rows, scorings).select(*keep, F.inline(per_model))
+    run_ids = F.lit([model.run_id for model in models]).cast("array<string>").alias("run_id")
+    columns = [scores(rows, models, changed).alias(name) for name, changed in {"score": {}, **(probes or {})}.items()]
+    return rows.select(*keep, F.inline(F.arrays_zip(run_ids, *columns)))
 
 
 def auc_by_model(rows: DataFrame, label: str, models: Sequence[TreeEnsemble]) -> DataFrame:
@@ -113,10 +102,14 @@ def head_to_head(
 
 def promotion_verdict(new_auc: Column, incumbent_auc: Column, margin: float = MIN_AUC_GAIN) -> list[Column]:
     """``prod_model_auc`` and ``is_better``, which is false if either AUC is unknown."""
-    return [incumbent_auc.alias("prod_model_auc"), (new_auc > incumbent_auc + margin).eqNullSafe(True).alias("is_better")]
+    return [
+        incumbent_auc.alias("prod_model_auc"), (new_auc > incumbent_auc + margin).eqNullSafe(True).alias("is_better")
+    ]
 
 
-def check_models(examples: DataFrame, models: Sequence[TreeEnsemble], checks: ModelChecks = DEFAULT_CHECKS) -> DataFrame:
+def check_models(
+    examples: DataFrame, models: Sequence[TreeEnsemble], checks: ModelChecks = DEFAULT_CHECKS
+) -> DataFrame:
     """One row per model: its ``overall_auc`` on labelled examples, its ``checks`` and ``model_passed``.
 
     Each check has a name, a measure and a status. It is skipped if the examples cannot decide it.

@@ -1,9 +1,10 @@
-"""The NumPy arithmetic that tasks apply to their own rows while a model is fitted or replayed."""
+"""The NumPy arithmetic that tasks apply to their own rows while a model is applied or fitted."""
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors need NumPy but not this package.
@@ -12,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VALUE_BINS = 64
 MISSING_BIN = VALUE_BINS
 
+# A stored model: its base score, and per tree the (feature, threshold, missing left, leaf value) of each node.
+Model = tuple[float, list[dict[int, tuple]]]
+
 # A split is (input, last bin that goes left, whether missing goes left). A tree under construction is a
 # list of levels with one split per node, or None where a node passes all its rows on to the left.
 Split = tuple[int, int, bool]
@@ -26,10 +30,25 @@ def probability(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
-def summed_log_loss(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray, clip: float) -> np.ndarray:
-    """The log loss summed along the first axis, with probabilities kept ``clip`` away from 0 and 1."""
+def as_arrays(names: Sequence[str], columns: Sequence[pa.Array]) -> dict[str, np.ndarray]:
+    """Double columns by name, with NaN for null."""
+    return {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
+
+
+def margin_terms(model: Model, inputs: Mapping[str, np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """What adds up to each row's margin: the base score, then the leaf that it reaches in each tree."""
+    base_score, trees = model
+    yield np.full(length, base_score)
+    for tree in trees:
+        leaves: list[float] = []
+        reached = _leaf_positions(tree, 1, inputs, leaves)
+        yield np.take(leaves, reached)
+
+
+def summed_log_loss(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray, clip: float) -> float:
+    """The total log loss, with probabilities kept ``clip`` away from 0 and 1."""
     scores = np.clip(probability(margins), clip, 1 - clip)
-    return -(positives @ np.log(scores) + negatives @ np.log(1 - scores))
+    return -float(np.sum(positives * np.log(scores) + negatives * np.log(1 - scores)))
 
 
 def to_blocks(cells: np.ndarray, base_score: float) -> Iterable[Block]:
@@ -70,6 +89,18 @@ def add_summaries(left: list, right: list) -> list:
     return [one + other for one, other in zip(left, right)]
 
 
+def _leaf_positions(tree: dict[int, tuple], number: int, inputs: Mapping[str, np.ndarray], leaves: list[float]):
+    """Append the leaves below a node to ``leaves``, and tell for each row which one it would reach."""
+    feature, threshold, missing_left, leaf_value = tree[number]
+    if feature is None:
+        leaves.append(leaf_value)
+        return np.min_scalar_type(len(tree)).type(len(leaves) - 1)
+    left, right = (_leaf_positions(tree, child, inputs, leaves) for child in (2 * number, 2 * number + 1))
+    # Any comparison with NaN is false. Arithmetic on small integers picks the side without branching.
+    goes_right = inputs[feature] > threshold if missing_left else ~(inputs[feature] <= threshold)
+    return left + (right - left) * goes_right
+
+
 def _route(bins: np.ndarray, levels: Levels) -> np.ndarray:
     """The node that each cell reaches below the last level, counted from the left."""
     nodes = np.zeros(bins.shape[1], np.min_scalar_type(1 << len(levels)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.models.ensemble import Scoring, TreeEnsemble, with_score, with_scores
+from cartsignal.models.ensemble import TreeEnsemble, scores, with_score
 from cartsignal.operators import retrieval
 from cartsignal.operators.experiments import variant
 from cartsignal.schemas import CHALLENGER, CHAMPION
@@ -12,7 +12,9 @@ from cartsignal.schemas import CHALLENGER, CHAMPION
 def with_propensity(rows: DataFrame, model: TreeEnsemble | None) -> DataFrame:
     """Add the model's ``run_id`` and its score as ``propensity``. Without a model, no row is answered."""
     if model is None:
-        return rows.limit(0).withColumns({"run_id": F.lit(None).cast("string"), "propensity": F.lit(None).cast("double")})
+        return rows.limit(0).withColumns(
+            {"run_id": F.lit(None).cast("string"), "propensity": F.lit(None).cast("double")}
+        )
     return with_score(rows.withColumn("run_id", F.lit(model.run_id)), model, "propensity")
 
 
@@ -37,9 +39,10 @@ def score_with_split(
     """Send a percentage of the keys to the challenger, if there is one, and score each row with its model."""
     if champion is None or challenger is None or challenger_weight == 0:
         return with_propensity(rows.withColumn("variant_name", F.lit(CHAMPION)), champion)
-    challenged = F.col("variant_name") == CHALLENGER
-    routed = rows.withColumn("variant_name", variant(key, challenger_weight)).withColumn(
-        "run_id", F.when(challenged, challenger.run_id).otherwise(champion.run_id)
+    chosen = (F.col("variant_name") == CHALLENGER).cast("int")
+    return rows.withColumn("variant_name", variant(key, challenger_weight)).withColumns(
+        {
+            "run_id": F.lit([champion.run_id, challenger.run_id])[chosen],
+            "propensity": scores(rows, [champion, challenger])[chosen],
+        }
     )
-    scorings = {"_champion": Scoring(champion, where=~challenged), "_challenger": Scoring(challenger, where=challenged)}
-    return with_scores(routed, scorings).withColumn("propensity", F.coalesce(*scorings)).drop(*scorings)

@@ -68,7 +68,9 @@ def canary_gate(
     if endpoints is None:
         names = metrics.select("endpoint_name")
     else:
-        names = small_frame(metrics.sparkSession, [{"endpoint_name": name} for name in endpoints], "endpoint_name string")
+        names = small_frame(
+            metrics.sparkSession, [{"endpoint_name": name} for name in endpoints], "endpoint_name string"
+        )
         metrics = metrics.where(F.col("endpoint_name").isin(*endpoints))
     baking = metrics.where((F.col("ts") >= instant(as_utc(end) - bake)) & (F.col("ts") < instant(end)))
     readings = (

@@ -1,7 +1,7 @@
 """Distances between the values of a baseline table and those of each group of a current table.
 
-Both sides are first reduced to a count per distinct value. The baseline is never copied per group, so the
-cost is that of the two lists of distinct values, however many groups there are.
+Both sides are first reduced to a count per distinct value. The baseline's counts are shuffled once, not once
+per group.
 """
 
 import math
@@ -9,9 +9,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartsignal.functions.numbers import finite
-from cartsignal.sources.frames import small_frame
+from cartsignal.operators import step_functions
+from cartsignal.operators.skew import SLICE, BusyKeys
+from cartsignal.sources.frames import as_struct, small_frame
 from cartsignal.sources.scratch import materialize
 
 # Each side's distribution function is then off by at most 1/1000 + 1/2000.
@@ -21,21 +24,38 @@ _SKETCH_ACCURACY = 2000
 
 def category_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n`` per group, ``column_name`` and ``value`` as text. Nulls are counted under a null value."""
-    return _value_counts(rows, {name: F.col(name).cast("string") for name in columns}, by)
+    return _counted(_observations(rows, {name: F.col(name).cast("string") for name in columns}, by))
 
 
 def compare_categories(baseline_counts: DataFrame, current_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column, from :func:`category_counts`: sizes, ``chi_square`` and ``js_distance``."""
-    sizes = _sizes(baseline_counts, current_counts, by)
-    key = [*by, "column_name"]
-    sums = (
-        current_counts.where(F.col("value").isNotNull())
-        .join(baseline_counts.withColumnRenamed("n", "baseline_n"), ["column_name", "value"], "left")
-        .transform(_join_on, sizes.select(*key, "n_baseline", "n_current"), key)
-        .groupBy(*key)
-        .agg(*_share_sums())
+    # As a struct, a null group joins like any other.
+    current = current_counts.select(F.struct(*by, "column_name").alias("group"), "column_name", "value", "n")
+    with_value = F.sum(F.when(F.isnotnull("value"), F.col("n")).otherwise(0))
+    baseline_sizes = baseline_counts.groupBy("column_name").agg(
+        F.sum("n").alias("baseline_rows"), with_value.alias("n_baseline"), F.count("value").alias("baseline_values")
+    )
+    sizes = current.groupBy("group").agg(F.sum("n").alias("n_rows"), with_value.alias("n_current"))
+
+    in_baseline = F.when(F.isnotnull("value"), F.zeroifnull("baseline_n"))
+    p, q = F.try_divide(in_baseline, "n_baseline"), F.try_divide("n", "n_current")
+    divergence = sum(F.when(share == 0, 0.0).otherwise(share * F.log(2 * share / (p + q))) for share in (p, q))
+    chi_square = (p - q) ** 2 * F.col("n_baseline") * F.try_divide("n_current", in_baseline + F.col("n"))
+    # Values that only the baseline has contribute in proportion to their share, so their total suffices.
+    unmatched = F.try_divide(F.col("n_baseline") - F.sum(in_baseline), "n_baseline")
+    return (
+        current.join(baseline_counts.withColumnRenamed("n", "baseline_n"), ["column_name", "value"], "left")
+        .join(baseline_sizes, "column_name")
+        .join(sizes, "group")
+        .groupBy(*sizes.columns, *baseline_sizes.drop("column_name").columns)
+        .agg(
+            (F.col("baseline_values") + F.count_if(in_baseline == 0)).alias("n_categories"),
+            (F.sum(chi_square) + unmatched * F.col("n_current")).alias("chi_square"),
+            F.sqrt(F.abs(F.sum(divergence) + unmatched * math.log(2)) / 2).alias("js_distance"),
+        )
+        .select("group.*", "*")
+        .drop("group", "baseline_values")
     )
-    return _with_share_distances(_join_on(sizes, sums, key))
 
 
 def compare_numbers(
@@ -43,31 +63,44 @@ def compare_numbers(
 ) -> DataFrame:
     """Per group and column, over finite values: the exact ``ks_statistic`` and ``wasserstein`` distance.
 
-    The figures of :func:`compare_categories` come along, for columns that turn out to have few values.
-    The number line is cut into ranges with equally many distinct values, each handled by one task.
+    The baseline's ``spread`` comes along, and so do the figures of :func:`compare_categories`, for columns
+    that turn out to have few values. A column with many distinct values is cut into slices of the number
+    line, each of which one task compares.
     """
+    key = [*by, "column_name"]
+    sample = [*key, "is_baseline"]
     values = {name: finite(name) for name in columns}
-    counts = (
-        _value_counts(current, values, by)
-        .withColumn("is_baseline", F.lit(False))
-        .unionByName(_value_counts(baseline, values).withColumn("is_baseline", F.lit(True)), allowMissingColumns=True)
+    observations = _observations(current, values, by).withColumn("is_baseline", F.lit(False))
+    observations = observations.unionByName(
+        _observations(baseline, values).withColumn("is_baseline", F.lit(True)), allowMissingColumns=True
     )
-    # The ranges come from a sample, so they are written down before they are used twice.
-    points = materialize(
-        counts.repartitionByRange("column_name", "value").withColumn("range", F.spark_partition_id()), "value-counts"
+    counts = materialize(_counted(observations), "value-counts")
+
+    # A bigint that never falls as the value rises, and that tells apart values of any magnitude.
+    position = (F.signum("value") * F.log1p(F.abs("value")) * 2.0**53).cast("long")
+    busy = BusyKeys.measure(counts, "column_name", position)
+    if busy:
+        steps = busy.with_slices(counts.withColumn("position", position), "position").select(*counts.columns, SLICE)
+        steps = steps.unionByName(_slice_openings(steps, sample), allowMissingColumns=True)
+    else:
+        steps = counts.withColumn(SLICE, F.lit(0))
+
+    summary = as_struct(step_functions.SUMMARY)
+    per_slice = steps.groupBy("column_name", SLICE).applyInArrow(
+        lambda rows: step_functions.compare_with_baseline(rows, key),
+        StructType([*counts.select(*key).schema, *summary]),
     )
-    key = [*by, "column_name"]
-    sample = [*key, "is_baseline"]
-    steps = points.where(F.col("value").isNotNull())
-    steps = steps.unionByName(_range_openings(steps, sample), allowMissingColumns=True)
-    sums = (
-        _with_gaps(_with_baseline_curve(steps), sample)
-        .where(~F.col("is_baseline"))
-        .groupBy(*key)
-        .agg(F.max("gap").alias("ks_statistic"), F.sum("area_between").alias("wasserstein"), *_share_sums())
+    return (
+        per_slice.groupBy(*key)
+        .agg(*[(F.max if name == "ks_statistic" else F.sum)(name).alias(name) for name in summary.names])
+        .withColumns(
+            {
+                "js_distance": F.sqrt(F.abs("divergence")),
+                "spread": F.sqrt(F.try_divide("squared_deviations", "n_baseline")),
+            }
+        )
+        .drop("divergence", "squared_deviations")
     )
-    sizes = _sizes(points.where("is_baseline"), points.where(~F.col("is_baseline")), by)
-    return _with_share_distances(_join_on(sizes, sums, key))
 
 
 def estimate_ks(baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -108,164 +141,58 @@ def estimate_ks(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
     )
 
 
-def _value_counts(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    counts = (
+def _observations(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    observations = (
         rows.select(*by, *[value.alias(name) for name, value in values.items()])
         .unpivot(list(by), list(values), "column_name", "value")
         .withColumn("n", F.lit(1))
     )
-    if not by:
-        # An empty table must still report each column.
-        columns = [{"column_name": name, "n": 0} for name in values]
-        counts = counts.union(small_frame(rows.sparkSession, columns, counts.schema.toNullable()))
-    return counts.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
-
-
-def _sizes(baseline_counts: DataFrame, current_counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    with_value = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
-    baseline = baseline_counts.groupBy("column_name").agg(
-        F.sum("n").alias("baseline_rows"), with_value.alias("n_baseline"), F.count("value").alias("baseline_values")
-    )
-    current = current_counts.groupBy(*by, "column_name").agg(F.sum("n").alias("n_rows"), with_value.alias("n_current"))
-    return current.join(baseline, "column_name")
-
+    if by:
+        return observations
+    # An empty table must still report each column.
+    columns = [{"column_name": name, "n": 0} for name in values]
+    return observations.union(small_frame(rows.sparkSession, columns, observations.schema.toNullable()).coalesce(1))
 
-def _join_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A left join in which a null group is a group like any other."""
-    right = right.select(F.struct(*key).alias("_key"), *right.drop(*key).columns)
-    return left.withColumn("_key", F.struct(*key)).join(right, "_key", "left").drop("_key")
 
+def _counted(observations: DataFrame) -> DataFrame:
+    return observations.groupBy(*observations.drop("n").columns).agg(F.sum("n").alias("n"))
 
-def _share_sums() -> list[Column]:
-    """Sums over the values of a current group, given ``n``, ``baseline_n`` and the two sides' sizes."""
-    baseline_n = F.when(F.col("value").isNotNull(), F.zeroifnull("baseline_n"))
-    p, q = F.try_divide(baseline_n, "n_baseline"), F.try_divide("n", "n_current")
-    divergence = sum(F.when(share == 0, 0.0).otherwise(share * F.log(2 * share / (p + q))) for share in (p, q)) / 2
-    return [
-        F.sum(divergence).alias("divergence"),
-        F.sum((p - q) ** 2 * F.col("n_baseline") * F.try_divide("n_current", baseline_n + F.col("n"))).alias("chi_square"),
-        F.sum(baseline_n).alias("baseline_matched"),
-        F.count_if(baseline_n == 0).alias("new_values"),
-    ]
 
-
-def _with_share_distances(sums: DataFrame) -> DataFrame:
-    # Values that only the baseline has contribute in proportion to their share, so their total suffices.
-    unmatched = F.try_divide(F.col("n_baseline") - F.col("baseline_matched"), "n_baseline")
-    return sums.withColumns(
-        {
-            "n_categories": F.col("baseline_values") + F.zeroifnull("new_values"),
-            "chi_square": F.col("chi_square") + unmatched * F.col("n_current"),
-            "js_distance": F.sqrt(F.abs(F.col("divergence") + unmatched * math.log(2) / 2)),
-        }
-    ).drop("baseline_values", "new_values", "divergence", "baseline_matched")
-
-
-def _range_openings(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
-    """A row without a value for each sample and range, whose ``n`` counts the sample's values below it."""
+def _slice_openings(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """A row without a value for each sample and slice, with what the slice must know about all the others."""
     column = Window.partitionBy("column_name")
     whole_sample = Window.partitionBy(*sample)
-    so_far = whole_sample.orderBy("range")
-    later_ranges = column.orderBy(F.desc("range")).rangeBetween(Window.unboundedPreceding, -1)
-    # A range in which the sample has values also opens the empty ones after it; the first, those before.
-    first_opened = F.when(F.row_number().over(so_far) == 1, F.min("range").over(column)).otherwise(F.col("range"))
-    last_opened = F.coalesce(F.lead("range").over(so_far) - 1, F.max("range").over(column))
+    so_far = whole_sample.orderBy(SLICE)
+    later_slices = column.orderBy(F.desc(SLICE)).rangeBetween(Window.unboundedPreceding, -1)
+    # A slice in which the sample has rows also opens the empty ones after it; the first, those before.
+    first_opened = F.when(F.row_number().over(so_far) == 1, 0).otherwise(F.col(SLICE))
+    last_opened = F.coalesce(F.lead(SLICE).over(so_far) - 1, F.max(SLICE).over(column))
     opened = F.col("opened")
     return (
-        steps.groupBy(*sample, "range")
-        .agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        steps.groupBy(*sample, SLICE)
+        .agg(
+            F.sum(F.when(F.isnotnull("value"), F.col("n")).otherwise(0)).alias("n"),
+            F.sum(F.col("n") * F.col("value")).alias("total"),
+            F.min("value").alias("low"),
+        )
         .repartition("column_name")
         .withColumns(
             {
                 "through": F.sum("n").over(so_far),
-                "sample_size": F.sum("n").over(whole_sample),
-                "next_low": F.min("low").over(later_ranges),
-                "baseline_min": F.min(F.when(F.col("is_baseline"), F.col("low"))).over(column),
-                "baseline_max": F.max(F.when(F.col("is_baseline"), F.col("high"))).over(column),
+                "size": F.sum("n").over(whole_sample),
+                "total": F.sum("total").over(whole_sample),
+                "next_low": F.min("low").over(later_slices),
                 "opened": F.sequence(first_opened, last_opened),
             }
         )
         .withColumn("opened", F.explode(opened))
         .select(
             *sample,
-            opened.alias("range"),
-            (F.col("through") - F.when(opened > F.col("range"), 0).otherwise(F.col("n"))).alias("n"),
-            "sample_size",
-            "baseline_min",
-            "baseline_max",
-            F.when(opened == F.col("range"), F.col("next_low")).alias("next_low"),
+            opened.alias(SLICE),
+            F.lit(0).alias("n"),
+            (F.col("through") - F.when(opened > F.col(SLICE), 0).otherwise(F.col("n"))).alias("below"),
+            "size",
+            F.try_divide("total", "size").alias("mean"),
+            F.when(opened == F.col(SLICE), F.col("next_low")).alias("next_low"),
         )
     )
-
-
-def _with_baseline_curve(steps: DataFrame) -> DataFrame:
-    """Locate each step, and the end of its range, on the baseline's distribution function.
-
-    ``x`` is measured from the start of the range, and ``area`` is the area under the function up to there.
-    A value outside the baseline's span is placed on its edge, with the rest of the way in ``overshoot``, so
-    that one group's outlier costs the other groups no precision.
-    """
-    so_far = Window.partitionBy("column_name", "range").orderBy("value")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    of_baseline = F.when(F.col("is_baseline"), F.col("n"))
-
-    def within_baseline(value: Column) -> Column:
-        return F.least(F.greatest(value, F.max("baseline_min").over(whole)), F.max("baseline_max").over(whole))
-
-    low = within_baseline(F.min("value").over(whole))
-    high = within_baseline(F.coalesce(F.max("next_low").over(whole), F.max("value").over(whole)))
-    place = within_baseline(F.coalesce("value", low))
-    located = steps.withColumns(
-        {
-            "x": place - low,
-            "end_x": high - low,
-            "overshoot": F.zeroifnull(F.abs(F.col("value") - place)),
-            "n_baseline": F.max(F.when(F.col("is_baseline"), F.col("sample_size"))).over(whole),
-            "baseline_n": F.zeroifnull(F.sum(of_baseline).over(so_far.rangeBetween(0, 0))),
-            "baseline_through": F.sum(of_baseline).over(so_far),
-            "end_through": F.sum(of_baseline).over(whole),
-        }
-    )
-    moment = F.sum(of_baseline * F.col("x"))
-    return located.withColumns(
-        {
-            "area": (F.col("baseline_through") * F.col("x") - moment.over(so_far)) / F.col("n_baseline"),
-            "end_area": (F.col("end_through") * F.col("end_x") - moment.over(whole)) / F.col("n_baseline"),
-        }
-    )
-
-
-def _with_gaps(steps: DataFrame, sample: Sequence[str]) -> DataFrame:
-    """Add the ``gap`` between the two functions at each step, and the ``area_between`` them until the next."""
-    own = Window.partitionBy("range", *sample).orderBy("value")
-    baseline_below = F.col("baseline_through") - F.col("baseline_n")
-    steps = steps.withColumns(
-        {
-            "n_current": F.max("sample_size").over(own),
-            "through": F.sum("n").over(own),
-            "next_x": F.coalesce(F.lead("x").over(own), "end_x"),
-            "next_area": F.coalesce(F.lead("area").over(own), "end_area"),
-            "baseline_is_flat": F.coalesce(F.lead(baseline_below).over(own), "end_through") == F.col("baseline_through"),
-        }
-    ).withColumn("level", F.col("through") / F.col("n_current"))
-    level = F.col("level")
-
-    # Until its next step a sample stays level, so the baseline lies below it up to one crossing, then above.
-    at_or_above = Window.partitionBy("column_name", "range").orderBy(F.desc("level"))
-
-    def after_minus_before_crossing(name: str) -> Column:
-        start, end = F.col(name), F.col(f"next_{name}")
-        crossing = F.greatest(start, F.least(end, F.min(F.when(F.col("is_baseline"), start)).over(at_or_above)))
-        return (end - crossing) - (crossing - start)
-
-    gap_after = F.abs(F.col("baseline_through") / F.col("n_baseline") - level)
-    gap_before = F.abs(baseline_below / F.col("n_baseline") - (F.col("through") - F.col("n")) / F.col("n_current"))
-    area = F.when(F.col("baseline_is_flat"), gap_after * (F.col("next_x") - F.col("x"))).otherwise(
-        after_minus_before_crossing("area") - level * after_minus_before_crossing("x")
-    )
-    return steps.withColumns(
-        {
-            "gap": F.when(F.col("value").isNotNull(), F.greatest(gap_before, gap_after)),
-            "area_between": area + F.col("overshoot") * F.col("n") / F.col("n_current"),
-        }
-    )

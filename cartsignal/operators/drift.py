@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cartsignal.functions import significance
-from cartsignal.functions.numbers import finite, is_binary
+from cartsignal.functions.numbers import is_binary
 from cartsignal.operators.distributions import category_counts, compare_categories, compare_numbers
 from cartsignal.schemas import MONITORED_FEATURES
 
@@ -172,7 +172,9 @@ def dataset_drift(
             F.max("n_rows").alias("n_rows"),
             n_tested.cast("int").alias("n_tested"),
             n_drifted.cast("int").alias("n_drifted"),
-            F.array_join(F.sort_array(F.collect_list(F.when(vote, F.col("column_name")))), ",").alias("drifted_features"),
+            F.array_join(F.sort_array(F.collect_list(F.when(vote, F.col("column_name")))), ",").alias(
+                "drifted_features"
+            ),
             ((n_drifted > 0) & (n_drifted >= rules.drifted_share * n_tested)).alias("dataset_drift"),
             F.sort_array(F.collect_list(F.struct("column_name", "method", "score", "drifted"))).alias("columns"),
         )
@@ -184,17 +186,12 @@ def _test(method: str, score: str) -> Column:
 
 
 def _numeric_tests(baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    spreads = baseline.agg(*[F.stddev_pop(finite(name)).alias(name) for name in columns])
     effective_size = F.try_divide("n_baseline", F.col("n_baseline") + F.col("n_current")) * F.col("n_current")
-    return (
-        _with_chi_square_p_value(compare_numbers(baseline, current, columns, by))
-        .join(spreads.unpivot([], list(columns), "column_name", "spread"), "column_name")
-        .withColumns(
-            {
-                "ks_p_value": significance.kolmogorov_p_value(F.col("ks_statistic") * F.sqrt(effective_size)),
-                "normalised_distance": F.col("wasserstein") / F.greatest("spread", F.lit(_SMALLEST_SPREAD)),
-            }
-        )
+    return _with_chi_square_p_value(compare_numbers(baseline, current, columns, by)).withColumns(
+        {
+            "ks_p_value": significance.kolmogorov_p_value(F.col("ks_statistic") * F.sqrt(effective_size)),
+            "normalised_distance": F.col("wasserstein") / F.greatest("spread", F.lit(_SMALLEST_SPREAD)),
+        }
     )
 
 

@@ -21,7 +21,9 @@ def evaluate_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advanced_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice, invariance and directional checks of every candidate."""
-    return promotion.check_models(spark, location(data_dir, "model_versions"), location(data_dir, "model_examples")).report
+    return promotion.check_models(
+        spark, location(data_dir, "model_versions"), location(data_dir, "model_examples")
+    ).report
 
 
 def accept_and_stage_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,9 @@ def head_to_head_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's held-out loss tree by tree, up to where early stopping ends."""
-    return curves.until_early_stop(curves.loss_by_round(labelled(_test_examples(spark, data_dir)), _candidates(spark, data_dir)))
+    return curves.until_early_stop(
+        curves.loss_by_round(labelled(_test_examples(spark, data_dir)), _candidates(spark, data_dir))
+    )
 
 
 def invariance_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ EXPORT_SINCE = datetime(2025, 3, 31, tzinfo=timezone.utc)
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that ingestion accepts, as a consumer of the published stream decodes them."""
     work = scratch_folder(spark, "ingestion")
-    streams.ingest_events(spark, location(data_dir, "raw_records"), f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    streams.ingest_events(
+        spark, location(data_dir, "raw_records"), f"{work}/output", f"{work}/checkpoint"
+    ).awaitTermination()
     fields = [*ingestion.RAW_EVENT_FIELDS, "processing_id", "server_timestamp"]
     published = ingestion.parse_events(streams.published_records(spark, f"{work}/output"), fields)
     return published.select("sequence_number", "partition_key", *fields)
@@ -31,7 +33,9 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record as the archive holds it, with its folder."""
-    return read_archive(spark, _archive(spark, data_dir)).select("sequence_number", "folder", "arrival_timestamp", "data")
+    return read_archive(spark, _archive(spark, data_dir)).select(
+        "sequence_number", "folder", "arrival_timestamp", "data"
+    )
 
 
 def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,9 @@ def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every raw record that ingestion refuses, and why."""
-    rejects = event_jobs.quarantine_rejects(spark, location(data_dir, "raw_records"), scratch_folder(spark, "quarantine"))
+    rejects = event_jobs.quarantine_rejects(
+        spark, location(data_dir, "raw_records"), scratch_folder(spark, "quarantine")
+    )
     return rejects.select("sequence_number", "arrival_timestamp", "reject_reason", "data")
 
 
@@ -96,5 +102,7 @@ def export_recent_purchases(spark: SparkSession, data_dir: str, since: datetime
 
 def _archive(spark: SparkSession, data_dir: str) -> str:
     work = scratch_folder(spark, "archiving")
-    streams.archive_records(spark, location(data_dir, "raw_records"), f"{work}/archive", f"{work}/checkpoint").awaitTermination()
+    streams.archive_records(
+        spark, location(data_dir, "raw_records"), f"{work}/archive", f"{work}/checkpoint"
+    ).awaitTermination()
     return f"{work}/archive"

@@ -16,7 +16,9 @@ from cartsignal.streaming import monitors
 def daily_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-column drift report, and whether it amounts to a call for retraining."""
     baseline, production = location(data_dir, "model_examples"), location(data_dir, "inference_log")
-    return monitoring.check_drift(spark, baseline, production, scratch_folder(spark, "drift-reports"), RUN_TIME.date()).report
+    return monitoring.check_drift(
+        spark, baseline, production, scratch_folder(spark, "drift-reports"), RUN_TIME.date()
+    ).report
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +65,6 @@ def event_lateness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return drift.as_baseline(load(spark, data_dir, "model_examples")), served_predictions(load(spark, data_dir, "inference_log"))
+    return drift.as_baseline(load(spark, data_dir, "model_examples")), served_predictions(
+        load(spark, data_dir, "inference_log")
+    )

@@ -27,7 +27,8 @@ def serve_request_stream(spark: SparkSession, data_dir: str, model_name: str = M
         output=f"{work}/output",
         checkpoint=f"{work}/checkpoint",
     ).awaitTermination()
-    return serving.responses(spark, f"{work}/output").drop("run_id", "user_found", "session_found")
+    answers = serving.responses(spark, f"{work}/output")
+    return answers.select("request_id", "user_id", "session_id", "propensity", "model_version", "variant_name")
 
 
 def backfill_request_scores(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:

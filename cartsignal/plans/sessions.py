@@ -20,7 +20,9 @@ def session_features_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt session history: running features at every moment a session had an event."""
-    return features.backfill_session_history(spark, location(data_dir, "silver_events"), scratch_folder(spark, "session-history"))
+    return features.backfill_session_history(
+        spark, location(data_dir, "silver_events"), scratch_folder(spark, "session-history")
+    )
 
 
 def session_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +69,6 @@ def upsert_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "online-sessions")
     source = location(data_dir, "session_feature_log")
     sessions.upsert_updates(spark, source, f"{work}/online", f"{work}/checkpoint").awaitTermination()
-    return sessions.online_sessions(spark, f"{work}/online").select("session_id", "entity_key", *_FEATURES_AND_TIME, "batch_id")
+    return sessions.online_sessions(spark, f"{work}/online").select(
+        "session_id", "entity_key", *_FEATURES_AND_TIME, "batch_id"
+    )

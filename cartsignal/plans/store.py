@@ -23,7 +23,9 @@ COMPACTION_CUTOFF = datetime(2025, 6, 1, tzinfo=timezone.utc)
 SERVED_FEATURES = ("user:lifetime_purchase_count", "user:avg_order_value_90d", "session:add_to_cart_count")
 
 
-def materialize_user_features(spark: SparkSession, data_dir: str, ends: Sequence[datetime] = MATERIALIZATION_ENDS) -> DataFrame:
+def materialize_user_features(
+    spark: SparkSession, data_dir: str, ends: Sequence[datetime] = MATERIALIZATION_ENDS
+) -> DataFrame:
     """The online user table as it stood after each of several incremental loads."""
     history, online = location(data_dir, "user_feature_log"), scratch_folder(spark, "online-users")
     states = [
@@ -41,7 +43,9 @@ def check_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published user history, which holds only the runs that passed validation."""
     work = scratch_folder(spark, "publishing")
-    return store.publish_feature_runs(spark, location(data_dir, "user_feature_log"), f"{work}/snapshots", f"{work}/held_back")
+    return store.publish_feature_runs(
+        spark, location(data_dir, "user_feature_log"), f"{work}/snapshots", f"{work}/held_back"
+    )
 
 
 def compact_user_history(spark: SparkSession, data_dir: str, cutoff: datetime = COMPACTION_CUTOFF) -> DataFrame:
@@ -53,7 +57,9 @@ def compact_user_history(spark: SparkSession, data_dir: str, cutoff: datetime =
 def point_in_time_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the user features that held at its time."""
     events = load(spark, data_dir, "silver_events").select("event_id", "user_id", "event_timestamp")
-    joined = retrieval.point_in_time_join(events, "event_timestamp", {USER_VIEW: load(spark, data_dir, "user_feature_log")})
+    joined = retrieval.point_in_time_join(
+        events, "event_timestamp", {USER_VIEW: load(spark, data_dir, "user_feature_log")}
+    )
     return joined.select(*events.columns, F.col("user_timestamp").alias("feature_timestamp"), *USER_VIEW.features)
 
 

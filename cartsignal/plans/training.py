@@ -33,7 +33,9 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leak-free training examples computed from the clickstream alone."""
     output = scratch_folder(spark, "training-set")
-    return features.build_training_set_from_events(spark, location(data_dir, "silver_events"), output).drop("session_started_at")
+    return features.build_training_set_from_events(spark, location(data_dir, "silver_events"), output).drop(
+        "session_started_at"
+    )
 
 
 def check_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def check_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline profile of the numeric training columns."""
-    return monitoring.profile_training_data(spark, location(data_dir, "model_examples"), scratch_folder(spark, "profile"))
+    return monitoring.profile_training_data(
+        spark, location(data_dir, "model_examples"), scratch_folder(spark, "profile")
+    )
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,9 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default against the scheduled hyperparameters, on one validation split."""
-    return training.compare_settings(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs")).drop("run_id")
+    return training.compare_settings(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs")).drop(
+        "run_id"
+    )
 
 
 def weekly_model_retraining(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
@@ -99,4 +105,6 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, holdout_from: datetime
 
 def train_from_events(spark: SparkSession, data_dir: str, holdout_from: datetime = HELD_OUT_SESSIONS_FROM) -> DataFrame:
     """The examples of recent sessions, scored by a model that was fitted on the earlier ones."""
-    return training.train_from_events(spark, location(data_dir, "silver_events"), scratch_folder(spark, "runs"), holdout_from)
+    return training.train_from_events(
+        spark, location(data_dir, "silver_events"), scratch_folder(spark, "runs"), holdout_from
+    )

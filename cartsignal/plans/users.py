@@ -23,7 +23,9 @@ def user_purchase_features(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def preferred_product_category(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Each buyer's most purchased category, and how strong that preference is."""
-    users = user_features.user_features(load(spark, data_dir, "silver_events"), load(spark, data_dir, "product_catalog"), as_of)
+    users = user_features.user_features(
+        load(spark, data_dir, "silver_events"), load(spark, data_dir, "product_catalog"), as_of
+    )
     return users.select("user_id", "preferred_product_category", "preferred_purchases", "categorised_purchases")
 
 
@@ -55,11 +57,15 @@ def user_features_backfill(
     )
 
 
-def user_features_incremental(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = INCREMENTAL_RUNS) -> DataFrame:
+def user_features_incremental(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = INCREMENTAL_RUNS
+) -> DataFrame:
     """The snapshots of consecutive daily runs, each built from stored totals and the day's arrivals."""
     work = scratch_folder(spark, "incremental-user-features")
     events = location(data_dir, "silver_events")
-    snapshots = [features.update_user_features(spark, events, f"{work}/state", f"{work}/snapshots", day) for day in run_dates]
+    snapshots = [
+        features.update_user_features(spark, events, f"{work}/state", f"{work}/snapshots", day) for day in run_dates
+    ]
     return reduce(DataFrame.union, snapshots).select(
         F.col("event_timestamp").alias("run_time"), "user_id", *user_features.PURCHASE_FEATURES
     )

@@ -47,18 +47,18 @@ PREDICTION_REQUESTS = """
     request_id bigint, user_id string, session_id string, device_type string,
     request_timestamp timestamp, target int"""
 
-_FEATURE_COLUMNS = """
+FEATURE_COLUMNS = """
     lifetime_purchase_count bigint, avg_order_value_90d double, days_since_last_purchase bigint,
     session_duration_seconds bigint, distinct_products_viewed_count bigint, add_to_cart_count bigint,
     device_type_mobile int, device_type_desktop int, preferred_product_category string"""
 
 MODEL_EXAMPLES = f"""
-    example_id bigint, subset string, session_uuid bigint, {_FEATURE_COLUMNS},
+    example_id bigint, subset string, session_uuid bigint, {FEATURE_COLUMNS},
     propensity double, target int"""
 
 INFERENCE_LOG = f"""
     prediction_id bigint, logged_at timestamp, user_id string, session_id string, variant_name string,
-    model_version string, {_FEATURE_COLUMNS}, propensity double, converted int"""
+    model_version string, {FEATURE_COLUMNS}, propensity double, converted int"""
 
 TREE_NODES = """array<struct<
     tree int, node int, feature string, threshold double, missing_left boolean, leaf_value double>>"""

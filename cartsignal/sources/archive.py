@@ -40,7 +40,9 @@ def archive_batch(records: DataFrame, archive: str, batch: MicroBatch) -> None:
     if not files.exists(spark, marker):
         attempt = uuid.uuid4().hex
         error = F.when(base64_text(F.col("data")).isNull(), BAD_ENCODING)
-        sorted_in = records.withColumn("lot", F.concat_ws("/", F.unix_micros(period_start("arrival_timestamp", HOUR)), error))
+        sorted_in = records.withColumn(
+            "lot", F.concat_ws("/", F.unix_micros(period_start("arrival_timestamp", HOUR)), error)
+        )
         writer = clustered_by(sorted_in, "lot").write.partitionBy("lot").options(**LOSSLESS_JSON)
         writer.json(f"{staging}/{attempt}", compression="gzip")
         files.create_text(spark, marker, attempt)

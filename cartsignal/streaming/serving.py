@@ -12,15 +12,15 @@ from cartsignal.models.registry import serving_model
 from cartsignal.models.serving import score_online
 from cartsignal.operators.ingestion import all_present, filter_events
 from cartsignal.operators.labels import with_next_purchase
-from cartsignal.sources.frames import as_struct, cached
+from cartsignal.sources.frames import as_struct
 from cartsignal.sources.stores import dated_table, distinct_dates, online_table, with_event_date
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
 from cartsignal.views import SESSION_VIEW, USER_VIEW
 
-RESPONSES = """
+RESPONSES = f"""
     request_id bigint, user_id string, session_id string, propensity double, model_version string,
-    variant_name string, run_id string, user_found boolean, session_found boolean"""
+    variant_name string, run_id string, user_found boolean, session_found boolean, {schemas.FEATURE_COLUMNS}"""
 
 OUTCOME_HORIZON = timedelta(hours=24)
 
@@ -62,13 +62,13 @@ def serve_requests(
         set_aside.add(requests.withColumn("reason", reason).where(reason.isNotNull()), batch)
         scored = score_online(requests.where(complete), {view: table.read() for view, table in online.items()}, model)
         stamped = scored.withColumns({"model_version": F.lit(model_version), "variant_name": F.lit(variant_name)})
-        answered.add(stamped.select(*as_struct(RESPONSES).names), batch)
+        answered.add(stamped.to(as_struct(RESPONSES)), batch)
 
     return for_each_batch(read_stream(spark, source, schemas.PREDICTION_REQUESTS), answer, checkpoint, every)
 
 
 def responses(spark: SparkSession, output: str) -> DataFrame:
-    """The answers of :func:`serve_requests`."""
+    """The answers of :func:`serve_requests`, each with the model and the features behind it."""
     return Table(spark, f"{output}/responses", RESPONSES).read()
 
 
@@ -96,14 +96,18 @@ def match_outcomes(
 
     def label(arrivals: DataFrame, batch: MicroBatch) -> None:
         is_prediction = F.col("prediction_id").isNotNull()
-        new_purchases = with_event_date(arrivals.where(~is_prediction).select("session_id", "event_timestamp").distinct())
+        new_purchases = with_event_date(
+            arrivals.where(~is_prediction).select("session_id", "event_timestamp").distinct()
+        )
         purchases.add(new_purchases, batch)
 
         open_questions = arrivals.where(is_prediction).select(*_PREDICTION)
         log_dates = distinct_dates(open_questions, utc_date("logged_at"))
         if outcomes.partitions:
             reopened_dates = nearby(distinct_dates(new_purchases, "event_date"), -1)
-            waiting = outcomes.read(reopened_dates).join(new_purchases.select("session_id").distinct(), "session_id", "left_semi")
+            waiting = outcomes.read(reopened_dates).join(
+                new_purchases.select("session_id").distinct(), "session_id", "left_semi"
+            )
             open_questions = open_questions.unionByName(waiting.select(*_PREDICTION))
             log_dates |= reopened_dates
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import DAY, HOUR, micros
@@ -36,7 +36,7 @@ class Changes:
 
 
 class SessionState:
-    """The stretches of all sessions. Its clock is the latest event time seen, in epoch microseconds."""
+    """The stretches of all sessions, kept at a path beside the query's checkpoint."""
 
     def __init__(
         self,
@@ -49,6 +49,11 @@ class SessionState:
         self._idle_limit = idle_limit
         self._release_every = release_every
 
+    def is_later_than(self, lateness: timedelta) -> Column:
+        """Whether an event is further than that behind the clock, which is the latest event time taken in."""
+        clock = self._table.notes.get("clock")
+        return F.lit(False) if clock is None else F.unix_micros("event_timestamp") < clock - micros(lateness)
+
     def open_stretches(self) -> DataFrame:
         return stretches.stretch_features(self._table.read([_OPEN]))
 

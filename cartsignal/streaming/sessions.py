@@ -1,4 +1,4 @@
-"""Live session features and the tables they feed. No event is lost as late, whatever the order of arrival."""
+"""Live session features and the tables they feed."""
 
 from datetime import timedelta
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartsignal.functions.times import HOUR
 from cartsignal.operators.ingestion import usable_events
 from cartsignal.operators.latest import latest_per_key
 from cartsignal.operators.retrieval import entity_key
 from cartsignal.operators.stretches import IDLE_LIMIT
 from cartsignal.schemas import PROCESSED_RECORDS, SESSION_FEATURE_LOG, SILVER_EVENTS
+from cartsignal.sources.frames import cached
 from cartsignal.sources.stores import add_unseen, dated_table, online_table, with_event_date
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
 from cartsignal.sources.tables import MicroBatch, Table
@@ -23,12 +25,6 @@ _EXPIRED_SESSIONS = """
     distinct_products_viewed_count bigint, add_to_cart_count bigint, is_expired boolean, batch_id bigint"""
 
 
-def session_events(spark: SparkSession, source: Source) -> DataFrame:
-    """The fields of the processed stream that session features are made from."""
-    records = read_stream(spark, source, PROCESSED_RECORDS)
-    return usable_events(records, required=["session_id", "event_timestamp"], optional=["event_type", "product_id"])
-
-
 def track_sessions(
     spark: SparkSession,
     source: Source,
@@ -40,7 +36,8 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each session's features current in an online table, and append every update to a history.
 
-    A pause longer than ``idle_limit`` starts the session afresh.
+    A pause longer than ``idle_limit`` starts the session afresh. The online table always looks as if the
+    events had come in order, however late one of them is.
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
     # Ranked by event time, so that a late event of an earlier stretch cannot displace the current one.
@@ -49,19 +46,13 @@ def track_sessions(
 
     def update(events: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
-            touched = changes.touched.select(
-                "session_id",
-                *SESSION_VIEW.features,
-                F.col("ended_at").alias("event_timestamp"),
-                F.lit(batch.batch_id).cast("long").alias("batch_id"),
-            )
-            updates = latest_per_key(touched, ["session_id"], ["event_timestamp"])
-            history_rows.add(with_event_date(updates), batch)
-            online_rows.add(updates, batch)
+            with cached(_updates(changes, batch)) as updates:
+                online_rows.add(updates, batch)
+                history_rows.add(with_event_date(updates), batch)
 
         state.take_in(events, batch, publish)
 
-    return for_each_batch(session_events(spark, source), update, checkpoint, every)
+    return for_each_batch(_session_events(spark, source), update, checkpoint, every)
 
 
 def track_sessions_from_raw(
@@ -86,6 +77,35 @@ def online_sessions(spark: SparkSession, online: str) -> DataFrame:
     return online_table(spark, online, SESSION_VIEW).read().withColumn("entity_key", entity_key(SESSION_VIEW))
 
 
+def feed_session_updates(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    lateness: timedelta = HOUR,
+    idle_limit: timedelta = IDLE_LIMIT,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append one cumulative feature row per touched session and micro-batch to ``<output>/updates``.
+
+    Events more than ``lateness`` behind those of earlier batches go to ``<output>/late`` and are not
+    counted. In return, the feed never revises the distant past and a batch reads only recent state.
+    """
+    state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
+    feed, late = dated_table(spark, f"{output}/updates"), Table(spark, f"{output}/late")
+
+    def update(events: DataFrame, batch: MicroBatch) -> None:
+        def publish(changes: Changes) -> None:
+            feed.add(with_event_date(_updates(changes, batch)), batch)
+
+        too_late = state.is_later_than(lateness)
+        with cached(events):
+            late.add(events.where(too_late), batch)
+            state.take_in(events.where(~too_late), batch, publish)
+
+    return for_each_batch(_session_events(spark, source), update, checkpoint, every)
+
+
 def expire_sessions(
     spark: SparkSession,
     source: Source,
@@ -111,7 +131,9 @@ def expire_sessions(
         state.take_in(events, batch, publish)
 
     events = read_stream(spark, source, SILVER_EVENTS)
-    return for_each_batch(events.select("session_id", "event_timestamp", "event_type", "product_id"), update, checkpoint, every)
+    return for_each_batch(
+        events.select("session_id", "event_timestamp", "event_type", "product_id"), update, checkpoint, every
+    )
 
 
 def expired_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -140,5 +162,21 @@ def upsert_updates(
     return for_each_batch(updates, online_table(spark, online, SESSION_VIEW).add, checkpoint, every)
 
 
+def _session_events(spark: SparkSession, source: Source) -> DataFrame:
+    records = read_stream(spark, source, PROCESSED_RECORDS)
+    return usable_events(records, required=["session_id", "event_timestamp"], optional=["event_type", "product_id"])
+
+
+def _updates(changes: Changes, batch: MicroBatch) -> DataFrame:
+    """A row of the session view for each session that a batch touched, from the last stretch it touched."""
+    touched = changes.touched.select(
+        "session_id",
+        *SESSION_VIEW.features,
+        F.col("ended_at").alias("event_timestamp"),
+        F.lit(batch.batch_id).cast("long").alias("batch_id"),
+    )
+    return latest_per_key(touched, ["session_id"], ["event_timestamp"])
+
+
 def _expired_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _EXPIRED_SESSIONS, key=["session_id", "started_at"], newest_by=["batch_id", "is_expired"])

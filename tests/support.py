@@ -3,6 +3,7 @@
 import base64
 import json
 import math
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -76,6 +77,17 @@ def features_by_hand(events) -> tuple[int, int, int]:
     )
 
 
+def stretches_by_hand(events) -> list[list[dict]]:
+    """The events of each session in order, cut wherever they pause for over a day."""
+    by_session = defaultdict(list)
+    for row in sorted(events, key=lambda row: row["event_timestamp"]):
+        stretches = by_session[row["session_id"]]
+        if not stretches or row["event_timestamp"] - stretches[-1][-1]["event_timestamp"] > timedelta(days=1):
+            stretches.append([])
+        stretches[-1].append(row)
+    return [stretch for stretches in by_session.values() for stretch in stretches]
+
+
 def auc_by_hand(scored) -> float | None:
     """The share of ordered pairs among (score, label) rows, ties counting half."""
     scores, labels = np.array(list(scored)).T
@@ -155,7 +167,9 @@ def _as_dicts(schema, rows) -> list[dict]:
 def _sort_key(row: tuple) -> list:
     # Floats come last, so that noise in their final digits cannot reorder rows that differ elsewhere.
     exact = [(0,) if value is None else (1,) if isinstance(value, float) else (1, value) for value in row]
-    return [exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]]
+    return [
+        exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    ]
 
 
 def _close(got, wanted) -> bool:

@@ -28,5 +28,7 @@ def test_a_failed_check_has_its_own_status_and_a_crash_raises(spark, work):
 
 def test_a_stream_reports_the_counts_of_each_batch(spark, work, capsys):
     source = deliver(f"{work}/raw", schemas.RAW_RECORDS, [raw_record(1, raw_event())])
-    assert cli.main(["ingest-events", "--source", source, "--output", f"{work}/out", "--checkpoint", f"{work}/state"]) == 0
+    assert cli.main(
+        ["ingest-events", "--source", source, "--output", f"{work}/out", "--checkpoint", f"{work}/state"]
+    ) == 0
     assert "batch 0, 1 accepted, 0 rejected" in capsys.readouterr().out

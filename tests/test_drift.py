@@ -19,13 +19,17 @@ def column(spark, values, schema="x double"):
 
 
 def test_numeric_distances_of_a_worked_example(spark):
-    row = drift.numeric_drift(column(spark, range(1, 7)), column(spark, [*range(3, 9), None, math.nan, math.inf]), ["x"]).first()
+    row = drift.numeric_drift(
+        column(spark, range(1, 7)), column(spark, [*range(3, 9), None, math.nan, math.inf]), ["x"]
+    ).first()
     assert (row.n_current, row.drifted) == (6, False)
     assert (row.ks_statistic, row.wasserstein, row.normalised_distance) == pytest.approx((1 / 3, 2, 1.171080))
 
 
 def test_categorical_distances_of_a_worked_example(spark):
-    baseline, current = (column(spark, "a" * a + "b" * b + "c" * c, "x string") for a, b, c in [(50, 30, 20), (30, 30, 40)])
+    baseline, current = (
+        column(spark, "a" * a + "b" * b + "c" * c, "x string") for a, b, c in [(50, 30, 20), (30, 30, 40)]
+    )
     row = drift.categorical_drift(baseline, current, ["x"]).first()
     assert (row.chi_square, row.p_value, row.js_distance) == pytest.approx((11.666667, 0.002928, 0.172115), abs=1e-6)
     assert row.drifted
@@ -48,7 +52,8 @@ def test_disjoint_single_and_absent_categories(spark, baseline, current, expecte
 
 def test_label_shift_of_a_worked_example(spark):
     baseline, current = (
-        frame(spark, "converted int, propensity double", [(int(row < positives), None) for row in range(100)]) for positives in (10, 25)
+        frame(spark, "converted int, propensity double", [(int(row < positives), None) for row in range(100)])
+        for positives in (10, 25)
     )
     row = drift.target_drift(baseline, current).first()
     assert (row.z_statistic, row.p_value) == pytest.approx((2.791453, 0.005247), abs=1e-6)
@@ -68,7 +73,9 @@ def test_distances_across_many_ranges_match_brute_force(spark, as_if_large):
         "below": [-99.0, -98.0],
         None: [99.0],
     }
-    sides = column(spark, baseline), frame(spark, "name string, x double", [(n, x) for n, xs in groups.items() for x in xs])
+    sides = column(spark, baseline), frame(
+        spark, "name string, x double", [(n, x) for n, xs in groups.items() for x in xs]
+    )
     exact = tuples(compare_numbers(*sides, ["x"], ["name"]), "name", "ks_statistic", "wasserstein")
     assert_same_rows(exact, [(name, *distances_by_hand(baseline, values)) for name, values in groups.items()])
     assert ("itself", 0.0, 0.0) in exact
@@ -81,7 +88,9 @@ def test_distances_across_many_ranges_match_brute_force(spark, as_if_large):
     [(1000, ["ks", "chi_square", "z", "chi_square"]), (1001, ["wasserstein", *["jensen_shannon"] * 3])],
 )
 def test_the_method_follows_the_size_of_the_baseline_and_the_number_of_values(spark, rows, methods):
-    baseline = spark.range(rows).selectExpr("id % 6 AS a", "id % 5 AS b", "id % 2 AS c", "string(id % 9) AS d", "id AS e", "id AS f")
+    baseline = spark.range(rows).selectExpr(
+        "id % 6 AS a", "id % 5 AS b", "id % 2 AS c", "string(id % 9) AS d", "id AS e", "id AS f"
+    )
     current = baseline.withColumns({"a": F.lit(0), "b": F.lit(0), "e": F.lit(None).cast("long")}).drop("f")
     row = drift.dataset_drift(baseline, current, features="abcdef").first()
     assert [test.method for test in row["columns"]] == [*methods, None]
@@ -105,8 +114,14 @@ def test_the_drift_job_signals_drift_files_reports_by_date_and_raises_errors(spa
 def test_the_drift_monitor_counts_late_rows_on_their_own_day_and_none_twice(spark, work):
     def watch(*rows):
         if rows:
-            deliver(f"{work}/log", schemas.INFERENCE_LOG, [{"logged_at": time, "device_type_mobile": flag} for time, flag in rows])
-        monitor_drift(spark, f"{work}/log", baseline, f"{work}/figures", f"{work}/checkpoint", ["device_type_mobile"]).awaitTermination()
+            deliver(
+                f"{work}/log",
+                schemas.INFERENCE_LOG,
+                [{"logged_at": time, "device_type_mobile": flag} for time, flag in rows],
+            )
+        monitor_drift(
+            spark, f"{work}/log", baseline, f"{work}/figures", f"{work}/checkpoint", ["device_type_mobile"]
+        ).awaitTermination()
         return tuples(read_table(spark, f"{work}/figures"), "log_date", "n_current", "drifted")
 
     baseline = deliver(f"{work}/baseline", "device_type_mobile int", [(0,), (1,)])

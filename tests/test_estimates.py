@@ -50,7 +50,9 @@ def test_daily_numeric_drift(spark, data_dir):
     rows = dicts(monitoring.approx_numeric_drift(spark, data_dir))
     assert len(rows) == 7 * log.logged_at.dt.date.nunique()
     for row in rows:
-        before, now = (finite(side[row["column_name"]]) for side in (baseline, log[log.logged_at.dt.date == row["log_date"]]))
+        before, now = (
+            finite(side[row["column_name"]]) for side in (baseline, log[log.logged_at.dt.date == row["log_date"]])
+        )
         assert (row["n_baseline"], row["n_current"]) == (len(before), len(now))
         assert row["ks_estimate"] == (pytest.approx(distances_by_hand(before, now)[0], abs=0.01) if len(now) else None)
 
@@ -62,7 +64,9 @@ def test_training_profile(spark, data_dir):
     for row in rows:
         values = finite(examples[row["column_name"]])
         assert (row["n"], row["n_missing"]) == (len(values), len(examples) - len(values))
-        assert (row["min_value"], row["max_value"], row["mean_value"]) == pytest.approx((values.min(), values.max(), values.mean()))
+        assert (row["min_value"], row["max_value"], row["mean_value"]) == pytest.approx(
+            (values.min(), values.max(), values.mean())
+        )
         assert row["n_distinct"] == pytest.approx(len(set(values)), rel=0.05)
         assert_quantiles(row, values, 5, 50, 95)
 

@@ -20,7 +20,9 @@ def user_row(user, count, held, created=None, order_value=None):
 def test_a_row_holds_from_its_own_instant_until_its_time_to_live_ends(spark):
     times = [at(microseconds=-1), START, at(days=90), at(days=90, microseconds=1)]
     spine = frame(spark, "user_id string, asked timestamp", [("u", time) for time in times])
-    joined = retrieval.point_in_time_join(spine, "asked", {USER_VIEW: frame(spark, USER_VIEW.schema, [user_row("u", 1, START)])})
+    joined = retrieval.point_in_time_join(
+        spine, "asked", {USER_VIEW: frame(spark, USER_VIEW.schema, [user_row("u", 1, START)])}
+    )
     assert tuples(joined, "asked", "lifetime_purchase_count") == list(zip(times, [None, 1, 1, None]))
 
 
@@ -33,7 +35,9 @@ def test_the_latest_correction_is_taken_whole_and_null_ids_match_nothing(spark):
     ]
     spine = frame(spark, "user_id string, asked timestamp", [("u", START), ("U", START), (None, START)])
     tables = {USER_VIEW: frame(spark, USER_VIEW.schema, history)}
-    for found in (retrieval.point_in_time_join(spine, "asked", tables), retrieval.lookup_features(spine, tables, as_of=START)):
+    for found in (
+        retrieval.point_in_time_join(spine, "asked", tables), retrieval.lookup_features(spine, tables, as_of=START)
+    ):
         assert tuples(found, "user_id", "lifetime_purchase_count", "avg_order_value_90d") == [
             (None, None, None),
             ("U", None, None),
@@ -44,15 +48,26 @@ def test_the_latest_correction_is_taken_whole_and_null_ids_match_nothing(spark):
 @pytest.mark.parametrize(("name", "complaint"), [("basket:size", "unknown view"), ("user:height", "unknown feature")])
 def test_unknown_feature_names_are_refused(spark, name, complaint):
     with pytest.raises(ValueError, match=complaint):
-        retrieval.lookup_features(frame(spark, "user_id string", []), {USER_VIEW: frame(spark, USER_VIEW.schema, [])}, [name])
+        retrieval.lookup_features(
+            frame(spark, "user_id string", []), {USER_VIEW: frame(spark, USER_VIEW.schema, [])}, [name]
+        )
 
 
 def test_materialization_resumes_and_survives_an_interruption(spark, work):
-    rows = [user_row("expired", 1, at(days=-91)), user_row("idle", 1, at(days=-90)), user_row("u", 1, START), user_row("u", 2, at(days=7))]
+    rows = [
+        user_row("expired", 1, at(days=-91)),
+        user_row("idle", 1, at(days=-90)),
+        user_row("u", 1, START),
+        user_row("u", 2, at(days=7)),
+    ]
     history = deliver(f"{work}/history", USER_VIEW.schema, rows)
 
     def run(end):
-        return tuples(store.materialize_view(spark, USER_VIEW, history, f"{work}/online", end), "user_id", "lifetime_purchase_count")
+        return tuples(
+            store.materialize_view(spark, USER_VIEW, history, f"{work}/online", end),
+            "user_id",
+            "lifetime_purchase_count",
+        )
 
     assert run(START) == [("idle", 1), ("u", 1)]
     with failing_commit(f"{work}/online"), pytest.raises(OSError):
@@ -68,19 +83,33 @@ def test_one_bad_row_holds_back_its_run_and_publishing_again_changes_nothing(spa
     for _ in range(2):
         published = store.publish_feature_runs(spark, runs, f"{work}/snapshots", f"{work}/held_back")
         assert tuples(published) == [(*row, START.date()) for row in sound]
-        assert tuples(read_table(spark, f"{work}/held_back"), "broken_rules") == [(["order_value_valid", "user_id_unique"],)] * 3
+        assert tuples(read_table(spark, f"{work}/held_back"), "broken_rules") == [
+            (["order_value_valid", "user_id_unique"],)
+        ] * 3
 
 
 def test_compaction_changes_no_lookup_from_the_cutoff_on(spark, work):
     chance = random.Random(3)
     keys = {(f"u{chance.randrange(25)}", 30 * chance.randrange(-5, 3), chance.randrange(3)) for _ in range(150)}
-    rows = [user_row(user, number, at(days=day), at(days=day + delay)) for number, (user, day, delay) in enumerate(sorted(keys))]
+    rows = [
+        user_row(user, number, at(days=day), at(days=day + delay))
+        for number, (user, day, delay) in enumerate(sorted(keys))
+    ]
     history = deliver(f"{work}/history", USER_VIEW.schema, rows * 2)
     compacted = store.compact_history(spark, USER_VIEW, history, f"{work}/compacted", START)
-    spine = frame(spark, "user_id string, asked timestamp", [(f"u{n}", at(days=day)) for n in range(25) for day in range(0, 160, 15)])
-    before, after = (tuples(retrieval.point_in_time_join(spine, "asked", {USER_VIEW: table})) for table in (read_table(spark, history), compacted))
+    spine = frame(
+        spark,
+        "user_id string, asked timestamp",
+        [(f"u{n}", at(days=day)) for n in range(25) for day in range(0, 160, 15)],
+    )
+    before, after = (
+        tuples(retrieval.point_in_time_join(spine, "asked", {USER_VIEW: table}))
+        for table in (read_table(spark, history), compacted)
+    )
     assert before == after and compacted.count() < len(rows)
-    assert tuples(store.compact_history(spark, USER_VIEW, f"{work}/compacted", f"{work}/compacted", START)) == tuples(compacted)
+    assert tuples(store.compact_history(spark, USER_VIEW, f"{work}/compacted", f"{work}/compacted", START)) == tuples(
+        compacted
+    )
 
 
 def test_an_invalid_training_set_leaves_the_previous_one_in_place(spark, work):
@@ -95,11 +124,17 @@ def test_an_invalid_training_set_leaves_the_previous_one_in_place(spark, work):
     deliver(f"{work}/labels", schemas.PREDICTION_REQUESTS, [request])
     with pytest.raises(CheckFailed, match="request_id_unique"):
         features.build_training_set(spark, *locations)
-    assert tuples(read_table(spark, f"{work}/training"), "request_id", "lifetime_purchase_count", "device_type_mobile") == [(1, 4, 0)]
+    assert tuples(
+        read_table(spark, f"{work}/training"), "request_id", "lifetime_purchase_count", "device_type_mobile"
+    ) == [(1, 4, 0)]
 
 
 def test_rules_count_their_violations(spark):
     rules = [Never("positive", "x <= 0"), Unique("unique", ("x",)), AtLeast("enough", 7)]
     rows = frame(spark, "x int", [(None,), (None,), (0,), (3,), (3,)])
-    assert tuples(check_expectations(rows, rules).report) == [("enough", 5, 2, False), ("positive", 5, 1, False), ("unique", 5, 2, False)]
-    assert tuples(check_expectations(rows.limit(0), rules).report) == [("enough", 0, 7, False), ("positive", 0, 0, True), ("unique", 0, 0, True)]
+    assert tuples(check_expectations(rows, rules).report) == [
+        ("enough", 5, 2, False), ("positive", 5, 1, False), ("unique", 5, 2, False)
+    ]
+    assert tuples(check_expectations(rows.limit(0), rules).report) == [
+        ("enough", 0, 7, False), ("positive", 0, 0, True), ("unique", 0, 0, True)
+    ]

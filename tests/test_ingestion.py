@@ -111,7 +111,9 @@ def test_json_verdicts_agree_with_a_strict_parser_on_damaged_bodies(spark):
         return "object" if isinstance(value, dict) else "not_object"
 
     chance = random.Random(1)
-    originals = [json.dumps(raw_event(user_id=12, tags=[1.5e3, None, True, {"k": 'a\\"é'}])), '[1, "a", {"b": -0.5}]', "12"]
+    originals = [
+        json.dumps(raw_event(user_id=12, tags=[1.5e3, None, True, {"k": 'a\\"é'}])), '[1, "a", {"b": -0.5}]', "12"
+    ]
     bodies = []
     for _ in range(6000):
         text = list(chance.choice(originals))

@@ -16,7 +16,9 @@ def test_log_loss_and_auc_of_a_worked_example(spark):
 
 
 def test_a_coin_flip_loses_ln_2_and_a_certain_mistake_stays_finite(spark):
-    assert metrics.log_loss(frame(spark, SCORED, [(0.5, 0), (0.5, 1)])).first()["log_loss"] == pytest.approx(math.log(2))
+    assert metrics.log_loss(frame(spark, SCORED, [(0.5, 0), (0.5, 1)])).first()["log_loss"] == pytest.approx(
+        math.log(2)
+    )
     assert metrics.log_loss(frame(spark, SCORED, [(0.0, 1)])).first()["log_loss"] == pytest.approx(-math.log(1e-15))
 
 
@@ -32,19 +34,24 @@ def test_auc_across_many_ranges_equals_the_count_of_pairs(spark, as_if_large):
     }
     scored = frame(spark, f"name string, {SCORED}", [(name, *row) for name, rows in groups.items() for row in rows])
     assert_same_rows(
-        tuples(metrics.roc_auc(scored, ["name"]), "name", "auc"), [(name, auc_by_hand(rows)) for name, rows in groups.items()]
+        tuples(metrics.roc_auc(scored, ["name"]), "name", "auc"),
+        [(name, auc_by_hand(rows)) for name, rows in groups.items()],
     )
 
 
 def test_pair_counts_beyond_the_range_of_a_bigint_do_not_overflow(spark):
-    counts = frame(spark, "score double, n_positive bigint, n_negative bigint", [(0.1, 0, 10**12), (0.9, 10**12, 10**12)])
+    counts = frame(
+        spark, "score double, n_positive bigint, n_negative bigint", [(0.1, 0, 10**12), (0.9, 10**12, 10**12)]
+    )
     assert metrics.auc_from_counts(counts, []).first()["auc"] == 0.75
 
 
 def test_slices_may_overlap_fail_or_be_skipped(spark):
     rows = [(0.9, 1, "a"), (0.1, 0, "a"), (0.4, 1, "b"), (0.6, 0, "b"), (0.0, 0, None)]
     slices = {"a": "kind = 'a'", "b": "kind = 'b'", "all": "true", "unnamed": "kind IS NULL", "none": "false"}
-    assert tuples(metrics.sliced_auc(frame(spark, f"{SCORED}, kind string", rows), slices=slices), "slice_name", "n", "status") == [
+    assert tuples(
+        metrics.sliced_auc(frame(spark, f"{SCORED}, kind string", rows), slices=slices), "slice_name", "n", "status"
+    ) == [
         ("a", 2, "passed"),
         ("all", 5, "passed"),
         ("b", 2, "failed"),

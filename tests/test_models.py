@@ -22,7 +22,13 @@ from cartsignal.views import SESSION_VIEW, USER_VIEW
 from tests.support import START, assert_same_rows, at, deliver, event, failing_commit, frame, physical_plan, tuples
 
 EXAMPLES = [
-    {"example_id": number, "subset": "test", "session_uuid": number, "add_to_cart_count": carts, "target": int(carts > 1)}
+    {
+        "example_id": number,
+        "subset": "test",
+        "session_uuid": number,
+        "add_to_cart_count": carts,
+        "target": int(carts > 1),
+    }
     | {"device_type_mobile": 1, "device_type_desktop": 0}
     for number, carts in enumerate([0, 1, 2, 3])
 ]
@@ -30,7 +36,9 @@ EXAMPLES = [
 
 def stump(run_id, feature="add_to_cart_count", step=1.0, missing_left=True) -> TreeEnsemble:
     """Scores 0.5 up to a value of 1, and moves the margin by ``step`` above it."""
-    return TreeEnsemble(run_id, 0.0, [{1: Node(feature, 1.0, missing_left), 2: Node(leaf_value=0.0), 3: Node(leaf_value=step)}])
+    return TreeEnsemble(
+        run_id, 0.0, [{1: Node(feature, 1.0, missing_left), 2: Node(leaf_value=0.0), 3: Node(leaf_value=step)}]
+    )
 
 
 def version(model, number, stage, name="shop", test_auc=None) -> dict:
@@ -41,14 +49,16 @@ def version(model, number, stage, name="shop", test_auc=None) -> dict:
 def test_the_threshold_goes_left_and_missing_values_follow_the_split(spark, missing_left, missing_score):
     model = stump("m", "x", math.log(4), missing_left)
     rows = frame(spark, "id int, x double", enumerate([1.0, math.nextafter(1, 2), None, math.nan]))
-    assert_same_rows(tuples(with_score(rows, model), "id", "score"), enumerate([0.5, 0.8, missing_score, missing_score]))
+    assert_same_rows(
+        tuples(with_score(rows, model), "id", "score"), enumerate([0.5, 0.8, missing_score, missing_score])
+    )
     assert with_score(rows.drop("x"), model).first()["score"] == pytest.approx(missing_score)
 
 
-def test_a_long_ensemble_is_scored_in_the_jvm_without_a_shuffle(spark):
+def test_a_long_ensemble_is_scored_in_arrow_batches_without_a_shuffle(spark):
     model = TreeEnsemble("long", -1.0, stump("", "id", 0.001).trees * 1000)
     scored = with_score(spark.range(2, 3), model)
-    assert "Python" not in physical_plan(scored) and "Exchange" not in physical_plan(scored)
+    assert physical_plan(scored).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(scored)
     assert scored.first()["score"] == pytest.approx(0.5)
 
 
@@ -67,7 +77,9 @@ def test_each_flaw_fails_its_own_check(spark):
         ("sound", ["passed", "skipped", "passed", "passed"], True),
     ]
     undecidable = examples.where("add_to_cart_count = 0").drop("session_uuid")
-    assert tuples(gates.check_models(undecidable, models[1:2]), "checks.status", "model_passed") == [(["skipped"] * 4, True)]
+    assert tuples(gates.check_models(undecidable, models[1:2]), "checks.status", "model_passed") == [
+        (["skipped"] * 4, True)
+    ]
 
 
 def test_the_highest_accepted_version_is_staged(spark, work):
@@ -108,7 +120,9 @@ def test_early_stopping_ignores_ties_and_whatever_comes_after_the_patience(spark
 
 def test_the_traffic_split_falls_back_to_the_champion(spark):
     def served_by(*models_and_weight):
-        return tuples(score_with_split(spark.range(200), "id", *models_and_weight).select("variant_name", "run_id").distinct())
+        return tuples(
+            score_with_split(spark.range(200), "id", *models_and_weight).select("variant_name", "run_id").distinct()
+        )
 
     assert served_by(stump("a"), stump("b"), 10) == [("challenger", "b"), ("champion", "a")]
     assert served_by(stump("a"), stump("b")) == served_by(stump("a"), None, 10) == [("champion", "a")]
@@ -117,21 +131,31 @@ def test_the_traffic_split_falls_back_to_the_champion(spark):
 
 def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(spark, work):
     def ask(*requests):
-        return deliver(f"{work}/requests", schemas.PREDICTION_REQUESTS, [(*request, None, START, None) for request in requests])
+        return deliver(
+            f"{work}/requests", schemas.PREDICTION_REQUESTS, [(*request, None, START, None) for request in requests]
+        )
 
-    models = deliver(f"{work}/models", schemas.MODEL_VERSIONS, [version(stump("first", step=math.log(4)), 1, "Production")])
+    models = deliver(
+        f"{work}/models", schemas.MODEL_VERSIONS, [version(stump("first", step=math.log(4)), 1, "Production")]
+    )
     locations = [f"{work}/{name}" for name in ("users", "sessions", "output", "checkpoint")]
-    query = serving.serve_requests(spark, ask((1, "u", "s"), (2, None, "s")), models, "shop", *locations, every=timedelta(0))
+    query = serving.serve_requests(
+        spark, ask((1, "u", "s"), (2, None, "s")), models, "shop", *locations, every=timedelta(0)
+    )
     try:
         query.processAllAvailable()
-        online_table(spark, f"{work}/sessions", SESSION_VIEW).add(frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)]))
+        online_table(spark, f"{work}/sessions", SESSION_VIEW).add(
+            frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)])
+        )
         ask((3, "u", "s"))
         query.processAllAvailable()
     finally:
         query.stop()
     deliver(models, schemas.MODEL_VERSIONS, [version(stump("second", step=math.log(9)), 2, "Production")])
     serving.serve_requests(spark, ask((4, "u", "s")), models, "shop", *locations).awaitTermination()
-    assert_same_rows(tuples(serving.responses(spark, f"{work}/output"), "request_id", "propensity"), [(1, 0.5), (3, 0.8), (4, 0.9)])
+    assert_same_rows(
+        tuples(serving.responses(spark, f"{work}/output"), "request_id", "propensity"), [(1, 0.5), (3, 0.8), (4, 0.9)]
+    )
     assert tuples(read_table(spark, f"{work}/output/set_aside"), "request_id", "reason") == [(2, "missing_id")]
 
 
@@ -141,7 +165,9 @@ def test_a_score_backfill_replaces_only_the_scores_of_its_model(spark, work):
         deliver(f"{work}/users", USER_VIEW.schema, []),
         deliver(f"{work}/sessions", SESSION_VIEW.schema, []),
     )
-    for number, (run_id, stage) in enumerate([("none yet", "Staging"), ("a", "Production"), ("b", "Production"), ("c", "Staging")]):
+    for number, (run_id, stage) in enumerate(
+        [("none yet", "Staging"), ("a", "Production"), ("b", "Production"), ("c", "Staging")]
+    ):
         models = deliver(f"{work}/models", schemas.MODEL_VERSIONS, [version(stump(run_id), number, stage)])
         rollout.backfill_scores(spark, *inputs, models, "shop", f"{work}/scores")
     assert tuples(read_table(spark, f"{work}/scores")) == [(1, "a", 0.5), (1, "b", 0.5)]
@@ -151,17 +177,29 @@ def test_predictions_get_the_same_labels_whichever_side_arrives_first(spark, wor
     chance = random.Random(17)
 
     def moments():
-        return [(f"s{chance.randrange(12)}", at(hours=12 * chance.randrange(12), microseconds=chance.randrange(2))) for _ in range(25)]
+        return [
+            (f"s{chance.randrange(12)}", at(hours=12 * chance.randrange(12), microseconds=chance.randrange(2)))
+            for _ in range(25)
+        ]
 
     def match():
-        serving.match_outcomes(spark, f"{work}/log", f"{work}/events", f"{work}/outcomes", f"{work}/checkpoint").awaitTermination()
+        serving.match_outcomes(
+            spark, f"{work}/log", f"{work}/events", f"{work}/outcomes", f"{work}/checkpoint"
+        ).awaitTermination()
 
     predictions, purchases = [], []
     for step in range(3):
         served, bought = list(enumerate(moments(), start=len(predictions))), moments()
-        log = [{"prediction_id": n, "session_id": session, "logged_at": time} for n, (session, time) in served + predictions[:5]]
+        log = [
+            {"prediction_id": n, "session_id": session, "logged_at": time}
+            for n, (session, time) in served + predictions[:5]
+        ]
         deliver(f"{work}/log", schemas.INFERENCE_LOG, log)
-        deliver(f"{work}/events", schemas.SILVER_EVENTS, [event(*moment, "purchase") for moment in bought] + [event("s1", at(hours=1))])
+        deliver(
+            f"{work}/events",
+            schemas.SILVER_EVENTS,
+            [event(*moment, "purchase") for moment in bought] + [event("s1", at(hours=1))],
+        )
         predictions, purchases = predictions + served, purchases + bought
         if step == 1:
             with failing_commit(f"{work}/outcomes"), pytest.raises(StreamingQueryException):

@@ -19,7 +19,18 @@ from cartsignal.sources import files
 from cartsignal.sources.archive import read_archive
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import ingestion
-from tests.support import START, assert_matches_sql, at, deliver, dicts, event, processed_record, raw_event, raw_record, tuples
+from tests.support import (
+    START,
+    assert_matches_sql,
+    at,
+    deliver,
+    dicts,
+    event,
+    processed_record,
+    raw_event,
+    raw_record,
+    tuples,
+)
 
 
 def ingest(spark, work, records):
@@ -40,7 +51,9 @@ def test_ingestion_reports_its_counts_and_publishes_only_valid_events(spark, wor
     assert ingest(spark, work, [raw_record(1, {"event_id": "e"})]) == (0, 1)
     assert not Path(work, "output/channel=published").exists()
     assert ingest(spark, work, [raw_record(2, raw_event()), raw_record(3, raw_event()), (4, "k", START, "ü")]) == (2, 1)
-    assert tuples(ingestion.published_records(spark, f"{work}/output"), "sequence_number", "partition_key") == [(2, "s"), (3, "s")]
+    assert tuples(
+        ingestion.published_records(spark, f"{work}/output"), "sequence_number", "partition_key"
+    ) == [(2, "s"), (3, "s")]
     assert tuples(ingestion.quarantined_records(spark, f"{work}/output")) == [
         (*raw_record(1, {"event_id": "e"}), "missing_field"),
         (4, "k", START, "ü", "bad_encoding"),
@@ -61,7 +74,9 @@ def test_a_failed_write_fails_the_batch_and_the_retry_publishes_it_once(spark, w
 def test_live_ingestion_accepts_what_the_rules_in_sql_accept(spark, data_root):
     published = queries.ingest_event_stream(spark, f"{data_root}/sf0.01")
     columns = ["sequence_number", *RAW_EVENT_FIELDS]
-    assert_matches_sql(published.select(*columns), f"{data_root}/sf0.01", f"SELECT {', '.join(columns)} FROM ({VALID_EVENTS_BY_HOUR})")
+    assert_matches_sql(
+        published.select(*columns), f"{data_root}/sf0.01", f"SELECT {', '.join(columns)} FROM ({VALID_EVENTS_BY_HOUR})"
+    )
     rows = dicts(published)
     assert len({uuid.UUID(row["processing_id"]) for row in rows}) == len(rows)
     assert all(row["server_timestamp"] and row["partition_key"] == row["session_id"] for row in rows)
@@ -75,7 +90,9 @@ def test_an_archive_batch_that_stopped_between_two_files_is_completed_once(spark
             raise OSError("the storage is unreachable")
         move(spark, source, target)
 
-    records = [raw_record(1, "two\nlines"), raw_record(2, "", at(hours=1, microseconds=1)), (3, "k", START, "not\nbase64")]
+    records = [
+        raw_record(1, "two\nlines"), raw_record(2, "", at(hours=1, microseconds=1)), (3, "k", START, "not\nbase64")
+    ]
     with mock.patch.object(files, "move", move_until_failure), pytest.raises(StreamingQueryException):
         archive(spark, work, records)
     archive(spark, work, [])
@@ -108,11 +125,15 @@ def test_copies_are_recognised_after_a_restart_however_late(spark, work):
     for events in ([original, original], [event(time=at(days=400))], [retry, event(price=1.0), event(session=None)]):
         stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, map(processed_record, events))
         ingestion.deduplicate_events(spark, stream, f"{work}/events", f"{work}/checkpoint").awaitTermination()
-    assert tuples(read_table(spark, f"{work}/events"), "event_timestamp", "price") == [(START, None), (START, 1.0), (at(days=400), None)]
+    assert tuples(read_table(spark, f"{work}/events"), "event_timestamp", "price") == [
+        (START, None), (START, 1.0), (at(days=400), None)
+    ]
 
 
 def test_a_merge_inserts_the_first_record_of_each_unseen_event_once(spark, work):
-    event_jobs.load_events(spark, deliver(f"{work}/stored", schemas.SILVER_EVENTS, [event("held")] * 2), f"{work}/events")
+    event_jobs.load_events(
+        spark, deliver(f"{work}/stored", schemas.SILVER_EVENTS, [event("held")] * 2), f"{work}/events"
+    )
     incoming = [
         event("held", product="ignored"),
         event("new", product="arrived later", server_timestamp=at(seconds=1)),
@@ -122,7 +143,9 @@ def test_a_merge_inserts_the_first_record_of_each_unseen_event_once(spark, work)
     ]
     records = deliver(f"{work}/records", schemas.PROCESSED_RECORDS, map(processed_record, incoming, count()))
     for inserted in ([("first",)], []):
-        assert tuples(event_jobs.merge_events(spark, records, f"{work}/events", f"{work}/quarantine"), "product_id") == inserted
+        assert tuples(
+            event_jobs.merge_events(spark, records, f"{work}/events", f"{work}/quarantine"), "product_id"
+        ) == inserted
     assert tuples(read_table(spark, f"{work}/events"), "session_id") == [("held",), ("held",), ("new",)]
     assert tuples(read_table(spark, f"{work}/quarantine")) == [processed_record(incoming[4], 4)]
 

@@ -21,7 +21,9 @@ def compare(spark, champion, challenger):
         for arm, (conversions, users) in {"champion": champion, "challenger": challenger}.items()
         for user in range(users)
     ]
-    return experiments.compare_arms(frame(spark, RESULTS, [*rows, ("Champion", 1), ("champion", None), (None, 1)])).first()
+    return experiments.compare_arms(
+        frame(spark, RESULTS, [*rows, ("Champion", 1), ("champion", None), (None, 1)])
+    ).first()
 
 
 def readings(endpoint, time, champion_latency, challenger_latency, challenger_errors):
@@ -43,7 +45,9 @@ def test_welch_test_of_a_worked_example_and_with_the_arms_swapped(spark):
 @pytest.mark.parametrize("arms", [((0, 5), (5, 5)), ((1, 1), (2, 5)), ((0, 0), (2, 5))])
 def test_constant_or_tiny_arms_are_not_tested(spark, arms):
     row = compare(spark, *arms)
-    assert (row.t_statistic, row.degrees_of_freedom, row.p_value, row.significant, row.winner) == (None, None, None, False, None)
+    assert (row.t_statistic, row.degrees_of_freedom, row.p_value, row.significant, row.winner) == (
+        None, None, None, False, None
+    )
 
 
 def test_results_without_an_expected_column_are_refused(spark, work):
@@ -82,7 +86,9 @@ def test_the_canary_reads_the_newest_minute_and_lets_the_limit_itself_pass(spark
 
 @pytest.mark.parametrize(("lateness", "latency"), [(None, 150.0), (HOUR, 100.0)])
 def test_a_late_measurement_revises_the_verdict_unless_lateness_is_bounded(spark, work, lateness, latency):
-    for rows in (readings("web", START, 100, 100, 0), readings("web", at(hours=5), 1, 1, 0), readings("web", START, 100, 200, 0)):
+    for rows in (
+        readings("web", START, 100, 100, 0), readings("web", at(hours=5), 1, 1, 0), readings("web", START, 100, 200, 0)
+    ):
         stream = deliver(f"{work}/metrics", schemas.ENDPOINT_METRICS, rows)
         monitor_canary(spark, stream, f"{work}/verdicts", f"{work}/checkpoint", lateness=lateness).awaitTermination()
     verdicts = tuples(read_table(spark, f"{work}/verdicts"), "window_end", "challenger_latency")

@@ -39,7 +39,9 @@ def test_products_count_once_on_any_event_type_unless_empty(spark):
 def test_only_a_strictly_later_purchase_of_the_session_labels_an_event(spark):
     events = [event(time=at(seconds=second)) for second in (0, 0, 5, 9)] + [event("other")]
     events += [event(time=at(seconds=second), kind="purchase") for second in (5, 5, 9)]
-    assert tuples(label_events(frame(spark, schemas.SILVER_EVENTS, events)), "session_id", "next_purchase_at", "target") == [
+    assert tuples(
+        label_events(frame(spark, schemas.SILVER_EVENTS, events)), "session_id", "next_purchase_at", "target"
+    ) == [
         ("other", None, 0),
         ("s", None, 0),
         ("s", at(seconds=5), 1),
@@ -52,7 +54,11 @@ def test_only_a_strictly_later_purchase_of_the_session_labels_an_event(spark):
 def test_the_history_matches_brute_force(spark, as_if_large, clickstream, rows_per_slice):
     as_if_large(rows_per_slice)
     assert tuples(session_feature_history(frame(spark, schemas.SILVER_EVENTS, clickstream))) == in_order(
-        (session, *features_by_hand([e for e in clickstream if e["session_id"] == session and e["event_timestamp"] <= time]), time)
+        (
+            session,
+            *features_by_hand([e for e in clickstream if e["session_id"] == session and e["event_timestamp"] <= time]),
+            time,
+        )
         for session, time in {(e["session_id"], e["event_timestamp"]) for e in clickstream}
     )
 
@@ -77,6 +83,8 @@ def test_examples_match_brute_force(spark, as_if_large, clickstream, rows_per_sl
             int(any(e["session_id"] == session and e["event_timestamp"] > time for e in purchases)),
         )
 
-    moments = {(e["user_id"], e["session_id"], e["event_timestamp"]) for e in clickstream if e["event_type"] != "purchase"}
+    moments = {
+        (e["user_id"], e["session_id"], e["event_timestamp"]) for e in clickstream if e["event_type"] != "purchase"
+    }
     examples = examples_from_events(frame(spark, schemas.SILVER_EVENTS, clickstream)).drop("session_started_at")
     assert_same_rows(tuples(examples), [example(*moment) for moment in moments if moment[0] is not None])

@@ -1,5 +1,4 @@
 import random
-from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -11,7 +10,6 @@ from cartsignal.sources.tables import read_table
 from cartsignal.streaming import sessions
 from cartsignal.streaming.ingestion import quarantined_records
 from cartsignal.streaming.session_state import SessionState
-from cartsignal.streaming.update_feed import feed_session_updates
 from cartsignal.views import SESSION_VIEW
 from tests.support import (
     START,
@@ -24,22 +22,13 @@ from tests.support import (
     processed_record,
     raw_event,
     raw_record,
+    stretches_by_hand,
     tuples,
 )
 
 ONLINE_COLUMNS = ("session_id", *SESSION_VIEW.features, "event_timestamp")
 
 
-def stretches_by_hand(events) -> list[list[dict]]:
-    by_session = defaultdict(list)
-    for row in sorted(events, key=lambda row: row["event_timestamp"]):
-        stretches = by_session[row["session_id"]]
-        if not stretches or row["event_timestamp"] - stretches[-1][-1]["event_timestamp"] > DAY:
-            stretches.append([])
-        stretches[-1].append(row)
-    return [stretch for stretches in by_session.values() for stretch in stretches]
-
-
 def online_by_hand(events) -> list[tuple]:
     last = {stretch[0]["session_id"]: stretch for stretch in stretches_by_hand(events)}
     return in_order((session, *features_by_hand(rows), rows[-1]["event_timestamp"]) for session, rows in last.items())
@@ -65,7 +54,9 @@ def batches(disorder_hours: int, count=4) -> list[list[dict]]:
 def track(spark, work, events):
     if events:
         deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, map(processed_record, events))
-    sessions.track_sessions(spark, f"{work}/stream", f"{work}/online", f"{work}/history", f"{work}/checkpoint").awaitTermination()
+    sessions.track_sessions(
+        spark, f"{work}/stream", f"{work}/online", f"{work}/history", f"{work}/checkpoint"
+    ).awaitTermination()
     return tuples(sessions.online_sessions(spark, f"{work}/online"), *ONLINE_COLUMNS)
 
 
@@ -91,7 +82,9 @@ def test_stretches_expire_once_and_release_their_state(spark, work, disorder_hou
             (rows[0]["session_id"], rows[0]["event_timestamp"], rows[-1]["event_timestamp"], *features_by_hand(rows))
             for rows in stretches_by_hand(seen)
         )
-        assert tuples(sessions.expired_sessions(spark, f"{work}/expired")) == [row for row in stretches if row[2] < horizon]
+        assert tuples(sessions.expired_sessions(spark, f"{work}/expired")) == [
+            row for row in stretches if row[2] < horizon
+        ]
         still_open = SessionState(spark, f"{work}/checkpoint/sessions").open_stretches()
         assert tuples(still_open) == [row for row in stretches if row[2] >= horizon]
 
@@ -104,7 +97,7 @@ def test_a_late_event_joins_a_released_stretch_to_an_open_one(spark, work):
     assert track(spark, work, [event(time=at(hours=72), product="a")]) == [("s", 72 * 3600, 2, 1, at(hours=72))]
 
 
-@pytest.mark.parametrize("table", ["online", "checkpoint/sessions"])
+@pytest.mark.parametrize("table", ["history", "checkpoint/sessions"])
 def test_a_batch_that_failed_halfway_counts_once(spark, work, table):
     track(spark, work, [event(kind="add_to_cart")])
     with failing_commit(f"{work}/{table}"), pytest.raises(StreamingQueryException):
@@ -153,13 +146,15 @@ def test_the_update_feed_is_cumulative_within_its_bound_on_lateness(spark, work)
     ]
     for events in deliveries:
         stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, map(processed_record, events))
-        query = feed_session_updates(spark, stream, f"{work}/feed", f"{work}/checkpoint")
-        query.awaitTermination()
-    assert tuples(read_table(spark, f"{work}/feed"), "event_timestamp", "session_id", *SESSION_VIEW.features) == [
+        sessions.feed_session_updates(spark, stream, f"{work}/feed", f"{work}/checkpoint").awaitTermination()
+    assert tuples(
+        read_table(spark, f"{work}/feed/updates"), "event_timestamp", "session_id", *SESSION_VIEW.features
+    ) == [
         (START, "idle", 0, 0, 0),
         (START, "s", 0, 1, 0),
         (at(hours=24, minutes=30), "s", 0, 1, 1),
         (at(hours=24, minutes=30), "s", 88_200, 2, 1),
         (at(hours=48, minutes=30, seconds=1), "s", 0, 0, 0),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert tuples(read_table(spark, f"{work}/feed/late"), "session_id") == [("too late",)]
+    assert SessionState(spark, f"{work}/checkpoint/sessions").open_stretches().count() == 1

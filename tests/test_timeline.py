@@ -36,7 +36,9 @@ def test_no_task_gets_much_of_a_busy_key(spark, as_if_large):
 def test_running_aggregates_match_brute_force(spark, as_if_large, rows_per_slice):
     as_if_large(rows_per_slice)
     data = lopsided_rows(seed=1)
-    rows = frame(spark, "id bigint, key string, position bigint", data).withColumn("era", F.floor(F.col("position") / 100))
+    rows = frame(spark, "id bigint, key string, position bigint", data).withColumn(
+        "era", F.floor(F.col("position") / 100)
+    )
     value = F.col("id")
     outputs = {
         "through": Running(F.sum, value),

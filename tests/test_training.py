@@ -59,12 +59,16 @@ def test_boosting_stops_after_its_patience_and_reports_the_losses_of_the_stored_
     fitted = fit(examples, ["x", "noise"], BoostingSettings())
     assert fitted.best_round == np.argmin(fitted.validation_losses) + 1 == len(fitted.validation_losses) - 10
     replayed = loss_by_round(with_validation_flag(examples, "id").where("is_validation"), [fitted.model])
-    assert [loss for _, _, loss in tuples(replayed)] == pytest.approx(fitted.validation_losses[: fitted.best_round], rel=1e-9)
+    assert [loss for _, _, loss in tuples(replayed)] == pytest.approx(
+        fitted.validation_losses[: fitted.best_round], rel=1e-9
+    )
 
 
 def test_a_trained_model_beats_the_cart_count_on_test_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    carts = load(spark, data_dir, "model_examples").select("example_id", F.zeroifnull("add_to_cart_count").alias("carts"))
+    carts = load(spark, data_dir, "model_examples").select(
+        "example_id", F.zeroifnull("add_to_cart_count").alias("carts")
+    )
     scored = queries.train_propensity_model(spark, data_dir).join(carts, "example_id").toPandas()
     test, validation = (scored[scored.role == role] for role in ("test", "validation"))
     assert auc_by_hand(zip(test.score, test.target)) > auc_by_hand(zip(test.carts, test.target))
@@ -74,7 +78,9 @@ def test_a_trained_model_beats_the_cart_count_on_test_rows(spark, data_root):
 
 
 def test_the_setting_with_the_lower_loss_is_chosen(spark, data_root):
-    better, worse = dicts(queries.compare_training_settings(spark, f"{data_root}/sf0.01").orderBy("validation_log_loss"))
+    better, worse = dicts(
+        queries.compare_training_settings(spark, f"{data_root}/sf0.01").orderBy("validation_log_loss")
+    )
     assert better["chosen"] and not worse["chosen"]
     assert all(row["validation_auc"] > 0.68 and row["validation_log_loss"] < 0.54 for row in (better, worse))
 
@@ -95,7 +101,10 @@ def test_the_weekly_model_ranks_the_test_examples(spark, data_root):
 
 
 def test_nothing_is_fitted_without_drift_or_after_an_error(spark, work):
-    rows = [{"prediction_id": n, "logged_at": at(days=n - 30), "add_to_cart_count": n % 3, "converted": n % 2} for n in range(32)]
+    rows = [
+        {"prediction_id": n, "logged_at": at(days=n - 30), "add_to_cart_count": n % 3, "converted": n % 2}
+        for n in range(32)
+    ]
     log = deliver(f"{work}/log", schemas.INFERENCE_LOG, rows)
     recent = training.retrain_on_drift(spark, log, log, f"{work}/reports", f"{work}/runs", START)
     assert tuples(recent) == [(30, 0, False, None), (31, 1, False, None)]
@@ -108,9 +117,12 @@ def test_nothing_is_fitted_without_drift_or_after_an_error(spark, work):
 def weekly(spark, work):
     """Runs the weekly job on a shop where sessions with two cart events or more end in a purchase."""
     carts = [number % 4 for number in range(200)]
-    examples = [{"example_id": n, "subset": "test", "add_to_cart_count": c, "target": int(c > 1)} for n, c in enumerate(carts)]
+    examples = [
+        {"example_id": n, "subset": "test", "add_to_cart_count": c, "target": int(c > 1)} for n, c in enumerate(carts)
+    ]
     stored = [
-        TreeEnsemble(stage, 0.0, []).to_row() | {"model_name": "shop", "version": number, "stage": stage, "test_auc": 0.7}
+        TreeEnsemble(stage, 0.0, []).to_row()
+        | {"model_name": "shop", "version": number, "stage": stage, "test_auc": 0.7}
         for number, stage in enumerate(["Production", "Staging"], start=1)
     ]
     promotion.load_model_table(spark, deliver(f"{work}/stored", schemas.MODEL_VERSIONS, stored), f"{work}/models")
@@ -120,7 +132,11 @@ def weekly(spark, work):
         deliver(f"{work}/examples", schemas.MODEL_EXAMPLES, examples),
     )
     labels = {
-        name: deliver(f"{work}/{name}", schemas.PREDICTION_REQUESTS, [(n, None, f"s{n}", None, START, int(c > limit)) for n, c in enumerate(carts)])
+        name: deliver(
+            f"{work}/{name}",
+            schemas.PREDICTION_REQUESTS,
+            [(n, None, f"s{n}", None, START, int(c > limit)) for n, c in enumerate(carts)],
+        )
         for name, limit in (("sound", 1), ("nobody_buys", 9))
     }
     return lambda name: training.retrain_weekly(
@@ -132,7 +148,9 @@ def test_the_weekly_job_stages_a_better_model_once(spark, work, weekly):
     assert tuples(weekly("sound")) == [(200, 200, 1.0, 0.7, True, True, 3)]
     with mock.patch.object(BinnedExamples, "fit", side_effect=AssertionError("fitted again")):
         assert tuples(weekly("sound")) == [(200, 200, 1.0, 0.7, True, True, 3)]
-    assert tuples(read_table(spark, f"{work}/models"), "version", "stage") == [(1, "Production"), (2, "Archived"), (3, "Staging")]
+    assert tuples(read_table(spark, f"{work}/models"), "version", "stage") == [
+        (1, "Production"), (2, "Archived"), (3, "Staging")
+    ]
 
 
 def test_the_weekly_job_stops_before_training_on_invalid_data(spark, work, weekly):

@@ -52,7 +52,9 @@ def test_guests_browsers_and_future_buyers_get_no_row(spark):
 def test_category_ties_go_to_byte_order_and_unknown_products_do_not_vote(spark):
     events = [purchase("u", START, product=product) for product in ["a", "b", "a", "b", "n", "n", "n", "?", None]]
     events.append(purchase("v", START, product="n"))
-    users = user_features(frame(spark, schemas.SILVER_EVENTS, events), frame(spark, schemas.PRODUCT_CATALOG, CATALOG), START)
+    users = user_features(
+        frame(spark, schemas.SILVER_EVENTS, events), frame(spark, schemas.PRODUCT_CATALOG, CATALOG), START
+    )
     assert tuples(users.drop(*PURCHASE_FEATURES)) == [("u", "Bread", 2, 4), ("v", None, 0, 0)]
 
 
@@ -65,13 +67,17 @@ def test_purchase_features_push_their_filters_down_and_shuffle_once(spark, data_
 
 
 def test_the_daily_job_replaces_only_its_date_and_publishes_nothing_invalid(spark, work):
-    events = deliver(f"{work}/events", schemas.SILVER_EVENTS, [purchase("u", at(days=-1), 4.0), purchase("ahead", START)])
+    events = deliver(
+        f"{work}/events", schemas.SILVER_EVENTS, [purchase("u", at(days=-1), 4.0), purchase("ahead", START)]
+    )
     catalog = deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG)
     stored = [(user, 9, None, 9, None, time, time) for user, time in [("idle", at(days=-300)), ("ahead", at(days=30))]]
     store.load_online_table(spark, USER_VIEW, deliver(f"{work}/log", USER_VIEW.schema, stored), f"{work}/online")
 
     def run(run_time, **options):
-        features.run_daily_user_features(spark, events, catalog, f"{work}/snapshots", f"{work}/online", run_time, **options)
+        features.run_daily_user_features(
+            spark, events, catalog, f"{work}/snapshots", f"{work}/online", run_time, **options
+        )
 
     run(START)
     run(at(days=1))
@@ -92,10 +98,14 @@ def scattered_purchases(work):
     chance = random.Random(5)
     events = []
     for _ in range(300):
-        time = at(days=chance.choice([-200, -91, -90, -89, -88, -1, 0, 1, 2, 9]), microseconds=chance.choice([-1, 0, 1]))
+        time = at(
+            days=chance.choice([-200, -91, -90, -89, -88, -1, 0, 1, 2, 9]), microseconds=chance.choice([-1, 0, 1])
+        )
         arrival = time + timedelta(days=chance.choice([0, 0, 1, -2, 92]))
         price = chance.choice([None, 0.0, 5.5, 70.25, 70.25, 1e18, math.inf])
-        events.append(purchase(f"u{chance.randrange(50)}", time, price, chance.choice("abn?"), server_timestamp=arrival))
+        events.append(
+            purchase(f"u{chance.randrange(50)}", time, price, chance.choice("abn?"), server_timestamp=arrival)
+        )
     deliver(f"{work}/events", schemas.SILVER_EVENTS, events)
     return events
 
