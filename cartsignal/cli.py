@@ -111,12 +111,13 @@ def feature_view(name: str) -> FeatureView:
 
 _OPTION_TYPES = {
     str: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
-    Sequence[str]: {"nargs": "+"},
+    Sequence[str]: {"nargs": "*"},
     FeatureView: {"type": feature_view, "metavar": "|".join(VIEWS)},
 }
 

@@ -19,7 +19,7 @@ _INTEGER = r"\A-?\d+\z"
 
 # Date-time formats, each as its local part and its optional zone.
 _CLIENT_DATE_TIME = (r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?", r"Z|[+-]\d\d:\d\d")
-_ISO_DATE_TIME = (r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?", r"Z|[+-]\d\d(?::?\d\d)?")
+_ISO_DATE_TIME = (r"(?:\+\d)?\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?", r"Z|[+-]\d\d(?::?\d\d)?")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -91,7 +91,8 @@ def token_number(token: Column) -> Column:
 
 def token_timestamp(token: Column) -> Column:
     """An ISO-8601 date-time string, cut to microseconds. No zone means UTC."""
-    return _timestamp(token, *_ISO_DATE_TIME)
+    with_seconds_and_point = F.regexp_replace(F.translate(token, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.coalesce(_timestamp(token, *_ISO_DATE_TIME), _timestamp(with_seconds_and_point, *_ISO_DATE_TIME))
 
 
 def token_client_timestamp(token: Column) -> Column:

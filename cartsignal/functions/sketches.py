@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # 2^14 registers take 8 kB and give a standard error below 1%.
 _REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
+
+# One task merges the sketches of a group, so a huge input is read in at most this many parts.
+MAX_SKETCHES_TO_MERGE = 8192
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -19,6 +22,6 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def percentiles(value: Column | str, percents: Sequence[int]) -> Column:
-    """An aggregate struct with a field such as ``p05`` per percent; ranks are off by at most 0.01%."""
+    """An aggregate struct with a field such as ``p05`` per percent; ranks are off by at most 0.05%."""
     values = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return F.struct(*[values[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)])

@@ -1,13 +1,13 @@
 """Batch jobs that compute features and training tables."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal import schemas
-from cartsignal.functions.times import as_utc, dates_between, instant
+from cartsignal.functions.times import as_utc, dates_between, instant, utc_date
 from cartsignal.models.inputs import labelled
 from cartsignal.operators import expectations, retrieval, user_features
 from cartsignal.operators.labels import examples_from_events
@@ -47,20 +47,32 @@ def run_daily_user_features(
 
 
 def backfill_user_features(
-    spark: SparkSession, events: str, catalog: str, snapshots: str, first_day: date, last_day: date
+    spark: SparkSession,
+    events: str,
+    catalog: str,
+    snapshots: str,
+    first_day: date,
+    last_day: date,
+    conform: bool = True,
 ) -> DataFrame:
-    """Rebuild the midnight snapshots of a range of dates in one pass, leaving all other dates alone."""
+    """Rebuild the midnight snapshots of a range of dates in one pass, leaving all other dates alone.
+
+    With ``conform`` they have the user view's columns and types, so they can repair the daily job's table.
+    Without it, the mean order value keeps its double precision.
+    """
     if first_day > last_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
     totals = user_features.dated_totals(
         read_table(spark, events, schemas.SILVER_EVENTS), read_table(spark, catalog, schemas.PRODUCT_CATALOG)
     )
     rebuilt = user_features.daily_snapshots(user_features.pool_totals(totals, first_day, last_day), first_day, last_day)
+    if conform:
+        rebuilt = retrieval.conform(rebuilt, USER_VIEW, datetime.now(timezone.utc))
+    else:
+        rebuilt = rebuilt.select("user_id", "event_timestamp", *USER_VIEW.features)
     days = dates_between(first_day, last_day)
     history = _snapshot_table(spark, snapshots)
-    history.overwrite_partitions(
-        rebuilt.select("user_id", "event_timestamp", *USER_VIEW.features, "snapshot_date"), days
-    )
+    history.overwrite_partitions(rebuilt.withColumn("snapshot_date", utc_date("event_timestamp")), days)
     return history.read(days).drop("snapshot_date")
 
 
@@ -92,8 +104,12 @@ def update_user_features(spark: SparkSession, events: str, state: str, snapshots
 
 
 def backfill_session_history(spark: SparkSession, events: str, output: str) -> DataFrame:
-    """Rebuild the offline session history: each session's running features at every moment it had an event."""
-    return _replace(spark, output, session_feature_history(read_table(spark, events, schemas.SILVER_EVENTS)))
+    """Rebuild the offline session history: each session's running features at every moment it had an event.
+
+    The rows get a batch id below that of any live update, so that the table serves as a session history.
+    """
+    history = session_feature_history(read_table(spark, events, schemas.SILVER_EVENTS))
+    return _replace(spark, output, history.withColumn("batch_id", F.lit(-1).cast("long")))
 
 
 def build_training_set(

@@ -53,10 +53,12 @@ def build_experiment_results(spark: SparkSession, predictions: str, events: str,
     return results.read()
 
 
-def analyse_experiments(spark: SparkSession, results: str, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """Compare champion and challenger conversion, per ``experiment_id`` if the results have that column."""
-    rows = require_columns(read_table(spark, results), ["user_id", "variant_name", "converted"], results)
-    return experiments.compare_arms(rows, ["experiment_id"] if "experiment_id" in rows.columns else [], alpha)
+def analyse_experiments(
+    spark: SparkSession, results: str, by: Sequence[str] = ("experiment_id",), alpha: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """Compare champion and challenger conversion per experiment; leave ``by`` empty if there is only one."""
+    rows = require_columns(read_table(spark, results), [*by, "user_id", "variant_name", "converted"], results)
+    return experiments.compare_arms(rows, by, alpha)
 
 
 def check_canary(

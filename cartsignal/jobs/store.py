@@ -75,9 +75,13 @@ def publish_feature_runs(
 def compact_history(spark: SparkSession, view: FeatureView, history: str, output: str, cutoff: datetime) -> DataFrame:
     """Rewrite a history in few large files, without the rows that no lookup from the cutoff on can return.
 
-    ``output`` may be the history itself if that is a versioned table: it stays readable throughout.
+    ``output`` may be the history itself if that is a versioned table: it stays readable throughout, and
+    keeps its folders by date if it has them.
     """
-    compacted = Table(spark, output)
+    compacted = Table.as_stored(spark, output)
     kept = retrieval.compact_history(read_table(spark, history, view.schema), view, cutoff)
-    compacted.overwrite(kept.hint("rebalance"))
+    if compacted.partition_by:
+        compacted.overwrite(kept.withColumn(compacted.partition_by, utc_date("event_timestamp")))
+    else:
+        compacted.overwrite(kept.hint("rebalance"))
     return compacted.read()

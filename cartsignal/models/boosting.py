@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.functions.numbers import finite
+from cartsignal.functions.sketches import MAX_SKETCHES_TO_MERGE
 from cartsignal.models import kernels
 from cartsignal.models.ensemble import Node, TreeEnsemble
 from cartsignal.operators.metrics import SMALLEST_PROBABILITY
@@ -37,7 +38,7 @@ class BoostingSettings:
     learning_rate: float = 0.1
     patience: int = 10
     max_depth: int = 4
-    l2_penalty: float = 10.0
+    l2_penalty: float = 1.0
     min_leaf_hessian: float = 2.0
 
     def __post_init__(self):
@@ -75,7 +76,7 @@ class BinnedExamples:
         self.inputs = list(inputs)
         fitted = ~F.col("is_validation")
         ranks = [step / kernels.VALUE_BINS for step in range(1, kernels.VALUE_BINS)]
-        self.n_fit, self.n_validation, positives, *quantiles = examples.agg(
+        summary = examples.coalesce(MAX_SKETCHES_TO_MERGE).agg(
             F.count_if(fitted),
             F.count_if(~fitted),
             F.count_if(fitted & (F.col("target") == 1)),
@@ -83,7 +84,8 @@ class BinnedExamples:
                 F.percentile_approx(F.when(fitted, finite(name)), ranks, round(1 / _THRESHOLD_RANK_ERROR))
                 for name in inputs
             ],
-        ).first()
+        )
+        self.n_fit, self.n_validation, positives, *quantiles = summary.first()
         if not (self.n_fit and self.n_validation):
             raise ValueError(f"too few examples: {self.n_fit} to fit on and {self.n_validation} to validate on")
         self._thresholds = [sorted(set(values or [0.0])) for values in quantiles]

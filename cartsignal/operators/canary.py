@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.functions.numbers import finite, is_finite
-from cartsignal.functions.sketches import percentiles
+from cartsignal.functions.sketches import MAX_SKETCHES_TO_MERGE, percentiles
 from cartsignal.functions.times import MINUTE, as_utc, instant, period_start
 from cartsignal.schemas import CHALLENGER, CHAMPION
 from cartsignal.sources.frames import small_frame
@@ -120,6 +120,7 @@ def latency_percentiles(metrics: DataFrame) -> DataFrame:
     """Approximate median and tail latency per endpoint and variant, with the exact count and maximum."""
     return (
         metrics.where((F.col("metric_name") == LATENCY) & is_finite("metric_value"))
+        .coalesce(MAX_SKETCHES_TO_MERGE)
         .groupBy("endpoint_name", "variant_name")
         .agg(
             F.count("*").alias("n"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartsignal.functions.numbers import finite
+from cartsignal.functions.sketches import MAX_SKETCHES_TO_MERGE
 from cartsignal.operators import step_functions
 from cartsignal.operators.skew import SLICE, BusyKeys
 from cartsignal.sources.frames import as_struct, small_frame
@@ -116,7 +117,8 @@ def estimate_ks(baseline: DataFrame, current: DataFrame, columns: Sequence[str],
             )
             for name in columns
         ]
-        return rows.groupBy(*groups).agg(F.array(*summaries).alias("all")).select(*groups, F.inline_outer("all"))
+        side_by_side = rows.coalesce(MAX_SKETCHES_TO_MERGE).groupBy(*groups).agg(F.array(*summaries).alias("all"))
+        return side_by_side.select(*groups, F.inline_outer("all"))
 
     def steps(side: str, direction: int) -> Column:
         return F.transform(side, lambda value: F.struct(value.alias("value"), F.lit(direction).alias("step")))

@@ -1,4 +1,4 @@
-"""From stream records to typed events and back. Nothing here shuffles, and no record can raise."""
+"""From stream records to typed events and back. No record can raise, and parsing a large input needs no shuffle."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartsignal.functions import payloads
 from cartsignal.functions.times import HOUR, instant, period_start
 from cartsignal.schemas import EVENT_TYPES
+from cartsignal.sources.frames import over_all_cores
 
 ACCEPTED = "accepted"
 BAD_ENCODING = "bad_encoding"
@@ -41,7 +42,7 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 def screen_records(records: DataFrame) -> DataFrame:
     """Add the event fields of each raw record and ``reject_reason``, which is null for a valid event."""
     body, tokens = F.col("body"), F.col("_tokens")
-    rows = payloads.with_json_tokens(decode_payloads(records), "_tokens", body, RAW_EVENT_FIELDS)
+    rows = payloads.with_json_tokens(decode_payloads(over_all_cores(records)), "_tokens", body, RAW_EVENT_FIELDS)
     values = F.struct(
         *[payloads.token_id(tokens[name]).alias(name) for name in _ID_FIELDS],
         payloads.token_string(tokens["event_type"]).alias("event_type"),
@@ -111,7 +112,8 @@ def parse_events(records: DataFrame, fields: Sequence[str] = PROCESSED_EVENT_FIE
     A field that is absent or unreadable is null and leaves the others intact.
     """
     tokens = F.col("_tokens")
-    return payloads.with_json_tokens(records, "_tokens", payloads.utf8_text(F.col("data")), fields).select(
+    rows = payloads.with_json_tokens(over_all_cores(records), "_tokens", payloads.utf8_text(F.col("data")), fields)
+    return rows.select(
         *records.columns,
         tokens.isNotNull().alias("is_parsed"),
         F.inline(F.array(F.struct(*[_PROCESSED_FIELD_READERS[name](tokens[name]).alias(name) for name in fields]))),

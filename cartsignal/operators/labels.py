@@ -7,25 +7,41 @@ from pyspark.sql import functions as F
 
 from cartsignal.operators.ingestion import filter_events
 from cartsignal.operators.session_features import cart_events, with_session_features
+from cartsignal.operators.skew import BusyKeys
 from cartsignal.operators.timeline import Running, asof_join, busy_over_time
 from cartsignal.operators.user_features import purchase_total_changes, with_purchase_features
 from cartsignal.schemas import BEHAVIOUR_FEATURES, PURCHASE
 
 
 def with_next_purchase(
-    rows: DataFrame, time: str, purchases: DataFrame, into: str, horizon: timedelta | None = None
+    rows: DataFrame,
+    time: str,
+    purchases: DataFrame,
+    into: str,
+    horizon: timedelta | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add the time of the first purchase in the row's session strictly after ``time``, within the horizon."""
-    purchases = purchases.select("session_id", "event_timestamp")
-    return asof_join(
-        rows, time, purchases, "event_timestamp", "session_id", into, tolerance=horizon, forward=True, strict=True
-    ).withColumn(into, F.col(into)["event_timestamp"])
+    matched = asof_join(
+        rows,
+        time,
+        purchases.select("session_id", "event_timestamp"),
+        "event_timestamp",
+        "session_id",
+        into,
+        tolerance=horizon,
+        forward=True,
+        strict=True,
+        busy=busy,
+    )
+    return matched.withColumn(into, F.col(into)["event_timestamp"])
 
 
 def label_events(events: DataFrame) -> DataFrame:
     """Every event but the purchases, with ``target`` 1 if its session has a purchase later on."""
-    browsing = events.where(F.col("event_type") != PURCHASE)
-    labelled = with_next_purchase(browsing, "event_timestamp", filter_events(events, PURCHASE), "next_purchase_at")
+    browsing, purchases = events.where(F.col("event_type") != PURCHASE), filter_events(events, PURCHASE)
+    busy = busy_over_time("session_id", (events, "event_timestamp"))
+    labelled = with_next_purchase(browsing, "event_timestamp", purchases, "next_purchase_at", busy=busy)
     return labelled.withColumn("target", F.col("next_purchase_at").isNotNull().cast("int"))
 
 

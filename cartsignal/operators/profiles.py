@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.functions.numbers import finite
-from cartsignal.functions.sketches import distinct_sketch, percentiles
+from cartsignal.functions.sketches import MAX_SKETCHES_TO_MERGE, distinct_sketch, percentiles
 from cartsignal.functions.times import HOUR, seconds_between, utc_date
 from cartsignal.views import SESSION_VIEW, USER_VIEW, FeatureView
 
@@ -14,7 +14,7 @@ from cartsignal.views import SESSION_VIEW, USER_VIEW, FeatureView
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column: exact counts, range and mean; approximate quantiles and distinct values."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = finite(name)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -27,7 +27,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.hll_sketch_estimate(distinct_sketch(value)).alias("n_distinct"),
         )
 
-    profiles = rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline_outer("profiles"))
+    side_by_side = rows.coalesce(MAX_SKETCHES_TO_MERGE).agg(F.array(*map(profile, columns)).alias("profiles"))
+    profiles = side_by_side.select(F.inline_outer("profiles"))
     return profiles.select(*profiles.drop("quantiles", "n_distinct").columns, "quantiles.*", "n_distinct")
 
 
@@ -36,6 +37,7 @@ def active_entities(events: DataFrame, views: Sequence[FeatureView] = (USER_VIEW
 
     The events are reduced to one sketch per date and view; only those are merged over the trailing dates.
     """
+    events = events.coalesce(MAX_SKETCHES_TO_MERGE)
     daily = events.groupBy(utc_date("event_timestamp").alias("seen_on")).agg(
         F.count("*").alias("n_events"), *[distinct_sketch(F.col(view.entity)).alias(view.name) for view in views]
     )
@@ -60,7 +62,8 @@ def event_lateness(events: DataFrame) -> DataFrame:
     """Per UTC date of arrival, how many seconds events took to arrive; negative if the client's clock is fast."""
     delay = seconds_between("event_timestamp", "server_timestamp")
     return (
-        events.groupBy(utc_date("server_timestamp").alias("arrival_date"))
+        events.coalesce(MAX_SKETCHES_TO_MERGE)
+        .groupBy(utc_date("server_timestamp").alias("arrival_date"))
         .agg(
             F.count("*").alias("n"),
             F.count_if(delay < 0).alias("n_early"),

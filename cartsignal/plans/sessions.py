@@ -20,9 +20,8 @@ def session_features_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt session history: running features at every moment a session had an event."""
-    return features.backfill_session_history(
-        spark, location(data_dir, "silver_events"), scratch_folder(spark, "session-history")
-    )
+    output = scratch_folder(spark, "session-history")
+    return features.backfill_session_history(spark, location(data_dir, "silver_events"), output).drop("batch_id")
 
 
 def session_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def user_features_backfill(
         snapshots=scratch_folder(spark, "user-snapshots"),
         first_day=first_day,
         last_day=last_day,
+        conform=False,
     )
 
 

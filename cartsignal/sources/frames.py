@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SMALL_WRITE_BYTES = 32 << 20
+_SMALL_BYTES = 32 << 20
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -29,9 +29,21 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     return rows
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark puts the rows at a few dozen megabytes at most, going by file sizes or its cache."""
+    if rows.isStreaming:
+        return False
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < _SMALL_BYTES
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input, which one or two tasks would read, before costly work on each row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows so that a write partitioned by the column makes few files, none of them huge."""
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < _SMALL_WRITE_BYTES:
+    if is_small(rows):
         # Rebalancing would leave a single task to create every folder, one after the other.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)

@@ -1,13 +1,12 @@
 """The two table layouts that many jobs share: one row per entity, and one folder per UTC date."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import utc_date
-from cartsignal.sources.frames import cached
+from cartsignal.sources.frames import cached, is_small
 from cartsignal.sources.tables import Draft, MicroBatch, Table
 from cartsignal.views import FeatureView
 
@@ -26,9 +25,11 @@ def with_event_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date("event_timestamp"))
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
-    """The dates that occur in the rows. The calendar bounds their number, not the data."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def distinct_dates(rows: DataFrame, day: Column | str, before: int = 0, after: int = 0) -> set[str]:
+    """The dates in the rows and their neighbours, as partition names. The calendar bounds their number."""
+    days = rows.select(day).toDF("day").distinct()
+    nearby = days.select(F.explode(F.sequence(F.date_sub("day", before), F.date_add("day", after))).alias("day"))
+    return {row[0] for row in nearby.select(F.col("day").cast("string")).collect()}
 
 
 def add_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: MicroBatch | None = None) -> Draft:
@@ -41,9 +42,11 @@ def add_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Mi
     if table.partitions:
         with cached(rows.withColumn("_identity", F.struct(*identity))) as offered:
             stored = table.read(distinct_dates(offered, "event_date")).select(F.struct(*identity).alias("_identity"))
-            # Narrowing the stored side first lets Spark broadcast a small batch and leave the table unshuffled.
-            seen = stored.join(offered, "_identity", "left_semi")
-            draft = table.stage(offered.join(seen, "_identity", "left_anti").drop("_identity"))
+            identities = offered.select("_identity")
+            if is_small(identities):
+                # A small batch picks its copies out of the stored rows, which then need no shuffle.
+                stored = stored.join(F.broadcast(identities), "_identity", "left_semi")
+            draft = table.stage(offered.join(stored.distinct(), "_identity", "left_anti").drop("_identity"))
     else:
         draft = table.stage(rows)
     table.commit(draft, batch=batch)

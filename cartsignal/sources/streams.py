@@ -11,13 +11,16 @@ from cartsignal.sources.tables import MicroBatch
 
 Source = str | DataFrame
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def read_stream(
     spark: SparkSession, source: Source, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A stream of the files at a location, which may be a folder or a single file.
 
-    A DataFrame is passed through, which lets every job read from a message broker or another connector.
+    A large backlog is worked off in batches that suit the cluster's size. A DataFrame is passed through,
+    which lets every job read from a message broker or another connector.
     """
     if isinstance(source, DataFrame):
         return source
@@ -25,6 +28,8 @@ def read_stream(
         # The file source insists on a folder or a pattern.
         folder, slash, name = source.rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     return spark.readStream.schema(schema).format(file_format).options(**options).load(source)
 
 

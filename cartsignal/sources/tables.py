@@ -56,6 +56,7 @@ class _Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     writes: dict[str, list[str]] = field(default_factory=dict)
@@ -98,6 +99,12 @@ class Table:
         self.newest_by = newest_by
         self._seen = _Version()
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> "Table":
+        """The table at a path with the partitioning and key that it already has, if any."""
+        state = cls(spark, path)._current()
+        return cls(spark, path, partition_by=state.partition_by, key=state.key, newest_by=state.newest_by)
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -169,11 +176,14 @@ class Table:
         state = self._current()
         replaced = {str(value) for value in replace_partitions}
         writes = {} if replace_all else _keep_partitions(state.writes, lambda value: value not in replaced)
+        if writes:
+            self._require_same_layout(state, draft.schema)
         if draft.subfolders:
             writes[draft.folder] = draft.subfolders
         self._save(
             state,
             schema=draft.schema.jsonValue(),
+            partition_by=self.partition_by,
             key=self.key,
             newest_by=self.newest_by,
             writes=writes,
@@ -194,6 +204,19 @@ class Table:
             if f"{_WRITE}=" < name < f"{_WRITE}={oldest:08d}" and name not in needed
         ]
 
+    def _require_same_layout(self, state: _Version, schema: StructType) -> None:
+        def layout(owner: "Table | _Version", columns: StructType) -> dict:
+            return {
+                "columns": {column.name: column.dataType.simpleString() for column in columns},
+                "partition_by": owner.partition_by,
+                "key": list(owner.key),
+                "newest_by": list(owner.newest_by),
+            }
+
+        stored, offered = layout(state, StructType.fromJson(state.schema)), layout(self, schema)
+        if stored != offered:
+            raise ValueError(f"the table at {self.path} is laid out as {stored}, not as {offered}")
+
     def _merge_small_writes(self) -> None:
         """Merge micro-batch folders eight at a time, so that their number grows only logarithmically."""
         state = self._current()

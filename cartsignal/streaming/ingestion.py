@@ -24,6 +24,8 @@ DISTINCT_EVENTS = """
 
 CONSUMED_RECORDS = f"{RAW_RECORDS}, run_number int"
 
+_ARCHIVE_FILE_SIZE = "128m"
+
 _PUBLISHED, _QUARANTINE = "published", "quarantine"
 _INGESTION_OUTPUT = f"{PROCESSED_RECORDS}, reject_reason string, channel string"
 
@@ -72,8 +74,13 @@ def archive_records(
     spark: SparkSession, source: Source, archive: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Archive every raw record in gzipped hourly folders, with undecodable ones under their own prefix."""
-    records = read_stream(spark, source, RAW_RECORDS)
-    return for_each_batch(records, lambda rows, batch: archive_batch(rows, archive, batch), checkpoint, every)
+
+    def add(records: DataFrame, batch: MicroBatch) -> None:
+        # An hour gets one file per batch unless it exceeds this size. The session is the query's own copy.
+        records.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", _ARCHIVE_FILE_SIZE)
+        archive_batch(records, archive, batch)
+
+    return for_each_batch(read_stream(spark, source, RAW_RECORDS), add, checkpoint, every)
 
 
 def consume_records(
@@ -107,17 +114,17 @@ def deduplicate_events(
 
     The table itself is the memory of what has passed, so there is no state that grows or that forgets.
     """
-    events = ingestion.usable_events(
-        read_stream(spark, source, PROCESSED_RECORDS),
-        required=["event_id", "session_id", "event_timestamp", "event_type"],
-        optional=["user_id", "product_id", "price"],
-    )
     distinct_events = dated_table(spark, output)
 
-    def add_new_events(rows: DataFrame, batch: MicroBatch) -> None:
-        add_unseen(distinct_events, rows.distinct(), rows.columns, batch)
+    def add_new_events(records: DataFrame, batch: MicroBatch) -> None:
+        events = ingestion.usable_events(
+            records,
+            required=["event_id", "session_id", "event_timestamp", "event_type"],
+            optional=["user_id", "product_id", "price"],
+        )
+        add_unseen(distinct_events, events.distinct(), events.columns, batch)
 
-    return for_each_batch(events, add_new_events, checkpoint, every)
+    return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), add_new_events, checkpoint, every)
 
 
 def _channel(records: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Answering prediction requests, and learning afterwards how they turned out."""
 
-from datetime import date, timedelta
+import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +90,7 @@ def match_outcomes(
     """
     outcomes = _outcome_table(spark, output)
     purchases = dated_table(spark, f"{checkpoint}/purchases", "session_id string, event_timestamp timestamp")
-    reach = range(-(-horizon // DAY) + 1)
-
-    def nearby(days: set[date], direction: int) -> set[date]:
-        return {day + direction * offset * DAY for day in days for offset in reach}
+    days_in_reach = math.ceil(horizon / DAY)
 
     def label(arrivals: DataFrame, batch: MicroBatch) -> None:
         is_prediction = F.col("prediction_id").isNotNull()
@@ -101,18 +99,16 @@ def match_outcomes(
         )
         purchases.add(new_purchases, batch)
 
-        open_questions = arrivals.where(is_prediction).select(*_PREDICTION)
-        log_dates = distinct_dates(open_questions, utc_date("logged_at"))
+        to_label = arrivals.where(is_prediction).select(*_PREDICTION)
+        purchase_dates = distinct_dates(to_label, utc_date("logged_at"), after=days_in_reach)
         if outcomes.partitions:
-            reopened_dates = nearby(distinct_dates(new_purchases, "event_date"), -1)
-            waiting = outcomes.read(reopened_dates).join(
-                new_purchases.select("session_id").distinct(), "session_id", "left_semi"
-            )
-            open_questions = open_questions.unionByName(waiting.select(*_PREDICTION))
-            log_dates |= reopened_dates
-
-        candidates = purchases.read(nearby(log_dates, +1))
-        labelled = with_next_purchase(open_questions.distinct(), "logged_at", candidates, "first_purchase_at", horizon)
+            earlier = outcomes.read(distinct_dates(new_purchases, "event_date", before=days_in_reach))
+            affected = earlier.join(new_purchases.select("session_id").distinct(), "session_id", "left_semi")
+            to_label = to_label.unionByName(affected.select(*_PREDICTION))
+            purchase_dates |= distinct_dates(new_purchases, "event_date", before=days_in_reach, after=days_in_reach)
+
+        candidates = purchases.read(purchase_dates)
+        labelled = with_next_purchase(to_label.distinct(), "logged_at", candidates, "first_purchase_at", horizon)
         outcomes.add(
             labelled.withColumns(
                 {"purchased": F.col("first_purchase_at").isNotNull().cast("int"), "log_date": utc_date("logged_at")}

@@ -44,15 +44,15 @@ def track_sessions(
     online_rows = Table(spark, online, key=["session_id"], newest_by=["event_timestamp"])
     history_rows = dated_table(spark, history)
 
-    def update(events: DataFrame, batch: MicroBatch) -> None:
+    def update(records: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
             with cached(_updates(changes, batch)) as updates:
                 online_rows.add(updates, batch)
                 history_rows.add(with_event_date(updates), batch)
 
-        state.take_in(events, batch, publish)
+        state.take_in(_session_events(records), batch, publish)
 
-    return for_each_batch(_session_events(spark, source), update, checkpoint, every)
+    return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), update, checkpoint, every)
 
 
 def track_sessions_from_raw(
@@ -94,16 +94,16 @@ def feed_session_updates(
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
     feed, late = dated_table(spark, f"{output}/updates"), Table(spark, f"{output}/late")
 
-    def update(events: DataFrame, batch: MicroBatch) -> None:
+    def update(records: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
             feed.add(with_event_date(_updates(changes, batch)), batch)
 
         too_late = state.is_later_than(lateness)
-        with cached(events):
+        with cached(_session_events(records)) as events:
             late.add(events.where(too_late), batch)
             state.take_in(events.where(~too_late), batch, publish)
 
-    return for_each_batch(_session_events(spark, source), update, checkpoint, every)
+    return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), update, checkpoint, every)
 
 
 def expire_sessions(
@@ -162,8 +162,7 @@ def upsert_updates(
     return for_each_batch(updates, online_table(spark, online, SESSION_VIEW).add, checkpoint, every)
 
 
-def _session_events(spark: SparkSession, source: Source) -> DataFrame:
-    records = read_stream(spark, source, PROCESSED_RECORDS)
+def _session_events(records: DataFrame) -> DataFrame:
     return usable_events(records, required=["session_id", "event_timestamp"], optional=["event_type", "product_id"])
 
 

@@ -132,6 +132,7 @@ def test_an_unreadable_field_leaves_the_others_intact(spark):
     payloads = [
         b'{"price": "12", "event_id": 5, "event_timestamp": "not set", "server_timestamp": "2025-03-01T01:00:00"}',
         b'{"event_timestamp": "2025-03-01T02:00:00+0200", "price": 3, "event_id": ""}',
+        b'{"event_timestamp": "2025-03-01T01:00+01", "server_timestamp": "2025-03-01T00:00:00,5"}',
         b'{"event_id": "cut", "price": 3',
         b'[{"event_id": "listed"}]',
         b"null",
@@ -142,7 +143,8 @@ def test_an_unreadable_field_leaves_the_others_intact(spark):
     assert tuples(ingestion.parse_events(records), *columns) == [
         (0, True, "5", None, None, at(hours=1)),
         (1, True, "", 3.0, START, None),
-        *[(number, False, None, None, None, None) for number in range(2, 6)],
+        (2, True, None, None, START, at(milliseconds=500)),
+        *[(number, False, None, None, None, None) for number in range(3, 7)],
     ]
 
 
@@ -165,7 +167,7 @@ def test_enrichment_takes_an_injected_clock_and_id(spark):
     assert tuples(enriched, "processing_id", "server_timestamp", "event_timestamp") == [("id", at(seconds=2), START)]
 
 
-def test_filtering_does_not_decode_a_record_twice(spark, data_root):
-    plan = physical_plan(ingestion.valid_events(spark.read.parquet(f"{data_root}/sf0.001/raw_records.parquet")))
+def test_a_large_input_is_decoded_once_in_the_jvm_and_not_shuffled(spark):
+    plan = physical_plan(ingestion.valid_events(spark.range(10**9).selectExpr("string(id) AS data")))
     assert plan.count("unbase64") == 1
     assert "Exchange" not in plan and "Python" not in plan

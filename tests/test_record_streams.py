@@ -105,6 +105,7 @@ def test_an_archive_batch_that_stopped_between_two_files_is_completed_once(spark
 
 def test_replaying_an_hour_replaces_only_that_hour(spark, work):
     archive(spark, work, [raw_record(hour, raw_event(), at(hours=hour)) for hour in (0, 1)])
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") != "128m"
     event_jobs.replay_archive(spark, f"{work}/archive", f"{work}/recovered")
     archive(spark, work, [raw_record(10 + hour, raw_event(), at(hours=hour)) for hour in (0, 1)])
     recovered = event_jobs.replay_archive(spark, f"{work}/archive", f"{work}/recovered", at(hours=1), at(hours=1))
@@ -130,6 +131,14 @@ def test_copies_are_recognised_after_a_restart_however_late(spark, work):
     ]
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_stream(spark, work):
+    for number, time in enumerate(["0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-02:00"] * 2):
+        ingest(spark, work, [raw_record(number, raw_event(client_timestamp=time))])
+        published = ingestion.published_stream(spark, f"{work}/output")
+        ingestion.deduplicate_events(spark, published, f"{work}/events", f"{work}/deduplication").awaitTermination()
+    assert tuples(read_table(spark, f"{work}/events").selectExpr("year(event_date)")) == [(0,), (10_000,)]
+
+
 def test_a_merge_inserts_the_first_record_of_each_unseen_event_once(spark, work):
     event_jobs.load_events(
         spark, deliver(f"{work}/stored", schemas.SILVER_EVENTS, [event("held")] * 2), f"{work}/events"

@@ -71,6 +71,17 @@ def test_micro_batch_folders_are_merged_without_changing_the_table(spark, work,
     assert len({name.split("_write=")[1].split("/")[0] for name in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize(
+    ("schema", "layout"), [("name string, rank double, note string", {}), (SCHEMA, {"key": ["name"]})]
+)
+def test_rows_of_another_layout_can_only_replace_the_whole_table(spark, work, schema, layout):
+    Table(spark, work).add(frame(spark, SCHEMA, [("a", 1, None)]))
+    with pytest.raises(ValueError, match="laid out"):
+        Table(spark, work, **layout).add(frame(spark, schema, [("b", 2, None)]))
+    Table(spark, work, **layout).overwrite(frame(spark, schema, [("b", 2, None)]))
+    assert tuples(read_table(spark, work)) == [("b", 2, None)]
+
+
 def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, work):
     assert tuples(Table(spark, work, SCHEMA).read()) == []
     with pytest.raises(FileNotFoundError):

@@ -112,8 +112,8 @@ def scattered_purchases(work):
 
 def test_a_backfill_equals_one_run_per_day_and_keeps_other_dates(spark, work, scattered_purchases):
     locations = f"{work}/events", deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG), f"{work}/snapshots"
-    features.backfill_user_features(spark, *locations, date(2025, 3, 1), date(2025, 3, 2))
-    features.backfill_user_features(spark, *locations, date(2025, 3, 2), date(2025, 3, 4))
+    features.backfill_user_features(spark, *locations, date(2025, 3, 1), date(2025, 3, 2), conform=False)
+    features.backfill_user_features(spark, *locations, date(2025, 3, 2), date(2025, 3, 4), conform=False)
     events, catalog, snapshots = (read_table(spark, path) for path in locations)
     expected = [
         (at(days=day), *row)
@@ -123,6 +123,16 @@ def test_a_backfill_equals_one_run_per_day_and_keeps_other_dates(spark, work, sc
     assert_same_rows(tuples(snapshots, "event_timestamp", "user_id", *USER_VIEW.features), expected)
 
 
+def test_the_daily_job_a_backfill_and_compaction_share_one_history(spark, work):
+    history = f"{work}/snapshots"
+    events = deliver(f"{work}/events", schemas.SILVER_EVENTS, [purchase("u", at(days=-9), 4.0)])
+    locations = events, deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG), history
+    features.backfill_user_features(spark, *locations, at(days=-3).date(), START.date())
+    store.compact_history(spark, USER_VIEW, history, history, cutoff=at(days=-1))
+    features.run_daily_user_features(spark, *locations, f"{work}/online", START)
+    assert tuples(read_table(spark, history, USER_VIEW.schema), *PURCHASE_FEATURES) == [(1, 4.0, 8), (1, 4.0, 9)]
+
+
 def test_incremental_runs_need_only_new_arrivals_and_count_nothing_twice(spark, work, scattered_purchases):
     previous = at(days=-999)
     for run, day in enumerate([0, 1, 1, 3, 1]):
