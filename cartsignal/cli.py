@@ -57,6 +57,7 @@ JOBS = (
     training.retrain_on_drift,
     training.train_from_events,
     promotion.load_model_table,
+    promotion.register_model,
     promotion.evaluate_models,
     promotion.check_models,
     promotion.accept_and_stage,
@@ -138,13 +139,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def _finish(result: DataFrame | Verdict | StreamingQuery | list[StreamingQuery] | None) -> None:
+def _finish(result: DataFrame | Verdict | StreamingQuery | list[StreamingQuery] | int | None) -> None:
     if isinstance(result, DataFrame):
         result.show(_ROWS_SHOWN, truncate=False)
     elif isinstance(result, Verdict):
         with cached(result.report) as report:
             _finish(report)
             result.enforce()
+    elif isinstance(result, int):
+        print(result)
     elif result is not None:
         _follow(result if isinstance(result, list) else [result])
 

@@ -1,17 +1,17 @@
 """Batch jobs that decide which stored models move on towards production."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.models import gates, registry
-from cartsignal.models.ensemble import TreeEnsemble
 from cartsignal.models.inputs import TEST, labelled, subset
 from cartsignal.models.runs import Runs
 from cartsignal.operators.metrics import FAILED
 from cartsignal.schemas import MODEL_VERSIONS
-from cartsignal.sources.frames import small_frame
+from cartsignal.sources.frames import as_struct, small_frame
 from cartsignal.sources.scratch import materialize
 from cartsignal.sources.tables import Table, read_table
 from cartsignal.verdicts import Verdict
@@ -57,32 +57,45 @@ def accept_and_stage(spark: SparkSession, models: str, examples: str, verdicts:
     versions = read_table(spark, models, MODEL_VERSIONS)
     decided = Table(spark, verdicts)
     decided.overwrite(gates.acceptance(registry.candidates(versions), versions, held_out(spark, examples)))
-    outcome = ["is_better", "tests_passed", "accepted"]
-    restaged = registry.with_new_stage(versions.join(decided.read().select("run_id", *outcome), "run_id", "left"))
-    _write_stages(restaged, versions.columns, output)
-    return restaged.select("run_id", "model_name", "version", *outcome, "new_stage")
+    restaged = registry.with_new_stage(versions.join(decided.read(), "run_id", "left"))
+    # The measured AUC goes on record, since it is what the next candidate will have to beat.
+    _write_stages(restaged.withColumn("test_auc", F.coalesce("new_model_auc", "test_auc")), output)
+    return restaged.select("run_id", "model_name", "version", "is_better", "tests_passed", "accepted", "new_stage")
 
 
-def stage_model(
-    versions: DataFrame, model: TreeEnsemble, model_name: str, test_auc: float | None, output: str
+def register_model(
+    spark: SparkSession,
+    runs: str,
+    run_id: str,
+    models: str,
+    model_name: str,
+    stage: Literal["Candidate", "Staging"] = registry.CANDIDATE,
 ) -> int:
-    """Write the model table with an accepted model as its name's next version, in staging; return the version.
+    """Add a run's model to the model table as the next version of its name, and return that version.
 
-    A model that the table already holds is not added again.
+    Going straight to staging archives whatever was staged before. A run is never registered twice.
     """
-    of_name = versions.where(F.col("model_name") == model_name)
-    highest, own = of_name.agg(
-        F.max("version"), F.max(F.when(F.col("run_id") == model.run_id, F.col("version")))
+    versions = Table(spark, models, MODEL_VERSIONS).read()
+    highest, own = versions.agg(
+        F.max(F.when(F.col("model_name") == model_name, F.col("version"))),
+        F.max(F.when(F.col("run_id") == run_id, F.col("version"))),
     ).first()
     if own is not None:
         return own
-    version = (highest or 0) + 1
-    row = model.to_row() | {"model_name": model_name, "version": version, "test_auc": test_auc, "accepted": True}
-    added = small_frame(versions.sparkSession, [row], f"{MODEL_VERSIONS}, accepted boolean")
-    _write_stages(
-        registry.with_new_stage(versions.unionByName(added, allowMissingColumns=True)), versions.columns, output
-    )
-    return version
+    store = Runs(spark, runs)
+    fit = store.load(run_id)
+    if fit is None:
+        raise ValueError(f"{runs} holds no run {run_id}")
+    row = fit.model.to_row() | {
+        "model_name": model_name,
+        "version": (highest or 0) + 1,
+        "stage": stage,
+        "test_auc": store.metric(run_id, "test_auc"),
+        "accepted": stage == registry.STAGING,
+    }
+    added = small_frame(spark, [row], f"{MODEL_VERSIONS}, accepted boolean")
+    _write_stages(registry.with_new_stage(versions.unionByName(added, allowMissingColumns=True)), models)
+    return row["version"]
 
 
 def held_out(spark: SparkSession, examples: str) -> DataFrame:
@@ -90,5 +103,6 @@ def held_out(spark: SparkSession, examples: str) -> DataFrame:
     return labelled(subset(read_table(spark, examples), TEST))
 
 
-def _write_stages(restaged: DataFrame, columns: Sequence[str], output: str) -> None:
-    Table(restaged.sparkSession, output).overwrite(restaged.withColumn("stage", F.col("new_stage")).select(*columns))
+def _write_stages(restaged: DataFrame, output: str) -> None:
+    versions = restaged.withColumn("stage", F.col("new_stage")).select(*as_struct(MODEL_VERSIONS).names)
+    Table(restaged.sparkSession, output).overwrite(versions)

@@ -57,6 +57,7 @@ def train_model(
         "score",
         F.lit(fit.best_round).alias("best_round"),
         F.lit(fit.validation_log_loss).alias("validation_log_loss"),
+        F.lit(fit.model.run_id).alias("run_id"),
     )
 
 
@@ -143,7 +144,9 @@ def retrain_weekly(
     if summary["is_better"]:
         summary["tests_passed"] = gates.check_models(test_rows, [fit.model]).first()["model_passed"]
         if summary["tests_passed"]:
-            summary["staged_version"] = promotion.stage_model(versions, fit.model, model_name, test_auc, models)
+            summary["staged_version"] = promotion.register_model(
+                spark, runs, run_id, models, model_name, registry.STAGING
+            )
     return small_frame(spark, [summary | {"n_examples": training.count()}], _WEEKLY_SUMMARY)
 
 

@@ -54,6 +54,10 @@ class Runs:
         settings = BoostingSettings(**{field.name: row[field.name] for field in fields(BoostingSettings)})
         return Fit(TreeEnsemble.from_row(row), row["inputs"], settings, row["validation_losses"])
 
+    def metric(self, run_id: str, name: str) -> float | None:
+        row = self.metrics.read().where((F.col("run_id") == run_id) & (F.col("metric") == name)).first()
+        return row["value"] if row else None
+
     def record(self, figures: DataFrame) -> None:
         """Store every column beside ``run_id`` as a metric of that run."""
         names = figures.drop("run_id").columns

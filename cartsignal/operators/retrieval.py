@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.functions.times import as_utc, instant, seconds_between, utc_date
+from cartsignal.functions.times import as_utc, instant, micros, seconds_between, utc_date
 from cartsignal.operators.latest import latest_per_key
 from cartsignal.operators.skew import BusyKeys
 from cartsignal.operators.timeline import asof_join, busy_over_time
-from cartsignal.sources.frames import as_struct
+from cartsignal.sources.frames import as_struct, narrowed_for
 from cartsignal.views import FeatureView
 
 ViewTables = Mapping[FeatureView, DataFrame]
@@ -47,9 +47,16 @@ def valid_at(history: DataFrame, view: FeatureView, as_of: datetime) -> DataFram
 
 
 def point_in_time_join(spine: DataFrame, time: str, histories: ViewTables) -> DataFrame:
-    """Add each view's features as they held at the row's time, and ``<view>_timestamp`` saying since when."""
+    """Add each view's features as they held at the row's time, and ``<view>_timestamp`` saying since when.
+
+    Only the part of a history that the spine's span of time can reach is read.
+    """
+    span = spine.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.lit(bound).cast("long") for bound in span)
     rows = spine
     for view, history in histories.items():
+        reach = F.timestamp_micros(first - micros(view.ttl)), F.timestamp_micros(last)
+        history = history.where(F.col("event_timestamp").between(*reach))
         rows = asof_join(
             rows,
             time,
@@ -78,7 +85,7 @@ def lookup_features(
     """
     rows = requests
     for view, features in _requested_features(list(tables), names).items():
-        online = tables[view]
+        online = narrowed_for(tables[view], requests, view.entity)
         if as_of is not None:
             online = valid_at(online.select(view.entity, "event_timestamp", view.revision, *features), view, as_of)
         found = f"{view.name}_found"

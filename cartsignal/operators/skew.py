@@ -77,8 +77,8 @@ class BusyKeys:
         width = F.get("_attached", F.col(SLICE)) - F.get("_attached", F.col(SLICE) - 1)
         rows = rows.withColumn(CROWDED, width.eqNullSafe(1)).drop("_attached")
         any_crowded = any(len(set(cuts)) < len(cuts) for cuts in self.cuts.values())
-        lane = F.when(F.col(CROWDED), _retry_safe_salt()).otherwise(0) if any_crowded else F.lit(0)
-        return rows.withColumn(LANE, lane)
+        # The salt would stop filters from being pushed down, so it is left out unless it is needed.
+        return rows.withColumn(LANE, F.when(F.col(CROWDED), _retry_safe_salt() if any_crowded else 0))
 
     def all_slices(self, like: DataFrame) -> DataFrame:
         """One row for every slice of every busy key."""

@@ -13,7 +13,6 @@ from cartsignal.sources import files
 from cartsignal.sources.archive import read_archive
 from cartsignal.sources.frames import small_frame
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.sources.stores import dated_table
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import ingestion as streams
 
@@ -80,7 +79,7 @@ def deduplicate_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "deduplication")
     source = location(data_dir, "processed_records")
     streams.deduplicate_events(spark, source, f"{work}/events", f"{work}/checkpoint").awaitTermination()
-    return dated_table(spark, f"{work}/events", streams.DISTINCT_EVENTS).read().drop("event_date")
+    return read_table(spark, f"{work}/events").drop("event_date")
 
 
 def merge_into_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:

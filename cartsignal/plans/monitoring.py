@@ -9,7 +9,7 @@ from cartsignal.operators.metrics import served_predictions
 from cartsignal.plans.folder import RUN_TIME, load, location
 from cartsignal.schemas import BEHAVIOUR_FEATURES, CATEGORICAL_FEATURES
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.sources.tables import Table
+from cartsignal.sources.tables import read_table
 from cartsignal.streaming import monitors
 
 
@@ -51,7 +51,7 @@ def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "drift-monitor")
     source, baseline = location(data_dir, "inference_log"), location(data_dir, "model_examples")
     monitors.monitor_drift(spark, source, baseline, f"{work}/figures", f"{work}/checkpoint").awaitTermination()
-    return Table(spark, f"{work}/figures", monitors.DRIFT_FIGURES).read()
+    return read_table(spark, f"{work}/figures")
 
 
 def approx_daily_entities(spark: SparkSession, data_dir: str) -> DataFrame:

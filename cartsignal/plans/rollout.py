@@ -10,7 +10,7 @@ from cartsignal.jobs import rollout
 from cartsignal.operators import canary, experiments
 from cartsignal.plans.folder import load, location
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.sources.tables import Table
+from cartsignal.sources.tables import read_table
 from cartsignal.streaming import monitors
 
 BAKE_END = datetime(2025, 6, 30, 11, 30, tzinfo=timezone.utc)
@@ -65,7 +65,7 @@ def canary_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "canary-monitor")
     source = location(data_dir, "endpoint_metrics")
     monitors.monitor_canary(spark, source, f"{work}/verdicts", f"{work}/checkpoint").awaitTermination()
-    return Table(spark, f"{work}/verdicts", monitors.CANARY_VERDICTS).read()
+    return read_table(spark, f"{work}/verdicts")
 
 
 def variant_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

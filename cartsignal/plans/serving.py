@@ -8,6 +8,7 @@ from cartsignal.models.serving import score_with_split
 from cartsignal.plans.folder import MODEL_NAME, load, location
 from cartsignal.schemas import MODEL_INPUTS
 from cartsignal.sources.scratch import scratch_folder
+from cartsignal.sources.tables import read_table
 from cartsignal.streaming import serving
 from cartsignal.views import SESSION_VIEW, USER_VIEW
 
@@ -27,7 +28,7 @@ def serve_request_stream(spark: SparkSession, data_dir: str, model_name: str = M
         output=f"{work}/output",
         checkpoint=f"{work}/checkpoint",
     ).awaitTermination()
-    answers = serving.responses(spark, f"{work}/output")
+    answers = read_table(spark, f"{work}/output/responses")
     return answers.select("request_id", "user_id", "session_id", "propensity", "model_version", "variant_name")
 
 
@@ -61,4 +62,4 @@ def prediction_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "outcomes")
     predictions, events = location(data_dir, "inference_log"), location(data_dir, "silver_events")
     serving.match_outcomes(spark, predictions, events, f"{work}/outcomes", f"{work}/checkpoint").awaitTermination()
-    return serving.prediction_outcomes(spark, f"{work}/outcomes")
+    return read_table(spark, f"{work}/outcomes").drop("log_date")

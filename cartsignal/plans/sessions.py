@@ -6,7 +6,7 @@ from cartsignal.jobs import features
 from cartsignal.operators.session_features import session_features
 from cartsignal.plans.folder import load, location
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.sources.stores import dated_table
+from cartsignal.sources.tables import read_table
 from cartsignal.streaming import sessions
 from cartsignal.views import SESSION_VIEW
 
@@ -59,8 +59,7 @@ def append_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "session-history")
     source = location(data_dir, "session_feature_log")
     sessions.append_updates(spark, source, f"{work}/history", f"{work}/checkpoint").awaitTermination()
-    history = dated_table(spark, f"{work}/history", SESSION_VIEW.schema).read()
-    return history.select("session_id", "batch_id", *_FEATURES_AND_TIME, "event_date")
+    return read_table(spark, f"{work}/history").select("session_id", "batch_id", *_FEATURES_AND_TIME, "event_date")
 
 
 def upsert_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

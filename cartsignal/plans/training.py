@@ -63,14 +63,14 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled example with its score from a freshly fitted, saved and reloaded model."""
-    return training.train_model(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs"))
+    scored = training.train_model(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs"))
+    return scored.drop("run_id")
 
 
 def compare_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default against the scheduled hyperparameters, on one validation split."""
-    return training.compare_settings(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs")).drop(
-        "run_id"
-    )
+    compared = training.compare_settings(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs"))
+    return compared.drop("run_id")
 
 
 def weekly_model_retraining(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,13 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
+def narrowed_for(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Before a join with few ``rows``, drop the keys they lack, so that the large side is never shuffled whole."""
+    if is_small(large) or not is_small(rows):
+        return large
+    return large.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows so that a write partitioned by the column makes few files, none of them huge."""
     if is_small(rows):

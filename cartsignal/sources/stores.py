@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import utc_date
-from cartsignal.sources.frames import cached, is_small
+from cartsignal.sources.frames import cached, narrowed_for
 from cartsignal.sources.tables import Draft, MicroBatch, Table
 from cartsignal.views import FeatureView
 
@@ -42,11 +42,8 @@ def add_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: Mi
     if table.partitions:
         with cached(rows.withColumn("_identity", F.struct(*identity))) as offered:
             stored = table.read(distinct_dates(offered, "event_date")).select(F.struct(*identity).alias("_identity"))
-            identities = offered.select("_identity")
-            if is_small(identities):
-                # A small batch picks its copies out of the stored rows, which then need no shuffle.
-                stored = stored.join(F.broadcast(identities), "_identity", "left_semi")
-            draft = table.stage(offered.join(stored.distinct(), "_identity", "left_anti").drop("_identity"))
+            seen = narrowed_for(stored, offered, "_identity").distinct()
+            draft = table.stage(offered.join(seen, "_identity", "left_anti").drop("_identity"))
     else:
         draft = table.stage(rows)
     table.commit(draft, batch=batch)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartsignal.sources import files
-from cartsignal.sources.tables import MicroBatch
+from cartsignal.sources.frames import is_small
+from cartsignal.sources.tables import MicroBatch, read_table
 
 Source = str | DataFrame
 
@@ -33,6 +34,14 @@ def read_stream(
     return spark.readStream.schema(schema).format(file_format).options(**options).load(source)
 
 
+def read_stream_widely(spark: SparkSession, source: Source, schema: str) -> DataFrame:
+    """:func:`read_stream` before costly work on each row: a single small file is spread over all cores."""
+    stream = read_stream(spark, source, schema)
+    if isinstance(source, str) and files.is_file(spark, source) and is_small(read_table(spark, source, schema)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
 def interval(span: timedelta) -> str:
     """A duration as the text that triggers and watermarks take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"

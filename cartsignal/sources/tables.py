@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before the new ones are complete, so
 table and a concurrent reader sees half of it. Here every write goes to a folder of its own, and becomes
 visible when a small JSON file lists it::
 
-    <table>/_write=00000002-<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/_data/_write=00000002-<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_versions/2.json
 
 A table has one writer at a time. Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention
@@ -78,7 +78,7 @@ class Table:
 
     With a ``key`` the table holds one row per key: the greatest by ``newest_by``, and among equals the
     one written last. An upsert writes only the changed rows, and reading picks the winners. ``schema`` is
-    needed only to read a table that has never been written.
+    needed only to declare or read a table that has never been written.
     """
 
     def __init__(
@@ -93,6 +93,8 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The underscore hides the files from a plain Parquet reader, which would take drafts for data.
+        self.data_path = f"{self.path}/_data"
         self.schema = schema
         self.partition_by = partition_by
         self.key = key
@@ -119,6 +121,12 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_value(name) for names in self._current().writes.values() for name in names}
 
+    def declare(self) -> "Table":
+        """Commit the table empty if it does not exist yet, so that readers can start before its first rows."""
+        if not self.version:
+            self.commit(Draft(self, as_struct(self.schema), folder="", subfolders=[]))
+        return self
+
     def has_applied(self, batch: MicroBatch | None) -> bool:
         return batch is not None and self._current().batches.get(batch.query_id, -1) >= batch.batch_id
 
@@ -153,7 +161,7 @@ class Table:
         if self.key:
             rows = latest_per_key(rows, self.key, self.newest_by)
         folder = f"{_WRITE}={self.version + 1:08d}-{uuid.uuid4().hex}"
-        location = f"{self.path}/{folder}"
+        location = f"{self.data_path}/{folder}"
         if self.partition_by:
             clustered = clustered_by(rows, self.partition_by) if cluster else rows
             clustered.write.partitionBy(self.partition_by).parquet(location)
@@ -174,6 +182,8 @@ class Table:
     ) -> None:
         """Make a draft visible, in one step with hiding what it replaces."""
         state = self._current()
+        if not state.number and any(name[0] not in "_." for name in files.children(self.spark, self.path)):
+            raise FileExistsError(f"{self.path} already holds other data, which a table there would hide")
         replaced = {str(value) for value in replace_partitions}
         writes = {} if replace_all else _keep_partitions(state.writes, lambda value: value not in replaced)
         if writes:
@@ -199,8 +209,8 @@ class Table:
         oldest = max(1, self.version - keep_versions + 1)
         needed = self._load(oldest).writes if self.version else {}
         return [
-            f"{self.path}/{name}"
-            for name in files.children(self.spark, self.path)
+            f"{self.data_path}/{name}"
+            for name in files.children(self.spark, self.data_path)
             if f"{_WRITE}=" < name < f"{_WRITE}={oldest:08d}" and name not in needed
         ]
 
@@ -268,10 +278,10 @@ class Table:
 
 
 def _scan(table: Table, schema: StructType, writes: Mapping[str, list[str]]) -> DataFrame:
-    paths = [f"{table.path}/{folder}/{name}" for folder, names in writes.items() for name in names]
+    paths = [f"{table.data_path}/{folder}/{name}" for folder, names in writes.items() for name in names]
     if not paths:
         return small_frame(table.spark, [], schema)
-    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    reader = table.spark.read.schema(schema).option("basePath", table.data_path)
     return reader.parquet(*paths).select(*schema.names)
 
 

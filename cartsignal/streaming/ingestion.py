@@ -13,17 +13,15 @@ from cartsignal.schemas import PROCESSED_RECORDS, RAW_RECORDS
 from cartsignal.sources import files
 from cartsignal.sources.archive import archive_batch
 from cartsignal.sources.stores import add_unseen, dated_table
-from cartsignal.sources.streams import Source, for_each_batch, read_stream, start
+from cartsignal.sources.streams import Source, for_each_batch, read_stream, read_stream_widely, start
 from cartsignal.sources.tables import MicroBatch, Table
 
 INGESTION_METRICS = "ingestion"
 
-DISTINCT_EVENTS = """
+_DISTINCT_EVENTS = """
     event_id string, session_id string, event_timestamp timestamp, event_type string,
     user_id string, product_id string, price double"""
 
-CONSUMED_RECORDS = f"{RAW_RECORDS}, run_number int"
-
 _ARCHIVE_FILE_SIZE = "128m"
 
 _PUBLISHED, _QUARANTINE = "published", "quarantine"
@@ -39,7 +37,7 @@ def ingest_events(
     parsed once and a batch commits as a whole. Each batch reports its ``accepted`` and ``rejected`` counts
     in the query's progress, as the observed metrics named ``ingestion``.
     """
-    events = ingestion.enrich_events(ingestion.screen_records(read_stream(spark, source, RAW_RECORDS)))
+    events = ingestion.enrich_events(ingestion.screen_records(read_stream_widely(spark, source, RAW_RECORDS)))
     accepted = F.col("reject_reason").isNull()
     payload = json_bytes([*ingestion.RAW_EVENT_FIELDS, "event_timestamp", "processing_id", "server_timestamp"])
     records = events.observe(
@@ -103,7 +101,7 @@ def consume_records(
         # Batches that nobody reads move the stored position past the backlog at no cost.
         for_each_batch(records, lambda rows, batch: None, checkpoint, None).awaitTermination()
     files.create_text(spark, f"{checkpoint}/starts/{run_number}", "")
-    consumed = Table(spark, output)
+    consumed = Table(spark, output, f"{RAW_RECORDS}, run_number int").declare()
     return for_each_batch(records.withColumn("run_number", F.lit(run_number)), consumed.add, checkpoint, every)
 
 
@@ -114,7 +112,7 @@ def deduplicate_events(
 
     The table itself is the memory of what has passed, so there is no state that grows or that forgets.
     """
-    distinct_events = dated_table(spark, output)
+    distinct_events = dated_table(spark, output, _DISTINCT_EVENTS).declare()
 
     def add_new_events(records: DataFrame, batch: MicroBatch) -> None:
         events = ingestion.usable_events(

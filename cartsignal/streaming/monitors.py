@@ -15,9 +15,9 @@ from cartsignal.sources.scratch import materialize
 from cartsignal.sources.streams import Source, for_each_batch, interval, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
 
-DRIFT_FIGURES = "log_date date, column_name string, n_current bigint, js_distance double, drifted boolean"
+_DRIFT_FIGURES = "log_date date, column_name string, n_current bigint, js_distance double, drifted boolean"
 
-CANARY_VERDICTS = """
+_CANARY_VERDICTS = """
     endpoint_name string, window_end timestamp, champion_latency double, challenger_latency double,
     challenger_errors double, has_data boolean, healthy boolean"""
 
@@ -38,7 +38,7 @@ def monitor_drift(
     """
     baseline_counts = materialize(category_counts(drift.as_baseline(read_table(spark, baseline)), columns), "baseline")
     tally = Table(spark, f"{checkpoint}/tally", "log_date date, column_name string, value string, n bigint")
-    figures = Table(spark, output, key=["log_date", "column_name"])
+    figures = Table(spark, output, _DRIFT_FIGURES, key=["log_date", "column_name"]).declare()
 
     def renew(rows: DataFrame, batch: MicroBatch) -> None:
         if tally.has_applied(batch):
@@ -76,7 +76,7 @@ def monitor_canary(
     metrics = read_stream(spark, source, schemas.ENDPOINT_METRICS)
     if lateness is not None:
         metrics = metrics.withWatermark("ts", interval(lateness))
-    verdicts = Table(spark, output, key=["endpoint_name", "window_end"])
+    verdicts = Table(spark, output, _CANARY_VERDICTS, key=["endpoint_name", "window_end"]).declare()
 
     def upsert(changed: DataFrame, batch: MicroBatch) -> None:
         # Written even on a retry, because the state store commits only once its output has been read.

@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartsignal import schemas
 from cartsignal.functions.times import DAY, utc_date
-from cartsignal.models.registry import serving_model
+from cartsignal.models.registry import PRODUCTION, serving_model
 from cartsignal.models.serving import score_online
 from cartsignal.operators.ingestion import all_present, filter_events
 from cartsignal.operators.labels import with_next_purchase
 from cartsignal.sources.frames import as_struct
-from cartsignal.sources.stores import dated_table, distinct_dates, online_table, with_event_date
+from cartsignal.sources.stores import dated_table, distinct_dates, with_event_date
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
 from cartsignal.views import SESSION_VIEW, USER_VIEW
 
-RESPONSES = f"""
+_RESPONSES = f"""
     request_id bigint, user_id string, session_id string, propensity double, model_version string,
     variant_name string, run_id string, user_found boolean, session_found boolean, {schemas.FEATURE_COLUMNS}"""
 
@@ -40,6 +40,7 @@ def serve_requests(
     online_sessions: str,
     output: str,
     checkpoint: str,
+    stage: str = PRODUCTION,
     model_version: str = schemas.DEFAULT_MODEL_VERSION,
     variant_name: str = schemas.DEFAULT_VARIANT,
     every: timedelta | None = None,
@@ -47,32 +48,26 @@ def serve_requests(
     """Score each request once, into ``<output>/responses``; those that cannot be go to ``<output>/set_aside``.
 
     Every batch looks at the online tables and the model table afresh, so it sees what other jobs have
-    committed meanwhile, a newly promoted production model included.
+    committed meanwhile, a newly promoted model included. A challenger is served by naming its ``stage``.
+    A response records the model and the features behind it.
     """
-    online = {
-        USER_VIEW: online_table(spark, online_users, USER_VIEW),
-        SESSION_VIEW: online_table(spark, online_sessions, SESSION_VIEW),
-    }
-    answered = Table(spark, f"{output}/responses")
+    locations = {USER_VIEW: online_users, SESSION_VIEW: online_sessions}
+    answered = Table(spark, f"{output}/responses", _RESPONSES).declare()
     set_aside = Table(spark, f"{output}/set_aside")
     complete = all_present(["user_id", "session_id"])
 
     def answer(requests: DataFrame, batch: MicroBatch) -> None:
-        model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name)
+        model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name, stage)
         reason = F.when(~complete, "missing_id").when(F.lit(model is None), "no_model")
         set_aside.add(requests.withColumn("reason", reason).where(reason.isNotNull()), batch)
-        scored = score_online(requests.where(complete), {view: table.read() for view, table in online.items()}, model)
+        online = {view: read_table(spark, path, view.schema) for view, path in locations.items()}
+        scored = score_online(requests.where(complete), online, model)
         stamped = scored.withColumns({"model_version": F.lit(model_version), "variant_name": F.lit(variant_name)})
-        answered.add(stamped.to(as_struct(RESPONSES)), batch)
+        answered.add(stamped.to(as_struct(_RESPONSES)), batch)
 
     return for_each_batch(read_stream(spark, source, schemas.PREDICTION_REQUESTS), answer, checkpoint, every)
 
 
-def responses(spark: SparkSession, output: str) -> DataFrame:
-    """The answers of :func:`serve_requests`, each with the model and the features behind it."""
-    return Table(spark, f"{output}/responses", RESPONSES).read()
-
-
 def match_outcomes(
     spark: SparkSession,
     predictions: Source,
@@ -88,7 +83,7 @@ def match_outcomes(
     as it likes. Spark's stream-to-stream join would need a watermark, and would pair every prediction of a
     busy session with every purchase. Each batch reads only the dates that its rows can affect.
     """
-    outcomes = _outcome_table(spark, output)
+    outcomes = Table(spark, output, _OUTCOMES, partition_by="log_date", key=["prediction_id"]).declare()
     purchases = dated_table(spark, f"{checkpoint}/purchases", "session_id string, event_timestamp timestamp")
     days_in_reach = math.ceil(horizon / DAY)
 
@@ -120,12 +115,3 @@ def match_outcomes(
     bought = filter_events(read_stream(spark, events, schemas.SILVER_EVENTS), schemas.PURCHASE)
     both = served.unionByName(bought.select("session_id", "event_timestamp"), allowMissingColumns=True)
     return for_each_batch(both, label, checkpoint, every)
-
-
-def prediction_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    """The labels of :func:`match_outcomes` as they stand."""
-    return _outcome_table(spark, output).read().drop("log_date")
-
-
-def _outcome_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, _OUTCOMES, partition_by="log_date", key=["prediction_id"])

@@ -15,7 +15,7 @@ from cartsignal.schemas import PROCESSED_RECORDS, SESSION_FEATURE_LOG, SILVER_EV
 from cartsignal.sources.frames import cached
 from cartsignal.sources.stores import add_unseen, dated_table, online_table, with_event_date
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
-from cartsignal.sources.tables import MicroBatch, Table
+from cartsignal.sources.tables import MicroBatch, Table, read_table
 from cartsignal.streaming.ingestion import ingest_events, published_stream
 from cartsignal.streaming.session_state import Changes, SessionState
 from cartsignal.views import SESSION_VIEW
@@ -41,8 +41,8 @@ def track_sessions(
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
     # Ranked by event time, so that a late event of an earlier stretch cannot displace the current one.
-    online_rows = Table(spark, online, key=["session_id"], newest_by=["event_timestamp"])
-    history_rows = dated_table(spark, history)
+    online_rows = Table(spark, online, SESSION_FEATURE_LOG, key=["session_id"], newest_by=["event_timestamp"]).declare()
+    history_rows = dated_table(spark, history, SESSION_FEATURE_LOG).declare()
 
     def update(records: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
@@ -74,7 +74,7 @@ def track_sessions_from_raw(
 
 def online_sessions(spark: SparkSession, online: str) -> DataFrame:
     """The rows of an online session table, each with its ``entity_key``."""
-    return online_table(spark, online, SESSION_VIEW).read().withColumn("entity_key", entity_key(SESSION_VIEW))
+    return read_table(spark, online).withColumn("entity_key", entity_key(SESSION_VIEW))
 
 
 def feed_session_updates(
@@ -92,7 +92,8 @@ def feed_session_updates(
     counted. In return, the feed never revises the distant past and a batch reads only recent state.
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
-    feed, late = dated_table(spark, f"{output}/updates"), Table(spark, f"{output}/late")
+    feed = dated_table(spark, f"{output}/updates", SESSION_FEATURE_LOG).declare()
+    late = Table(spark, f"{output}/late")
 
     def update(records: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
@@ -119,7 +120,9 @@ def expire_sessions(
     Should a late event prove a stretch unfinished, its row is withdrawn until it expires again.
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit, release_every=timedelta(0))
-    expired = _expired_table(spark, output)
+    expired = Table(
+        spark, output, _EXPIRED_SESSIONS, key=["session_id", "started_at"], newest_by=["batch_id", "is_expired"]
+    ).declare()
 
     def update(events: DataFrame, batch: MicroBatch) -> None:
         def publish(changes: Changes) -> None:
@@ -138,14 +141,14 @@ def expire_sessions(
 
 def expired_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The stretches that :func:`expire_sessions` has closed."""
-    return _expired_table(spark, output).read().where("is_expired").drop("is_expired", "batch_id")
+    return read_table(spark, output).where("is_expired").drop("is_expired", "batch_id")
 
 
 def append_updates(
     spark: SparkSession, source: Source, history: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append a stream of session feature updates to the offline history, leaving out replays."""
-    history_rows = dated_table(spark, history)
+    history_rows = dated_table(spark, history, SESSION_FEATURE_LOG).declare()
 
     def append(updates: DataFrame, batch: MicroBatch) -> None:
         identity = ["session_id", "batch_id"]
@@ -159,7 +162,7 @@ def upsert_updates(
 ) -> StreamingQuery:
     """Apply a stream of session feature updates to the online table, where the highest batch id wins."""
     updates = read_stream(spark, source, SESSION_FEATURE_LOG)
-    return for_each_batch(updates, online_table(spark, online, SESSION_VIEW).add, checkpoint, every)
+    return for_each_batch(updates, online_table(spark, online, SESSION_VIEW).declare().add, checkpoint, every)
 
 
 def _session_events(records: DataFrame) -> DataFrame:
@@ -175,7 +178,3 @@ def _updates(changes: Changes, batch: MicroBatch) -> DataFrame:
         F.lit(batch.batch_id).cast("long").alias("batch_id"),
     )
     return latest_per_key(touched, ["session_id"], ["event_timestamp"])
-
-
-def _expired_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, _EXPIRED_SESSIONS, key=["session_id", "started_at"], newest_by=["batch_id", "is_expired"])

@@ -14,6 +14,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The inputs are tiny, so start-up costs matter here and peak speed does not.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # An awkward zone, so that anything that depends on the session's zone instead of UTC shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

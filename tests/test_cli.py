@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 
 from cartsignal import cli, schemas
 from cartsignal.operators.canary import ERRORS
-from tests.support import START, deliver, raw_event, raw_record
+from cartsignal.sources.tables import read_table
+from tests.support import START, deliver, raw_event, raw_record, tuples
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
@@ -32,3 +33,18 @@ def test_a_stream_reports_the_counts_of_each_batch(spark, work, capsys):
         ["ingest-events", "--source", source, "--output", f"{work}/out", "--checkpoint", f"{work}/state"]
     ) == 0
     assert "batch 0, 1 accepted, 0 rejected" in capsys.readouterr().out
+
+
+def test_a_model_goes_from_training_to_staging(spark, work):
+    rows = [
+        {"example_id": n, "subset": "test" if n < 40 else "train", "add_to_cart_count": n % 4, "target": n % 4 // 2}
+        for n in range(200)
+    ]
+    examples = ["--examples", deliver(f"{work}/examples", schemas.MODEL_EXAMPLES, rows)]
+    run, models = ["--runs", f"{work}/runs", "--run-id", "first"], ["--models", f"{work}/models"]
+    assert cli.main(["train-model", *examples, *run, "--n-estimators", "3"]) == 0
+    assert cli.main(["register-model", *run, *models, "--model-name", "shop"]) == 0
+    outputs = ["--verdicts", f"{work}/verdicts", "--output", f"{work}/models"]
+    assert cli.main(["accept-and-stage", *models, *examples, *outputs]) == 0
+    stored = read_table(spark, f"{work}/models")
+    assert tuples(stored, "run_id", "version", "stage", "test_auc") == [("first", 1, "Staging", 1.0)]

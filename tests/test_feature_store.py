@@ -10,7 +10,7 @@ from cartsignal.operators.expectations import AtLeast, Never, Unique, check_expe
 from cartsignal.sources.tables import read_table
 from cartsignal.verdicts import CheckFailed
 from cartsignal.views import SESSION_VIEW, USER_VIEW
-from tests.support import START, at, deliver, failing_commit, frame, tuples
+from tests.support import START, at, deliver, failing_commit, frame, physical_plan, tuples
 
 
 def user_row(user, count, held, created=None, order_value=None):
@@ -45,6 +45,14 @@ def test_the_latest_correction_is_taken_whole_and_null_ids_match_nothing(spark):
         ]
 
 
+def test_a_few_requests_pick_their_rows_from_a_large_online_table_before_any_shuffle(spark):
+    online = spark.range(5_000_000).selectExpr("string(id) AS user_id", "id AS lifetime_purchase_count")
+    requests = frame(spark, "user_id string", [("7",), ("7",), ("unknown",)])
+    found = retrieval.lookup_features(requests, {USER_VIEW: online}, ["user:lifetime_purchase_count"])
+    assert "LeftSemi, BuildRight" in physical_plan(found)
+    assert tuples(found) == [("7", True, 7), ("7", True, 7), ("unknown", False, None)]
+
+
 @pytest.mark.parametrize(("name", "complaint"), [("basket:size", "unknown view"), ("user:height", "unknown feature")])
 def test_unknown_feature_names_are_refused(spark, name, complaint):
     with pytest.raises(ValueError, match=complaint):

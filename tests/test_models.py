@@ -139,14 +139,14 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
         f"{work}/models", schemas.MODEL_VERSIONS, [version(stump("first", step=math.log(4)), 1, "Production")]
     )
     locations = [f"{work}/{name}" for name in ("users", "sessions", "output", "checkpoint")]
+    deliver(f"{work}/users", USER_VIEW.schema, [])
+    sessions = online_table(spark, f"{work}/sessions", SESSION_VIEW).declare()
     query = serving.serve_requests(
         spark, ask((1, "u", "s"), (2, None, "s")), models, "shop", *locations, every=timedelta(0)
     )
     try:
         query.processAllAvailable()
-        online_table(spark, f"{work}/sessions", SESSION_VIEW).add(
-            frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)])
-        )
+        sessions.add(frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)]))
         ask((3, "u", "s"))
         query.processAllAvailable()
     finally:
@@ -154,7 +154,8 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
     deliver(models, schemas.MODEL_VERSIONS, [version(stump("second", step=math.log(9)), 2, "Production")])
     serving.serve_requests(spark, ask((4, "u", "s")), models, "shop", *locations).awaitTermination()
     assert_same_rows(
-        tuples(serving.responses(spark, f"{work}/output"), "request_id", "propensity"), [(1, 0.5), (3, 0.8), (4, 0.9)]
+        tuples(read_table(spark, f"{work}/output/responses"), "request_id", "propensity"),
+        [(1, 0.5), (3, 0.8), (4, 0.9)],
     )
     assert tuples(read_table(spark, f"{work}/output/set_aside"), "request_id", "reason") == [(2, "missing_id")]
 
@@ -205,7 +206,7 @@ def test_predictions_get_the_same_labels_whichever_side_arrives_first(spark, wor
             with failing_commit(f"{work}/outcomes"), pytest.raises(StreamingQueryException):
                 match()
         match()
-        assert tuples(serving.prediction_outcomes(spark, f"{work}/outcomes"), "prediction_id", "first_purchase_at") == [
+        assert tuples(read_table(spark, f"{work}/outcomes"), "prediction_id", "first_purchase_at") == [
             (n, min((t for s, t in purchases if s == session and time < t <= time + timedelta(hours=24)), default=None))
             for n, (session, time) in predictions
         ]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartsignal.plans import (
@@ -89,7 +91,20 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_root, query):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root):
+    """The selected comparisons, started several at a time because each leaves most cores idle."""
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()

@@ -28,6 +28,18 @@ def test_neither_a_draft_nor_a_failed_write_is_visible(spark, work):
     assert tuples(read_table(spark, work)) == [("old", 1, None)]
 
 
+def test_the_first_draft_of_a_table_is_not_mistaken_for_plain_parquet(spark, work):
+    Table(spark, work).stage(frame(spark, SCHEMA, [("draft", 2, None)]))
+    assert tuples(read_table(spark, work, SCHEMA)) == []
+
+
+def test_a_table_is_not_started_on_top_of_plain_parquet(spark, work):
+    deliver(work, SCHEMA, [("plain", 1, None)])
+    with pytest.raises(FileExistsError):
+        Table(spark, work).add(frame(spark, SCHEMA, [("new", 2, None)]))
+    assert tuples(read_table(spark, work)) == [("plain", 1, None)]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced_by_itself(spark, work):
     table = Table(spark, work)
     table.overwrite(frame(spark, SCHEMA, [("a", 1, None)]))
@@ -36,7 +48,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_by_itself(spark,
     assert tuples(before) == tuples(table.read(version=1)) == [("a", 1, None)]
     assert tuples(table.read()) == [("a", 2, None)]
     assert table.unused_folders(keep_versions=2) == []
-    assert table.unused_folders(keep_versions=1) == [str(min(Path(work).glob("_write=*")))]
+    assert table.unused_folders(keep_versions=1) == [str(min(Path(work).glob("_data/*")))]
 
 
 def test_only_the_named_partitions_are_replaced(spark, work):

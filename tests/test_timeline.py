@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.operators.skew import LANE, SLICE, BusyKeys
 from cartsignal.operators.timeline import Running, asof_join, with_running
-from tests.support import at, frame, in_order, tuples
+from tests.support import at, frame, in_order, physical_plan, tuples
 
 
 def lopsided_rows(seed, count=900):
@@ -98,6 +98,15 @@ def test_asof_join_matches_brute_force(spark, as_if_large, rows_per_slice, forwa
     assert tuples(joined, "id", "match.revision") == [(number, match(key, asked)) for number, key, asked in spine]
 
 
+def test_splitting_a_busy_key_still_shuffles_the_rows_only_once(spark, as_if_large):
+    as_if_large(100)
+    rows = spark.range(1000).selectExpr("id % 2 AS key", "timestamp_micros(id) AS time")
+    plan = physical_plan(asof_join(rows, "time", rows, "time", "key", "match"))
+    main_branch = plan.partition("BroadcastExchange")[0]
+    assert SLICE in main_branch and main_branch.count("Exchange hashpartitioning") == 1
+    assert "NestedLoop" not in plan and "SinglePartition" not in plan
+
+
 def test_a_join_over_lanes_neither_loses_nor_repeats_rows(spark, as_if_large):
     as_if_large(25)
     data = lopsided_rows(seed=4)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartsignal import schemas
 from cartsignal.jobs import promotion, training
+from cartsignal.models import boosting
 from cartsignal.models.boosting import BinnedExamples, BoostingSettings
 from cartsignal.models.curves import loss_by_round
 from cartsignal.models.ensemble import TreeEnsemble, with_score
@@ -64,6 +65,21 @@ def test_boosting_stops_after_its_patience_and_reports_the_losses_of_the_stored_
     )
 
 
+def test_losing_every_cached_block_midway_changes_nothing(spark):
+    examples = spark.range(600).selectExpr("id", "id % 7 AS x", "int(id % 7 > id % 5) AS target")
+    settings = BoostingSettings(n_estimators=20, patience=20)
+    deepen = boosting._deepen
+
+    def deepen_and_lose_cache(*arguments):
+        for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            rdd.unpersist(True)
+        return deepen(*arguments)
+
+    with mock.patch.object(boosting, "_deepen", deepen_and_lose_cache):
+        disturbed = fit(examples, ["x"], settings)
+    assert disturbed == fit(examples, ["x"], settings)
+
+
 def test_a_trained_model_beats_the_cart_count_on_test_rows(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     carts = load(spark, data_dir, "model_examples").select(
