@@ -31,6 +31,9 @@ _THRESHOLD_RANK_ERROR = 0.001
 _ROUNDS_PER_CACHED_MARGINS = 16
 _SUMMARIES_PER_REDUCER = 64
 
+# A full Newton step towards a rare class overshoots by orders of magnitude and pins scores at 0 or 1.
+_LARGEST_STEP = 5.0
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -39,7 +42,7 @@ class BoostingSettings:
     patience: int = 10
     max_depth: int = 4
     l2_penalty: float = 1.0
-    min_leaf_hessian: float = 2.0
+    min_leaf_examples: int = 20
 
     def __post_init__(self):
         for name, value in vars(self).items():
@@ -214,7 +217,11 @@ def _deepen(levels: kernels.Levels, sums: np.ndarray, settings: BoostingSettings
     def worth(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + settings.l2_penalty)
 
-    allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_hessian
+    def fewest_examples(side: np.ndarray) -> np.ndarray:
+        # One example adds at most 1 to the gradient and 1/4 to the Hessian, which saves counting them.
+        return np.maximum(np.abs(side[0]), 4 * side[1])
+
+    allowed = np.minimum(fewest_examples(left), fewest_examples(right)) >= settings.min_leaf_examples
     gains = np.where(allowed, worth(left) + worth(right) - worth(whole), 0)
     level, children = [], []
     for node, node_gains in enumerate(gains):
@@ -227,4 +234,5 @@ def _deepen(levels: kernels.Levels, sums: np.ndarray, settings: BoostingSettings
             children += [whole[:, node, 0, 0, 0], np.zeros(2)]
     levels.append(level)
     gradients, hessians = np.transpose(children)
-    return -settings.learning_rate * gradients / (hessians + settings.l2_penalty)
+    steps = -gradients / (hessians + settings.l2_penalty)
+    return settings.learning_rate * steps.clip(-_LARGEST_STEP, _LARGEST_STEP)

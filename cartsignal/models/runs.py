@@ -14,7 +14,7 @@ from cartsignal.sources.tables import Table
 
 _MODELS = f"""
     run_id string, trigger_reason string, inputs array<string>, n_estimators int, learning_rate double,
-    patience int, max_depth int, l2_penalty double, min_leaf_hessian double, best_round int,
+    patience int, max_depth int, l2_penalty double, min_leaf_examples int, best_round int,
     validation_log_loss double, validation_losses array<double>, base_score double, nodes {TREE_NODES}"""
 
 _METRICS = "run_id string, metric string, value double"

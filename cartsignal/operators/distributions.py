@@ -7,6 +7,7 @@ per group.
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,9 +107,9 @@ def compare_numbers(
 
 def estimate_ks(baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The Kolmogorov-Smirnov distance to within 0.01, from one pass that shuffles only quantile sketches."""
+    ranks = F.lit((np.arange(_SKETCH_QUANTILES) + 0.5) / _SKETCH_QUANTILES)
 
     def quantiles(rows: DataFrame, side: str, groups: Sequence[str]) -> DataFrame:
-        ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / _SKETCH_QUANTILES}D' for i in range(_SKETCH_QUANTILES))})")
         summaries = [
             F.struct(
                 F.lit(name).alias("column_name"),

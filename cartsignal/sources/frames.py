@@ -1,5 +1,6 @@
 """Small helpers around DataFrames on their way in and out."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BROADCAST_BYTES = 10 << 20
+
+# Spark gives an input below this size to one or two tasks. Here it gets a task per share, cores permitting.
 _SMALL_BYTES = 32 << 20
+_SHARE_BYTES = 32 << 10
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -30,31 +35,24 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     return rows
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark puts the rows at a few dozen megabytes at most, going by file sizes or its cache."""
-    if rows.isStreaming:
-        return False
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < _SMALL_BYTES
+def over_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread a small input before costly work on each row. A stream needs a table that tells its size."""
+    tasks = _tasks_if_small(rows if sized_like is None else sized_like)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input, which one or two tasks would read, before costly work on each row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows so that a write partitioned by the column makes few files, none of them huge."""
+    # Rebalancing a small input would leave a single task to create every folder, one after the other.
+    tasks = _tasks_if_small(rows)
+    return rows.repartition(tasks, column) if tasks else rows.hint("rebalance", column)
 
 
 def narrowed_for(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Before a join with few ``rows``, drop the keys they lack, so that the large side is never shuffled whole."""
-    if is_small(large) or not is_small(rows):
-        return large
-    return large.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-
-
-def clustered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows so that a write partitioned by the column makes few files, none of them huge."""
-    if is_small(rows):
-        # Rebalancing would leave a single task to create every folder, one after the other.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+    if _estimated_bytes(rows) < _BROADCAST_BYTES < _estimated_bytes(large):
+        return large.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+    return large
 
 
 @contextmanager
@@ -64,3 +62,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _tasks_if_small(rows: DataFrame) -> int:
+    size = _estimated_bytes(rows)
+    if size >= _SMALL_BYTES:
+        return 0
+    return min(1 + size // _SHARE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _estimated_bytes(rows: DataFrame) -> int | float:
+    """The size that Spark itself plans with, which comes from file sizes or its cache and runs no job."""
+    return math.inf if rows.isStreaming else int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

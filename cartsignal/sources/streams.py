@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartsignal.sources import files
-from cartsignal.sources.frames import is_small
+from cartsignal.sources.frames import over_all_cores
 from cartsignal.sources.tables import MicroBatch, read_table
 
 Source = str | DataFrame
@@ -37,8 +37,8 @@ def read_stream(
 def read_stream_widely(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """:func:`read_stream` before costly work on each row: a single small file is spread over all cores."""
     stream = read_stream(spark, source, schema)
-    if isinstance(source, str) and files.is_file(spark, source) and is_small(read_table(spark, source, schema)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+    if isinstance(source, str) and files.is_file(spark, source):
+        return over_all_cores(stream, sized_like=read_table(spark, source, schema))
     return stream
 
 

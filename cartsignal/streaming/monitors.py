@@ -11,10 +11,12 @@ from cartsignal import schemas
 from cartsignal.functions.times import utc_date
 from cartsignal.operators import canary, drift
 from cartsignal.operators.distributions import category_counts, compare_categories
+from cartsignal.sources.frames import cached
 from cartsignal.sources.scratch import materialize
 from cartsignal.sources.streams import Source, for_each_batch, interval, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
 
+_TALLY = "log_date date, column_name string, value string, n bigint"
 _DRIFT_FIGURES = "log_date date, column_name string, n_current bigint, js_distance double, drifted boolean"
 
 _CANARY_VERDICTS = """
@@ -37,20 +39,16 @@ def monitor_drift(
     Each batch adds its category counts to a tally and renews only the days it touched, however old.
     """
     baseline_counts = materialize(category_counts(drift.as_baseline(read_table(spark, baseline)), columns), "baseline")
-    tally = Table(spark, f"{checkpoint}/tally", "log_date date, column_name string, value string, n bigint")
+    tally = Table(spark, f"{checkpoint}/tally", _TALLY, key=["log_date", "column_name", "value"])
     figures = Table(spark, output, _DRIFT_FIGURES, key=["log_date", "column_name"]).declare()
 
     def renew(rows: DataFrame, batch: MicroBatch) -> None:
         if tally.has_applied(batch):
             return
-        draft = tally.stage(category_counts(rows, columns, ["log_date"]))
-        added = draft.read()
-        counts = (
-            added.unionByName(tally.read().join(added, "log_date", "left_semi"))
-            .groupBy("log_date", "column_name", "value")
-            .agg(F.sum("n").alias("n"))
-        )
-        distances = compare_categories(baseline_counts, counts, ["log_date"])
+        with cached(category_counts(rows, columns, ["log_date"])) as added:
+            earlier = tally.read().join(added.select("log_date").distinct(), "log_date", "left_semi")
+            draft = tally.stage(added.unionByName(earlier).groupBy(*tally.key).agg(F.sum("n").alias("n")))
+        distances = compare_categories(baseline_counts, draft.read(), ["log_date"])
         drifted = (F.col("js_distance") >= threshold).alias("drifted")
         figures.add(distances.select("log_date", "column_name", "n_current", "js_distance", drifted), batch)
         tally.commit(draft, batch=batch)

@@ -102,6 +102,21 @@ def test_ids_keep_their_text_and_integers_become_text(spark):
     assert [row["user_id"] for row in rows] == [str(value) for value in ids]
 
 
+def test_extreme_bodies_get_a_verdict_and_raise_nothing(spark):
+    outcomes = [
+        (raw_event(trace="x" * 5_000_000), None),
+        (raw_event(user_id="\0 \ud800"), None),
+        (raw_event(client_timestamp="2025-03-01T00:00:00." + "1" * 5000), None),
+        (raw_event(client_timestamp=10**900), "bad_timestamp"),
+        ("[" * 100_000, "bad_json"),
+        ('{"event_id":' * 100_000, "bad_json"),
+        ('"' + '\\"' * 500_000, "bad_json"),
+        ("\0", "bad_json"),
+    ]
+    bodies, reasons = zip(*outcomes)
+    assert tuple(row["reject_reason"] for row in screen(spark, bodies)) == reasons
+
+
 def test_json_verdicts_agree_with_a_strict_parser_on_damaged_bodies(spark):
     def verdict(text):
         try:

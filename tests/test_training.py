@@ -52,6 +52,13 @@ def test_missing_values_and_interactions_are_learned(spark):
     assert all((score > 0.5) == target for score, target in tuples(scored, "score", "target"))
 
 
+def test_a_rare_class_does_not_saturate_the_scores(spark):
+    examples = spark.range(200_000).selectExpr("id", "int(id % 2000 = 0) AS x", "int(id % 2000 = 0) AS target")
+    model = fit(examples, ["x"], BoostingSettings(n_estimators=30)).model
+    (low,), (high,) = tuples(with_score(examples.select("x").distinct(), model), "score")
+    assert 0 < low < 0.5 < high < 1
+
+
 def test_boosting_stops_after_its_patience_and_reports_the_losses_of_the_stored_trees(spark, as_if_large):
     as_if_large(10)
     chance = random.Random(19)
