@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ _READINGS = {
     "challenger_errors": (CHALLENGER, ERRORS),
 }
 
+WINDOW_TOTALS = ", ".join(
+    ["endpoint_name string", "window_end timestamp", *(f"{name}_sum double, {name}_n bigint" for name in _READINGS)]
+)
+
 
 @dataclass(frozen=True)
 class CanaryLimits:
@@ -87,33 +92,32 @@ def bake_period_verdicts(
     metrics: DataFrame, bake: timedelta = BAKE_PERIOD, limits: CanaryLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Rate each endpoint over consecutive whole bake periods, and count the minutes that broke a limit."""
-    values = {name: _of_reading(name, finite("metric_value")) for name in _READINGS}
-    minutes = metrics.groupBy(
-        "endpoint_name", period_start("ts", bake).alias("period_start"), period_start("ts", MINUTE)
-    ).agg(
-        *[F.avg(value).alias(name) for name, value in values.items()],
-        *[F.sum(value).alias(f"{name}_sum") for name, value in values.items()],
-        *[F.count(value).alias(f"{name}_n") for name, value in values.items()],
-    )
-    periods = minutes.groupBy("endpoint_name", "period_start").agg(
-        *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in _READINGS],
-        F.count_if(limits.broken()).cast("int").alias("bad_minutes"),
+    periods = (
+        _with_means(_minute_totals(metrics))
+        .groupBy("endpoint_name", period_start("minute", bake).alias("period_start"))
+        .agg(*_summed_totals(), F.count_if(limits.broken()).cast("int").alias("bad_minutes"))
     )
     status = F.when(limits.broken(), "unhealthy").when(_has_data(), "healthy").otherwise("no_data")
-    return periods.withColumn("status", status)
+    return _with_means(periods).select(
+        "endpoint_name", "period_start", *_READINGS, "bad_minutes", status.alias("status")
+    )
 
 
-def trailing_verdicts(
-    metrics: DataFrame, bake: timedelta = BAKE_PERIOD, limits: CanaryLimits = DEFAULT_LIMITS
-) -> DataFrame:
-    """Rate each endpoint at every clock minute over the bake period before it. Works on streams too."""
-    trailing = F.window("ts", f"{bake // MINUTE} minutes", "1 minute")
-    readings = metrics.groupBy("endpoint_name", trailing).agg(
-        *[F.avg(_of_reading(name, finite("metric_value"))).alias(name) for name in _READINGS]
-    )
-    return _with_health(readings, limits).select(
-        "endpoint_name", F.col("window.end").alias("window_end"), *_READINGS, "has_data", "healthy"
-    )
+def trailing_totals(metrics: DataFrame, bake: timedelta = BAKE_PERIOD) -> DataFrame:
+    """The sum and count behind each reading, per endpoint, over the bake period before every clock minute."""
+    trailing = partial(F.window, windowDuration=f"{bake // MINUTE} minutes", slideDuration="1 minute")
+    if metrics.isStreaming:
+        # A stream in update mode may aggregate only once.
+        windows = metrics.groupBy("endpoint_name", trailing("ts")).agg(*_totals())
+    else:
+        windows = _minute_totals(metrics).groupBy("endpoint_name", trailing("minute")).agg(*_summed_totals())
+    return windows.withColumn("window_end", F.col("window.end")).drop("window")
+
+
+def trailing_verdicts(totals: DataFrame, limits: CanaryLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Rate each window of :func:`trailing_totals`."""
+    verdicts = _with_health(_with_means(totals), limits)
+    return verdicts.select("endpoint_name", "window_end", *_READINGS, "has_data", "healthy")
 
 
 def latency_percentiles(metrics: DataFrame) -> DataFrame:
@@ -136,6 +140,26 @@ def _of_reading(name: str, value: Column) -> Column:
     return F.when((F.col("variant_name") == variant) & (F.col("metric_name") == metric), value)
 
 
+def _totals() -> list[Column]:
+    return [
+        aggregate(_of_reading(name, finite("metric_value"))).alias(f"{name}_{part}")
+        for name in _READINGS
+        for part, aggregate in (("sum", F.sum), ("n", F.count))
+    ]
+
+
+def _summed_totals() -> list[Column]:
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for name in _READINGS for part in ("sum", "n")]
+
+
+def _minute_totals(metrics: DataFrame) -> DataFrame:
+    return metrics.groupBy("endpoint_name", period_start("ts", MINUTE).alias("minute")).agg(*_totals())
+
+
+def _with_means(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: F.try_divide(f"{name}_sum", f"{name}_n") for name in _READINGS})
+
+
 def _has_data() -> Column:
     return F.least(*[F.col(name).isNotNull() for name in _READINGS])
 

@@ -65,7 +65,10 @@ def for_each_batch(
     """Call ``handle`` for every micro-batch. After a failure it is called again with the same one."""
 
     def handle_identified(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # This is the query's own copy of the session. Cached results get as many partitions as their size calls for.
+        session = rows.sparkSession
+        session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, MicroBatch(query_id or checkpoint, batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_identified)

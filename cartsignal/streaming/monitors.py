@@ -1,6 +1,6 @@
 """Drift figures and canary verdicts that are renewed as rows arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from cartsignal.sources.scratch import materialize
 from cartsignal.sources.streams import Source, for_each_batch, interval, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
 
-_TALLY = "log_date date, column_name string, value string, n bigint"
+_CATEGORY_COUNTS = "log_date date, column_name string, value string, n bigint"
 _DRIFT_FIGURES = "log_date date, column_name string, n_current bigint, js_distance double, drifted boolean"
 
 _CANARY_VERDICTS = """
@@ -39,19 +39,16 @@ def monitor_drift(
     Each batch adds its category counts to a tally and renews only the days it touched, however old.
     """
     baseline_counts = materialize(category_counts(drift.as_baseline(read_table(spark, baseline)), columns), "baseline")
-    tally = Table(spark, f"{checkpoint}/tally", _TALLY, key=["log_date", "column_name", "value"])
+    tally = Table(spark, f"{checkpoint}/tally", _CATEGORY_COUNTS, key=["log_date", "column_name", "value"])
     figures = Table(spark, output, _DRIFT_FIGURES, key=["log_date", "column_name"]).declare()
 
-    def renew(rows: DataFrame, batch: MicroBatch) -> None:
-        if tally.has_applied(batch):
-            return
-        with cached(category_counts(rows, columns, ["log_date"])) as added:
-            earlier = tally.read().join(added.select("log_date").distinct(), "log_date", "left_semi")
-            draft = tally.stage(added.unionByName(earlier).groupBy(*tally.key).agg(F.sum("n").alias("n")))
-        distances = compare_categories(baseline_counts, draft.read(), ["log_date"])
+    def distances(counts: DataFrame) -> DataFrame:
         drifted = (F.col("js_distance") >= threshold).alias("drifted")
-        figures.add(distances.select("log_date", "column_name", "n_current", "js_distance", drifted), batch)
-        tally.commit(draft, batch=batch)
+        compared = compare_categories(baseline_counts, counts, ["log_date"])
+        return compared.select("log_date", "column_name", "n_current", "js_distance", drifted)
+
+    def renew(rows: DataFrame, batch: MicroBatch) -> None:
+        _add_and_report(category_counts(rows, columns, ["log_date"]), batch, tally, figures, distances)
 
     log = read_stream(spark, source, schemas.INFERENCE_LOG).select(utc_date("logged_at").alias("log_date"), *columns)
     return for_each_batch(log, renew, checkpoint, every)
@@ -68,16 +65,39 @@ def monitor_canary(
 ) -> StreamingQuery:
     """Renew each endpoint's canary verdict for every minute, over the bake period that ends with it.
 
-    The state is one small row per endpoint and minute, whatever the traffic. By default it is kept, so
-    that no measurement is too late; with ``lateness``, windows that old are final and their state is freed.
+    By default no measurement is too late: each batch adds its totals to a stored tally. With ``lateness``,
+    the open windows live in Spark's state store instead, and measurements behind the watermark are dropped.
     """
     metrics = read_stream(spark, source, schemas.ENDPOINT_METRICS)
-    if lateness is not None:
-        metrics = metrics.withWatermark("ts", interval(lateness))
-    verdicts = Table(spark, output, _CANARY_VERDICTS, key=["endpoint_name", "window_end"]).declare()
+    window = ["endpoint_name", "window_end"]
+    tally = Table(spark, f"{checkpoint}/tally", canary.WINDOW_TOTALS, key=window)
+    verdicts = Table(spark, output, _CANARY_VERDICTS, key=window).declare()
+
+    def renew(rows: DataFrame, batch: MicroBatch) -> None:
+        _add_and_report(canary.trailing_totals(rows, bake), batch, tally, verdicts, canary.trailing_verdicts)
 
-    def upsert(changed: DataFrame, batch: MicroBatch) -> None:
+    def upsert(totals: DataFrame, batch: MicroBatch) -> None:
         # Written even on a retry, because the state store commits only once its output has been read.
-        verdicts.commit(verdicts.stage(changed), batch=batch)
+        verdicts.commit(verdicts.stage(canary.trailing_verdicts(totals)), batch=batch)
 
-    return for_each_batch(canary.trailing_verdicts(metrics, bake), upsert, checkpoint, every, output_mode="update")
+    if lateness is None:
+        return for_each_batch(metrics, renew, checkpoint, every)
+    changed_windows = canary.trailing_totals(metrics.withWatermark("ts", interval(lateness)), bake)
+    return for_each_batch(changed_windows, upsert, checkpoint, every, output_mode="update")
+
+
+def _add_and_report(
+    added: DataFrame, batch: MicroBatch, tally: Table, output: Table, report: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add a batch's totals to a tally, and renew the output rows that they belong to.
+
+    The tally commits last, so a retried batch adds to the same totals and reports the same rows.
+    """
+    if tally.has_applied(batch):
+        return
+    with cached(added):
+        earlier = tally.read().join(added.select(*output.key).distinct(), list(output.key), "left_semi")
+        sums = [F.sum(name).alias(name) for name in added.drop(*tally.key).columns]
+        draft = tally.stage(added.unionByName(earlier).groupBy(*tally.key).agg(*sums))
+    output.add(report(draft.read()), batch)
+    tally.commit(draft, batch=batch)
