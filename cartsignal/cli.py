@@ -104,12 +104,14 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def feature_view(name: str) -> FeatureView:
+def feature_view(text: str) -> FeatureView:
+    name, *locations = text.split(",")
     if name not in VIEWS:
         raise ValueError(name)
-    return VIEWS[name]
+    return VIEWS[name].stored_at(**dict(location.split("=", 1) for location in locations))
 
 
+_VIEW_OPTION = {"type": feature_view, "metavar": f"{'|'.join(VIEWS)},history=PATH,online=PATH"}
 _OPTION_TYPES = {
     str: {},
     bool: {"action": argparse.BooleanOptionalAction},
@@ -119,7 +121,8 @@ _OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat, "metavar": "UTC_TIME"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
     Sequence[str]: {"nargs": "*"},
-    FeatureView: {"type": feature_view, "metavar": "|".join(VIEWS)},
+    FeatureView: _VIEW_OPTION,
+    Sequence[FeatureView]: _VIEW_OPTION | {"nargs": "+"},
 }
 
 

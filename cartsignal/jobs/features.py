@@ -12,9 +12,9 @@ from cartsignal.models.inputs import labelled
 from cartsignal.operators import expectations, retrieval, user_features
 from cartsignal.operators.labels import examples_from_events
 from cartsignal.operators.session_features import session_feature_history
-from cartsignal.sources.stores import online_table
+from cartsignal.sources.stores import online_table, read_history
 from cartsignal.sources.tables import Table, read_table
-from cartsignal.views import SESSION_VIEW, USER_VIEW
+from cartsignal.views import USER_VIEW, FeatureView
 
 
 def run_daily_user_features(
@@ -115,26 +115,20 @@ def backfill_session_history(spark: SparkSession, events: str, output: str) -> D
 def build_training_set(
     spark: SparkSession,
     labels: str,
-    user_history: str,
-    session_history: str,
+    views: Sequence[FeatureView],
     output: str,
     rules: Sequence[expectations.Rule] = expectations.LABELLED_REQUEST_RULES,
 ) -> DataFrame:
     """Write labelled requests with the features that held at request time, if they pass validation."""
     requests = labelled(read_table(spark, labels, schemas.PREDICTION_REQUESTS))
-    histories = {
-        USER_VIEW: read_table(spark, user_history, USER_VIEW.schema),
-        SESSION_VIEW: read_table(spark, session_history, SESSION_VIEW.schema),
-    }
-    examples = retrieval.with_device_flags(
-        retrieval.point_in_time_join(requests, "request_timestamp", histories)
-    ).select(
+    histories = {view: read_history(spark, view) for view in views}
+    joined = retrieval.point_in_time_join(requests, "request_timestamp", histories)
+    examples = retrieval.with_device_flags(joined).select(
         "request_id",
         "user_id",
         "session_id",
         "request_timestamp",
-        *USER_VIEW.features,
-        *SESSION_VIEW.features,
+        *[name for view in views for name in view.features],
         *schemas.DEVICE_FLAGS,
         "target",
     )

@@ -13,26 +13,18 @@ from cartsignal.models.registry import serving_model
 from cartsignal.models.serving import score_in_hindsight
 from cartsignal.operators import canary, experiments
 from cartsignal.sources.frames import require_columns
+from cartsignal.sources.stores import read_history
 from cartsignal.sources.tables import Table, read_table
 from cartsignal.verdicts import Verdict
-from cartsignal.views import SESSION_VIEW, USER_VIEW
+from cartsignal.views import FeatureView
 
 
 def backfill_scores(
-    spark: SparkSession,
-    requests: str,
-    user_history: str,
-    session_history: str,
-    models: str,
-    model_name: str,
-    output: str,
+    spark: SparkSession, requests: str, views: Sequence[FeatureView], models: str, model_name: str, output: str
 ) -> DataFrame:
     """Score past requests with the production model and the features of their time, replacing its old scores."""
     model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name)
-    histories = {
-        USER_VIEW: read_table(spark, user_history, USER_VIEW.schema),
-        SESSION_VIEW: read_table(spark, session_history, SESSION_VIEW.schema),
-    }
+    histories = {view: read_history(spark, view) for view in views}
     scored = score_in_hindsight(read_table(spark, requests, schemas.PREDICTION_REQUESTS), histories, model)
     scores = Table(spark, output, partition_by="run_id")
     run_ids = [model.run_id] if model else []

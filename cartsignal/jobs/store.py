@@ -10,7 +10,7 @@ from cartsignal.functions.times import as_utc, utc_date
 from cartsignal.operators import retrieval
 from cartsignal.operators.expectations import USER_FEATURE_RULES, Rule, check_expectations
 from cartsignal.sources.scratch import materialize
-from cartsignal.sources.stores import distinct_dates, online_table
+from cartsignal.sources.stores import distinct_dates, online_table, read_history
 from cartsignal.sources.tables import Table, read_table
 from cartsignal.verdicts import Verdict
 from cartsignal.views import USER_VIEW, FeatureView
@@ -19,23 +19,23 @@ from cartsignal.views import USER_VIEW, FeatureView
 _RUN = ["event_timestamp", "created_timestamp"]
 
 
-def load_online_table(spark: SparkSession, view: FeatureView, history: str, online: str) -> None:
-    """Fill an online table with the current row of every entity in a history, however old."""
-    known = read_table(spark, history, view.schema).where(F.col(view.entity).isNotNull())
-    online_table(spark, online, view).overwrite(known)
+def load_online_table(spark: SparkSession, view: FeatureView) -> None:
+    """Fill a view's online table with the current row of every entity in its history, however old."""
+    known = read_history(spark, view).where(F.col(view.entity).isNotNull())
+    online_table(spark, view.location("online"), view).overwrite(known)
 
 
-def materialize_view(spark: SparkSession, view: FeatureView, history: str, online: str, end: datetime) -> DataFrame:
+def materialize_view(spark: SparkSession, view: FeatureView, end: datetime) -> DataFrame:
     """Move each entity's newest history row since the previous run into the online table.
 
     The table remembers where the last run ended. The first run goes back by the view's time to live.
     """
-    table = online_table(spark, online, view)
+    table = online_table(spark, view.location("online"), view)
     end = as_utc(end)
     previous_end = table.notes.get("materialized_until")
     start = datetime.fromisoformat(previous_end) if previous_end else end - view.ttl
     if start <= end:
-        rows = retrieval.history_between(read_table(spark, history, view.schema), view, start, end)
+        rows = retrieval.history_between(read_history(spark, view), view, start, end)
         table.merge(rows, notes={"materialized_until": end.isoformat()})
     return table.read()
 
@@ -72,14 +72,14 @@ def publish_feature_runs(
     return add_runs(snapshots, outcomes.where(passed).drop("broken_rules")).read()
 
 
-def compact_history(spark: SparkSession, view: FeatureView, history: str, output: str, cutoff: datetime) -> DataFrame:
+def compact_history(spark: SparkSession, view: FeatureView, output: str, cutoff: datetime) -> DataFrame:
     """Rewrite a history in few large files, without the rows that no lookup from the cutoff on can return.
 
     ``output`` may be the history itself if that is a versioned table: it stays readable throughout, and
     keeps its folders by date if it has them.
     """
     compacted = Table.as_stored(spark, output)
-    kept = retrieval.compact_history(read_table(spark, history, view.schema), view, cutoff)
+    kept = retrieval.compact_history(read_history(spark, view), view, cutoff)
     if compacted.partition_by:
         compacted.overwrite(kept.withColumn(compacted.partition_by, utc_date("event_timestamp")))
     else:

@@ -22,6 +22,7 @@ from cartsignal.operators.metrics import roc_auc
 from cartsignal.sources.frames import require_columns, small_frame
 from cartsignal.sources.scratch import materialize
 from cartsignal.sources.tables import Table, read_table
+from cartsignal.views import FeatureView
 
 _WEEKLY_SUMMARY = """
     n_examples bigint, n_test bigint, new_model_auc double, prod_model_auc double, is_better boolean,
@@ -99,8 +100,7 @@ def compare_settings(
 def retrain_weekly(
     spark: SparkSession,
     labels: str,
-    user_history: str,
-    session_history: str,
+    views: Sequence[FeatureView],
     examples: str,
     models: str,
     model_name: str,
@@ -117,9 +117,7 @@ def retrain_weekly(
     store = Runs(spark, runs)
     versions = Table(spark, models).read()
     rules = tuple(dict.fromkeys([*LABELLED_REQUEST_RULES, *TRAINABLE_RULES]))
-    training = features.build_training_set(
-        spark, labels, user_history, session_history, f"{runs}/{run_id}/training_set", rules
-    )
+    training = features.build_training_set(spark, labels, views, f"{runs}/{run_id}/training_set", rules)
     fit = store.load(run_id) or _fit_and_save(
         with_validation_flag(training, "request_id"), schemas.MODEL_INPUTS, settings, store, run_id, "schedule"
     )

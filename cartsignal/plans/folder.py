@@ -5,7 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from cartsignal.schemas import TABLES
+from cartsignal.sources.scratch import scratch_folder
 from cartsignal.sources.tables import read_table
+from cartsignal.views import SESSION_VIEW, USER_VIEW, FeatureView
 
 # The instant that the queries treat as "now", and the model that they serve, unless told otherwise.
 RUN_TIME = datetime(2025, 6, 29, tzinfo=timezone.utc)
@@ -18,3 +20,11 @@ def location(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, location(data_dir, name), TABLES[name])
+
+
+def feature_views(spark: SparkSession, data_dir: str) -> tuple[FeatureView, FeatureView]:
+    """The user and the session view on the folder's histories, with fresh scratch for their online tables."""
+    return (
+        USER_VIEW.stored_at(location(data_dir, "user_feature_log"), scratch_folder(spark, "online-users")),
+        SESSION_VIEW.stored_at(location(data_dir, "session_feature_log"), scratch_folder(spark, "online-sessions")),
+    )

@@ -5,26 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from cartsignal.jobs import rollout, store
 from cartsignal.models import registry
 from cartsignal.models.serving import score_with_split
-from cartsignal.plans.folder import MODEL_NAME, load, location
+from cartsignal.plans.folder import MODEL_NAME, feature_views, load, location
 from cartsignal.schemas import MODEL_INPUTS
 from cartsignal.sources.scratch import scratch_folder
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import serving
-from cartsignal.views import SESSION_VIEW, USER_VIEW
 
 
 def serve_request_stream(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
     """The production model's answer to every complete request, from the current online features."""
     work = scratch_folder(spark, "serving")
-    store.load_online_table(spark, USER_VIEW, location(data_dir, "user_feature_log"), f"{work}/users")
-    store.load_online_table(spark, SESSION_VIEW, location(data_dir, "session_feature_log"), f"{work}/sessions")
+    views = feature_views(spark, data_dir)
+    for view in views:
+        store.load_online_table(spark, view)
     serving.serve_requests(
         spark,
         source=location(data_dir, "prediction_requests"),
         models=location(data_dir, "model_versions"),
         model_name=model_name,
-        online_users=f"{work}/users",
-        online_sessions=f"{work}/sessions",
+        views=views,
         output=f"{work}/output",
         checkpoint=f"{work}/checkpoint",
     ).awaitTermination()
@@ -37,8 +36,7 @@ def backfill_request_scores(spark: SparkSession, data_dir: str, model_name: str
     return rollout.backfill_scores(
         spark,
         requests=location(data_dir, "prediction_requests"),
-        user_history=location(data_dir, "user_feature_log"),
-        session_history=location(data_dir, "session_feature_log"),
+        views=feature_views(spark, data_dir),
         models=location(data_dir, "model_versions"),
         model_name=model_name,
         output=scratch_folder(spark, "scores"),

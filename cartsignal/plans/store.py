@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cartsignal.functions.times import instant
 from cartsignal.jobs import store
 from cartsignal.operators import retrieval
-from cartsignal.plans.folder import RUN_TIME, load, location
+from cartsignal.plans.folder import RUN_TIME, feature_views, load, location
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.views import SESSION_VIEW, USER_VIEW
+from cartsignal.sources.stores import read_history
+from cartsignal.views import USER_VIEW
 
 MATERIALIZATION_ENDS = (
     datetime(2025, 4, 27, tzinfo=timezone.utc),
@@ -27,9 +28,9 @@ def materialize_user_features(
     spark: SparkSession, data_dir: str, ends: Sequence[datetime] = MATERIALIZATION_ENDS
 ) -> DataFrame:
     """The online user table as it stood after each of several incremental loads."""
-    history, online = location(data_dir, "user_feature_log"), scratch_folder(spark, "online-users")
+    user_view, _ = feature_views(spark, data_dir)
     states = [
-        store.materialize_view(spark, USER_VIEW, history, online, end).select(instant(end).alias("run_end"), "*")
+        store.materialize_view(spark, user_view, end).select(instant(end).alias("run_end"), "*")
         for end in ends
     ]
     return reduce(DataFrame.union, states)
@@ -50,8 +51,8 @@ def publish_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_user_history(spark: SparkSession, data_dir: str, cutoff: datetime = COMPACTION_CUTOFF) -> DataFrame:
     """The user history without repeated, superseded and expired rows."""
-    output = scratch_folder(spark, "compacted-history")
-    return store.compact_history(spark, USER_VIEW, location(data_dir, "user_feature_log"), output, cutoff)
+    user_view, _ = feature_views(spark, data_dir)
+    return store.compact_history(spark, user_view, scratch_folder(spark, "compacted-history"), cutoff)
 
 
 def point_in_time_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,4 @@ def feature_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, data_dir: str) -> retrieval.ViewTables:
-    return {
-        USER_VIEW: load(spark, data_dir, "user_feature_log"),
-        SESSION_VIEW: load(spark, data_dir, "session_feature_log"),
-    }
+    return {view: read_history(spark, view) for view in feature_views(spark, data_dir)}

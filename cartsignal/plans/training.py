@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartsignal.jobs import features, monitoring, promotion, training
 from cartsignal.models import inputs
 from cartsignal.operators.labels import label_events
-from cartsignal.plans.folder import MODEL_NAME, RUN_TIME, load, location
+from cartsignal.plans.folder import MODEL_NAME, RUN_TIME, feature_views, load, location
 from cartsignal.sources.scratch import scratch_folder
 
 HELD_OUT_SESSIONS_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -24,8 +24,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_training_set(
         spark,
         labels=location(data_dir, "prediction_requests"),
-        user_history=location(data_dir, "user_feature_log"),
-        session_history=location(data_dir, "session_feature_log"),
+        views=feature_views(spark, data_dir),
         output=scratch_folder(spark, "training-set"),
     )
 
@@ -80,8 +79,7 @@ def weekly_model_retraining(spark: SparkSession, data_dir: str, model_name: str
     return training.retrain_weekly(
         spark,
         labels=location(data_dir, "prediction_requests"),
-        user_history=location(data_dir, "user_feature_log"),
-        session_history=location(data_dir, "session_feature_log"),
+        views=feature_views(spark, data_dir),
         examples=location(data_dir, "model_examples"),
         models=f"{work}/models",
         model_name=model_name,

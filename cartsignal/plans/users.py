@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cartsignal.jobs import features, store
 from cartsignal.operators import user_features
-from cartsignal.plans.folder import RUN_TIME, load, location
+from cartsignal.plans.folder import RUN_TIME, feature_views, load, location
 from cartsignal.sources.scratch import scratch_folder
-from cartsignal.views import USER_VIEW
 
 INCREMENTAL_RUNS = (date(2025, 6, 27), date(2025, 6, 28), date(2025, 6, 29))
 
@@ -31,14 +30,14 @@ def preferred_product_category(spark: SparkSession, data_dir: str, as_of: dateti
 
 def daily_user_features(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The online user table, loaded from the history, after one run of the daily job."""
-    work = scratch_folder(spark, "daily-user-features")
-    store.load_online_table(spark, USER_VIEW, location(data_dir, "user_feature_log"), f"{work}/online")
+    user_view, _ = feature_views(spark, data_dir)
+    store.load_online_table(spark, user_view)
     return features.run_daily_user_features(
         spark,
         events=location(data_dir, "silver_events"),
         catalog=location(data_dir, "product_catalog"),
-        snapshots=f"{work}/snapshots",
-        online=f"{work}/online",
+        snapshots=scratch_folder(spark, "user-snapshots"),
+        online=user_view.online,
         run_time=run_time,
     )
 

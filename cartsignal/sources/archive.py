@@ -7,10 +7,12 @@
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.functions.payloads import LOSSLESS_JSON, base64_text
@@ -27,6 +29,8 @@ ERRORS_PREFIX = "raw-events-errors"
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _HOUR_FOLDER = f"{_DAY_FOLDER}/hour=%H"
 
+_CONCURRENT_MOVES = 16
+
 
 def archive_batch(records: DataFrame, archive: str, batch: MicroBatch) -> None:
     """Add a micro-batch of raw records to the archive, once however often it is offered.
@@ -48,12 +52,17 @@ def archive_batch(records: DataFrame, archive: str, batch: MicroBatch) -> None:
         files.create_text(spark, marker, attempt)
 
     written = f"{staging}/{files.read_text(spark, marker)}"
-    for lot in files.children(spark, written):
-        if lot.startswith("lot="):
-            folder = _folder(*unquote(lot.removeprefix("lot=")).split("/"))
-            for name in files.children(spark, f"{written}/{lot}"):
+
+    def move_into_place(lot: str) -> None:
+        folder = _folder(*unquote(lot.removeprefix("lot=")).split("/"))
+        for name in files.children(spark, f"{written}/{lot}"):
+            # An object store moves by copying, so an interrupted move may have delivered the file already.
+            with suppress(FileExistsError):
                 files.move(spark, f"{written}/{lot}/{name}", f"{archive}/{folder}/{name}")
 
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(move_into_place, [name for name in files.children(spark, written) if name.startswith("lot=")]))
+
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every archived record, errors included, with the ``folder`` below the archive that holds it."""
@@ -96,7 +105,7 @@ def _folder(hour_micros: str, error: str | None = None) -> str:
     return f"{ERRORS_PREFIX}/{hour}/{error}" if error else f"{EVENTS_PREFIX}/{hour}"
 
 
-def _reader(spark: SparkSession, schema: str):
+def _reader(spark: SparkSession, schema: str) -> DataFrameReader:
     return spark.read.schema(schema).options(**LOSSLESS_JSON, mode="FAILFAST")
 
 

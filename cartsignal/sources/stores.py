@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.times import utc_date
 from cartsignal.sources.frames import cached, narrowed_for
-from cartsignal.sources.tables import Draft, MicroBatch, Table
+from cartsignal.sources.tables import Draft, MicroBatch, Table, read_table
 from cartsignal.views import FeatureView
 
 
+def read_history(spark: SparkSession, view: FeatureView) -> DataFrame:
+    return read_table(spark, view.location("history"), view.schema)
+
+
 def online_table(spark: SparkSession, path: str, view: FeatureView) -> Table:
     """The table that holds the current row of each entity of a view."""
     return Table(spark, path, view.schema, key=[view.entity], newest_by=view.online_order)

@@ -1,6 +1,7 @@
 """Answering prediction requests, and learning afterwards how they turned out."""
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from cartsignal.sources.frames import as_struct
 from cartsignal.sources.stores import dated_table, distinct_dates, with_event_date
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
 from cartsignal.sources.tables import MicroBatch, Table, read_table
-from cartsignal.views import SESSION_VIEW, USER_VIEW
+from cartsignal.views import FeatureView
 
 _RESPONSES = f"""
     request_id bigint, user_id string, session_id string, propensity double, model_version string,
@@ -36,8 +37,7 @@ def serve_requests(
     source: Source,
     models: str,
     model_name: str,
-    online_users: str,
-    online_sessions: str,
+    views: Sequence[FeatureView],
     output: str,
     checkpoint: str,
     stage: str = PRODUCTION,
@@ -51,7 +51,6 @@ def serve_requests(
     committed meanwhile, a newly promoted model included. A challenger is served by naming its ``stage``.
     A response records the model and the features behind it.
     """
-    locations = {USER_VIEW: online_users, SESSION_VIEW: online_sessions}
     answered = Table(spark, f"{output}/responses", _RESPONSES).declare()
     set_aside = Table(spark, f"{output}/set_aside")
     complete = all_present(["user_id", "session_id"])
@@ -60,7 +59,7 @@ def serve_requests(
         model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name, stage)
         reason = F.when(~complete, "missing_id").when(F.lit(model is None), "no_model")
         set_aside.add(requests.withColumn("reason", reason).where(reason.isNotNull()), batch)
-        online = {view: read_table(spark, path, view.schema) for view, path in locations.items()}
+        online = {view: read_table(spark, view.location("online"), view.schema) for view in views}
         scored = score_online(requests.where(complete), online, model)
         stamped = scored.withColumns({"model_version": F.lit(model_version), "variant_name": F.lit(variant_name)})
         answered.add(stamped.to(as_struct(_RESPONSES)), batch)

@@ -1,7 +1,8 @@
 """Feature views: which features belong to which entity, and how long a value stays valid."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Literal
 
 from cartsignal import schemas
 
@@ -12,7 +13,7 @@ class FeatureView:
 
     Every history row has an ``event_timestamp``, the time at which its values held. ``revision`` names
     the column that ranks rows of the same entity and time. ``online_order`` ranks all rows of an entity
-    when only its current row is kept.
+    when only its current row is kept. Jobs take a view that is :meth:`stored_at` the locations they need.
     """
 
     name: str
@@ -22,6 +23,17 @@ class FeatureView:
     revision: str
     online_order: tuple[str, ...]
     schema: str
+    history: str | None = None
+    online: str | None = None
+
+    def stored_at(self, history: str | None = None, online: str | None = None) -> "FeatureView":
+        """The same view with the locations of its offline history and its online table."""
+        return replace(self, history=history, online=online)
+
+    def location(self, table: Literal["history", "online"]) -> str:
+        if (path := getattr(self, table)) is None:
+            raise ValueError(f"the view {self.name} has no {table} location")
+        return path
 
 
 USER_VIEW = FeatureView(

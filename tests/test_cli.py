@@ -27,6 +27,15 @@ def test_a_failed_check_has_its_own_status_and_a_crash_raises(spark, work):
         cli.main([*command, "--metrics", f"{work}/nowhere"])
 
 
+def test_a_view_is_named_together_with_its_locations(spark, work):
+    history = deliver(f"{work}/history", schemas.SESSION_FEATURE_LOG, [("s", 1, 2, 3, START, 0)])
+    view = f"session,history={history},online={work}/online"
+    assert cli.main(["materialize-view", "--view", view, "--end", "2025-03-02"]) == 0
+    assert tuples(read_table(spark, f"{work}/online")) == [("s", 1, 2, 3, START, 0)]
+    with pytest.raises(ValueError, match="no online location"):
+        cli.main(["load-online-table", "--view", f"session,history={history}"])
+
+
 def test_a_stream_reports_the_counts_of_each_batch(spark, work, capsys):
     source = deliver(f"{work}/raw", schemas.RAW_RECORDS, [raw_record(1, raw_event())])
     assert cli.main(

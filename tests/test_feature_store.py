@@ -68,14 +68,10 @@ def test_materialization_resumes_and_survives_an_interruption(spark, work):
         user_row("u", 1, START),
         user_row("u", 2, at(days=7)),
     ]
-    history = deliver(f"{work}/history", USER_VIEW.schema, rows)
+    view = USER_VIEW.stored_at(deliver(f"{work}/history", USER_VIEW.schema, rows), f"{work}/online")
 
     def run(end):
-        return tuples(
-            store.materialize_view(spark, USER_VIEW, history, f"{work}/online", end),
-            "user_id",
-            "lifetime_purchase_count",
-        )
+        return tuples(store.materialize_view(spark, view, end), "user_id", "lifetime_purchase_count")
 
     assert run(START) == [("idle", 1), ("u", 1)]
     with failing_commit(f"{work}/online"), pytest.raises(OSError):
@@ -104,7 +100,7 @@ def test_compaction_changes_no_lookup_from_the_cutoff_on(spark, work):
         for number, (user, day, delay) in enumerate(sorted(keys))
     ]
     history = deliver(f"{work}/history", USER_VIEW.schema, rows * 2)
-    compacted = store.compact_history(spark, USER_VIEW, history, f"{work}/compacted", START)
+    compacted = store.compact_history(spark, USER_VIEW.stored_at(history), f"{work}/compacted", START)
     spine = frame(
         spark,
         "user_id string, asked timestamp",
@@ -115,17 +111,18 @@ def test_compaction_changes_no_lookup_from_the_cutoff_on(spark, work):
         for table in (read_table(spark, history), compacted)
     )
     assert before == after and compacted.count() < len(rows)
-    assert tuples(store.compact_history(spark, USER_VIEW, f"{work}/compacted", f"{work}/compacted", START)) == tuples(
-        compacted
-    )
+    again = store.compact_history(spark, USER_VIEW.stored_at(f"{work}/compacted"), f"{work}/compacted", START)
+    assert tuples(again) == tuples(compacted)
 
 
 def test_an_invalid_training_set_leaves_the_previous_one_in_place(spark, work):
     request = (1, "u", None, "Mobile", START, 1)
     locations = (
         deliver(f"{work}/labels", schemas.PREDICTION_REQUESTS, [request, (2, "u", "s", None, START, None)]),
-        deliver(f"{work}/users", USER_VIEW.schema, [user_row("u", 4, START)]),
-        deliver(f"{work}/sessions", SESSION_VIEW.schema, []),
+        [
+            USER_VIEW.stored_at(deliver(f"{work}/users", USER_VIEW.schema, [user_row("u", 4, START)])),
+            SESSION_VIEW.stored_at(deliver(f"{work}/sessions", SESSION_VIEW.schema, [])),
+        ],
         f"{work}/training",
     )
     features.build_training_set(spark, *locations)

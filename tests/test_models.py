@@ -138,7 +138,8 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
     models = deliver(
         f"{work}/models", schemas.MODEL_VERSIONS, [version(stump("first", step=math.log(4)), 1, "Production")]
     )
-    locations = [f"{work}/{name}" for name in ("users", "sessions", "output", "checkpoint")]
+    views = [USER_VIEW.stored_at(online=f"{work}/users"), SESSION_VIEW.stored_at(online=f"{work}/sessions")]
+    locations = views, f"{work}/output", f"{work}/checkpoint"
     deliver(f"{work}/users", USER_VIEW.schema, [])
     sessions = online_table(spark, f"{work}/sessions", SESSION_VIEW).declare()
     query = serving.serve_requests(
@@ -163,8 +164,7 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
 def test_a_score_backfill_replaces_only_the_scores_of_its_model(spark, work):
     inputs = (
         deliver(f"{work}/requests", schemas.PREDICTION_REQUESTS, [(1, None, None, None, START, None)]),
-        deliver(f"{work}/users", USER_VIEW.schema, []),
-        deliver(f"{work}/sessions", SESSION_VIEW.schema, []),
+        [SESSION_VIEW.stored_at(deliver(f"{work}/sessions", SESSION_VIEW.schema, []))],
     )
     for number, (run_id, stage) in enumerate(
         [("none yet", "Staging"), ("a", "Production"), ("b", "Production"), ("c", "Staging")]

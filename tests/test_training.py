@@ -149,9 +149,12 @@ def weekly(spark, work):
         for number, stage in enumerate(["Production", "Staging"], start=1)
     ]
     promotion.load_model_table(spark, deliver(f"{work}/stored", schemas.MODEL_VERSIONS, stored), f"{work}/models")
+    sessions = [(f"s{n}", 0, 0, c, START, 0) for n, c in enumerate(carts)]
     inputs = (
-        deliver(f"{work}/users", USER_VIEW.schema, []),
-        deliver(f"{work}/sessions", SESSION_VIEW.schema, [(f"s{n}", 0, 0, c, START, 0) for n, c in enumerate(carts)]),
+        [
+            USER_VIEW.stored_at(deliver(f"{work}/users", USER_VIEW.schema, [])),
+            SESSION_VIEW.stored_at(deliver(f"{work}/sessions", SESSION_VIEW.schema, sessions)),
+        ],
         deliver(f"{work}/examples", schemas.MODEL_EXAMPLES, examples),
     )
     labels = {

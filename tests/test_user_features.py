@@ -72,7 +72,8 @@ def test_the_daily_job_replaces_only_its_date_and_publishes_nothing_invalid(spar
     )
     catalog = deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG)
     stored = [(user, 9, None, 9, None, time, time) for user, time in [("idle", at(days=-300)), ("ahead", at(days=30))]]
-    store.load_online_table(spark, USER_VIEW, deliver(f"{work}/log", USER_VIEW.schema, stored), f"{work}/online")
+    log = deliver(f"{work}/log", USER_VIEW.schema, stored)
+    store.load_online_table(spark, USER_VIEW.stored_at(log, f"{work}/online"))
 
     def run(run_time, **options):
         features.run_daily_user_features(
@@ -128,7 +129,7 @@ def test_the_daily_job_a_backfill_and_compaction_share_one_history(spark, work):
     events = deliver(f"{work}/events", schemas.SILVER_EVENTS, [purchase("u", at(days=-9), 4.0)])
     locations = events, deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG), history
     features.backfill_user_features(spark, *locations, at(days=-3).date(), START.date())
-    store.compact_history(spark, USER_VIEW, history, history, cutoff=at(days=-1))
+    store.compact_history(spark, USER_VIEW.stored_at(history), history, cutoff=at(days=-1))
     features.run_daily_user_features(spark, *locations, f"{work}/online", START)
     assert tuples(read_table(spark, history, USER_VIEW.schema), *PURCHASE_FEATURES) == [(1, 4.0, 8), (1, 4.0, 9)]
 
