@@ -1 +1 @@
-"""Batch entry points. Each reads and writes locations given by the caller and is safe to rerun."""
+"""Batch entry points. Each reads and writes locations given by the caller."""

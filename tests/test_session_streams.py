@@ -70,10 +70,11 @@ def test_the_online_table_is_as_if_events_came_in_order(spark, work, disorder_ho
     assert tuples(read_table(spark, f"{work}/history"), "session_id", "batch_id") == in_order(touched)
 
 
-@pytest.mark.parametrize("disorder_hours", [30, 10_000])
-def test_stretches_expire_once_and_release_their_state(spark, work, disorder_hours):
+# Ten batches are enough for the state and the output table to merge their folders on the way.
+@pytest.mark.parametrize(("disorder_hours", "count"), [(30, 4), (10_000, 10)])
+def test_stretches_expire_once_and_release_their_state(spark, work, disorder_hours, count):
     seen = []
-    for batch in batches(disorder_hours):
+    for batch in batches(disorder_hours, count):
         seen += batch
         stream = deliver(f"{work}/stream", schemas.SILVER_EVENTS, batch)
         sessions.expire_sessions(spark, stream, f"{work}/expired", f"{work}/checkpoint").awaitTermination()
