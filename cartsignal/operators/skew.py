@@ -42,6 +42,7 @@ class BusyKeys:
         rows_per_slice = max(int(setting), math.ceil(total / _MAX_SLICES))
         if total <= 2 * rows_per_slice:
             return cls(key, {})
+        # The sample holds about _MAX_SLICES * _SAMPLES_PER_SLICE positions at most, so one task can sort it.
         step = min(_SAMPLES_PER_SLICE, rows_per_slice)
         busy = (
             rows.select(key, position.alias("position"))

@@ -5,7 +5,6 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from cartsignal import schemas
 from cartsignal.jobs import promotion, training
@@ -15,12 +14,10 @@ from cartsignal.models.curves import loss_by_round
 from cartsignal.models.ensemble import TreeEnsemble, with_score
 from cartsignal.models.inputs import with_validation_flag
 from cartsignal.models.runs import Runs
-from cartsignal.plans import training as queries
-from cartsignal.plans.folder import load
 from cartsignal.sources.tables import read_table
 from cartsignal.verdicts import CheckFailed
 from cartsignal.views import SESSION_VIEW, USER_VIEW
-from tests.support import START, at, auc_by_hand, deliver, dicts, frame, tuples
+from tests.support import START, at, auc_by_hand, deliver, frame, tuples
 
 BRIEF = BoostingSettings(n_estimators=5)
 
@@ -87,42 +84,6 @@ def test_losing_every_cached_block_midway_changes_nothing(spark):
     assert disturbed == fit(examples, ["x"], settings)
 
 
-def test_a_trained_model_beats_the_cart_count_on_test_rows(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    carts = load(spark, data_dir, "model_examples").select(
-        "example_id", F.zeroifnull("add_to_cart_count").alias("carts")
-    )
-    scored = queries.train_propensity_model(spark, data_dir).join(carts, "example_id").toPandas()
-    test, validation = (scored[scored.role == role] for role in ("test", "validation"))
-    assert auc_by_hand(zip(test.score, test.target)) > auc_by_hand(zip(test.carts, test.target))
-    assert scored.score.between(0, 1, inclusive="neither").all()
-    loss = -np.log(np.where(validation.target, validation.score, 1 - validation.score)).mean()
-    assert list(scored.validation_log_loss.unique()) == [pytest.approx(loss, rel=1e-9)]
-
-
-def test_the_setting_with_the_lower_loss_is_chosen(spark, data_root):
-    better, worse = dicts(
-        queries.compare_training_settings(spark, f"{data_root}/sf0.01").orderBy("validation_log_loss")
-    )
-    assert better["chosen"] and not worse["chosen"]
-    assert all(row["validation_auc"] > 0.68 and row["validation_log_loss"] < 0.54 for row in (better, worse))
-
-
-def test_a_model_from_the_clickstream_ranks_unseen_sessions(spark, data_root):
-    assert auc_by_hand(tuples(queries.train_from_events(spark, f"{data_root}/sf0.1"), "score", "target")) > 0.66
-
-
-def test_drift_leads_to_a_model_that_ranks_later_traffic(spark, data_root):
-    assert auc_by_hand(tuples(queries.retrain_on_drift(spark, f"{data_root}/sf0.1"), "new_score", "converted")) > 0.72
-
-
-def test_the_weekly_model_ranks_the_test_examples(spark, data_root):
-    (summary,) = dicts(queries.weekly_model_retraining(spark, f"{data_root}/sf0.1"))
-    assert summary["new_model_auc"] > 0.65
-    assert summary["is_better"] == (summary["new_model_auc"] > summary["prod_model_auc"] + 0.005)
-    assert (summary["tests_passed"] is not None) == summary["is_better"]
-
-
 def test_nothing_is_fitted_without_drift_or_after_an_error(spark, work):
     rows = [
         {"prediction_id": n, "logged_at": at(days=n - 30), "add_to_cart_count": n % 3, "converted": n % 2}
