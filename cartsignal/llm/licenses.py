@@ -50,7 +50,9 @@ def _identifiers(lowered: Column) -> Column:
     def of_sentence(sentence: Column) -> Column:
         words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
         normalised = F.replace(words, F.lit("licenc"), F.lit("licens"))
-        return F.when(_has_cue(sentence), _let(normalised, _recognise)).otherwise(F.lit([_PROSE]))
+        # The number of a clause is no sentence.
+        plain = F.when(sentence.rlike(r"\p{L}{2}"), F.lit([_PROSE])).otherwise(F.lit([]))
+        return F.when(_has_cue(sentence), _let(normalised, _recognise)).otherwise(plain)
 
     identifiers = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), of_sentence))
     return F.when(_has_cue(lowered), identifiers).otherwise(F.lit([]))
