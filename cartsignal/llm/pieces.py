@@ -78,6 +78,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         elif piece.type == kinds.UNKNOWN:
             unknown_id, surface = number, model.trainer_spec.unk_surface.encode()
         surfaces.append(surface)
+    if not byte_ids and not scores.keys() >= set("".join(scores)):
+        raise ValueError("a model without byte pieces needs a piece for each character that its pieces hold")
 
     is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
     return Vocabulary(
