@@ -1,7 +1,7 @@
 """Gradient-boosted trees with early stopping, fitted by repeated aggregation over the cluster.
 
 MLlib's booster cannot wait out a patience, takes no missing values and makes a pass per tree level. This
-one bins the inputs and groups equal examples into weighted cells, whose number levels off as data grows.
+one bins the inputs and groups equal examples into weighted cells, which saves work where inputs are few.
 It then makes one pass per boosting round, from which only histograms of a fixed size come back. Splits
 and leaves follow the second-order rule of Chen and Guestrin (2016).
 
@@ -20,12 +20,14 @@ from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from cartsignal.functions.numbers import finite
 from cartsignal.functions.sketches import MAX_SKETCHES_TO_MERGE
 from cartsignal.models import kernels
-from cartsignal.models.ensemble import Node, TreeEnsemble
+from cartsignal.models.ensemble import Node, TreeEnsemble, feature_value, indicator
 from cartsignal.operators.metrics import SMALLEST_PROBABILITY
+from cartsignal.sources.frames import column_named
 
 _THRESHOLD_RANK_ERROR = 0.001
 _ROUNDS_PER_CACHED_MARGINS = 16
@@ -37,17 +39,26 @@ _LARGEST_STEP = 5.0
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """``min_leaf_weight`` counts an example as 1 at most, and as less the surer the model already is of it.
+
+    A numeric input is cut into at most ``value_bins`` ranges. Of a categorical input, that many of the most
+    frequent values are told apart, and all rarer ones make one further category.
+    """
+
     n_estimators: int = 200
     learning_rate: float = 0.1
     patience: int = 10
     max_depth: int = 4
     l2_penalty: float = 1.0
-    min_leaf_examples: int = 20
+    min_leaf_weight: int = 20
+    value_bins: int = 64
 
     def __post_init__(self):
         for name, value in vars(self).items():
             if not value > 0:
                 raise ValueError(f"{name} must be positive, not {value}")
+        if not 2 <= self.value_bins <= 255:
+            raise ValueError(f"value_bins must be from 2 to 255, not {self.value_bins}")
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -75,17 +86,22 @@ class Fit:
 class BinnedExamples:
     """Examples with a 0/1 ``target`` and an ``is_validation`` flag, binned and cached for any number of fits."""
 
-    def __init__(self, examples: DataFrame, inputs: Sequence[str]):
+    def __init__(self, examples: DataFrame, inputs: Sequence[str], value_bins: int = DEFAULT_SETTINGS.value_bins):
         self.inputs = list(inputs)
+        self._value_bins = value_bins
         fitted = ~F.col("is_validation")
-        ranks = [step / kernels.VALUE_BINS for step in range(1, kernels.VALUE_BINS)]
+        self._features = [found for name in inputs for found in _features_of(examples.where(fitted), name, value_bins)]
+        self._values = [f"value_{index}" for index in range(len(self._features))]
+        examples = examples.select("is_validation", "target", *[feature_value(examples, f) for f in self._features])
+        examples = examples.toDF("is_validation", "target", *self._values)
+        ranks = [step / value_bins for step in range(1, value_bins)]
         summary = examples.coalesce(MAX_SKETCHES_TO_MERGE).agg(
             F.count_if(fitted),
             F.count_if(~fitted),
             F.count_if(fitted & (F.col("target") == 1)),
             *[
                 F.percentile_approx(F.when(fitted, finite(name)), ranks, round(1 / _THRESHOLD_RANK_ERROR))
-                for name in inputs
+                for name in self._values
             ],
         )
         self.n_fit, self.n_validation, positives, *quantiles = summary.first()
@@ -103,6 +119,8 @@ class BinnedExamples:
 
     def fit(self, run_id: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> Fit:
         """Boost until ``patience`` rounds bring no lower validation loss, and keep the best round."""
+        if settings.value_bins != self._value_bins:
+            raise ValueError(f"the examples were cut into {self._value_bins} bins, not {settings.value_bins}")
         finished: list[tuple[kernels.Levels, np.ndarray]] = []
         growing: list[kernels.Levels] = []
         losses: list[float] = []
@@ -110,7 +128,7 @@ class BinnedExamples:
             while True:
                 if len(finished) + len(growing) < settings.n_estimators:
                     growing.append([])
-                loss, *histograms = margins.summarise(finished, growing)
+                loss, *histograms = margins.summarise(finished, growing, self._value_bins)
                 if finished:
                     losses.append(loss / self.n_validation)
                     best_round = int(np.argmin(losses)) + 1
@@ -123,20 +141,17 @@ class BinnedExamples:
         return Fit(TreeEnsemble(run_id, self._base_score, trees), self.inputs, settings, losses)
 
     def _cell_blocks(self, examples: DataFrame):
-        values = [f"value_{index}" for index in range(len(self.inputs))]
-        bins = [f"bin_{index}" for index in range(len(self.inputs))]
+        values, bins = self._values, [f"bin_of_{value}" for value in self._values]
         # A bucket excludes its upper end, while a split sends its threshold left.
         edges = [[-math.inf, *(math.nextafter(t, math.inf) for t in found), math.inf] for found in self._thresholds]
         bucketizer = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins, handleInvalid="keep")
-        doubles = {
-            value: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for value, name in zip(values, self.inputs)
-        }
+        doubles = {value: F.coalesce(value, F.lit(math.nan)) for value in values}
         cells = (
             bucketizer.transform(examples.withColumns(doubles))
             .groupBy(
                 "is_validation",
                 *[
-                    F.when(F.isnan(value), kernels.MISSING_BIN).otherwise(F.col(name)).cast("byte").alias(name)
+                    F.when(F.isnan(value), kernels.MISSING_BIN).otherwise(F.col(name) + 1).cast("short").alias(name)
                     for value, name in zip(values, bins)
                 ],
             )
@@ -165,7 +180,7 @@ class BinnedExamples:
             thresholds = self._thresholds[feature]
             threshold = thresholds[last_left] if last_left < len(thresholds) else math.inf
             return (
-                {number: Node(self.inputs[feature], threshold, missing_left)}
+                {number: Node(self._features[feature], threshold, missing_left)}
                 | subtree(depth + 1, 2 * position, 2 * number)
                 | subtree(depth + 1, 2 * position + 1, 2 * number + 1)
             )
@@ -173,6 +188,15 @@ class BinnedExamples:
         return subtree(0, 0, 1)
 
 
+def _features_of(examples: DataFrame, name: str, most: int) -> list[str]:
+    """An ordered column itself, or an indicator for each of the most frequent values of any other."""
+    if isinstance(examples.schema[name].dataType, NumericType | BooleanType | TimestampType):
+        return [name]
+    values = examples.groupBy(column_named(name).cast("string").alias("value")).count().dropna()
+    frequent = [row.value for row in values.orderBy(F.desc("count"), "value").take(most)]
+    return [indicator(name, value) for value in frequent or [""]]
+
+
 class _Margins:
     """The cells with the margins of the trees so far. A lost partition is rebuilt from its lineage."""
 
@@ -187,13 +211,13 @@ class _Margins:
     def __exit__(self, *_) -> None:
         self._release(self._cached)
 
-    def summarise(self, finished: list, growing: list) -> list:
+    def summarise(self, finished: list, growing: list, value_bins: int) -> list:
         previous = self._cached
         pending = finished[self._cached_trees :]
         blocks = previous.map(partial(kernels.add_trees, trees=pending))
         if len(pending) >= _ROUNDS_PER_CACHED_MARGINS:
             self._cached, self._cached_trees = blocks.persist(StorageLevel.MEMORY_AND_DISK), len(finished)
-        summarise = partial(kernels.summarise, growing=growing, clip=SMALLEST_PROBABILITY)
+        summarise = partial(kernels.summarise, growing=growing, value_bins=value_bins, clip=SMALLEST_PROBABILITY)
         summaries = blocks.mapPartitions(lambda partition: [summarise(partition)])
         total = summaries.treeReduce(kernels.add_summaries, self._reduce_depth)
         if self._cached is not previous:
@@ -209,19 +233,19 @@ def _deepen(levels: kernels.Levels, sums: np.ndarray, settings: BoostingSettings
     """Give the tree another level of best splits, and return the leaf values below that level."""
     # Axes: gradient or Hessian, node, input, where missing values go, last bin that goes left.
     sums = sums.swapaxes(1, 2)[..., np.newaxis, :]
-    present = sums[..., : kernels.MISSING_BIN].cumsum(axis=-1)
-    left = np.concatenate([present, present + sums[..., kernels.MISSING_BIN :]], axis=-2)
+    present = sums[..., kernels.MISSING_BIN + 1 :].cumsum(axis=-1)
+    left = np.concatenate([present, present + sums[..., [kernels.MISSING_BIN]]], axis=-2)
     whole = sums.sum(axis=-1, keepdims=True)
     right = whole - left
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + settings.l2_penalty)
 
-    def fewest_examples(side: np.ndarray) -> np.ndarray:
-        # One example adds at most 1 to the gradient and 1/4 to the Hessian, which saves counting them.
+    def weight(side: np.ndarray) -> np.ndarray:
+        # One example adds at most 1 to the gradient and 1/4 to the Hessian.
         return np.maximum(np.abs(side[0]), 4 * side[1])
 
-    allowed = np.minimum(fewest_examples(left), fewest_examples(right)) >= settings.min_leaf_examples
+    allowed = np.minimum(weight(left), weight(right)) >= settings.min_leaf_weight
     gains = np.where(allowed, worth(left) + worth(right) - worth(whole), 0)
     level, children = [], []
     for node, node_gains in enumerate(gains):

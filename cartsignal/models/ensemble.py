@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartsignal.models import kernels
+from cartsignal.sources.frames import column_named
+
+_EQUALS = " == "
 
 
 class Node(NamedTuple):
@@ -30,6 +33,7 @@ class TreeEnsemble:
     """A row's score is the logistic function of ``base_score`` plus the leaf it reaches in every tree.
 
     Values at most a split's threshold go left. Null, NaN and absent columns follow ``missing_left``.
+    A feature is a numeric column, or an :func:`indicator` of one value of a categorical column.
     """
 
     run_id: str
@@ -86,5 +90,19 @@ def input_columns(
 ) -> dict[str, Column]:
     """Every feature that one of the models tests, as a double; null if the rows have no such column."""
     features = sorted({feature for model in models for feature in model.features})
-    given = {name: F.col(name) for name in features if name in rows.columns} | dict(changed or {})
-    return {name: given.get(name, F.lit(None)).cast("double") for name in features}
+    given = {name: feature_value(rows, name) for name in features} | dict(changed or {})
+    return {name: given[name].cast("double") for name in features}
+
+
+def indicator(column: str, value: str) -> str:
+    """The name of the feature that is 1 where a column has exactly this value, and 0 where it has another."""
+    return f"{column}{_EQUALS}{value}"
+
+
+def feature_value(rows: DataFrame, feature: str) -> Column:
+    column, is_indicator, value = feature.partition(_EQUALS)
+    if feature in rows.columns:
+        return column_named(feature).cast("double")
+    if is_indicator and column in rows.columns:
+        return (column_named(column).cast("string") == value).cast("double")
+    return F.lit(None).cast("double")

@@ -6,6 +6,8 @@ behaviour checks probe every eligible row.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ class ModelChecks:
 
 DEFAULT_CHECKS = ModelChecks()
 
+# Bounds what a task holds: this many models, and as many scores for each row of a batch.
+MODELS_PER_PASS = 200
+
 
 def scores_by_model(
     rows: DataFrame,
@@ -48,6 +53,9 @@ def scores_by_model(
     probes: Mapping[str, Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """One row per input row and model: ``run_id``, ``score``, and per probe the score with its changed inputs."""
+    if len(models) > MODELS_PER_PASS:
+        groups = [scores_by_model(rows, group, keep, probes) for group in batched(models, MODELS_PER_PASS)]
+        return reduce(DataFrame.union, groups)
     run_ids = F.lit([model.run_id for model in models]).cast("array<string>").alias("run_id")
     columns = [scores(rows, models, changed).alias(name) for name, changed in {"score": {}, **(probes or {})}.items()]
     return rows.select(*keep, F.inline(F.arrays_zip(run_ids, *columns)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartsignal.functions.hashing import stable_fraction
 from cartsignal.functions.numbers import is_binary, nan_to_null
 from cartsignal.schemas import MODEL_INPUTS
+from cartsignal.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -26,6 +27,17 @@ def with_validation_flag(examples: DataFrame, key: str, fraction: float = 0.2, s
     return examples.withColumn("is_validation", stable_fraction(key, f"validation-{seed}") < fraction)
 
 
+def with_random_validation_flag(examples: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add ``is_validation`` to rows without a key. Repeated rows are drawn one by one, and each side gets a row.
+
+    The draws are written down, so that a task that runs again cannot move a row to the other side.
+    """
+    drawn = materialize(examples.withColumn("_draw", F.rand(seed)), "validation-draws")
+    lowest, highest = drawn.agg(F.min("_draw"), F.max("_draw")).first()
+    draw = F.col("_draw")
+    return drawn.withColumn("is_validation", ((draw < fraction) | (draw == lowest)) & (draw != highest)).drop("_draw")
+
+
 def model_matrix(examples: DataFrame, keep: Sequence[str], inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Dense input for learners that need it: ``features`` with 0 for missing, ``is_missing`` and ``label``."""
     values = [nan_to_null(F.col(name)) for name in inputs]

@@ -10,13 +10,13 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VALUE_BINS = 64
-MISSING_BIN = VALUE_BINS
+# The bins of values follow this one.
+MISSING_BIN = 0
 
 # A stored model: its base score, and per tree the (feature, threshold, missing left, leaf value) of each node.
 Model = tuple[float, list[dict[int, tuple]]]
 
-# A split is (input, last bin that goes left, whether missing goes left). A tree under construction is a
+# A split is (input, last value bin that goes left, whether missing goes left). A tree under construction is a
 # list of levels with one split per node, or None where a node passes all its rows on to the left.
 Split = tuple[int, int, bool]
 Levels = list[list[Split | None]]
@@ -68,7 +68,7 @@ def add_trees(block: Block, trees: Sequence[tuple[Levels, np.ndarray]]) -> Block
     return bins, positives, examples, margins, held_out
 
 
-def summarise(blocks: Iterable[Block], growing: Sequence[Levels], clip: float) -> list:
+def summarise(blocks: Iterable[Block], growing: Sequence[Levels], value_bins: int, clip: float) -> list:
     """The held-out loss, then per growing tree its gradient and Hessian sums by input, node and bin."""
     sums = [0.0] * (1 + len(growing))
     for bins, positives, examples, margins, held_out in blocks:
@@ -78,7 +78,7 @@ def summarise(blocks: Iterable[Block], growing: Sequence[Levels], clip: float) -
         scores = probability(margins)
         weights = (examples * scores - positives, examples * scores * (1 - scores))
         for slot, levels in enumerate(growing, start=1):
-            nodes, width = 1 << len(levels), MISSING_BIN + 1
+            nodes, width = 1 << len(levels), value_bins + 1
             places = _route(bins, levels).astype(np.intp) * width + bins
             counted = [[np.bincount(place, weight, nodes * width) for place in places] for weight in weights]
             sums[slot] += np.reshape(counted, (2, len(bins), nodes, width))
@@ -109,7 +109,7 @@ def _route(bins: np.ndarray, levels: Levels) -> np.ndarray:
         for node, split in enumerate(level):
             if split:
                 feature, last_left, missing_left = split
-                beyond = (nodes == node) & (bins[feature] > last_left)
-                goes_right |= beyond & (bins[feature] != MISSING_BIN) if missing_left else beyond
+                beyond = bins[feature] > last_left + 1
+                goes_right |= (nodes == node) & (beyond if missing_left else beyond | (bins[feature] == MISSING_BIN))
         nodes = 2 * nodes + goes_right
     return nodes

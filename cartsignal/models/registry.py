@@ -10,15 +10,10 @@ from cartsignal.operators.latest import latest_per_key
 
 CANDIDATE, STAGING, PRODUCTION, ARCHIVED = "Candidate", "Staging", "Production", "Archived"
 
-_MAX_MODELS_IN_ONE_QUERY = 1000
-
 
 def load_models(versions: DataFrame) -> list[TreeEnsemble]:
-    """The models of the given rows, ready to be compiled into a query."""
-    rows = versions.select("run_id", "base_score", "nodes").take(_MAX_MODELS_IN_ONE_QUERY + 1)
-    if len(rows) > _MAX_MODELS_IN_ONE_QUERY:
-        raise ValueError(f"over {_MAX_MODELS_IN_ONE_QUERY} models are selected; run them in groups of run ids")
-    return [TreeEnsemble.from_row(row) for row in rows]
+    """The models of the given rows. Their number follows the training runs, not the size of any data."""
+    return [TreeEnsemble.from_row(row) for row in versions.select("run_id", "base_score", "nodes").collect()]
 
 
 def serving_model(versions: DataFrame, model_name: str, stage: str = PRODUCTION) -> TreeEnsemble | None:
