@@ -90,8 +90,9 @@ def token_number(token: Column) -> Column:
 
 
 def token_timestamp(token: Column) -> Column:
-    """An ISO-8601 date-time string, cut to microseconds. No zone means UTC."""
-    with_seconds_and_point = F.regexp_replace(F.translate(token, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    """An ISO-8601 date-time string in extended or basic form, cut to microseconds. No zone means UTC."""
+    extended = F.regexp_replace(F.translate(token, ",", "."), r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5:")
+    with_seconds_and_point = F.regexp_replace(extended, r"(T\d\d:\d\d)(?!:\d):?", "$1:00")
     return F.coalesce(_timestamp(token, *_ISO_DATE_TIME), _timestamp(with_seconds_and_point, *_ISO_DATE_TIME))
 
 
