@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartsignal.jobs import events, features, monitoring, promotion, rollout, store, training
 from cartsignal.sources.frames import cached
+from cartsignal.sources.tables import Published, current_folder
 from cartsignal.streaming import ingestion, monitors, serving, sessions
 from cartsignal.verdicts import CheckFailed, Verdict
 from cartsignal.views import VIEWS, FeatureView
@@ -63,6 +64,9 @@ JOBS = (
     promotion.accept_and_stage,
     serving.serve_requests,
     serving.match_outcomes,
+    rollout.serve_and_monitor,
+    rollout.label_predictions,
+    rollout.report_variant_quality,
     rollout.backfill_scores,
     rollout.build_experiment_results,
     rollout.analyse_experiments,
@@ -72,6 +76,7 @@ JOBS = (
     monitoring.check_drift,
     monitors.monitor_drift,
     monitors.monitor_canary,
+    current_folder,
 )
 
 _ROWS_SHOWN = 40
@@ -142,14 +147,17 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def _finish(result: DataFrame | Verdict | StreamingQuery | list[StreamingQuery] | int | None) -> None:
+def _finish(result: DataFrame | Published | Verdict | StreamingQuery | list[StreamingQuery] | int | str | None) -> None:
     if isinstance(result, DataFrame):
         result.show(_ROWS_SHOWN, truncate=False)
+    elif isinstance(result, Published):
+        _finish(result.rows)
+        print(f"published {result.folder}", *(f"{name}: {value}" for name, value in result.notes.items()), sep="\n")
     elif isinstance(result, Verdict):
         with cached(result.report) as report:
             _finish(report)
             result.enforce()
-    elif isinstance(result, int):
+    elif isinstance(result, int | str):
         print(result)
     elif result is not None:
         _follow(result if isinstance(result, list) else [result])

@@ -1,25 +1,27 @@
 """Batch jobs that move events between the archive, the streams and the validated event table."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal import schemas
-from cartsignal.functions.times import as_utc, format_utc
+from cartsignal.functions.times import as_utc, format_utc, instant, utc_date
 from cartsignal.operators import ingestion
 from cartsignal.sources.archive import read_archived_hours
-from cartsignal.sources.frames import as_struct
+from cartsignal.sources.frames import as_struct, between_times
 from cartsignal.sources.scratch import materialize
-from cartsignal.sources.stores import add_unseen, dated_table, with_event_date
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.stores import append_unseen, publish, upsert
+from cartsignal.sources.tables import AppendedTable, MicroBatch, Published, VersionedTable, read_dated, read_table
 
 _EVENT_IDENTITY = ("event_id", "session_id", "event_timestamp")
+_EXPORTED = ("event_id", "user_id", "session_id", "product_id", "price", "event_timestamp")
 
 
 def quarantine_rejects(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Write the dead-letter table: the raw records that ingestion refuses, in a folder per reason."""
-    quarantine = Table(spark, output, partition_by="reject_reason")
+    quarantine = VersionedTable(spark, output, partition_by="reject_reason")
     quarantine.overwrite(ingestion.rejected_records(read_table(spark, records, schemas.RAW_RECORDS)))
     return quarantine.read()
 
@@ -43,7 +45,7 @@ def replay_archive(
         hour = as_utc(datetime.fromisoformat(name))
         return as_utc(first_hour or hour) <= hour <= as_utc(last_hour or hour)
 
-    recovered = Table(spark, output, partition_by="hour")
+    recovered = VersionedTable(spark, output, partition_by="hour")
     recovered.overwrite_partitions(events, filter(is_replayed, recovered.partitions))
     return recovered.read().drop("hour")
 
@@ -56,8 +58,11 @@ def republish_events(spark: SparkSession, events: str, stream: str) -> None:
 
 
 def load_events(spark: SparkSession, events: str, table: str) -> None:
-    """Fill the validated event table, which is kept by event date, from plain Parquet."""
-    dated_table(spark, table).overwrite(with_event_date(read_table(spark, events, schemas.SILVER_EVENTS)))
+    """Start the validated event table, which is kept by event and arrival date, from other Parquet files."""
+    stored = _event_table(spark, table)
+    if not stored.is_unwritten:
+        raise FileExistsError(f"{table} already holds events; add to them with merge_events")
+    stored.append(read_table(spark, events, schemas.SILVER_EVENTS))
 
 
 def merge_events(spark: SparkSession, records: str, table: str, quarantine: str) -> DataFrame:
@@ -71,21 +76,27 @@ def merge_events(spark: SparkSession, records: str, table: str, quarantine: str)
     incoming = read_table(spark, records, schemas.PROCESSED_RECORDS)
     parsed = ingestion.parse_events(incoming, fields).withColumn("data", F.when(~usable, F.col("data")))
     parsed = materialize(parsed, "parsed-events")
-    Table(spark, quarantine, key=incoming.columns).add(parsed.where(~usable).select(*incoming.columns))
+    unusable = parsed.where(~usable).select(*incoming.columns, utc_date("arrival_timestamp").alias("_arrived_on"))
+    upsert(VersionedTable(spark, quarantine, partition_by="_arrived_on"), unusable, incoming.columns)
 
     ranked = dict.fromkeys(
         ["server_timestamp", "sequence_number", *[name for name in fields if name not in _EVENT_IDENTITY]]
     )
     firsts = parsed.where(usable).groupBy(*_EVENT_IDENTITY).agg(F.min(F.struct(*ranked)).alias("first"))
     winners = firsts.select(*_EVENT_IDENTITY, "first.*").select(*fields)
-    return add_unseen(dated_table(spark, table), winners, _EVENT_IDENTITY).read()
+    stored, run = _event_table(spark, table), MicroBatch(str(uuid.uuid4()), 0)
+    append_unseen(stored, winners, _EVENT_IDENTITY, run)
+    return stored.rows_of(run).select(*fields)
 
 
 def export_events(
     spark: SparkSession, events: str, output: str, event_type: str = schemas.PURCHASE, since: datetime | None = None
-) -> DataFrame:
-    """Write the events of one type, optionally from an instant on, as a table for downstream jobs."""
-    selected = ingestion.filter_events(read_table(spark, events, schemas.SILVER_EVENTS), event_type, since)
-    exported = Table(spark, output)
-    exported.overwrite(selected.select("event_id", "user_id", "session_id", "product_id", "price", "event_timestamp"))
-    return exported.read()
+) -> Published:
+    """Write the events of one type, optionally from an instant on, as a Parquet folder for downstream jobs."""
+    stored = read_dated(spark, events, schemas.SILVER_EVENTS)
+    recent = between_times(stored, "event_timestamp", since and instant(since), None)
+    return publish(ingestion.filter_events(recent, event_type).select(*_EXPORTED), output)
+
+
+def _event_table(spark: SparkSession, path: str) -> AppendedTable:
+    return AppendedTable(spark, path, schemas.SILVER_EVENTS, ["event_date", "arrival_date"]).declare()

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal import schemas
-from cartsignal.functions.times import as_utc, dates_between, instant, utc_date
+from cartsignal.functions.numbers import is_binary
+from cartsignal.functions.times import MICROSECOND, as_utc, dates_between, instant, utc_date
 from cartsignal.models.inputs import labelled
 from cartsignal.operators import expectations, retrieval, user_features
 from cartsignal.operators.labels import examples_from_events
 from cartsignal.operators.session_features import session_feature_history
-from cartsignal.sources.stores import online_table, read_history
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.frames import between_times
+from cartsignal.sources.stores import OnlineTable, publish, read_history
+from cartsignal.sources.tables import Published, VersionedTable, read_dated, read_table
 from cartsignal.views import USER_VIEW, FeatureView
 
 
@@ -41,8 +43,8 @@ def run_daily_user_features(
     expectations.check_expectations(staged, rules).enforce()
     history.commit(draft, replace_partitions=[run_date])
 
-    current = online_table(spark, online, USER_VIEW)
-    current.merge(staged)
+    current = OnlineTable(spark, online, USER_VIEW)
+    current.upsert(staged)
     return current.read()
 
 
@@ -76,40 +78,54 @@ def backfill_user_features(
     return history.read(days).drop("snapshot_date")
 
 
-def update_user_features(spark: SparkSession, events: str, state: str, snapshots: str, run_date: date) -> DataFrame:
-    """Write the purchase features at a UTC midnight from stored totals and the events that arrived since.
+def update_user_features(
+    spark: SparkSession,
+    events: str,
+    state: str,
+    snapshots: str,
+    run_date: date,
+    catalog: str | None = None,
+    online: str | None = None,
+) -> DataFrame:
+    """Write the user features at a UTC midnight from stored totals and the events that arrived since.
 
-    The state keeps a row per user and recent purchase day; older purchases shrink to one row per user.
+    The state keeps a row per user and recent purchase day; older purchases shrink to one row per user. With a
+    ``catalog``, in every run, the snapshots have the user view's columns and types. They can then continue the
+    daily job's table and be merged into its ``online`` table. Without one they hold the purchase features only.
     """
-    stored = Table(spark, state)
+    if online and not catalog:
+        raise ValueError("the online table needs the preferred category, and so a catalog")
+    stored = VersionedTable(spark, state)
     history = _snapshot_table(spark, snapshots)
     previous = date.fromisoformat(stored.notes["run_date"]) if stored.version else None
     if previous is None or previous < run_date:
-        arrivals = read_table(spark, events, schemas.SILVER_EVENTS).where(
-            F.col("server_timestamp") <= instant(run_date)
-        )
-        if previous is None:
-            totals = user_features.dated_totals(arrivals)
-        else:
-            arrivals = arrivals.where(F.col("server_timestamp") > instant(previous))
-            totals = user_features.dated_totals(arrivals).unionByName(stored.read())
+        since = previous and instant(as_utc(previous) + MICROSECOND)
+        arrivals = read_dated(spark, events, schemas.SILVER_EVENTS)
+        arrivals = between_times(arrivals, "server_timestamp", since, instant(run_date))
+        totals = user_features.dated_totals(arrivals, catalog and read_table(spark, catalog, schemas.PRODUCT_CATALOG))
+        if previous:
+            totals = totals.unionByName(stored.read())
         draft = stored.stage(user_features.pool_totals(totals, run_date))
         snapshot = user_features.daily_snapshots(draft.read(), run_date, run_date)
+        if catalog:
+            snapshot = retrieval.conform(snapshot, USER_VIEW, run_date).withColumn("snapshot_date", F.lit(run_date))
         # The state commits last, so a run that stops halfway is simply made again.
         history.commit(history.stage(snapshot, cluster=False), replace_partitions=[run_date])
+        if online:
+            OnlineTable(spark, online, USER_VIEW).upsert(history.read([run_date]))
         stored.commit(draft, replace_all=True, notes={"run_date": run_date.isoformat()})
     elif run_date < previous and str(run_date) not in history.partitions:
         raise ValueError(f"the stored totals are already at {previous}; backfill {run_date} instead")
     return history.read([run_date]).drop("snapshot_date")
 
 
-def backfill_session_history(spark: SparkSession, events: str, output: str) -> DataFrame:
+def backfill_session_history(spark: SparkSession, events: str, output: str) -> Published:
     """Rebuild the offline session history: each session's running features at every moment it had an event.
 
     The rows get a batch id below that of any live update, so that the table serves as a session history.
     """
     history = session_feature_history(read_table(spark, events, schemas.SILVER_EVENTS))
-    return _replace(spark, output, history.withColumn("batch_id", F.lit(-1).cast("long")))
+    return publish(history.withColumn("batch_id", F.lit(-1).cast("long")), output)
 
 
 def build_training_set(
@@ -118,11 +134,15 @@ def build_training_set(
     views: Sequence[FeatureView],
     output: str,
     rules: Sequence[expectations.Rule] = expectations.LABELLED_REQUEST_RULES,
-) -> DataFrame:
-    """Write labelled requests with the features that held at request time, if they pass validation."""
-    requests = labelled(read_table(spark, labels, schemas.PREDICTION_REQUESTS))
+) -> Published:
+    """Write labelled requests with the features that held at request time, if they pass validation.
+
+    Requests whose label is not 0 or 1 are left out, and counted in the note ``unlabelled_requests``.
+    """
+    requests = read_table(spark, labels, schemas.PREDICTION_REQUESTS)
+    notes = {"unlabelled_requests": requests.where(~is_binary("target").eqNullSafe(True)).count()}
     histories = {view: read_history(spark, view) for view in views}
-    joined = retrieval.point_in_time_join(requests, "request_timestamp", histories)
+    joined = retrieval.point_in_time_join(labelled(requests), "request_timestamp", histories)
     examples = retrieval.with_device_flags(joined).select(
         "request_id",
         "user_id",
@@ -132,22 +152,17 @@ def build_training_set(
         *schemas.DEVICE_FLAGS,
         "target",
     )
-    return _replace(spark, output, examples, rules)
 
+    def validate(written: DataFrame) -> None:
+        expectations.check_expectations(written, rules).enforce()
 
-def build_training_set_from_events(spark: SparkSession, events: str, output: str) -> DataFrame:
-    """Write a leak-free training table straight from the clickstream, for when no feature history exists."""
-    return _replace(spark, output, examples_from_events(read_table(spark, events, schemas.SILVER_EVENTS)))
+    return publish(examples, output, validate if rules else None, notes)
 
 
-def _snapshot_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by="snapshot_date")
+def build_training_set_from_events(spark: SparkSession, events: str, output: str) -> Published:
+    """Write a leak-free training table straight from the clickstream, for when no feature history exists."""
+    return publish(examples_from_events(read_table(spark, events, schemas.SILVER_EVENTS)), output)
 
 
-def _replace(spark: SparkSession, path: str, rows: DataFrame, rules: Sequence[expectations.Rule] = ()) -> DataFrame:
-    table = Table(spark, path)
-    draft = table.stage(rows)
-    if rules:
-        expectations.check_expectations(draft.read(), rules).enforce()
-    table.commit(draft, replace_all=True)
-    return table.read()
+def _snapshot_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, partition_by="snapshot_date")

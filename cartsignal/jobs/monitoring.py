@@ -1,17 +1,20 @@
 """Batch jobs that watch the data: quality of the training tables, and drift in production."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartsignal.functions.times import MICROSECOND, as_utc, instant
 from cartsignal.models.inputs import TRAIN, subset
 from cartsignal.operators import drift
 from cartsignal.operators.expectations import MODEL_EXAMPLE_RULES, Rule, check_expectations
 from cartsignal.operators.profiles import column_profile
 from cartsignal.schemas import MODEL_INPUTS, MONITORED_FEATURES
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.frames import between_times
+from cartsignal.sources.stores import publish
+from cartsignal.sources.tables import Published, VersionedTable, read_dated, read_table
 from cartsignal.verdicts import Verdict
 
 
@@ -22,11 +25,9 @@ def check_examples(spark: SparkSession, examples: str, rules: Sequence[Rule] = M
 
 def profile_training_data(
     spark: SparkSession, examples: str, output: str, columns: Sequence[str] = (*MODEL_INPUTS, "propensity", "target")
-) -> DataFrame:
+) -> Published:
     """Store counts, range, mean, quantiles and distinct values of each numeric training column."""
-    profile = Table(spark, output)
-    profile.overwrite(column_profile(subset(read_table(spark, examples), TRAIN), columns))
-    return profile.read()
+    return publish(column_profile(subset(read_table(spark, examples), TRAIN), columns), output)
 
 
 def check_drift(
@@ -37,16 +38,19 @@ def check_drift(
     run_date: date,
     features: Sequence[str] = MONITORED_FEATURES,
     rules: drift.DriftRules = drift.DEFAULT_RULES,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> Verdict:
     """Compare production logs with the training baseline and file the report under the run date.
 
-    A verdict that has not passed is the request to retrain. Errors are raised and never count as drift.
+    With ``since`` or ``before``, only what was logged within those bounds is read. A verdict that has not passed
+    is the request to retrain. Errors are raised and never count as drift.
     """
-    compared = drift.dataset_drift(
-        drift.as_baseline(read_table(spark, baseline)), read_table(spark, production), features, rules=rules
-    )
-    filed = Table(spark, reports, partition_by="run_date")
-    report = compared.select(F.inline("columns"), "dataset_drift", F.lit(run_date).alias("run_date"))
+    bounds = since and instant(since), before and instant(as_utc(before) - MICROSECOND)
+    current = between_times(read_dated(spark, production), "logged_at", *bounds)
+    compared = drift.dataset_drift(drift.as_baseline(read_table(spark, baseline)), current, features, rules=rules)
+    filed = VersionedTable(spark, reports, partition_by="run_date")
+    report = compared.select(F.inline("columns"), "dataset_drift", "n_rows", F.lit(run_date).alias("run_date"))
     filed.commit(filed.stage(report, cluster=False), replace_partitions=[run_date])
     return Verdict(
         "production data has drifted, so the model should be retrained",

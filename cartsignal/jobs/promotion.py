@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.models import gates, registry
@@ -13,13 +13,13 @@ from cartsignal.operators.metrics import FAILED
 from cartsignal.schemas import MODEL_VERSIONS
 from cartsignal.sources.frames import as_struct, small_frame
 from cartsignal.sources.scratch import materialize
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.tables import VersionedTable, read_table
 from cartsignal.verdicts import Verdict
 
 
 def load_model_table(spark: SparkSession, models: str, output: str) -> None:
     """Copy stored models from plain Parquet into a versioned table, to which later jobs can add."""
-    Table(spark, output).overwrite(read_table(spark, models, MODEL_VERSIONS))
+    VersionedTable(spark, output).overwrite(read_table(spark, models, MODEL_VERSIONS))
 
 
 def evaluate_models(
@@ -55,7 +55,7 @@ def check_models(
 def accept_and_stage(spark: SparkSession, models: str, examples: str, verdicts: str, output: str) -> DataFrame:
     """Put every candidate through all gates, and write the verdicts and the model table with its new stages."""
     versions = read_table(spark, models, MODEL_VERSIONS)
-    decided = Table(spark, verdicts)
+    decided = VersionedTable(spark, verdicts)
     decided.overwrite(gates.acceptance(registry.candidates(versions), versions, held_out(spark, examples)))
     restaged = registry.with_new_stage(versions.join(decided.read(), "run_id", "left"))
     # The measured AUC goes on record, since it is what the next candidate will have to beat.
@@ -73,15 +73,17 @@ def register_model(
 ) -> int:
     """Add a run's model to the model table as the next version of its name, and return that version.
 
-    Going straight to staging archives whatever was staged before. A run is never registered twice.
+    Going to staging archives whatever was staged before. A run is never registered twice: one that is there already
+    keeps its version, and moves to staging if that is asked for. Only production cannot be left that way.
     """
-    versions = Table(spark, models, MODEL_VERSIONS).read()
-    highest, own = versions.agg(
-        F.max(F.when(F.col("model_name") == model_name, F.col("version"))),
-        F.max(F.when(F.col("run_id") == run_id, F.col("version"))),
-    ).first()
-    if own is not None:
-        return own
+    versions = VersionedTable(spark, models, MODEL_VERSIONS).read()
+    if own := registration(versions, run_id):
+        if stage == registry.STAGING != own.stage:
+            if own.stage == registry.PRODUCTION:
+                raise ValueError(f"the run {run_id} is in production, as version {own.version}")
+            _write_stages(registry.with_new_stage(versions.withColumn("accepted", F.col("run_id") == run_id)), models)
+        return own.version
+    highest = versions.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     store = Runs(spark, runs)
     fit = store.load(run_id)
     if fit is None:
@@ -98,6 +100,11 @@ def register_model(
     return row["version"]
 
 
+def registration(versions: DataFrame, run_id: str) -> Row | None:
+    """The ``version`` and ``stage`` of a run's model, if it is in the model table."""
+    return versions.where(F.col("run_id") == run_id).select("version", "stage").first()
+
+
 def held_out(spark: SparkSession, examples: str) -> DataFrame:
     """The labelled test examples at a location."""
     return labelled(subset(read_table(spark, examples), TEST))
@@ -105,4 +112,4 @@ def held_out(spark: SparkSession, examples: str) -> DataFrame:
 
 def _write_stages(restaged: DataFrame, output: str) -> None:
     versions = restaged.withColumn("stage", F.col("new_stage")).select(*as_struct(MODEL_VERSIONS).names)
-    Table(restaged.sparkSession, output).overwrite(versions)
+    VersionedTable(restaged.sparkSession, output).overwrite(versions)

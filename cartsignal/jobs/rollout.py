@@ -1,20 +1,24 @@
 """Batch jobs around a model's rollout: scoring, experiments and the canary check."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal import schemas
 from cartsignal.functions.significance import SIGNIFICANCE_LEVEL
-from cartsignal.functions.times import MINUTE
+from cartsignal.functions.times import MINUTE, instant, utc_date
 from cartsignal.models.registry import serving_model
 from cartsignal.models.serving import score_in_hindsight
-from cartsignal.operators import canary, experiments
-from cartsignal.sources.frames import require_columns
-from cartsignal.sources.stores import read_history
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.operators import canary, experiments, metrics
+from cartsignal.operators.ingestion import filter_events
+from cartsignal.operators.labels import with_next_purchase
+from cartsignal.sources.frames import between_times, require_columns
+from cartsignal.sources.stores import publish, read_history
+from cartsignal.sources.streams import Source
+from cartsignal.sources.tables import Published, VersionedTable, read_dated, read_table
+from cartsignal.streaming.serving import OUTCOME_HORIZON, serve_requests
 from cartsignal.verdicts import Verdict
 from cartsignal.views import FeatureView
 
@@ -26,7 +30,7 @@ def backfill_scores(
     model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name)
     histories = {view: read_history(spark, view) for view in views}
     scored = score_in_hindsight(read_table(spark, requests, schemas.PREDICTION_REQUESTS), histories, model)
-    scores = Table(spark, output, partition_by="run_id")
+    scores = VersionedTable(spark, output, partition_by="run_id")
     run_ids = [model.run_id] if model else []
     scores.commit(
         scores.stage(scored.select("request_id", "run_id", "propensity"), cluster=False), replace_partitions=run_ids
@@ -34,15 +38,61 @@ def backfill_scores(
     return scores.read(run_ids)
 
 
-def build_experiment_results(spark: SparkSession, predictions: str, events: str, output: str) -> DataFrame:
+def serve_and_monitor(
+    spark: SparkSession,
+    source: Source,
+    models: str,
+    model_name: str,
+    views: Sequence[FeatureView],
+    events: str,
+    output: str,
+    checkpoint: str,
+    challenger_weight: float = 0,
+) -> Published:
+    """Answer the waiting requests under a traffic split, label the log from purchases and report on each variant.
+
+    Writes ``responses``, ``set_aside``, ``labelled`` and ``quality`` below ``output``. Run again on the same
+    checkpoint, it answers only new requests, and renews the labels and the report.
+    """
+    split = {"variant_name": schemas.CHAMPION, "challenger_weight": challenger_weight}
+    serve_requests(spark, source, models, model_name, views, output, checkpoint, **split).awaitTermination()
+    label_predictions(spark, f"{output}/responses", events, f"{output}/labelled")
+    return report_variant_quality(spark, f"{output}/labelled", f"{output}/quality")
+
+
+def label_predictions(
+    spark: SparkSession,
+    predictions: str,
+    events: str,
+    output: str,
+    since: date | None = None,
+    horizon: timedelta = OUTCOME_HORIZON,
+) -> None:
+    """Copy a prediction log with ``converted`` set: did the session see a purchase within the horizon afterwards?
+
+    With ``since``, only the predictions from that UTC date on are labelled afresh, and earlier ones stay as they are.
+    """
+    first = since and instant(since)
+    log = read_dated(spark, predictions, f"{schemas.INFERENCE_LOG}, run_id string")
+    log = between_times(log, "logged_at", first, None)
+    later = between_times(read_dated(spark, events, schemas.SILVER_EVENTS), "event_timestamp", first, None)
+    matched = with_next_purchase(log, "logged_at", filter_events(later, schemas.PURCHASE), "purchased_at", horizon)
+    outcome = {"converted": F.col("purchased_at").isNotNull().cast("int"), "log_date": utc_date("logged_at")}
+    labelled = VersionedTable(spark, output, partition_by="log_date")
+    labelled.commit(labelled.stage(matched.withColumns(outcome).drop("purchased_at")), replace_all=since is None)
+
+
+def report_variant_quality(spark: SparkSession, predictions: str, output: str) -> Published:
+    """Write each variant's conversion rate, log loss and AUC, over the predictions whose outcome is known."""
+    settled = metrics.settled_predictions(read_table(spark, predictions, schemas.INFERENCE_LOG))
+    by = ["variant_name"]
+    return publish(metrics.log_loss(settled, by).join(metrics.roc_auc(settled, by).select(*by, "auc"), by), output)
+
+
+def build_experiment_results(spark: SparkSession, predictions: str, events: str, output: str) -> Published:
     """Write each exposed user's first variant, and whether they bought afterwards."""
-    results = Table(spark, output)
-    results.overwrite(
-        experiments.experiment_results(
-            read_table(spark, predictions, schemas.INFERENCE_LOG), read_table(spark, events, schemas.SILVER_EVENTS)
-        )
-    )
-    return results.read()
+    log = read_table(spark, predictions, schemas.INFERENCE_LOG)
+    return publish(experiments.experiment_results(log, read_table(spark, events, schemas.SILVER_EVENTS)), output)
 
 
 def analyse_experiments(

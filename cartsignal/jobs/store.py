@@ -10,8 +10,8 @@ from cartsignal.functions.times import as_utc, utc_date
 from cartsignal.operators import retrieval
 from cartsignal.operators.expectations import USER_FEATURE_RULES, Rule, check_expectations
 from cartsignal.sources.scratch import materialize
-from cartsignal.sources.stores import distinct_dates, online_table, read_history
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.stores import OnlineTable, distinct_dates, read_history
+from cartsignal.sources.tables import VersionedTable, read_table
 from cartsignal.verdicts import Verdict
 from cartsignal.views import USER_VIEW, FeatureView
 
@@ -22,7 +22,7 @@ _RUN = ["event_timestamp", "created_timestamp"]
 def load_online_table(spark: SparkSession, view: FeatureView) -> None:
     """Fill a view's online table with the current row of every entity in its history, however old."""
     known = read_history(spark, view).where(F.col(view.entity).isNotNull())
-    online_table(spark, view.location("online"), view).overwrite(known)
+    OnlineTable(spark, view.location("online"), view).overwrite(known)
 
 
 def materialize_view(spark: SparkSession, view: FeatureView, end: datetime) -> DataFrame:
@@ -30,13 +30,13 @@ def materialize_view(spark: SparkSession, view: FeatureView, end: datetime) -> D
 
     The table remembers where the last run ended. The first run goes back by the view's time to live.
     """
-    table = online_table(spark, view.location("online"), view)
+    table = OnlineTable(spark, view.location("online"), view)
     end = as_utc(end)
     previous_end = table.notes.get("materialized_until")
     start = datetime.fromisoformat(previous_end) if previous_end else end - view.ttl
     if start <= end:
         rows = retrieval.history_between(read_history(spark, view), view, start, end)
-        table.merge(rows, notes={"materialized_until": end.isoformat()})
+        table.upsert(rows, notes={"materialized_until": end.isoformat()})
     return table.read()
 
 
@@ -60,12 +60,15 @@ def publish_feature_runs(
     outcomes = materialize(outcomes.withColumn("snapshot_date", utc_date("event_timestamp")), "run-outcomes")
     passed = F.size("broken_rules") == 0
 
-    def add_runs(path: str, chosen: DataFrame) -> Table:
-        table = Table(spark, path, partition_by="snapshot_date")
+    def add_runs(path: str, chosen: DataFrame) -> VersionedTable:
+        table = VersionedTable(spark, path, partition_by="snapshot_date")
         if table.partitions:
             present = table.read(distinct_dates(chosen, "snapshot_date")).select(*_RUN).distinct()
-            chosen = chosen.join(present, _RUN, "left_anti")
-        table.add(staged.join(chosen, _RUN).select(*staged.columns, *chosen.drop(*_RUN).columns))
+            chosen = materialize(chosen.join(present, _RUN, "left_anti"), "new-runs")
+        rows = staged.join(chosen, _RUN).select(*staged.columns, *chosen.drop(*_RUN).columns)
+        if table.partitions:
+            rows = rows.unionByName(table.read(distinct_dates(chosen, "snapshot_date")))
+        table.commit(table.stage(rows))
         return table
 
     add_runs(held_back, outcomes.where(~passed))
@@ -78,7 +81,7 @@ def compact_history(spark: SparkSession, view: FeatureView, output: str, cutoff:
     ``output`` may be the history itself if that is a versioned table: it stays readable throughout, and
     keeps its folders by date if it has them.
     """
-    compacted = Table.as_stored(spark, output)
+    compacted = VersionedTable.as_stored(spark, output)
     kept = retrieval.compact_history(read_history(spark, view), view, cutoff)
     if compacted.partition_by:
         compacted.overwrite(kept.withColumn(compacted.partition_by, utc_date("event_timestamp")))

@@ -15,15 +15,18 @@ from cartsignal.jobs import features, monitoring, promotion
 from cartsignal.models import gates, registry
 from cartsignal.models.boosting import DEFAULT_SETTINGS, SCHEDULED_SETTINGS, BinnedExamples, BoostingSettings, Fit
 from cartsignal.models.ensemble import with_score
-from cartsignal.models.inputs import TEST, TRAIN, labelled, subset, with_validation_flag
+from cartsignal.models.inputs import TEST, TRAIN, labelled, subset, with_random_validation_flag, with_validation_flag
 from cartsignal.models.runs import Runs, new_run_id
 from cartsignal.operators.expectations import LABELLED_REQUEST_RULES, TRAINABLE_RULES, check_expectations
 from cartsignal.operators.metrics import roc_auc
-from cartsignal.sources.frames import require_columns, small_frame
+from cartsignal.sources.frames import column_named, require_columns, small_frame
 from cartsignal.sources.scratch import materialize
-from cartsignal.sources.tables import Table, read_table
+from cartsignal.sources.stores import publish
+from cartsignal.sources.tables import VersionedTable, read_table
 from cartsignal.views import FeatureView
 
+_ADDED_COLUMNS = {"is_validation", "role", "score", "best_round", "validation_log_loss", "run_id"}
+
 _WEEKLY_SUMMARY = """
     n_examples bigint, n_test bigint, new_model_auc double, prod_model_auc double, is_better boolean,
     tests_passed boolean, staged_version bigint"""
@@ -39,20 +42,32 @@ def train_model(
     runs: str,
     n_estimators: int = DEFAULT_SETTINGS.n_estimators,
     learning_rate: float = DEFAULT_SETTINGS.learning_rate,
-    inputs: Sequence[str] = schemas.MODEL_INPUTS,
+    inputs: Sequence[str] | None = None,
     key: str = "example_id",
     run_id: str | None = None,
 ) -> DataFrame:
-    """Fit and save a model, and return every labelled example with its role and the saved model's score."""
-    rows = labelled(require_columns(read_table(spark, examples), [key, *inputs, "target"], examples))
+    """Fit and save a model, and return every labelled example with its role and the saved model's score.
+
+    A table with the ``key`` column is split by it, and by default has the shop's eight model inputs. Any other
+    table of features and ``target`` is split at random, has all its other columns as inputs by default, and gets
+    its rows back with their inputs in place of the key. Text inputs are unordered categories.
+    """
+    rows = read_table(spark, examples)
+    has_key = key in rows.columns
+    if inputs is None:
+        inputs = schemas.MODEL_INPUTS if has_key else rows.drop("subset", "target").columns
+    if not inputs or _ADDED_COLUMNS & set(inputs):
+        raise ValueError(f"a model needs inputs, and none may be named {', '.join(sorted(_ADDED_COLUMNS))}")
+    rows = labelled(require_columns(rows, [*inputs, "target"], examples))
     if "subset" not in rows.columns:
         rows = rows.withColumn("subset", F.lit(TRAIN))
-    rows = with_validation_flag(rows.where(F.col("subset").isin(TRAIN, TEST)), key)
+    rows = rows.where(F.col("subset").isin(TRAIN, TEST))
+    rows = with_validation_flag(rows, key) if has_key else with_random_validation_flag(rows)
     settings = BoostingSettings(n_estimators, learning_rate)
     fit = _fit_and_save(subset(rows, TRAIN), inputs, settings, Runs(spark, runs), run_id)
     role = F.when(F.col("subset") == TEST, TEST).when(F.col("is_validation"), "validation").otherwise("fit")
     return with_score(rows, fit.model).select(
-        key,
+        *map(column_named, [key] if has_key else fit.inputs),
         role.alias("role"),
         "target",
         "score",
@@ -70,7 +85,8 @@ def compare_settings(
 ) -> DataFrame:
     """Fit several settings side by side on one split, and mark the one with the lowest validation loss."""
     rows = with_validation_flag(labelled(subset(read_table(spark, examples), TRAIN)), "example_id")
-    with BinnedExamples(rows, schemas.MODEL_INPUTS) as binned, ThreadPoolExecutor(len(settings)) as pool:
+    binned = BinnedExamples(rows, schemas.MODEL_INPUTS, settings[0].value_bins)
+    with binned, ThreadPoolExecutor(len(settings)) as pool:
         fit_one = inheritable_thread_target(spark)(lambda setting: binned.fit(new_run_id(), setting))
         fits = list(pool.map(fit_one, settings))
     best = min(fits, key=lambda fit: (fit.validation_log_loss, fit.settings.n_estimators))
@@ -115,19 +131,18 @@ def retrain_weekly(
     """
     run_id = f"{model_name}-weekly-{run_date}"
     store = Runs(spark, runs)
-    versions = Table(spark, models).read()
+    versions = VersionedTable(spark, models).read()
     rules = tuple(dict.fromkeys([*LABELLED_REQUEST_RULES, *TRAINABLE_RULES]))
-    training = features.build_training_set(spark, labels, views, f"{runs}/{run_id}/training_set", rules)
+    training = features.build_training_set(spark, labels, views, f"{runs}/{run_id}/training_set", rules).rows
     fit = store.load(run_id) or _fit_and_save(
         with_validation_flag(training, "request_id"), schemas.MODEL_INPUTS, settings, store, run_id, "schedule"
     )
 
     test_rows = promotion.held_out(spark, examples)
-    scores = Table(spark, f"{runs}/{run_id}/test_scores")
-    scores.overwrite(with_score(test_rows, fit.model).select("example_id", F.col("target").alias("label"), "score"))
+    scores = with_score(test_rows, fit.model).select("example_id", F.col("target").alias("label"), "score")
     incumbent_auc = registry.incumbents(versions).where(F.col("model_name") == model_name).select("prod_test_auc")
     summary = (
-        roc_auc(scores.read())
+        roc_auc(publish(scores, f"{runs}/{run_id}/test_scores").rows)
         .select(
             F.zeroifnull(F.col("n_positive") + F.col("n_negative")).alias("n_test"),
             F.col("auc").alias("new_model_auc"),
@@ -141,7 +156,10 @@ def retrain_weekly(
 
     if summary["is_better"]:
         summary["tests_passed"] = gates.check_models(test_rows, [fit.model]).first()["model_passed"]
-        if summary["tests_passed"]:
+        earlier = promotion.registration(versions, run_id)
+        if summary["tests_passed"] and earlier and earlier.stage != registry.CANDIDATE:
+            summary["staged_version"] = earlier.version
+        elif summary["tests_passed"]:
             summary["staged_version"] = promotion.register_model(
                 spark, runs, run_id, models, model_name, registry.STAGING
             )
@@ -186,7 +204,7 @@ def train_from_events(
 ) -> DataFrame:
     """Go from the clickstream to a saved model, and score the sessions that began from ``holdout_from`` on."""
     run_id = new_run_id()
-    examples = features.build_training_set_from_events(spark, events, f"{runs}/{run_id}/training_set")
+    examples = features.build_training_set_from_events(spark, events, f"{runs}/{run_id}/training_set").rows
     is_held_out = F.col("session_started_at") >= instant(holdout_from)
     # Whole sessions are set aside for validation, because the examples of one session share their outcome.
     training = with_validation_flag(examples.where(~is_held_out), "session_id")
@@ -206,6 +224,6 @@ def _fit_and_save(
 ) -> Fit:
     """Returns the model as read back, so that whatever is scored next proves the stored copy."""
     run_id = run_id or new_run_id()
-    with BinnedExamples(examples, inputs) as binned:
+    with BinnedExamples(examples, inputs, settings.value_bins) as binned:
         store.save(binned.fit(run_id, settings), trigger_reason=trigger_reason)
     return store.load(run_id)

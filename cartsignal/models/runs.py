@@ -10,11 +10,12 @@ from cartsignal.models.boosting import BoostingSettings, Fit
 from cartsignal.models.ensemble import TreeEnsemble
 from cartsignal.schemas import TREE_NODES
 from cartsignal.sources.frames import small_frame
-from cartsignal.sources.tables import Table
+from cartsignal.sources.stores import upsert
+from cartsignal.sources.tables import VersionedTable
 
 _MODELS = f"""
     run_id string, trigger_reason string, inputs array<string>, n_estimators int, learning_rate double,
-    patience int, max_depth int, l2_penalty double, min_leaf_examples int, best_round int,
+    patience int, max_depth int, l2_penalty double, min_leaf_weight int, value_bins int, best_round int,
     validation_log_loss double, validation_losses array<double>, base_score double, nodes {TREE_NODES}"""
 
 _METRICS = "run_id string, metric string, value double"
@@ -29,8 +30,8 @@ class Runs:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.models = Table(spark, f"{path}/models", _MODELS, key=["run_id"])
-        self.metrics = Table(spark, f"{path}/metrics", _METRICS, key=["run_id", "metric"])
+        self.models = VersionedTable(spark, f"{path}/models", _MODELS, partition_by="run_id")
+        self.metrics = VersionedTable(spark, f"{path}/metrics", _METRICS)
 
     def save(self, *fits: Fit, trigger_reason: str = "manual") -> None:
         rows = [
@@ -45,10 +46,10 @@ class Runs:
             }
             for fit in fits
         ]
-        self.models.add(small_frame(self._spark, rows, _MODELS))
+        self.models.commit(self.models.stage(small_frame(self._spark, rows, _MODELS), cluster=False))
 
     def load(self, run_id: str) -> Fit | None:
-        row = self.models.read().where(F.col("run_id") == run_id).first()
+        row = self.models.read([run_id]).first()
         if row is None:
             return None
         settings = BoostingSettings(**{field.name: row[field.name] for field in fields(BoostingSettings)})
@@ -62,4 +63,4 @@ class Runs:
         """Store every column beside ``run_id`` as a metric of that run."""
         names = figures.drop("run_id").columns
         doubles = figures.withColumns({name: F.col(name).cast("double") for name in names})
-        self.metrics.add(doubles.unpivot("run_id", names, "metric", "value"))
+        upsert(self.metrics, doubles.unpivot("run_id", names, "metric", "value"), ["run_id", "metric"])

@@ -18,11 +18,6 @@ def with_propensity(rows: DataFrame, model: TreeEnsemble | None) -> DataFrame:
     return with_score(rows.withColumn("run_id", F.lit(model.run_id)), model, "propensity")
 
 
-def score_online(requests: DataFrame, online: retrieval.ViewTables, model: TreeEnsemble | None) -> DataFrame:
-    """Score requests with the features that the online tables hold now. Unknown ids are scored too."""
-    return with_propensity(retrieval.with_device_flags(retrieval.lookup_features(requests, online)), model)
-
-
 def score_in_hindsight(requests: DataFrame, histories: retrieval.ViewTables, model: TreeEnsemble | None) -> DataFrame:
     """Score requests with the features that held when each was made."""
     rows = retrieval.point_in_time_join(requests, "request_timestamp", histories)

@@ -120,17 +120,17 @@ def parse_events(records: DataFrame, fields: Sequence[str] = PROCESSED_EVENT_FIE
     )
 
 
-def usable_events(records: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
-    """The given fields of those processed records that have all the required ones."""
+def usable_events(
+    records: DataFrame, required: Sequence[str], optional: Sequence[str] = (), envelope: Sequence[str] = ()
+) -> DataFrame:
+    """The given fields, and columns of the ``envelope``, of the processed records that have all required fields."""
     fields = [*required, *optional]
-    return parse_events(records, fields).select(*fields).where(all_present(required))
+    return parse_events(records, fields).select(*fields, *envelope).where(all_present(required))
 
 
 def all_present(names: Sequence[str]) -> Column:
     return F.least(F.lit(True), *[F.col(name).isNotNull() for name in names])
 
 
-def filter_events(events: DataFrame, event_type: str, since: datetime | None = None) -> DataFrame:
-    """The events of one type, optionally only those at or after an instant."""
-    events = events.where(F.col("event_type") == event_type)
-    return events if since is None else events.where(F.col("event_timestamp") >= instant(since))
+def filter_events(events: DataFrame, event_type: str) -> DataFrame:
+    return events.where(F.col("event_type") == event_type)

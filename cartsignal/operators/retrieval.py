@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.functions.times import as_utc, instant, micros, seconds_between, utc_date
+from cartsignal.functions.times import MICROSECOND, as_utc, instant, micros, seconds_between, utc_date
 from cartsignal.operators.latest import latest_per_key
 from cartsignal.operators.skew import BusyKeys
 from cartsignal.operators.timeline import asof_join, busy_over_time
-from cartsignal.sources.frames import as_struct, narrowed_for
+from cartsignal.sources.frames import as_struct, between_times, narrowed_for
 from cartsignal.views import FeatureView
 
 ViewTables = Mapping[FeatureView, DataFrame]
@@ -33,11 +33,10 @@ def entity_key(view: FeatureView) -> Column:
     return F.concat(F.lit(f"{view.entity}:"), view.entity)
 
 
-def history_between(history: DataFrame, view: FeatureView, start: datetime, end: datetime) -> DataFrame:
+def history_between(history: DataFrame, view: FeatureView, start: datetime, end: datetime | None) -> DataFrame:
     """The rows of known entities whose values held from ``start`` to ``end``, both included."""
-    return history.where(
-        F.col(view.entity).isNotNull() & F.col("event_timestamp").between(instant(start), instant(end))
-    )
+    known = history.where(F.col(view.entity).isNotNull())
+    return between_times(known, "event_timestamp", instant(start), end and instant(end))
 
 
 def valid_at(history: DataFrame, view: FeatureView, as_of: datetime) -> DataFrame:
@@ -56,7 +55,7 @@ def point_in_time_join(spine: DataFrame, time: str, histories: ViewTables) -> Da
     rows = spine
     for view, history in histories.items():
         reach = F.timestamp_micros(first - micros(view.ttl)), F.timestamp_micros(last)
-        history = history.where(F.col("event_timestamp").between(*reach))
+        history = between_times(history, "event_timestamp", *reach)
         rows = asof_join(
             rows,
             time,
@@ -87,7 +86,7 @@ def lookup_features(
     for view, features in _requested_features(list(tables), names).items():
         online = narrowed_for(tables[view], requests, view.entity)
         if as_of is not None:
-            online = valid_at(online.select(view.entity, "event_timestamp", view.revision, *features), view, as_of)
+            online = valid_at(online.drop(*set(view.features) - set(features)), view, as_of)
         found = f"{view.name}_found"
         rows = (
             BusyKeys.measure(requests, view.entity, F.lit(0))
@@ -123,7 +122,7 @@ def feature_coverage(requests: DataFrame, time: str, histories: ViewTables) -> D
 
 def compact_history(history: DataFrame, view: FeatureView, cutoff: datetime) -> DataFrame:
     """Only the rows that a point-in-time lookup at or after the cutoff can still return."""
-    later = history.where(F.col(view.entity).isNotNull() & (F.col("event_timestamp") > instant(cutoff)))
+    later = history_between(history, view, as_utc(cutoff) + MICROSECOND, None)
     return valid_at(history, view, cutoff).union(
         latest_per_key(later, [view.entity, "event_timestamp"], [view.revision])
     )

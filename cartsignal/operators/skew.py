@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.sources.frames import small_frame
+from cartsignal.sources.frames import estimated_bytes, small_frame
 
 ROWS_PER_SLICE_SETTING = "spark.cartsignal.rowsPerSlice"
 
@@ -26,6 +26,9 @@ _SAMPLES_PER_SLICE = 20
 # cuts and everything broadcast here, whatever the size of the table.
 _MAX_SLICES = 100_000
 
+# Rows are not counted but estimated from the size of the input, on the generous side.
+_FEWEST_BYTES_PER_ROW = 4
+
 
 @dataclass(frozen=True)
 class BusyKeys:
@@ -37,8 +40,11 @@ class BusyKeys:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, position: Column) -> "BusyKeys":
         """Sample the rows along a bigint position, usually a time. Null is a key like any other."""
-        total = rows.count()
+        total = estimated_bytes(rows) // _FEWEST_BYTES_PER_ROW
         setting = rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
+        if total > _MAX_SLICES * int(setting):
+            # Spark's estimate for a join can be absurdly high, and would make the slices far too large.
+            total = rows.count()
         rows_per_slice = max(int(setting), math.ceil(total / _MAX_SLICES))
         if total <= 2 * rows_per_slice:
             return cls(key, {})
@@ -57,10 +63,8 @@ class BusyKeys:
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
-    @property
-    def is_busy(self) -> Column:
-        listed = F.col(self.key).isin([value for value in self.cuts if value is not None])
-        return listed | F.col(self.key).isNull() if None in self.cuts else listed
+    def only_busy(self, rows: DataFrame) -> DataFrame:
+        return self._attach(rows, dict.fromkeys(self.cuts, True), "boolean").where("_attached").drop("_attached")
 
     def with_slices(self, rows: DataFrame, position: str) -> DataFrame:
         """Add ``SLICE``, which rises with the position and is 0 for quiet keys, ``CROWDED`` and ``LANE``.

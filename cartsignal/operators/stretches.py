@@ -1,120 +1,105 @@
 """Stretches: the parts into which long pauses cut a session, merged from events in any order.
 
-A stretch is kept as rows, not as one value: a summary row with a null ``product_id``, and one row per
-distinct product. A session that never ends is therefore spread over tasks like any other data.
-
-Stretches only grow, so an outdated revision of one lies inside the newer revision and is recognised by
-that. Stored rows never have to be withdrawn, and may be offered to :func:`merge_stretches` more than once.
+A stretch is a summary row, plus a row per distinct product, so a session that never ends is spread over tasks like
+any other data. The products are filed under the stretch's *home*: the period in which it started, and whether it
+has outlasted one. They are written again only when the home changes, not while the stretch merely goes on, and
+those of long stretches lie apart from those of the short ones that ended long ago.
 """
 
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import micros, micros_between, period_number, whole_seconds_between
+from cartsignal.operators.salting import SALTS_IN_USE, join_totals, totals_by
 from cartsignal.operators.session_features import cart_events, viewed_product
 
 IDLE_LIMIT = timedelta(hours=24)
 
-STRETCH_ROWS = """
-    session_id string, product_id string, started_at timestamp, ended_at timestamp,
-    carts bigint, revision bigint"""
-
-
-class Merged(NamedTuple):
-    """The rows of the stretches that were asked for, and the start of each unwanted one that grew."""
-
-    rows: DataFrame
-    outgrown: DataFrame
+SUMMARIES = f"""
+    session_id string, started_at timestamp, ended_at timestamp, products bigint, carts bigint,
+    {SALTS_IN_USE} bigint"""
+PRODUCTS = "session_id string, product_id string, home string"
 
 
 def event_fragments(events: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Reduce events to a row per session, product and period; a period is too short to hold a long pause."""
-    return events.groupBy(
-        "session_id", viewed_product().alias("product_id"), period_number("event_timestamp", idle_limit).alias("period")
-    ).agg(
+    home = F.concat(F.lit("new"), period_number("event_timestamp", idle_limit))
+    return events.groupBy("session_id", viewed_product().alias("product_id"), home.alias("home")).agg(
         F.min("event_timestamp").alias("started_at"),
         F.max("event_timestamp").alias("ended_at"),
         cart_events().alias("carts"),
     )
 
 
-def merge_stretches(
-    known: DataFrame, fragments: DataFrame, revision: int, idle_limit: timedelta = IDLE_LIMIT
-) -> Merged:
-    """Merge new event fragments into known stretch rows. A pause of exactly ``idle_limit`` cuts nothing.
+def chain_spans(summaries: DataFrame, fragments: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The new spans of time, and the known stretches that they join, each with the ``stretch`` it is now part of.
 
-    Stretches that took in a fragment come back marked with ``revision``, which must exceed all known ones.
-    Others come back unchanged if their known rows have ``wanted`` set, and are left out otherwise.
+    A session has a span per period or stretch, never per event. A pause of exactly ``idle_limit`` cuts nothing.
     """
-    new_spans = fragments.groupBy("session_id", "period").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("carts").alias("carts"),
-        F.lit(revision).cast("long").alias("revision"),
-        F.lit(True).alias("wanted"),
-    )
-    known = known.withColumn("period", period_number("started_at", idle_limit))
-    known_spans = known.where(F.col("product_id").isNull()).select(*new_spans.columns)
-    spans = _with_stretch(new_spans.union(known_spans), revision, idle_limit).where("stretch.wanted")
-
-    sightings = ["session_id", "period", "product_id"]
-    products = (
-        fragments.select(*sightings)
-        .union(known.select(*sightings))
-        .where(F.col("product_id").isNotNull())
-        .join(spans.where("opens_period").select("session_id", "period", "stretch.*"), ["session_id", "period"])
-        .drop("period")
-        .distinct()
+    totals = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("carts").alias("carts")
+    new = totals_by(fragments, ["session_id", "home"], "product_id", *totals).withColumn("is_new", F.lit(True))
+    known = summaries.withColumns({"home": _home("started_at", "ended_at", idle_limit), "is_new": F.lit(False)})
+
+    in_order = Window.partitionBy("session_id").orderBy("started_at", "is_new")
+    ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(ended_before, "started_at") > micros(idle_limit), F.lit(True))
+    whole = Window.partitionBy("session_id", "start")
+    stretch = F.struct(
+        F.col("start").alias("started_at"),
+        F.col("end").alias("ended_at"),
+        _home("start", "end", idle_limit).alias("home"),
+        F.col("all_carts").alias("carts"),
+        F.col("all_salts").alias(SALTS_IN_USE),
     )
-    summaries = spans.where("opens_stretch").select("session_id", "stretch.*")
-    grew = ~F.col("wanted") & (F.col("stretch.revision") == revision)
-    return Merged(
-        rows=products.unionByName(summaries, allowMissingColumns=True).drop("wanted"),
-        outgrown=spans.where(grew).select("session_id", "started_at"),
+    return (
+        new.union(known.select(*new.columns))
+        .withColumn("opens", opens)
+        .withColumn("start", F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_order))
+        .withColumns(
+            {
+                "end": F.max("ended_at").over(whole),
+                "all_carts": F.sum("carts").over(whole),
+                "all_salts": F.bit_or(SALTS_IN_USE).over(whole),
+                "touched": F.bool_or("is_new").over(whole),
+            }
+        )
+        .where("touched")
+        .select(*new.columns, "opens", stretch.alias("stretch"))
     )
 
 
-def stretch_features(rows: DataFrame) -> DataFrame:
-    """One row with the session features per stretch."""
+def distinct_products(spans: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The products of each chained stretch, from those of its spans. ``is_filed`` if its home has them already."""
+    targets = spans.select("session_id", "home", SALTS_IN_USE, F.col("stretch.home").alias("new_home"))
     return (
-        rows.groupBy("session_id", "started_at", "ended_at", "carts")
-        .agg(F.count("product_id").alias("products"))
-        .select(
-            "session_id",
-            "started_at",
-            "ended_at",
-            whole_seconds_between("started_at", "ended_at").alias("session_duration_seconds"),
-            F.col("products").alias("distinct_products_viewed_count"),
-            F.col("carts").alias("add_to_cart_count"),
-        )
+        join_totals(sightings, targets, ["session_id", "home"], "product_id")
+        .groupBy("session_id", "product_id", "new_home")
+        .agg(F.bool_or(F.col("home") == F.col("new_home")).alias("is_filed"))
+        .withColumnRenamed("new_home", "home")
     )
 
 
-def _with_stretch(spans: DataFrame, revision: int, idle_limit: timedelta) -> DataFrame:
-    """Chain spans of time into stretches. A session has one span per period or revision, never per event."""
-    in_order = Window.partitionBy("session_id").orderBy("started_at", F.desc("ended_at"), F.desc("revision"))
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    is_known = F.col("revision") < revision
-    outdated = is_known & (F.col("ended_at") <= F.max(F.when(is_known, F.col("ended_at"))).over(before))
-    pause = micros_between(F.max("ended_at").over(before), "started_at")
-    spans = spans.withColumns(
-        {
-            "carts": F.when(outdated, 0).otherwise(F.col("carts")),
-            "opens_stretch": F.coalesce(pause > micros(idle_limit), F.lit(True)),
-            "opens_period": ~F.lag("period").over(in_order).eqNullSafe(F.col("period")),
-        }
-    ).withColumn("stretch_start", F.max(F.when(F.col("opens_stretch"), F.col("started_at"))).over(in_order))
-    whole = Window.partitionBy("session_id", "stretch_start")
-    return spans.withColumn(
-        "stretch",
-        F.struct(
-            F.col("stretch_start").alias("started_at"),
-            F.max("ended_at").over(whole).alias("ended_at"),
-            F.sum("carts").over(whole).alias("carts"),
-            F.max("revision").over(whole).alias("revision"),
-            F.bool_or("wanted").over(whole).alias("wanted"),
-        ),
+def summarise(spans: DataFrame, products: DataFrame) -> DataFrame:
+    """The summary row of each chained stretch."""
+    counts = products.groupBy("session_id", "home").agg(F.count("*").alias("products"))
+    summaries = spans.where("opens").select("session_id", "stretch.*").join(counts, ["session_id", "home"], "left")
+    return summaries.drop("home").fillna({"products": 0})
+
+
+def stretch_features(summaries: DataFrame) -> DataFrame:
+    return summaries.select(
+        "session_id",
+        "started_at",
+        "ended_at",
+        whole_seconds_between("started_at", "ended_at").alias("session_duration_seconds"),
+        F.col("products").alias("distinct_products_viewed_count"),
+        F.col("carts").alias("add_to_cart_count"),
     )
+
+
+def _home(started_at: str, ended_at: str, idle_limit: timedelta) -> Column:
+    # Two stretches of a session cannot start in the same period, so a session and a home identify a stretch.
+    length = F.when(micros_between(started_at, ended_at) > micros(idle_limit), "long").otherwise("short")
+    return F.concat(length, period_number(started_at, idle_limit))

@@ -95,7 +95,7 @@ def _carried_into_slices(
 ) -> DataFrame:
     """What each slice of a busy key starts from. The bound on slices also bounds this table."""
     totals = (
-        busy.with_slices(sources.where(busy.is_busy), _POSITION)
+        busy.with_slices(busy.only_busy(sources), _POSITION)
         .unionByName(busy.all_slices(sources), allowMissingColumns=True)
         .groupBy(*place)
         .agg(F.bool_or(CROWDED).alias(CROWDED), *[run.aggregate(name).alias(name) for name, run in outputs.items()])

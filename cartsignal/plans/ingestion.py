@@ -87,16 +87,15 @@ def merge_into_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "event-merge")
     table = f"{work}/events"
     event_jobs.load_events(spark, location(data_dir, "silver_events"), table)
-    held = read_table(spark, table)
+    held = read_table(spark, table, schemas.SILVER_EVENTS)
     inserted = event_jobs.merge_events(spark, location(data_dir, "processed_records"), table, f"{work}/quarantine")
-    merged = held.withColumn("inserted", F.lit(False)).unionByName(inserted.withColumn("inserted", F.lit(True)))
-    return merged.drop("event_date")
+    return held.withColumn("inserted", F.lit(False)).unionByName(inserted.withColumn("inserted", F.lit(True)))
 
 
 def export_recent_purchases(spark: SparkSession, data_dir: str, since: datetime = EXPORT_SINCE) -> DataFrame:
     """The purchases from an instant on, as exported for downstream jobs."""
     output = scratch_folder(spark, "purchases")
-    return event_jobs.export_events(spark, location(data_dir, "silver_events"), output, schemas.PURCHASE, since)
+    return event_jobs.export_events(spark, location(data_dir, "silver_events"), output, schemas.PURCHASE, since).rows
 
 
 def _archive(spark: SparkSession, data_dir: str) -> str:

@@ -1,24 +1,46 @@
 """Queries that watch production data: drift, traffic and lateness."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartsignal.functions.times import DAY
 from cartsignal.jobs import monitoring
 from cartsignal.operators import drift, profiles
 from cartsignal.operators.distributions import estimate_ks
 from cartsignal.operators.metrics import served_predictions
 from cartsignal.plans.folder import RUN_TIME, load, location
+from cartsignal.plans.serving import serving_log
 from cartsignal.schemas import BEHAVIOUR_FEATURES, CATEGORICAL_FEATURES
 from cartsignal.sources.scratch import scratch_folder
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import monitors
 
+LOG_CUTS = (RUN_TIME, RUN_TIME + DAY)
+
 
 def daily_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-column drift report, and whether it amounts to a call for retraining."""
     baseline, production = location(data_dir, "model_examples"), location(data_dir, "inference_log")
     return monitoring.check_drift(
         spark, baseline, production, scratch_folder(spark, "drift-reports"), RUN_TIME.date()
-    ).report
+    ).report.drop("n_rows")
+
+
+def monitor_new_serving_logs(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LOG_CUTS) -> DataFrame:
+    """The reports of daily drift checks on the log that serving writes, each on the part between two cuts."""
+    log, reports = serving_log(spark, data_dir), scratch_folder(spark, "drift-reports")
+    baseline = location(data_dir, "model_examples")
+    for number, (since, before) in enumerate(pairwise([None, *cuts, None])):
+        run_date = RUN_TIME.date() + number * DAY
+        monitoring.check_drift(spark, baseline, log, reports, run_date, since=since, before=before)
+    return read_table(spark, reports).select(
+        (F.datediff("run_date", F.lit(RUN_TIME.date())) + 1).alias("run_number"),
+        *("column_name", "n_rows", "method", "score", "drifted", "dataset_drift"),
+    )
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:

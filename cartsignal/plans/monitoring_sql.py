@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from cartsignal.plans.serving_sql import SERVING_LOG
 from cartsignal.plans.shared_sql import chi_square_tail, reported
 from cartsignal.schemas import BEHAVIOUR_FEATURES, CATEGORICAL_FEATURES, MONITORED_FEATURES
 
@@ -14,7 +15,7 @@ _KOLMOGOROV_TAIL = reported(
 )
 
 
-def _comparisons(columns: Sequence[str], group: str | None = None) -> str:
+def _comparisons(columns: Sequence[str], group: str | None = None, log: str = "inference_log") -> str:
     """Every statistic per ``grp`` and ``column_name``, each group compared with a full copy of the baseline."""
 
     def long(table: str, is_baseline: str, grp: str) -> str:
@@ -29,10 +30,10 @@ def _comparisons(columns: Sequence[str], group: str | None = None) -> str:
             for name in columns
         )
 
-    every_group = f"unnest((SELECT list(DISTINCT {group}) FROM inference_log))" if group else "0"
+    every_group = f"unnest((SELECT list(DISTINCT {group}) FROM {log}))" if group else "0"
     return f"""(
         WITH observations AS (
-            {long(_BASELINE, "true", every_group)} UNION ALL {long("inference_log", "false", group or "0")}
+            {long(_BASELINE, "true", every_group)} UNION ALL {long(log, "false", group or "0")}
         ), sizes AS (
             SELECT grp, column_name, count(*) FILTER (NOT is_baseline) AS n_rows,
                    count(x) FILTER (is_baseline) AS n_baseline, count(x) FILTER (NOT is_baseline) AS n_current,
@@ -66,7 +67,7 @@ def _comparisons(columns: Sequence[str], group: str | None = None) -> str:
     )"""
 
 
-def _column_verdicts(columns: Sequence[str], group: str | None = None) -> str:
+def _column_verdicts(columns: Sequence[str], group: str | None = None, log: str = "inference_log") -> str:
     return f"""(
         SELECT grp, n_rows, column_name, method,
                CASE method WHEN 'wasserstein' THEN normalised_distance WHEN 'jensen_shannon' THEN js_distance
@@ -79,7 +80,7 @@ def _column_verdicts(columns: Sequence[str], group: str | None = None) -> str:
                     THEN if({_BASELINE_IS_LARGE}, 'wasserstein', 'ks')
                 WHEN {_BASELINE_IS_LARGE} THEN 'jensen_shannon'
                 WHEN n_categories <= 2 THEN 'z' ELSE 'chi_square' END AS method
-            FROM {_comparisons(columns, group)}
+            FROM {_comparisons(columns, group, log)}
         )
     )"""
 
@@ -108,6 +109,22 @@ SELECT column_name, method, score, drifted,
 FROM {_column_verdicts([*MONITORED_FEATURES, "propensity", "converted"])}
 """
 
+DRIFT_REPORTS_ON_NEW_LOGS = f"""
+WITH log AS MATERIALIZED (
+    SELECT *, 1 + (logged_at >= '2025-06-29')::INT + (logged_at >= '2025-06-30')::INT AS run FROM ({SERVING_LOG})
+), reports AS (
+    {" UNION ALL ".join(
+        f"SELECT {run} AS run_number, * "
+        f"FROM {_column_verdicts([*MONITORED_FEATURES, 'propensity'], log=f'(FROM log WHERE run = {run})')}"
+        for run in (1, 2, 3)
+    )}
+)
+SELECT run_number, column_name, n_rows, method, score, drifted,
+       coalesce(avg(drifted::INT) FILTER (column_name <> 'propensity') OVER (PARTITION BY run_number) >= 0.5, false)
+           AS dataset_drift
+FROM reports
+"""
+
 DAILY_DRIFT_VERDICTS = f"""
 SELECT grp AS log_date, max(n_rows) AS n_rows, count(drifted)::INT AS n_tested,
        (count(*) FILTER (drifted))::INT AS n_drifted,

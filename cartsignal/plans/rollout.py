@@ -31,7 +31,7 @@ def assign_variants(spark: SparkSession, data_dir: str, weights: Sequence[int] =
 def build_experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exposed user's variant, and whether they bought afterwards."""
     predictions, events = location(data_dir, "inference_log"), location(data_dir, "silver_events")
-    return rollout.build_experiment_results(spark, predictions, events, scratch_folder(spark, "experiment"))
+    return rollout.build_experiment_results(spark, predictions, events, scratch_folder(spark, "experiment")).rows
 
 
 def ab_test_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

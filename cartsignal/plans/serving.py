@@ -1,6 +1,7 @@
 """Queries that score requests and follow up on the predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartsignal.jobs import rollout, store
 from cartsignal.models import registry
@@ -10,27 +11,53 @@ from cartsignal.schemas import MODEL_INPUTS
 from cartsignal.sources.scratch import scratch_folder
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import serving
+from cartsignal.views import FeatureView
 
 
-def serve_request_stream(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    """The production model's answer to every complete request, from the current online features."""
+def serving_log(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> str:
+    """Answer the folder's requests with the production model, and return where the answers are logged."""
     work = scratch_folder(spark, "serving")
-    views = feature_views(spark, data_dir)
-    for view in views:
-        store.load_online_table(spark, view)
     serving.serve_requests(
         spark,
         source=location(data_dir, "prediction_requests"),
         models=location(data_dir, "model_versions"),
         model_name=model_name,
-        views=views,
+        views=_loaded_views(spark, data_dir),
         output=f"{work}/output",
         checkpoint=f"{work}/checkpoint",
     ).awaitTermination()
-    answers = read_table(spark, f"{work}/output/responses")
+    return f"{work}/output/responses"
+
+
+def serve_request_stream(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """The production model's answer to every complete request, from the current online features."""
+    answers = read_table(spark, serving_log(spark, data_dir, model_name))
     return answers.select("request_id", "user_id", "session_id", "propensity", "model_version", "variant_name")
 
 
+def serve_and_monitor_variants(
+    spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME, challenger_weight: float = 10
+) -> DataFrame:
+    """Every request as served under a traffic split and labelled from purchases, with its variant's quality."""
+    work = scratch_folder(spark, "split-serving")
+    quality = rollout.serve_and_monitor(
+        spark,
+        source=location(data_dir, "prediction_requests"),
+        models=location(data_dir, "model_versions"),
+        model_name=model_name,
+        views=_loaded_views(spark, data_dir),
+        events=location(data_dir, "silver_events"),
+        output=f"{work}/output",
+        checkpoint=f"{work}/checkpoint",
+        challenger_weight=challenger_weight,
+    )
+    # The report has a row for the champion and at most one for the challenger.
+    return read_table(spark, f"{work}/output/labelled").join(F.broadcast(quality.rows), "variant_name").select(
+        *("prediction_id", "logged_at", "user_id", "session_id", "variant_name", "run_id", "propensity", "converted"),
+        *(F.col(name).alias(f"variant_{name}") for name in ("conversion_rate", "auc", "log_loss")),
+    )
+
+
 def backfill_request_scores(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
     """The production model's score for every past request, from the features of its time."""
     return rollout.backfill_scores(
@@ -61,3 +88,10 @@ def prediction_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions, events = location(data_dir, "inference_log"), location(data_dir, "silver_events")
     serving.match_outcomes(spark, predictions, events, f"{work}/outcomes", f"{work}/checkpoint").awaitTermination()
     return read_table(spark, f"{work}/outcomes").drop("log_date")
+
+
+def _loaded_views(spark: SparkSession, data_dir: str) -> tuple[FeatureView, ...]:
+    views = feature_views(spark, data_dir)
+    for view in views:
+        store.load_online_table(spark, view)
+    return views

@@ -21,7 +21,7 @@ def session_features_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt session history: running features at every moment a session had an event."""
     output = scratch_folder(spark, "session-history")
-    return features.backfill_session_history(spark, location(data_dir, "silver_events"), output).drop("batch_id")
+    return features.backfill_session_history(spark, location(data_dir, "silver_events"), output).rows.drop("batch_id")
 
 
 def session_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def expired_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "session-expiry")
     source = location(data_dir, "silver_events")
     sessions.expire_sessions(spark, source, f"{work}/expired", f"{work}/checkpoint").awaitTermination()
-    return sessions.expired_sessions(spark, f"{work}/expired")
+    return read_table(spark, f"{work}/expired")
 
 
 def append_session_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def _stretches(events: str) -> str:
     )"""
 
 
+def last_stretches(events: str) -> str:
+    """Each session's features since its last fresh start."""
+    return f"""
+        SELECT session_id, {SESSION_FEATURES}, ended_at AS event_timestamp
+        FROM {_stretches(events)}
+        QUALIFY ended_at = max(ended_at) OVER (PARTITION BY session_id)"""
+
+
 WHOLE_SESSIONS = f"""
 SELECT session_id, {_SESSION_AGGREGATES}, max(event_timestamp) AS event_timestamp
 FROM silver_events e GROUP BY session_id
@@ -45,16 +53,10 @@ GROUP BY m.session_id, m.event_timestamp
 """
 
 LAST_STRETCHES_OF_PROCESSED_EVENTS = f"""
-SELECT session_id, {SESSION_FEATURES}, ended_at AS event_timestamp, 'session_id:' || session_id AS entity_key
-FROM {_stretches(PARSED_EVENTS)}
-QUALIFY ended_at = max(ended_at) OVER (PARTITION BY session_id)
+SELECT *, 'session_id:' || session_id AS entity_key FROM ({last_stretches(PARSED_EVENTS)})
 """
 
-LAST_STRETCHES_OF_RAW_EVENTS = f"""
-SELECT session_id, {SESSION_FEATURES}, ended_at AS event_timestamp
-FROM {_stretches(_ACCEPTED_EVENTS)}
-QUALIFY ended_at = max(ended_at) OVER (PARTITION BY session_id)
-"""
+LAST_STRETCHES_OF_RAW_EVENTS = last_stretches(_ACCEPTED_EVENTS)
 
 EXPIRED_STRETCHES = f"""
 SELECT * FROM {_stretches("silver_events")}

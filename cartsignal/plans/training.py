@@ -3,12 +3,17 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartsignal.jobs import features, monitoring, promotion, training
 from cartsignal.models import inputs
+from cartsignal.models.runs import Runs, new_run_id
 from cartsignal.operators.labels import label_events
 from cartsignal.plans.folder import MODEL_NAME, RUN_TIME, feature_views, load, location
+from cartsignal.schemas import FEATURE_COLUMNS
+from cartsignal.sources.frames import as_struct
 from cartsignal.sources.scratch import scratch_folder
+from cartsignal.sources.stores import publish
 
 HELD_OUT_SESSIONS_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
@@ -26,15 +31,14 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         labels=location(data_dir, "prediction_requests"),
         views=feature_views(spark, data_dir),
         output=scratch_folder(spark, "training-set"),
-    )
+    ).rows
 
 
 def training_set_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leak-free training examples computed from the clickstream alone."""
     output = scratch_folder(spark, "training-set")
-    return features.build_training_set_from_events(spark, location(data_dir, "silver_events"), output).drop(
-        "session_started_at"
-    )
+    published = features.build_training_set_from_events(spark, location(data_dir, "silver_events"), output)
+    return published.rows.drop("session_started_at")
 
 
 def check_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def training_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline profile of the numeric training columns."""
     return monitoring.profile_training_data(
         spark, location(data_dir, "model_examples"), scratch_folder(spark, "profile")
-    )
+    ).rows
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,16 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop("run_id")
 
 
+def train_on_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training examples as a bare table of features and target, scored by a model fitted on just that table."""
+    work, run_id = scratch_folder(spark, "feature-table"), new_run_id()
+    examples = inputs.subset(load(spark, data_dir, "model_examples"), inputs.TRAIN)
+    table = publish(examples.select(*as_struct(FEATURE_COLUMNS).names, "target"), f"{work}/table")
+    scored = training.train_model(spark, table.folder, f"{work}/runs", run_id=run_id)
+    n_inputs = F.lit(len(Runs(spark, f"{work}/runs").load(run_id).inputs)).alias("n_inputs")
+    return scored.select(*table.rows.columns, n_inputs, "role", "score", "validation_log_loss")
+
+
 def compare_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default against the scheduled hyperparameters, on one validation split."""
     compared = training.compare_settings(spark, location(data_dir, "model_examples"), scratch_folder(spark, "runs"))

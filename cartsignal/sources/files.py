@@ -45,7 +45,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path that must not be taken yet."""
+    """Give a file or folder a new path that must not be taken yet."""
     file_system, location = _locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)

@@ -1,15 +1,19 @@
 """Small helpers around DataFrames on their way in and out."""
 
+import json
 import math
+import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartsignal.functions.times import utc_date
+
 _BROADCAST_BYTES = 10 << 20
 
 # Spark gives an input below this size to one or two tasks. Here it gets a task per share, cores permitting.
@@ -35,6 +39,31 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     return rows
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A long list as one literal. ``lit`` would make an expression, and a call to the JVM, of each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
+def column_named(name: str) -> Column:
+    """A top-level column, whatever characters its name has."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def date_hint(time: str) -> str:
+    """The column under which ``tables.read_dated`` hands on the date partition of a timestamp."""
+    return f"_date_of_{time}"
+
+
+def between_times(rows: DataFrame, time: str, first: Column | None, last: Column | None) -> DataFrame:
+    """The rows from one instant to another, both included and both optional. Date hints are used up to prune."""
+    for bound, holds in ((first, operator.ge), (last, operator.le)):
+        if bound is not None:
+            rows = rows.where(holds(F.col(time), bound))
+            if date_hint(time) in rows.columns:
+                rows = rows.where(holds(F.col(date_hint(time)), utc_date(bound)))
+    return rows.drop(*[name for name in rows.columns if name.startswith(date_hint(""))])
+
+
 def over_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Spread a small input before costly work on each row. A stream needs a table that tells its size."""
     tasks = _tasks_if_small(rows if sized_like is None else sized_like)
@@ -50,7 +79,7 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
 
 def narrowed_for(large: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Before a join with few ``rows``, drop the keys they lack, so that the large side is never shuffled whole."""
-    if _estimated_bytes(rows) < _BROADCAST_BYTES < _estimated_bytes(large):
+    if estimated_bytes(rows) < _BROADCAST_BYTES < estimated_bytes(large):
         return large.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
     return large
 
@@ -65,12 +94,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _tasks_if_small(rows: DataFrame) -> int:
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     if size >= _SMALL_BYTES:
         return 0
     return min(1 + size // _SHARE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _estimated_bytes(rows: DataFrame) -> int | float:
+def estimated_bytes(rows: DataFrame) -> int | float:
     """The size that Spark itself plans with, which comes from file sizes or its cache and runs no job."""
     return math.inf if rows.isStreaming else int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

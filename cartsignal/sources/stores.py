@@ -1,32 +1,72 @@
-"""The two table layouts that many jobs share: one row per entity, and one folder per UTC date."""
+"""The ways in which jobs keep their tables: published whole, one row per key, or each row once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import utc_date
-from cartsignal.sources.frames import cached, narrowed_for
-from cartsignal.sources.tables import Draft, MicroBatch, Table, read_table
+from cartsignal.operators.latest import latest_per_key
+from cartsignal.sources.frames import as_struct, cached, clustered_by, narrowed_for
+from cartsignal.sources.tables import AppendedTable, MicroBatch, Published, VersionedTable, read_dated
 from cartsignal.views import FeatureView
 
+ONLINE_BUCKETS_SETTING = "spark.cartsignal.onlineBuckets"
 
-def read_history(spark: SparkSession, view: FeatureView) -> DataFrame:
-    return read_table(spark, view.location("history"), view.schema)
 
+def read_history(spark: SparkSession, view: FeatureView) -> DataFrame:
+    return read_dated(spark, view.location("history"), view.schema)
+
+
+def publish(
+    rows: DataFrame, path: str, validate: Callable[[DataFrame], None] | None = None, notes: Mapping | None = None
+) -> Published:
+    """Replace a table with one plain Parquet folder. If writing or ``validate`` fails, the old one stays current."""
+    table = VersionedTable(rows.sparkSession, path)
+    draft = table.stage(rows)
+    written = draft.read()
+    if validate:
+        validate(written)
+    table.commit(draft, replace_all=True, notes=notes)
+    return Published(table.folder, written, table.notes)
+
+
+def upsert(
+    table: VersionedTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    newest_by: Sequence[str | Column] = (),
+    batch: MicroBatch | None = None,
+    notes: Mapping | None = None,
+) -> None:
+    """Keep per key the greatest row by ``newest_by``, and among equals the one written last.
+
+    A key must imply its partition. Only the partitions of the given rows are read and written, sorted by key.
+    A repeated micro-batch is ignored.
+    """
 
-def online_table(spark: SparkSession, path: str, view: FeatureView) -> Table:
-    """The table that holds the current row of each entity of a view."""
-    return Table(spark, path, view.schema, key=[view.entity], newest_by=view.online_order)
+    def ranked(side: DataFrame, is_new: bool) -> DataFrame:
+        return side.withColumn("_rank", F.struct(*newest_by, F.lit(is_new).alias("is_new")))
 
+    def commit(candidates: DataFrame) -> None:
+        winners = latest_per_key(candidates, key, ["_rank"]).drop("_rank")
+        if table.partition_by:
+            winners = clustered_by(winners, table.partition_by).sortWithinPartitions(table.partition_by, *key)
+        table.commit(table.stage(winners, cluster=False), batch=batch, notes=notes)
 
-def dated_table(spark: SparkSession, path: str, schema: str | None = None) -> Table:
-    """A table of rows that went through :func:`with_event_date`."""
-    return Table(spark, path, schema and f"{schema}, event_date date", partition_by="event_date")
+    if table.has_applied(batch):
+        return
+    if not table.partitions:
+        commit(ranked(rows, True))
+        return
+    with cached(rows):
+        stored = table.read(partitions_of(rows, table.partition_by) if table.partition_by else None)
+        commit(ranked(stored, False).unionByName(ranked(rows, True)))
 
 
-def with_event_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("event_date", utc_date("event_timestamp"))
+def partitions_of(rows: DataFrame, partition: Column | str) -> set[str]:
+    """The distinct values of a partition column, by the names that a table knows them under."""
+    return {row[0] for row in rows.select(partition).toDF("value").distinct().selectExpr("string(value)").collect()}
 
 
 def distinct_dates(rows: DataFrame, day: Column | str, before: int = 0, after: int = 0) -> set[str]:
@@ -36,19 +76,69 @@ def distinct_dates(rows: DataFrame, day: Column | str, before: int = 0, after: i
     return {row[0] for row in nearby.select(F.col("day").cast("string")).collect()}
 
 
-def add_unseen(table: Table, rows: DataFrame, identity: Sequence[str], batch: MicroBatch | None = None) -> Draft:
-    """Append to a dated table those rows whose identity it does not hold yet, and return what was added.
+def on_event_dates(table: AppendedTable, dates: set[str]) -> DataFrame:
+    return table.read().where(F.col("event_date").cast("string").isin(sorted(dates)))
+
+
+def append_unseen(table: AppendedTable, rows: DataFrame, identity: Sequence[str], batch: MicroBatch) -> None:
+    """Append to a table dated by event those rows whose identity it does not hold yet.
 
     The rows must not repeat an identity among themselves, and an identity must imply the event's date. A
     copy is then recognised however late it comes, yet only the dates of the new rows are read.
     """
-    rows = with_event_date(rows)
-    if table.partitions:
-        with cached(rows.withColumn("_identity", F.struct(*identity))) as offered:
-            stored = table.read(distinct_dates(offered, "event_date")).select(F.struct(*identity).alias("_identity"))
-            seen = narrowed_for(stored, offered, "_identity").distinct()
-            draft = table.stage(offered.join(seen, "_identity", "left_anti").drop("_identity"))
-    else:
-        draft = table.stage(rows)
-    table.commit(draft, batch=batch)
-    return draft
+    if table.is_unwritten:
+        table.append(rows, batch)
+        return
+    with cached(rows.withColumn("_identity", F.struct(*identity))) as offered:
+        stored = on_event_dates(table, distinct_dates(offered, utc_date("event_timestamp")))
+        seen = narrowed_for(stored.select(F.struct(*identity).alias("_identity")), offered, "_identity").distinct()
+        table.append(offered.join(seen, "_identity", "left_anti"), batch)
+
+
+class OnlineTable:
+    """The current row of each entity of a view, in hash buckets of the entity.
+
+    A lookup or an update touches only the buckets of its entities. Their number is fixed when the table is made,
+    by ``spark.cartsignal.onlineBuckets`` or else the number of shuffle partitions. All writers share this layout,
+    and each brings its own rule for which row wins.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, view: FeatureView):
+        self._view = view
+        self._columns = as_struct(view.schema).names
+        self._table = VersionedTable(spark, path, f"{view.schema}, _owner string, _bucket int", partition_by="_bucket")
+        configured = spark.conf.get(ONLINE_BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+        self._layout = {"buckets": self._table.notes.get("buckets", int(configured))}
+        self._bucket = F.pmod(F.xxhash64(view.entity), F.lit(self._layout["buckets"])).cast("int")
+
+    @property
+    def notes(self) -> Mapping:
+        return self._table.notes
+
+    def declare(self) -> "OnlineTable":
+        self._table.declare(self._layout)
+        return self
+
+    def read(self, for_entities_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the buckets that the entities of other rows fall into."""
+        buckets = None if for_entities_of is None else partitions_of(for_entities_of, self._bucket)
+        return self._table.read(buckets).select(*self._columns)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        entity = self._view.entity
+        newest = self._laid_out(latest_per_key(rows.select(*self._columns), [entity], self._view.online_order))
+        in_order = clustered_by(newest, "_bucket").sortWithinPartitions("_bucket", entity)
+        self._table.commit(self._table.stage(in_order, cluster=False), replace_all=True, notes=self._layout)
+
+    def upsert(self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None) -> None:
+        """Keep each entity's newest row in the view's own order."""
+        notes = self._layout | dict(notes or {})
+        upsert(self._table, self._laid_out(rows), [self._view.entity], self._view.online_order, batch, notes)
+
+    def take_over(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """Let a stream's rows replace whatever others wrote. Among its own, the latest ``event_timestamp`` wins."""
+        order = [F.col("_owner").eqNullSafe(batch.query_id).alias("is_own"), "event_timestamp"]
+        upsert(self._table, self._laid_out(rows, batch.query_id), [self._view.entity], order, batch, self._layout)
+
+    def _laid_out(self, rows: DataFrame, owner: str | None = None) -> DataFrame:
+        return rows.select(*self._columns, F.lit(owner).cast("string").alias("_owner"), self._bucket.alias("_bucket"))

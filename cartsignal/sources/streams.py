@@ -2,26 +2,32 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartsignal.sources import files
 from cartsignal.sources.frames import over_all_cores
-from cartsignal.sources.tables import MicroBatch, read_table
+from cartsignal.sources.tables import AppendedTable, MicroBatch, VersionedTable, read_table
 
 Source = str | DataFrame
+Position = Literal["earliest", "latest"]
 
 _BATCH_BYTES_PER_CORE = 1 << 30
 
+# By default Spark skips files a week older than the newest one, as those of a restore or a moved backfill are.
+_ANY_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, source: Source, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A stream of the files at a location, which may be a folder or a single file.
 
-    A large backlog is worked off in batches that suit the cluster's size. A DataFrame is passed through,
-    which lets every job read from a message broker or another connector.
+    No file is too old, and a large backlog is worked off in batches that suit the cluster's size. Any table that a
+    job appends to can be a source. A DataFrame is passed through, which lets every job read from a message broker
+    or another connector.
     """
     if isinstance(source, DataFrame):
         return source
@@ -29,6 +35,12 @@ def read_stream(
         # The file source insists on a folder or a pattern.
         folder, slash, name = source.rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
+    elif AppendedTable.as_stored(spark, source):
+        # Its folder names add nothing to the rows, and it may have no folders yet.
+        options["recursiveFileLookup"] = "true"
+    elif VersionedTable(spark, source).version:
+        raise ValueError(f"the rows of {source} get replaced, so it cannot be followed as a stream")
+    options.setdefault("maxFileAge", _ANY_AGE)
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     return spark.readStream.schema(schema).format(file_format).options(**options).load(source)
@@ -42,6 +54,19 @@ def read_stream_widely(spark: SparkSession, source: Source, schema: str) -> Data
     return stream
 
 
+def attach(stream: DataFrame, checkpoint: str, start_at: Position) -> int:
+    """Set a query's position if this is its very first start, and return the number of this start."""
+    if start_at not in get_args(Position):
+        raise ValueError(f"start_at must be earliest or latest, not {start_at!r}")
+    spark = stream.sparkSession
+    number = 1 + sum(name.isdigit() for name in files.children(spark, f"{checkpoint}/starts"))
+    if number == 1 and start_at == "latest":
+        # Batches that nobody reads move the stored position past the backlog at no cost.
+        for_each_batch(stream, lambda rows, batch: None, checkpoint, None).awaitTermination()
+    files.create_text(spark, f"{checkpoint}/starts/{number}", "")
+    return number
+
+
 def interval(span: timedelta) -> str:
     """A duration as the text that triggers and watermarks take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"
@@ -69,7 +94,7 @@ def for_each_batch(
         session = rows.sparkSession
         session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, MicroBatch(query_id or checkpoint, batch_id))
+        handle(rows, MicroBatch(query_id, batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_identified)
     return start(writer, checkpoint, every)

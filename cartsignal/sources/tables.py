@@ -1,33 +1,39 @@
-"""Parquet tables that change all at once.
+"""Parquet outputs that change all at once, and that no job ever deletes from.
 
-Spark's own overwrite deletes the old files before the new ones are complete, so a failed run loses the
-table and a concurrent reader sees half of it. Here every write goes to a folder of its own, and becomes
-visible when a small JSON file lists it::
+Spark's own overwrite deletes the old files before the new ones are complete, and its append shows a batch file by
+file. Here rows are written out of sight first, where they can be validated, and are then published in one step.
 
-    <table>/_data/_write=00000002-<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_versions/2.json
+An :class:`AppendedTable` is ordinary partitioned Parquet, which gains a folder by a rename::
 
-A table has one writer at a time. Nothing is ever deleted; :meth:`Table.unused_folders` tells a retention
-policy what it may take.
+    <table>/batch=<name>/[<date column>=<date>/]part-*.parquet
+
+A :class:`VersionedTable` has a plain folder per write, and a small pointer that names the current ones::
+
+    <table>/_data/<version>/[<partition column>=<value>/]part-*.parquet
+    <table>/pointers/<number>.json
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from cartsignal.operators.latest import latest_per_key
+from cartsignal.functions.times import utc_date
 from cartsignal.sources import files
-from cartsignal.sources.frames import as_struct, clustered_by, small_frame
+from cartsignal.sources.frames import as_struct, clustered_by, date_hint, small_frame
 
-_WRITE = "_write"
-_WRITES_PER_MERGE = 8
+# The partition columns that hold a UTC date, and the timestamp that each is the date of.
+DATE_OF = {
+    "event_date": "event_timestamp",
+    "snapshot_date": "event_timestamp",
+    "arrival_date": "server_timestamp",
+    "log_date": "logged_at",
+}
 
 
 class MicroBatch(NamedTuple):
@@ -37,75 +43,137 @@ class MicroBatch(NamedTuple):
     batch_id: int
 
 
+class Published(NamedTuple):
+    """What a job wrote: a ``folder`` that any Parquet reader can open, its ``rows``, and facts about the run."""
+
+    folder: str
+    rows: DataFrame
+    notes: Mapping
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder, or the current rows of either kind of table, in the columns of ``schema``."""
+    rows = _own_rows(spark, path)
+    if rows is None:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return rows.to(as_struct(schema)) if schema else rows.drop(*[name for name in rows.columns if name[0] == "_"])
+
+
+def read_dated(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """:func:`read_table` for rows that go through ``frames.between_times``, which then skips whole dates."""
+    rows = _own_rows(spark, path)
+    if rows is None:
+        return read_table(spark, path, schema)
+    hints = {name: date_hint(time) for name, time in DATE_OF.items() if name in rows.columns}
+    rows = rows.withColumnsRenamed(hints)
+    return rows.to(_with_dates(as_struct(schema), hints.values())) if schema else rows
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a plain Parquet reader finds the current rows of any output."""
+    table = VersionedTable(spark, path)
+    return table.folder if table.version else path
+
+
+class AppendedTable:
+    """A table that only gains rows. ``dated_by`` names columns of ``DATE_OF``, which it adds and partitions by."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, dated_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = as_struct(schema)
+        self.dated_by = list(dated_by)
+
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> "AppendedTable | None":
+        if not files.is_file(spark, path) and files.exists(spark, f"{path}/_layout.json"):
+            return cls(spark, path, **json.loads(files.read_text(spark, f"{path}/_layout.json")))
+        return None
+
+    @property
+    def is_unwritten(self) -> bool:
+        return not _visible_names(self.spark, self.path)
+
+    def declare(self) -> "AppendedTable":
+        """Record the layout, so that readers can start before the first rows, or check it against the record."""
+        stored = self.as_stored(self.spark, self.path)
+        if stored is None:
+            _require_unused(self.spark, self.path)
+            layout = {"schema": self.schema.toDDL(), "dated_by": self.dated_by}
+            files.create_text(self.spark, f"{self.path}/_layout.json", json.dumps(layout))
+        else:
+            _require_layout(self.path, (stored.schema, stored.dated_by), (self.schema, self.dated_by))
+        return self
+
+    def read(self) -> DataFrame:
+        return self._scan(self.path)
+
+    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Add rows to the declared table. A repeated micro-batch is ignored."""
+        folder = self._folder_of(batch or MicroBatch(str(uuid.uuid4()), 0))
+        if not files.exists(self.spark, folder):
+            dates = [utc_date(DATE_OF[name]).alias(name) for name in self.dated_by]
+            rows = rows.to(self.schema).select("*", *dates)
+            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            (clustered_by(rows, self.dated_by[0]) if dates else rows).write.partitionBy(self.dated_by).parquet(staged)
+            self.commit(staged, folder)
+
+    def commit(self, staged: str, folder: str) -> None:
+        files.move(self.spark, staged, folder)
+
+    def rows_of(self, batch: MicroBatch) -> DataFrame:
+        return self._scan(self._folder_of(batch))
+
+    def _folder_of(self, batch: MicroBatch) -> str:
+        return f"{self.path}/batch={batch.query_id}-{batch.batch_id}"
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = _with_dates(self.schema, self.dated_by)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but that no reader sees until they are committed."""
+    """Rows that are written, but that no reader sees until they are committed."""
 
-    table: "Table"
+    table: "VersionedTable"
     schema: StructType
     folder: str
     subfolders: list[str]
 
     def read(self) -> DataFrame:
-        return _scan(self.table, self.schema, {self.folder: self.subfolders})
+        return self.table.scan(self.schema, {self.folder: [""]} if self.subfolders else {})
 
 
 @dataclass(frozen=True)
-class _Version:
-    """One state of a table. ``writes`` maps each visible folder, oldest first, to its visible subfolders."""
+class _Pointer:
+    """``folders`` tells which write holds each partition's subfolder. An unpartitioned table has the subfolder ''."""
 
     number: int = 0
-    schema: dict | None = None
+    schema: str | None = None
     partition_by: str | None = None
-    key: Sequence[str] = ()
-    newest_by: Sequence[str] = ()
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    merges: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet file, a Parquet folder or a :class:`Table`, keeping the columns of ``schema``."""
-    table = Table(spark, path)
-    if table.version:
-        return table.read().select(*(as_struct(schema).names if schema else ["*"]))
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-
+class VersionedTable:
+    """A table that is replaced whole or partition by partition, by one writer at a time.
 
-class Table:
-    """A Parquet table whose readers see each change completely or not at all.
-
-    With a ``key`` the table holds one row per key: the greatest by ``newest_by``, and among equals the
-    one written last. An upsert writes only the changed rows, and reading picks the winners. ``schema`` is
-    needed only to declare or read a table that has never been written.
+    ``schema`` is needed only to declare or read a table that has never been written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType | None = None,
-        *,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, *, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        # The underscore hides the files from a plain Parquet reader, which would take drafts for data.
-        self.data_path = f"{self.path}/_data"
         self.schema = schema
         self.partition_by = partition_by
-        self.key = key
-        self.newest_by = newest_by
-        self._seen = _Version()
+        self._seen = _Pointer()
 
     @classmethod
-    def as_stored(cls, spark: SparkSession, path: str) -> "Table":
-        """The table at a path with the partitioning and key that it already has, if any."""
-        state = cls(spark, path)._current()
-        return cls(spark, path, partition_by=state.partition_by, key=state.key, newest_by=state.newest_by)
+    def as_stored(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """The table at a path with the partitioning that it already has, if any."""
+        return cls(spark, path, partition_by=cls(spark, path)._current().partition_by)
 
     @property
     def version(self) -> int:
@@ -119,56 +187,60 @@ class Table:
 
     @property
     def partitions(self) -> set[str]:
-        return {_partition_value(name) for names in self._current().writes.values() for name in names}
+        return set(map(_partition_value, self._current().folders))
 
-    def declare(self) -> "Table":
+    @property
+    def folder(self) -> str:
+        """The plain Parquet folder with the current rows of an unpartitioned table."""
+        if "" not in self._current().folders:
+            raise ValueError(f"the rows of {self.path} are not in one folder; read them with read_table")
+        return self._location(self._current().folders[""])
+
+    def declare(self, notes: Mapping | None = None) -> "VersionedTable":
         """Commit the table empty if it does not exist yet, so that readers can start before its first rows."""
         if not self.version:
-            self.commit(Draft(self, as_struct(self.schema), folder="", subfolders=[]))
+            self.commit(Draft(self, as_struct(self.schema), folder="", subfolders=[]), notes=notes)
         return self
 
     def has_applied(self, batch: MicroBatch | None) -> bool:
         return batch is not None and self._current().batches.get(batch.query_id, -1) >= batch.batch_id
 
-    def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
-        """The table's rows, optionally only some partitions or as an earlier version had them."""
-        state = self._current() if version is None else self._load(version)
-        writes = state.writes
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            writes = _keep_partitions(writes, lambda value: value in wanted)
-        return self._resolve(state, writes)
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, optionally of some partitions only. Other partitions are not even listed."""
+        pointer = self._current()
+        if not (pointer.schema or self.schema):
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        wanted = None if partitions is None else set(map(str, partitions))
+        by_write: dict[str, list[str]] = {}
+        for subfolder, folder in pointer.folders.items():
+            if wanted is None or _partition_value(subfolder) in wanted:
+                by_write.setdefault(folder, []).append(subfolder)
+        return self.scan(as_struct(pointer.schema or self.schema), by_write)
+
+    def scan(self, schema: StructType, by_write: Mapping[str, list[str]]) -> DataFrame:
+        paths = [f"{self._location(folder)}/{name}" for folder, names in by_write.items() for name in names]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self._location("")).parquet(*paths).to(schema)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         self.commit(self.stage(rows), replace_all=True, notes=notes)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
-        """Replace exactly the named partitions, also those for which there are no rows any more."""
+        """Replace the partitions of the rows, and empty those of the named ones that have no rows any more."""
         self.commit(self.stage(rows), replace_partitions=partitions)
 
-    def add(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        """Append the rows, or upsert them if the table has a key. A repeated micro-batch is ignored."""
-        if not self.has_applied(batch):
-            self.commit(self.stage(rows), batch=batch)
-
-    def merge(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Upsert by rewriting the table, which beats :meth:`add` when the rows touch most of its keys."""
-        both = self.read().withColumn(_WRITE, F.lit(0)).unionByName(rows.withColumn(_WRITE, F.lit(1)))
-        self.overwrite(latest_per_key(both, self.key, [*self.newest_by, _WRITE]).drop(_WRITE), notes)
-
     def stage(self, rows: DataFrame, cluster: bool = True) -> Draft:
         """Write rows out of readers' sight. ``cluster`` shuffles them into few files per partition."""
-        if self.key:
-            rows = latest_per_key(rows, self.key, self.newest_by)
-        folder = f"{_WRITE}={self.version + 1:08d}-{uuid.uuid4().hex}"
-        location = f"{self.data_path}/{folder}"
+        folder = f"_version={self.version + 1}-{uuid.uuid4().hex}"
         if self.partition_by:
             clustered = clustered_by(rows, self.partition_by) if cluster else rows
-            clustered.write.partitionBy(self.partition_by).parquet(location)
-            subfolders = [name for name in files.children(self.spark, location) if "=" in name]
+            clustered.write.partitionBy(self.partition_by).parquet(self._location(folder))
+            subfolders = [name for name in files.children(self.spark, self._location(folder)) if "=" in name]
         else:
-            rows.write.parquet(location)
-            subfolders = [""]
+            # Some readers would take a name with an equals sign for one more column.
+            folder, subfolders = folder.replace("_version=", "version-"), [""]
+            rows.write.parquet(self._location(folder))
         return Draft(self, rows.schema.toNullable(), folder, subfolders)
 
     def commit(
@@ -180,117 +252,73 @@ class Table:
         batch: MicroBatch | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Make a draft visible, in one step with hiding what it replaces."""
-        state = self._current()
-        if not state.number and any(name[0] not in "_." for name in files.children(self.spark, self.path)):
-            raise FileExistsError(f"{self.path} already holds other data, which a table there would hide")
-        replaced = {str(value) for value in replace_partitions}
-        writes = {} if replace_all else _keep_partitions(state.writes, lambda value: value not in replaced)
-        if writes:
-            self._require_same_layout(state, draft.schema)
-        if draft.subfolders:
-            writes[draft.folder] = draft.subfolders
-        self._save(
-            state,
-            schema=draft.schema.jsonValue(),
+        """Point to a draft in place of the partitions that it has, and of any others that it is to replace."""
+        old, replaced = self._current(), set(map(str, replace_partitions))
+        kept = {
+            subfolder: folder
+            for subfolder, folder in old.folders.items()
+            if not replace_all and _partition_value(subfolder) not in replaced
+        }
+        if not old.number:
+            _require_unused(self.spark, self.path)
+        if kept:
+            _require_layout(self.path, (as_struct(old.schema), old.partition_by), (draft.schema, self.partition_by))
+        new = _Pointer(
+            number=old.number + 1,
+            schema=draft.schema.toDDL(),
             partition_by=self.partition_by,
-            key=self.key,
-            newest_by=self.newest_by,
-            writes=writes,
-            batches=state.batches | ({batch.query_id: batch.batch_id} if batch else {}),
-            merges=state.merges | ({draft.folder: 0} if batch else {}),
-            notes=state.notes | dict(notes or {}),
+            folders=kept | dict.fromkeys(draft.subfolders, draft.folder),
+            batches=old.batches | ({batch.query_id: batch.batch_id} if batch else {}),
+            notes=old.notes | dict(notes or {}),
         )
-        if batch:
-            self._merge_small_writes()
-
-    def unused_folders(self, keep_versions: int = 10) -> list[str]:
-        """Superseded and abandoned folders that none of the last ``keep_versions`` versions needs."""
-        oldest = max(1, self.version - keep_versions + 1)
-        needed = self._load(oldest).writes if self.version else {}
-        return [
-            f"{self.data_path}/{name}"
-            for name in files.children(self.spark, self.data_path)
-            if f"{_WRITE}=" < name < f"{_WRITE}={oldest:08d}" and name not in needed
-        ]
-
-    def _require_same_layout(self, state: _Version, schema: StructType) -> None:
-        def layout(owner: "Table | _Version", columns: StructType) -> dict:
-            return {
-                "columns": {column.name: column.dataType.simpleString() for column in columns},
-                "partition_by": owner.partition_by,
-                "key": list(owner.key),
-                "newest_by": list(owner.newest_by),
-            }
-
-        stored, offered = layout(state, StructType.fromJson(state.schema)), layout(self, schema)
-        if stored != offered:
-            raise ValueError(f"the table at {self.path} is laid out as {stored}, not as {offered}")
-
-    def _merge_small_writes(self) -> None:
-        """Merge micro-batch folders eight at a time, so that their number grows only logarithmically."""
-        state = self._current()
-        recent = dict(list(state.writes.items())[-_WRITES_PER_MERGE:])
-        generations = {state.merges.get(folder) for folder in recent}
-        if len(recent) < _WRITES_PER_MERGE or len(generations) > 1 or None in generations:
-            return
-        merged = self.stage(self._resolve(state, recent).hint("rebalance"))
-        earlier = {folder: names for folder, names in state.writes.items() if folder not in recent}
-        self._save(
-            state,
-            writes=earlier | {merged.folder: merged.subfolders},
-            merges=state.merges | {merged.folder: generations.pop() + 1},
-        )
-        self._merge_small_writes()
+        files.create_text(self.spark, self._pointer_file(new.number), json.dumps(asdict(new)))
+        self._seen = new
 
-    def _resolve(self, state: _Version, writes: Mapping[str, list[str]]) -> DataFrame:
-        if state.schema is None and self.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(state.schema) if state.schema else as_struct(self.schema)
-        if not state.key or len(writes) < 2:
-            return _scan(self, schema, writes)
-        rows = _scan(self, StructType([*schema, StructField(_WRITE, StringType())]), writes)
-        return latest_per_key(rows, state.key, [*state.newest_by, _WRITE]).drop(_WRITE)
-
-    def _current(self) -> _Version:
-        # Versions are consecutive, so the last one is found in doubling strides without listing them all.
+    def _current(self) -> _Pointer:
+        # Pointers are numbered consecutively, so the last one is found in doubling strides without listing them all.
         number, stride = self._seen.number, 1
         while stride:
-            if files.exists(self.spark, self._version_file(number + stride)):
+            if files.exists(self.spark, self._pointer_file(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
         if number != self._seen.number:
-            self._seen = self._load(number)
+            self._seen = _Pointer(**json.loads(files.read_text(self.spark, self._pointer_file(number))))
         return self._seen
 
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+    def _location(self, folder: str) -> str:
+        return f"{self.path}/_data/{folder}"
 
-    def _save(self, previous: _Version, **changes) -> None:
-        state = replace(previous, number=previous.number + 1, **changes)
-        state = replace(state, merges={name: n for name, n in state.merges.items() if name in state.writes})
-        files.create_text(self.spark, self._version_file(state.number), json.dumps(asdict(state)))
-        self._seen = state
+    def _pointer_file(self, number: int) -> str:
+        # These are in plain sight, so that a Parquet reader given the table's path fails instead of finding nothing.
+        return f"{self.path}/pointers/{number}.json"
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number}.json"
 
+def _own_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    versioned = VersionedTable(spark, path)
+    table = versioned if versioned.version else AppendedTable.as_stored(spark, path)
+    return table and table.read()
 
-def _scan(table: Table, schema: StructType, writes: Mapping[str, list[str]]) -> DataFrame:
-    paths = [f"{table.data_path}/{folder}/{name}" for folder, names in writes.items() for name in names]
-    if not paths:
-        return small_frame(table.spark, [], schema)
-    reader = table.spark.read.schema(schema).option("basePath", table.data_path)
-    return reader.parquet(*paths).select(*schema.names)
 
+def _with_dates(schema: StructType, names: Iterable[str]) -> StructType:
+    return StructType([*schema, *(StructField(name, DateType()) for name in names)])
 
-def _partition_value(subfolder: str) -> str:
-    return unquote(subfolder.partition("=")[2])
+
+def _visible_names(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in files.children(spark, path) if name[0] not in "_."}
 
 
-def _keep_partitions(writes: Mapping[str, list[str]], wanted: Callable[[str], bool]) -> dict[str, list[str]]:
-    kept = {
-        folder: [name for name in names if wanted(_partition_value(name))] for folder, names in writes.items()
-    }
-    return {folder: names for folder, names in kept.items() if names}
+def _require_unused(spark: SparkSession, path: str) -> None:
+    # A first commit that broke off may have left a pointers folder without a pointer.
+    if _visible_names(spark, path) - {"pointers"} or _own_rows(spark, path) is not None:
+        raise FileExistsError(f"{path} already holds other data")
+
+
+def _require_layout(path: str, *layouts: tuple[StructType, object]) -> None:
+    stored, offered = (({c.name: c.dataType.simpleString() for c in columns}, parts) for columns, parts in layouts)
+    if stored != offered:
+        raise ValueError(f"the table at {path} is laid out as {stored}, not as {offered}")
+
+
+def _partition_value(subfolder: str) -> str:
+    return unquote(subfolder.partition("=")[2])

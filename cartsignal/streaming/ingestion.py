@@ -1,7 +1,6 @@
 """The jobs on the raw and the processed record streams."""
 
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cartsignal.functions.payloads import json_bytes
 from cartsignal.operators import ingestion
 from cartsignal.schemas import PROCESSED_RECORDS, RAW_RECORDS
-from cartsignal.sources import files
 from cartsignal.sources.archive import archive_batch
-from cartsignal.sources.stores import add_unseen, dated_table
-from cartsignal.sources.streams import Source, for_each_batch, read_stream, read_stream_widely, start
-from cartsignal.sources.tables import MicroBatch, Table
+from cartsignal.sources.stores import append_unseen
+from cartsignal.sources.streams import Position, Source, attach, for_each_batch, read_stream, read_stream_widely, start
+from cartsignal.sources.tables import AppendedTable, MicroBatch
 
 INGESTION_METRICS = "ingestion"
 
@@ -86,23 +84,17 @@ def consume_records(
     source: Source,
     output: str,
     checkpoint: str,
-    start_at: Literal["earliest", "latest"] = "latest",
+    start_at: Position = "latest",
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Copy raw records to a table, marked with which start of this consumer read them.
 
     ``start_at`` matters on the very first start only. Later starts resume from the stored position.
     """
-    if start_at not in ("earliest", "latest"):
-        raise ValueError(f"start_at must be earliest or latest, not {start_at!r}")
     records = read_stream(spark, source, RAW_RECORDS)
-    run_number = 1 + sum(name.isdigit() for name in files.children(spark, f"{checkpoint}/starts"))
-    if run_number == 1 and start_at == "latest":
-        # Batches that nobody reads move the stored position past the backlog at no cost.
-        for_each_batch(records, lambda rows, batch: None, checkpoint, None).awaitTermination()
-    files.create_text(spark, f"{checkpoint}/starts/{run_number}", "")
-    consumed = Table(spark, output, f"{RAW_RECORDS}, run_number int").declare()
-    return for_each_batch(records.withColumn("run_number", F.lit(run_number)), consumed.add, checkpoint, every)
+    run_number = attach(records, checkpoint, start_at)
+    consumed = AppendedTable(spark, output, f"{RAW_RECORDS}, run_number int").declare()
+    return for_each_batch(records.withColumn("run_number", F.lit(run_number)), consumed.append, checkpoint, every)
 
 
 def deduplicate_events(
@@ -112,7 +104,7 @@ def deduplicate_events(
 
     The table itself is the memory of what has passed, so there is no state that grows or that forgets.
     """
-    distinct_events = dated_table(spark, output, _DISTINCT_EVENTS).declare()
+    distinct_events = AppendedTable(spark, output, _DISTINCT_EVENTS, ["event_date"]).declare()
 
     def add_new_events(records: DataFrame, batch: MicroBatch) -> None:
         events = ingestion.usable_events(
@@ -120,7 +112,7 @@ def deduplicate_events(
             required=["event_id", "session_id", "event_timestamp", "event_type"],
             optional=["user_id", "product_id", "price"],
         )
-        add_unseen(distinct_events, events.distinct(), events.columns, batch)
+        append_unseen(distinct_events, events.distinct(), events.columns, batch)
 
     return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), add_new_events, checkpoint, every)
 

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartsignal import schemas
-from cartsignal.functions.times import utc_date
+from cartsignal.functions.times import HOUR, period_number, utc_date
 from cartsignal.operators import canary, drift
 from cartsignal.operators.distributions import category_counts, compare_categories
 from cartsignal.sources.frames import cached
 from cartsignal.sources.scratch import materialize
+from cartsignal.sources.stores import partitions_of, upsert
 from cartsignal.sources.streams import Source, for_each_batch, interval, read_stream
-from cartsignal.sources.tables import MicroBatch, Table, read_table
+from cartsignal.sources.tables import MicroBatch, VersionedTable, read_table
 
 _CATEGORY_COUNTS = "log_date date, column_name string, value string, n bigint"
 _DRIFT_FIGURES = "log_date date, column_name string, n_current bigint, js_distance double, drifted boolean"
 
 _CANARY_VERDICTS = """
     endpoint_name string, window_end timestamp, champion_latency double, challenger_latency double,
-    challenger_errors double, has_data boolean, healthy boolean"""
+    challenger_errors double, has_data boolean, healthy boolean, _hour bigint"""
 
 
 def monitor_drift(
@@ -39,8 +40,8 @@ def monitor_drift(
     Each batch adds its category counts to a tally and renews only the days it touched, however old.
     """
     baseline_counts = materialize(category_counts(drift.as_baseline(read_table(spark, baseline)), columns), "baseline")
-    tally = Table(spark, f"{checkpoint}/tally", _CATEGORY_COUNTS, key=["log_date", "column_name", "value"])
-    figures = Table(spark, output, _DRIFT_FIGURES, key=["log_date", "column_name"]).declare()
+    tally = VersionedTable(spark, f"{checkpoint}/tally", _CATEGORY_COUNTS, partition_by="log_date")
+    figures = VersionedTable(spark, output, _DRIFT_FIGURES, partition_by="log_date").declare()
 
     def distances(counts: DataFrame) -> DataFrame:
         drifted = (F.col("js_distance") >= threshold).alias("drifted")
@@ -48,7 +49,8 @@ def monitor_drift(
         return compared.select("log_date", "column_name", "n_current", "js_distance", drifted)
 
     def renew(rows: DataFrame, batch: MicroBatch) -> None:
-        _add_and_report(category_counts(rows, columns, ["log_date"]), batch, tally, figures, distances)
+        counts = category_counts(rows, columns, ["log_date"])
+        _add_and_report(counts, ["column_name", "value"], batch, tally, figures, distances)
 
     log = read_stream(spark, source, schemas.INFERENCE_LOG).select(utc_date("logged_at").alias("log_date"), *columns)
     return for_each_batch(log, renew, checkpoint, every)
@@ -70,34 +72,45 @@ def monitor_canary(
     """
     metrics = read_stream(spark, source, schemas.ENDPOINT_METRICS)
     window = ["endpoint_name", "window_end"]
-    tally = Table(spark, f"{checkpoint}/tally", canary.WINDOW_TOTALS, key=window)
-    verdicts = Table(spark, output, _CANARY_VERDICTS, key=window).declare()
+    tally = VersionedTable(spark, f"{checkpoint}/tally", f"{canary.WINDOW_TOTALS}, _hour bigint", partition_by="_hour")
+    verdicts = VersionedTable(spark, output, _CANARY_VERDICTS, partition_by="_hour").declare()
+    hour = period_number("window_end", HOUR)
+
+    def judge(totals: DataFrame) -> DataFrame:
+        return canary.trailing_verdicts(totals).withColumn("_hour", hour)
 
     def renew(rows: DataFrame, batch: MicroBatch) -> None:
-        _add_and_report(canary.trailing_totals(rows, bake), batch, tally, verdicts, canary.trailing_verdicts)
+        totals = canary.trailing_totals(rows, bake).withColumn("_hour", hour)
+        _add_and_report(totals, window, batch, tally, verdicts, judge)
 
-    def upsert(totals: DataFrame, batch: MicroBatch) -> None:
+    def replace(totals: DataFrame, _: MicroBatch) -> None:
         # Written even on a retry, because the state store commits only once its output has been read.
-        verdicts.commit(verdicts.stage(canary.trailing_verdicts(totals)), batch=batch)
+        upsert(verdicts, judge(totals), window)
 
     if lateness is None:
         return for_each_batch(metrics, renew, checkpoint, every)
     changed_windows = canary.trailing_totals(metrics.withWatermark("ts", interval(lateness)), bake)
-    return for_each_batch(changed_windows, upsert, checkpoint, every, output_mode="update")
+    return for_each_batch(changed_windows, replace, checkpoint, every, output_mode="update")
 
 
 def _add_and_report(
-    added: DataFrame, batch: MicroBatch, tally: Table, output: Table, report: Callable[[DataFrame], DataFrame]
+    added: DataFrame,
+    key: Sequence[str],
+    batch: MicroBatch,
+    tally: VersionedTable,
+    output: VersionedTable,
+    report: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Add a batch's totals to a tally, and renew the output rows that they belong to.
+    """Add a batch's totals to the partitions of a tally that they belong to, and renew the same ones of the output.
 
     The tally commits last, so a retried batch adds to the same totals and reports the same rows.
     """
     if tally.has_applied(batch):
         return
+    key = [tally.partition_by, *key]
     with cached(added):
-        earlier = tally.read().join(added.select(*output.key).distinct(), list(output.key), "left_semi")
-        sums = [F.sum(name).alias(name) for name in added.drop(*tally.key).columns]
-        draft = tally.stage(added.unionByName(earlier).groupBy(*tally.key).agg(*sums))
-    output.add(report(draft.read()), batch)
+        earlier = tally.read(partitions_of(added, tally.partition_by))
+        sums = [F.sum(name).alias(name) for name in added.drop(*key).columns]
+        draft = tally.stage(added.unionByName(earlier).groupBy(*key).agg(*sums))
+    output.commit(output.stage(report(draft.read())))
     tally.commit(draft, batch=batch)

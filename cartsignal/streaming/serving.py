@@ -10,23 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartsignal import schemas
 from cartsignal.functions.times import DAY, utc_date
-from cartsignal.models.registry import PRODUCTION, serving_model
-from cartsignal.models.serving import score_online
+from cartsignal.models.registry import PRODUCTION, STAGING, serving_model
+from cartsignal.models.serving import score_with_split
 from cartsignal.operators.ingestion import all_present, filter_events
 from cartsignal.operators.labels import with_next_purchase
-from cartsignal.sources.frames import as_struct
-from cartsignal.sources.stores import dated_table, distinct_dates, with_event_date
+from cartsignal.operators.retrieval import lookup_features, with_device_flags
+from cartsignal.sources.frames import narrowed_for
+from cartsignal.sources.stores import OnlineTable, distinct_dates, on_event_dates, upsert
 from cartsignal.sources.streams import Source, for_each_batch, read_stream
-from cartsignal.sources.tables import MicroBatch, Table, read_table
+from cartsignal.sources.tables import AppendedTable, MicroBatch, VersionedTable, read_table
 from cartsignal.views import FeatureView
 
 _RESPONSES = f"""
     request_id bigint, user_id string, session_id string, propensity double, model_version string,
-    variant_name string, run_id string, user_found boolean, session_found boolean, {schemas.FEATURE_COLUMNS}"""
+    variant_name string, run_id string, user_found boolean, session_found boolean, {schemas.FEATURE_COLUMNS},
+    prediction_id bigint, logged_at timestamp"""
 
 OUTCOME_HORIZON = timedelta(hours=24)
 
 _PREDICTION = ("prediction_id", "session_id", "logged_at")
+_PURCHASES = "session_id string, event_timestamp timestamp"
 _OUTCOMES = """
     prediction_id bigint, session_id string, logged_at timestamp, first_purchase_at timestamp,
     purchased int, log_date date"""
@@ -43,26 +46,38 @@ def serve_requests(
     stage: str = PRODUCTION,
     model_version: str = schemas.DEFAULT_MODEL_VERSION,
     variant_name: str = schemas.DEFAULT_VARIANT,
+    challenger_weight: float = 0,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Score each request once, into ``<output>/responses``; those that cannot be go to ``<output>/set_aside``.
 
     Every batch looks at the online tables and the model table afresh, so it sees what other jobs have
-    committed meanwhile, a newly promoted model included. A challenger is served by naming its ``stage``.
-    A response records the model and the features behind it.
+    committed meanwhile, a newly promoted model included. It reads only the buckets that hold its ids.
+    With a ``challenger_weight``, that percentage of the requests goes to the model in staging, and the variants
+    are named champion and challenger. The responses record the model and the features behind them, and are the
+    prediction log that the monitoring jobs read.
     """
-    answered = Table(spark, f"{output}/responses", _RESPONSES).declare()
-    set_aside = Table(spark, f"{output}/set_aside")
+    answered = AppendedTable(spark, f"{output}/responses", _RESPONSES, ["log_date"]).declare()
+    set_aside = AppendedTable(spark, f"{output}/set_aside", f"{schemas.PREDICTION_REQUESTS}, reason string").declare()
     complete = all_present(["user_id", "session_id"])
+    stamps = {
+        "prediction_id": F.col("request_id"),
+        "logged_at": F.col("request_timestamp"),
+        "model_version": F.lit(model_version),
+        "variant_name": F.col("variant_name") if challenger_weight else F.lit(variant_name),
+    }
 
     def answer(requests: DataFrame, batch: MicroBatch) -> None:
-        model = serving_model(read_table(spark, models, schemas.MODEL_VERSIONS), model_name, stage)
+        versions = read_table(spark, models, schemas.MODEL_VERSIONS)
+        model = serving_model(versions, model_name, stage)
+        challenger = serving_model(versions, model_name, STAGING) if challenger_weight else None
         reason = F.when(~complete, "missing_id").when(F.lit(model is None), "no_model")
-        set_aside.add(requests.withColumn("reason", reason).where(reason.isNotNull()), batch)
-        online = {view: read_table(spark, view.location("online"), view.schema) for view in views}
-        scored = score_online(requests.where(complete), online, model)
-        stamped = scored.withColumns({"model_version": F.lit(model_version), "variant_name": F.lit(variant_name)})
-        answered.add(stamped.to(as_struct(_RESPONSES)), batch)
+        set_aside.append(requests.withColumn("reason", reason).where(reason.isNotNull()), batch)
+        requests = requests.where(complete)
+        online = {view: _online_rows(spark, view, requests) for view in views}
+        inputs = with_device_flags(lookup_features(requests, online))
+        scored = score_with_split(inputs, "request_id", model, challenger, challenger_weight)
+        answered.append(scored.withColumns(stamps), batch)
 
     return for_each_batch(read_stream(spark, source, schemas.PREDICTION_REQUESTS), answer, checkpoint, every)
 
@@ -82,35 +97,37 @@ def match_outcomes(
     as it likes. Spark's stream-to-stream join would need a watermark, and would pair every prediction of a
     busy session with every purchase. Each batch reads only the dates that its rows can affect.
     """
-    outcomes = Table(spark, output, _OUTCOMES, partition_by="log_date", key=["prediction_id"]).declare()
-    purchases = dated_table(spark, f"{checkpoint}/purchases", "session_id string, event_timestamp timestamp")
+    outcomes = VersionedTable(spark, output, _OUTCOMES, partition_by="log_date").declare()
+    purchases = AppendedTable(spark, f"{checkpoint}/purchases", _PURCHASES, ["event_date"]).declare()
     days_in_reach = math.ceil(horizon / DAY)
 
     def label(arrivals: DataFrame, batch: MicroBatch) -> None:
         is_prediction = F.col("prediction_id").isNotNull()
-        new_purchases = with_event_date(
-            arrivals.where(~is_prediction).select("session_id", "event_timestamp").distinct()
-        )
-        purchases.add(new_purchases, batch)
+        new_purchases = arrivals.where(~is_prediction).select("session_id", "event_timestamp").distinct()
+        purchases.append(new_purchases, batch)
 
         to_label = arrivals.where(is_prediction).select(*_PREDICTION)
         purchase_dates = distinct_dates(to_label, utc_date("logged_at"), after=days_in_reach)
         if outcomes.partitions:
-            earlier = outcomes.read(distinct_dates(new_purchases, "event_date", before=days_in_reach))
-            affected = earlier.join(new_purchases.select("session_id").distinct(), "session_id", "left_semi")
-            to_label = to_label.unionByName(affected.select(*_PREDICTION))
-            purchase_dates |= distinct_dates(new_purchases, "event_date", before=days_in_reach, after=days_in_reach)
+            day = utc_date("event_timestamp")
+            earlier = outcomes.read(distinct_dates(new_purchases, day, before=days_in_reach))
+            to_label = to_label.unionByName(narrowed_for(earlier, new_purchases, "session_id").select(*_PREDICTION))
+            purchase_dates |= distinct_dates(new_purchases, day, before=days_in_reach, after=days_in_reach)
 
-        candidates = purchases.read(purchase_dates)
+        candidates = on_event_dates(purchases, purchase_dates)
         labelled = with_next_purchase(to_label.distinct(), "logged_at", candidates, "first_purchase_at", horizon)
-        outcomes.add(
-            labelled.withColumns(
-                {"purchased": F.col("first_purchase_at").isNotNull().cast("int"), "log_date": utc_date("logged_at")}
-            ),
-            batch,
-        )
+        outcome = {"purchased": F.col("first_purchase_at").isNotNull().cast("int"), "log_date": utc_date("logged_at")}
+        upsert(outcomes, labelled.withColumns(outcome), ["prediction_id"], batch=batch)
 
     served = read_stream(spark, predictions, schemas.INFERENCE_LOG).select(*_PREDICTION)
     bought = filter_events(read_stream(spark, events, schemas.SILVER_EVENTS), schemas.PURCHASE)
     both = served.unionByName(bought.select("session_id", "event_timestamp"), allowMissingColumns=True)
     return for_each_batch(both, label, checkpoint, every)
+
+
+def _online_rows(spark: SparkSession, view: FeatureView, requests: DataFrame) -> DataFrame:
+    """The part of a view's online table that the requests need. Plain Parquet from elsewhere is read whole."""
+    path = view.location("online")
+    if "buckets" in VersionedTable(spark, path).notes:
+        return OnlineTable(spark, path, view).read(for_entities_of=requests)
+    return read_table(spark, path, view.schema)

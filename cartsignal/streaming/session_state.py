@@ -1,112 +1,109 @@
 """Session state that loses no event, however late, and holds no session in one task.
 
-Spark's state store needs a watermark to let go of a key, and then drops whatever arrives behind it. Here
-the state is a table of stretch rows instead. Open stretches are its working set. One that has been idle
-for too long is released to a shelf that is read again only if a late event reaches back to it.
+Spark's state store needs a watermark to let go of a key, and then drops whatever arrives behind it. Here the
+summaries of stretches lie in a table, partitioned by their own first and last day. A batch reads only the
+partitions within the idle limit of its events. An idle stretch thus leaves the working state by itself, with no
+clock and no sweep: it is never read or written again, unless a late event comes close enough to join it.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsignal.functions.times import DAY, HOUR, micros
+from cartsignal.functions.times import DAY, micros, period_number
 from cartsignal.operators import stretches
-from cartsignal.sources.frames import cached
-from cartsignal.sources.tables import MicroBatch, Table
+from cartsignal.sources import files
+from cartsignal.sources.frames import cached, clustered_by, narrowed_for, small_frame
+from cartsignal.sources.tables import MicroBatch, VersionedTable
 
-_OPEN = "open"
 
-# Releasing also clears out superseded revisions, so it must happen even while the clock stands still.
-_MAX_BATCHES_BETWEEN_RELEASES = 100
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What one micro-batch did: the features of stretches it touched, and of those it released.
+class SessionState:
+    """The stretches of all sessions, kept at a path beside the query's checkpoint. Days count from 1970, in UTC."""
 
-    ``outgrown`` names earlier stretches that grew, among them released ones that a late event reopened.
-    """
+    def __init__(self, spark: SparkSession, path: str, idle_limit: timedelta = stretches.IDLE_LIMIT):
+        self._spark = spark
+        schema = f"{stretches.SUMMARIES}, batch_id bigint, days string"
+        self._summaries = VersionedTable(spark, f"{path}/stretches", schema, partition_by="days")
+        self._products = f"{path}/products"
+        self._idle_limit = idle_limit
 
-    touched: DataFrame
-    released: DataFrame
-    outgrown: DataFrame
+    @property
+    def latest_event(self) -> int:
+        """The greatest event time taken in, in microseconds."""
+        return self._summaries.notes["latest_event"]
+
+    def last_days(self, changed_only: bool = False) -> set[int]:
+        """The days on which stretches end, or those on which the last batch added or withdrew one."""
+        names = self._summaries.notes["changed"] if changed_only else self._summaries.partitions
+        return {_first_and_last(name)[1] for name in names}
+
+    def ending_on(self, days: set[int]) -> DataFrame:
+        """The features of the stretches that end on the given days."""
+        names = [name for name in self._summaries.partitions if _first_and_last(name)[1] in days]
+        return stretches.stretch_features(self._summaries.read(names))
+
+    def touched_by(self, last_batch: MicroBatch) -> DataFrame:
+        """The features of the stretches that took in an event of the last batch."""
+        changed = self._summaries.read(self._summaries.notes["changed"])
+        return stretches.stretch_features(changed.where(F.col("batch_id") == last_batch.batch_id))
+
+    def take_in(self, events: DataFrame, batch: MicroBatch) -> bool:
+        """Fold a micro-batch into the state once, however often it is offered. Tells whether it had any event."""
+        if self._summaries.has_applied(batch):
+            return True
+        with cached(stretches.event_fragments(events, self._idle_limit)) as fragments:
+            bounds = F.unix_micros(F.min("started_at")), F.unix_micros(F.max("ended_at"))
+            times = [row[1:] for row in fragments.groupBy(period_number("started_at", DAY)).agg(*bounds).collect()]
+            if times:
+                known = narrowed_for(self._summaries.read(self._in_reach(times)), fragments, "session_id")
+                with cached(stretches.chain_spans(known, fragments, self._idle_limit)) as spans:
+                    self._merge(fragments, spans, max(last for _, last in times), batch)
+        return bool(times)
+
+    def _in_reach(self, times: list[tuple[int, int]]) -> list[str]:
+        """The partitions with stretches that events within the given ranges of time could join."""
+        idle, day = micros(self._idle_limit), micros(DAY)
+        reaches = [((first - idle) // day, (last + idle) // day) for first, last in times]
+        spans = {name: _first_and_last(name) for name in self._summaries.partitions}
+        return [name for name, (first, last) in spans.items() if any(a <= last and first <= b for a, b in reaches)]
+
+    def _merge(self, fragments: DataFrame, spans: DataFrame, latest_event: int, batch: MicroBatch) -> None:
+        is_known = ~F.col("is_new")
+        homes, losing, gaining = spans.agg(
+            F.collect_set(F.when(is_known, F.col("home"))),
+            F.collect_set(F.when(is_known, _days("started_at", "ended_at"))),
+            F.collect_set(_days("stretch.started_at", "stretch.ended_at")),
+        ).first()
+
+        stored = narrowed_for(self._products_at(homes), fragments, "session_id")
+        sightings = fragments.select(*stored.columns).where(F.col("product_id").isNotNull()).union(stored)
+        with cached(stretches.distinct_products(spans, sightings)) as products:
+            # Products are a set, so rows that a failed attempt left behind change nothing.
+            unfiled = clustered_by(products.where("NOT is_filed").drop("is_filed"), "home")
+            unfiled.write.mode("append").partitionBy("home").parquet(self._products)
+            grown = stretches.summarise(spans, products).withColumns(
+                {"batch_id": F.lit(batch.batch_id).cast("long"), "days": _days("started_at", "ended_at")}
+            )
+            changed = sorted({*losing, *gaining})
+            others = self._summaries.read(changed).join(spans.where(is_known), ["session_id", "started_at"], "anti")
+            draft = self._summaries.stage(grown.unionByName(others))
+        latest_event = max(latest_event, self._summaries.notes.get("latest_event", latest_event))
+        notes = {"changed": changed, "latest_event": latest_event}
+        self._summaries.commit(draft, replace_partitions=changed, batch=batch, notes=notes)
 
+    def _products_at(self, homes: Iterable[str]) -> DataFrame:
+        folders = [path for home in homes if files.exists(self._spark, path := f"{self._products}/home={home}")]
+        if not folders:
+            return small_frame(self._spark, [], stretches.PRODUCTS)
+        return self._spark.read.schema(stretches.PRODUCTS).option("basePath", self._products).parquet(*folders)
 
-class SessionState:
-    """The stretches of all sessions, kept at a path beside the query's checkpoint."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        idle_limit: timedelta = stretches.IDLE_LIMIT,
-        release_every: timedelta = HOUR,
-    ):
-        self._table = Table(spark, path, f"{stretches.STRETCH_ROWS}, shelf string", partition_by="shelf")
-        self._idle_limit = idle_limit
-        self._release_every = release_every
 
-    def is_later_than(self, lateness: timedelta) -> Column:
-        """Whether an event is further than that behind the clock, which is the latest event time taken in."""
-        clock = self._table.notes.get("clock")
-        return F.lit(False) if clock is None else F.unix_micros("event_timestamp") < clock - micros(lateness)
+def _days(started_at: str, ended_at: str) -> Column:
+    return F.concat_ws("_", period_number(started_at, DAY), period_number(ended_at, DAY))
 
-    def open_stretches(self) -> DataFrame:
-        return stretches.stretch_features(self._table.read([_OPEN]))
 
-    def take_in(self, events: DataFrame, batch: MicroBatch, publish: Callable[[Changes], None]) -> None:
-        """Fold a micro-batch into the state. It commits after ``publish``, so a retry publishes the same."""
-        if self._table.has_applied(batch):
-            return
-        with cached(stretches.event_fragments(events, self._idle_limit)) as fragments:
-            bounds = fragments.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("ended_at"))).first()
-            if bounds[0] is not None:
-                self._merge(fragments, *bounds, batch, publish)
-
-    def _merge(
-        self, fragments: DataFrame, earliest: int, latest: int, batch: MicroBatch, publish: Callable[[Changes], None]
-    ) -> None:
-        notes = dict(self._table.notes)
-        clock = max(latest, notes.get("clock", latest))
-        releasing = (
-            not notes
-            or clock - notes["released_at"] >= micros(self._release_every)
-            or batch.batch_id - notes["released_in_batch"] >= _MAX_BATCHES_BETWEEN_RELEASES
-        )
-        notes["clock"] = clock
-        if releasing:
-            notes |= {"released_at": clock, "released_in_batch": batch.batch_id}
-
-        revision = self._table.version + 1
-        known = self._known_rows(fragments, earliest, releasing)
-        merged = stretches.merge_stretches(known, fragments, revision, self._idle_limit)
-        is_idle = F.lit(releasing) & (F.col("ended_at") < F.timestamp_micros(F.lit(clock - micros(self._idle_limit))))
-        shelved = merged.rows.withColumn("shelf", F.when(is_idle, str(clock // micros(DAY))).otherwise(_OPEN))
-        draft = self._table.stage(shelved, cluster=False)
-
-        rows = draft.read()
-        publish(
-            Changes(
-                touched=stretches.stretch_features(rows.where(F.col("revision") == revision)),
-                released=stretches.stretch_features(rows.where(F.col("shelf") != _OPEN)),
-                outgrown=merged.outgrown,
-            )
-        )
-        self._table.commit(draft, replace_partitions=[_OPEN] if releasing else [], batch=batch, notes=notes)
-
-    def _known_rows(self, fragments: DataFrame, earliest: int, releasing: bool) -> DataFrame:
-        """The stored rows that the new events could join, and all open rows when it is time to release."""
-        # A shelf is named for the clock's day at release, and only events from before then can reach it.
-        shelves = {name for name in self._table.partitions - {_OPEN} if int(name) >= earliest // micros(DAY)}
-        reachable = (
-            self._table.read(shelves if releasing else shelves | {_OPEN})
-            .where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(self._idle_limit))))
-            .join(fragments.select("session_id").distinct(), "session_id", "left_semi")
-            .withColumn("wanted", F.lit(False))
-        )
-        if not releasing:
-            return reachable
-        return reachable.unionByName(self._table.read([_OPEN]).withColumn("wanted", F.lit(True)))
+def _first_and_last(days: str) -> tuple[int, int]:
+    first, last = days.split("_")
+    return int(first), int(last)

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartsignal.functions.times import HOUR
+from cartsignal.functions.times import DAY, HOUR, micros, micros_between, period_number
 from cartsignal.operators.ingestion import usable_events
 from cartsignal.operators.latest import latest_per_key
 from cartsignal.operators.retrieval import entity_key
 from cartsignal.operators.stretches import IDLE_LIMIT
 from cartsignal.schemas import PROCESSED_RECORDS, SESSION_FEATURE_LOG, SILVER_EVENTS
 from cartsignal.sources.frames import cached
-from cartsignal.sources.stores import add_unseen, dated_table, online_table, with_event_date
-from cartsignal.sources.streams import Source, for_each_batch, read_stream
-from cartsignal.sources.tables import MicroBatch, Table, read_table
+from cartsignal.sources.stores import OnlineTable, append_unseen
+from cartsignal.sources.streams import Position, Source, attach, for_each_batch, read_stream
+from cartsignal.sources.tables import AppendedTable, MicroBatch, VersionedTable, read_table
 from cartsignal.streaming.ingestion import ingest_events, published_stream
-from cartsignal.streaming.session_state import Changes, SessionState
+from cartsignal.streaming.session_state import SessionState
 from cartsignal.views import SESSION_VIEW
 
 _EXPIRED_SESSIONS = """
     session_id string, started_at timestamp, ended_at timestamp, session_duration_seconds bigint,
-    distinct_products_viewed_count bigint, add_to_cart_count bigint, is_expired boolean, batch_id bigint"""
+    distinct_products_viewed_count bigint, add_to_cart_count bigint, _last_day bigint"""
+
+_LATE_EVENTS = """
+    session_id string, event_timestamp timestamp, event_type string, product_id string, arrival_timestamp timestamp"""
 
 
 def track_sessions(
@@ -33,26 +36,27 @@ def track_sessions(
     checkpoint: str,
     idle_limit: timedelta = IDLE_LIMIT,
     every: timedelta | None = None,
+    start_at: Position = "earliest",
 ) -> StreamingQuery:
     """Keep each session's features current in an online table, and append every update to a history.
 
     A pause longer than ``idle_limit`` starts the session afresh. The online table always looks as if the
-    events had come in order, however late one of them is.
+    events had come in order, however late one of them is. It may be filled beforehand: a session's first update
+    replaces its seeded row. ``start_at`` matters on the very first start only.
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
-    # Ranked by event time, so that a late event of an earlier stretch cannot displace the current one.
-    online_rows = Table(spark, online, SESSION_FEATURE_LOG, key=["session_id"], newest_by=["event_timestamp"]).declare()
-    history_rows = dated_table(spark, history, SESSION_FEATURE_LOG).declare()
+    online_rows = OnlineTable(spark, online, SESSION_VIEW).declare()
+    history_rows = _history_table(spark, history)
 
     def update(records: DataFrame, batch: MicroBatch) -> None:
-        def publish(changes: Changes) -> None:
-            with cached(_updates(changes, batch)) as updates:
-                online_rows.add(updates, batch)
-                history_rows.add(with_event_date(updates), batch)
-
-        state.take_in(_session_events(records), batch, publish)
+        if state.take_in(_session_events(records), batch):
+            with cached(_updates(state, batch)) as updates:
+                online_rows.take_over(updates, batch)
+                history_rows.append(updates, batch)
 
-    return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), update, checkpoint, every)
+    records = read_stream(spark, source, PROCESSED_RECORDS)
+    attach(records, checkpoint, start_at)
+    return for_each_batch(records, update, checkpoint, every)
 
 
 def track_sessions_from_raw(
@@ -88,21 +92,20 @@ def feed_session_updates(
 ) -> StreamingQuery:
     """Append one cumulative feature row per touched session and micro-batch to ``<output>/updates``.
 
-    Events more than ``lateness`` behind those of earlier batches go to ``<output>/late`` and are not
-    counted. In return, the feed never revises the distant past and a batch reads only recent state.
+    An event that arrives more than ``lateness`` after its own time goes to ``<output>/late`` and is not counted.
+    That is decided row by row, so neither batch sizes nor other clients' clocks play a part. In return, the feed
+    never revises the distant past.
     """
     state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
-    feed = dated_table(spark, f"{output}/updates", SESSION_FEATURE_LOG).declare()
-    late = Table(spark, f"{output}/late")
+    feed = _history_table(spark, f"{output}/updates")
+    late = AppendedTable(spark, f"{output}/late", _LATE_EVENTS).declare()
+    too_late = (micros_between("event_timestamp", "arrival_timestamp") > micros(lateness)).eqNullSafe(True)
 
     def update(records: DataFrame, batch: MicroBatch) -> None:
-        def publish(changes: Changes) -> None:
-            feed.add(with_event_date(_updates(changes, batch)), batch)
-
-        too_late = state.is_later_than(lateness)
         with cached(_session_events(records)) as events:
-            late.add(events.where(too_late), batch)
-            state.take_in(events.where(~too_late), batch, publish)
+            late.append(events.where(too_late), batch)
+            if state.take_in(events.where(~too_late), batch):
+                feed.append(_updates(state, batch), batch)
 
     return for_each_batch(read_stream(spark, source, PROCESSED_RECORDS), update, checkpoint, every)
 
@@ -115,23 +118,23 @@ def expire_sessions(
     idle_limit: timedelta = IDLE_LIMIT,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append the final features of each stretch of a session once it has been idle for over ``idle_limit``.
+    """Write the final features of each stretch of a session once it has been idle for over ``idle_limit``.
 
-    Should a late event prove a stretch unfinished, its row is withdrawn until it expires again.
+    Idle time is measured up to the latest event of any session. Should a late event prove a stretch unfinished,
+    its row is withdrawn until it expires again.
     """
-    state = SessionState(spark, f"{checkpoint}/sessions", idle_limit, release_every=timedelta(0))
-    expired = Table(
-        spark, output, _EXPIRED_SESSIONS, key=["session_id", "started_at"], newest_by=["batch_id", "is_expired"]
-    ).declare()
+    state = SessionState(spark, f"{checkpoint}/sessions", idle_limit)
+    expired = VersionedTable(spark, output, _EXPIRED_SESSIONS, partition_by="_last_day").declare()
 
     def update(events: DataFrame, batch: MicroBatch) -> None:
-        def publish(changes: Changes) -> None:
-            rows = changes.released.withColumn("is_expired", F.lit(True)).unionByName(
-                changes.outgrown.withColumn("is_expired", F.lit(False)), allowMissingColumns=True
-            )
-            expired.add(rows.withColumn("batch_id", F.lit(batch.batch_id).cast("long")), batch)
-
-        state.take_in(events, batch, publish)
+        if not state.take_in(events, batch) or expired.has_applied(batch):
+            return
+        horizon = state.latest_event - micros(idle_limit)
+        first, last = (time // micros(DAY) for time in (expired.notes.get("horizon", horizon), horizon))
+        days = {day for day in state.last_days() if first <= day} | state.last_days(changed_only=True)
+        closed = state.ending_on({day for day in days if day <= last}).where(F.unix_micros("ended_at") < horizon)
+        draft = expired.stage(closed.withColumn("_last_day", period_number("ended_at", DAY)))
+        expired.commit(draft, replace_partitions=days, batch=batch, notes={"horizon": horizon})
 
     events = read_stream(spark, source, SILVER_EVENTS)
     return for_each_batch(
@@ -139,20 +142,15 @@ def expire_sessions(
     )
 
 
-def expired_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """The stretches that :func:`expire_sessions` has closed."""
-    return read_table(spark, output).where("is_expired").drop("is_expired", "batch_id")
-
-
 def append_updates(
     spark: SparkSession, source: Source, history: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append a stream of session feature updates to the offline history, leaving out replays."""
-    history_rows = dated_table(spark, history, SESSION_FEATURE_LOG).declare()
+    history_rows = _history_table(spark, history)
 
     def append(updates: DataFrame, batch: MicroBatch) -> None:
         identity = ["session_id", "batch_id"]
-        add_unseen(history_rows, updates.dropDuplicates(identity), identity, batch)
+        append_unseen(history_rows, updates.dropDuplicates(identity), identity, batch)
 
     return for_each_batch(read_stream(spark, source, SESSION_FEATURE_LOG), append, checkpoint, every)
 
@@ -162,16 +160,21 @@ def upsert_updates(
 ) -> StreamingQuery:
     """Apply a stream of session feature updates to the online table, where the highest batch id wins."""
     updates = read_stream(spark, source, SESSION_FEATURE_LOG)
-    return for_each_batch(updates, online_table(spark, online, SESSION_VIEW).declare().add, checkpoint, every)
+    return for_each_batch(updates, OnlineTable(spark, online, SESSION_VIEW).declare().upsert, checkpoint, every)
+
+
+def _history_table(spark: SparkSession, path: str) -> AppendedTable:
+    return AppendedTable(spark, path, SESSION_FEATURE_LOG, ["event_date"]).declare()
 
 
 def _session_events(records: DataFrame) -> DataFrame:
-    return usable_events(records, required=["session_id", "event_timestamp"], optional=["event_type", "product_id"])
+    required, optional = ["session_id", "event_timestamp"], ["event_type", "product_id"]
+    return usable_events(records, required, optional, envelope=["arrival_timestamp"])
 
 
-def _updates(changes: Changes, batch: MicroBatch) -> DataFrame:
+def _updates(state: SessionState, batch: MicroBatch) -> DataFrame:
     """A row of the session view for each session that a batch touched, from the last stretch it touched."""
-    touched = changes.touched.select(
+    touched = state.touched_by(batch).select(
         "session_id",
         *SESSION_VIEW.features,
         F.col("ended_at").alias("event_timestamp"),

@@ -4,6 +4,7 @@ import base64
 import json
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartsignal import schemas
 from cartsignal.sources.frames import as_struct, small_frame
-from cartsignal.sources.tables import Table
+from cartsignal.sources.tables import AppendedTable, VersionedTable
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -117,20 +118,26 @@ def raw_event(**changes) -> dict:
     return sound | changes
 
 
-def processed_record(fields: dict, number=0) -> tuple:
-    return number, fields.get("session_id"), START, json.dumps(fields, default=datetime.isoformat).encode()
+def processed_record(fields: dict, number=0, arrival=START) -> tuple:
+    return number, fields.get("session_id"), arrival, json.dumps(fields, default=datetime.isoformat).encode()
 
 
+@contextmanager
 def failing_commit(path: str):
-    """A context in which the table at the path cannot commit, as if the job died right there."""
-    commit = Table.commit
+    """A context in which no table at or below the path can commit, as if the job died right there."""
 
-    def commit_elsewhere(table, *arguments, **options):
-        if table.path == path:
-            raise OSError("the storage is unreachable")
-        commit(table, *arguments, **options)
+    def broken(kind):
+        commit = kind.commit
 
-    return mock.patch.object(Table, "commit", commit_elsewhere)
+        def commit_elsewhere(table, *arguments, **options):
+            if table.path.startswith(path):
+                raise OSError("the storage is unreachable")
+            commit(table, *arguments, **options)
+
+        return mock.patch.object(kind, "commit", commit_elsewhere)
+
+    with broken(AppendedTable), broken(VersionedTable):
+        yield
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

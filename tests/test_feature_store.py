@@ -125,7 +125,7 @@ def test_an_invalid_training_set_leaves_the_previous_one_in_place(spark, work):
         ],
         f"{work}/training",
     )
-    features.build_training_set(spark, *locations)
+    assert features.build_training_set(spark, *locations).notes == {"unlabelled_requests": 1}
     deliver(f"{work}/labels", schemas.PREDICTION_REQUESTS, [request])
     with pytest.raises(CheckFailed, match="request_id_unique"):
         features.build_training_set(spark, *locations)

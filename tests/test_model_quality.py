@@ -13,6 +13,7 @@ from tests.support import auc_by_hand, dicts, tuples
 SIZES = {
     queries.train_propensity_model: "sf0.01",
     queries.compare_training_settings: "sf0.01",
+    queries.train_on_feature_table: "sf0.01",
     queries.train_from_events: "sf0.1",
     queries.retrain_on_drift: "sf0.1",
     queries.weekly_model_retraining: "sf0.1",
@@ -39,6 +40,15 @@ def test_a_trained_model_beats_the_cart_count_on_test_rows(spark, data_root, res
     assert list(scored.validation_log_loss.unique()) == [pytest.approx(loss, rel=1e-9)]
 
 
+def test_a_model_from_a_bare_feature_table_ranks_its_validation_rows(results):
+    scored = results[queries.train_on_feature_table].result().toPandas()
+    validation = scored[scored.role == "validation"]
+    assert 0.15 < len(validation) / len(scored) < 0.25 and set(scored.n_inputs) == {9}
+    assert auc_by_hand(zip(validation.score, validation.target)) > 0.68
+    loss = -np.log(np.where(validation.target, validation.score, 1 - validation.score)).mean()
+    assert list(scored.validation_log_loss.unique()) == [pytest.approx(loss, rel=1e-9)]
+
+
 def test_the_setting_with_the_lower_loss_is_chosen(results):
     better, worse = dicts(
         results[queries.compare_training_settings].result().orderBy("validation_log_loss")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cartsignal import schemas
 from cartsignal.jobs import promotion, rollout
+from cartsignal.jobs.events import load_events
 from cartsignal.models import gates, registry
 from cartsignal.models.curves import until_early_stop
 from cartsignal.models.ensemble import Node, TreeEnsemble, with_score
 from cartsignal.models.runs import Runs
 from cartsignal.models.serving import score_with_split
-from cartsignal.sources.stores import online_table
+from cartsignal.sources.stores import OnlineTable
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import serving
 from cartsignal.views import SESSION_VIEW, USER_VIEW
@@ -141,13 +142,13 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
     views = [USER_VIEW.stored_at(online=f"{work}/users"), SESSION_VIEW.stored_at(online=f"{work}/sessions")]
     locations = views, f"{work}/output", f"{work}/checkpoint"
     deliver(f"{work}/users", USER_VIEW.schema, [])
-    sessions = online_table(spark, f"{work}/sessions", SESSION_VIEW).declare()
+    sessions = OnlineTable(spark, f"{work}/sessions", SESSION_VIEW).declare()
     query = serving.serve_requests(
         spark, ask((1, "u", "s"), (2, None, "s")), models, "shop", *locations, every=timedelta(0)
     )
     try:
         query.processAllAvailable()
-        sessions.add(frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)]))
+        sessions.upsert(frame(spark, SESSION_VIEW.schema, [("s", 0, 0, 2, START, 1)]))
         ask((3, "u", "s"))
         query.processAllAvailable()
     finally:
@@ -161,6 +162,29 @@ def test_serving_picks_up_new_features_and_models_and_answers_each_request_once(
     assert tuples(read_table(spark, f"{work}/output/set_aside"), "request_id", "reason") == [(2, "missing_id")]
 
 
+def test_served_predictions_are_labelled_from_the_event_table_and_reported_per_variant(spark, work):
+    stored = [version(stump("old"), 1, "Production"), version(stump("new", step=math.log(4)), 2, "Staging")]
+    online = deliver(f"{work}/sessions", SESSION_VIEW.schema, [("buyer", 0, 0, 2, START, 1)])
+    purchases = [event("buyer", at(hours=24), "purchase"), event("browser", START, "purchase")]
+    load_events(spark, deliver(f"{work}/plain", schemas.SILVER_EVENTS, purchases), f"{work}/events")
+    inputs = deliver(f"{work}/models", schemas.MODEL_VERSIONS, stored), "shop", [SESSION_VIEW.stored_at(online=online)]
+    for number, session in enumerate(["buyer", "browser"]):
+        requests = deliver(f"{work}/requests", schemas.PREDICTION_REQUESTS, [(number, "u", session, None, START, 1)])
+        outputs = f"{work}/output", f"{work}/checkpoint"
+        report = rollout.serve_and_monitor(spark, requests, *inputs, f"{work}/events", *outputs, challenger_weight=100)
+    assert_same_rows(tuples(report.rows), [("challenger", 2, -math.log(0.8 * 0.5) / 2, 0.65, 0.5, 1.0)])
+
+    sources = f"{work}/output/responses", f"{work}/events"
+    serving.match_outcomes(spark, *sources, f"{work}/outcomes", f"{work}/matching").awaitTermination()
+    assert tuples(read_table(spark, f"{work}/outcomes"), "prediction_id", "purchased") == [(0, 1), (1, 0)]
+
+
+def test_any_number_of_models_is_scored(spark):
+    stored = [version(stump(f"m{number}"), number, "Archived") for number in range(1001)]
+    models = registry.load_models(frame(spark, schemas.MODEL_VERSIONS, stored))
+    assert len(set(tuples(gates.scores_by_model(spark.range(1, numPartitions=1), models, [])))) == 1001
+
+
 def test_a_score_backfill_replaces_only_the_scores_of_its_model(spark, work):
     inputs = (
         deliver(f"{work}/requests", schemas.PREDICTION_REQUESTS, [(1, None, None, None, START, None)]),

@@ -71,10 +71,12 @@ STATEMENTS = {
     evaluation.live_roc_auc: evaluation_sql.AUC_PER_VERSION,
     evaluation.live_sliced_auc: evaluation_sql.SLICED_AUC_PER_VERSION,
     serving.serve_request_stream: serving_sql.RESPONSES,
+    serving.serve_and_monitor_variants: serving_sql.LABELLED_LOG_WITH_VARIANT_QUALITY,
     serving.backfill_request_scores: serving_sql.SCORES_IN_HINDSIGHT,
     serving.score_with_traffic_split: serving_sql.SCORES_UNDER_TRAFFIC_SPLIT,
     serving.prediction_outcomes_stream: serving_sql.PREDICTION_OUTCOMES,
     monitoring.daily_drift_check: monitoring_sql.DRIFT_REPORT,
+    monitoring.monitor_new_serving_logs: monitoring_sql.DRIFT_REPORTS_ON_NEW_LOGS,
     monitoring.numeric_drift: monitoring_sql.NUMERIC_DISTANCES,
     monitoring.categorical_drift: monitoring_sql.CATEGORICAL_DISTANCES,
     monitoring.target_drift: monitoring_sql.LABEL_AND_SCORE_SHIFTS,

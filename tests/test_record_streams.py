@@ -1,6 +1,8 @@
 """The jobs on the raw and processed streams. The broken payloads here are made up for the tests."""
 
 import json
+import os
+import time
 import uuid
 from itertools import count
 from pathlib import Path
@@ -26,6 +28,7 @@ from tests.support import (
     deliver,
     dicts,
     event,
+    frame,
     processed_record,
     raw_event,
     raw_record,
@@ -131,9 +134,23 @@ def test_copies_are_recognised_after_a_restart_however_late(spark, work):
     ]
 
 
+def test_a_restored_file_is_consumed_however_old_it_is(spark, work):
+    for number, age_in_days in enumerate([0, 8]):
+        stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, [processed_record(event(f"s{number}"))])
+        os.utime(f"{stream}/{number:04d}.parquet", (time.time() - age_in_days * 86_400,) * 2)
+        ingestion.deduplicate_events(spark, stream, f"{work}/events", f"{work}/checkpoint").awaitTermination()
+    assert tuples(read_table(spark, f"{work}/events"), "session_id") == [("s0",), ("s1",)]
+
+
+def test_processed_times_may_have_the_basic_form(spark):
+    forms = ["20250301T000000Z", "20250301T0200+0200", "20250301T000000,0", "2025-03-01T00:00"]
+    records = frame(spark, schemas.PROCESSED_RECORDS, [processed_record({"event_timestamp": form}) for form in forms])
+    assert tuples(parse_events(records), "event_timestamp") == [(START,)] * len(forms)
+
+
 def test_times_at_the_ends_of_the_calendar_stop_no_stream(spark, work):
-    for number, time in enumerate(["0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-02:00"] * 2):
-        ingest(spark, work, [raw_record(number, raw_event(client_timestamp=time))])
+    for number, stamp in enumerate(["0001-01-01T00:00:00+02:00", "9999-12-31T23:00:00-02:00"] * 2):
+        ingest(spark, work, [raw_record(number, raw_event(client_timestamp=stamp))])
         published = ingestion.published_stream(spark, f"{work}/output")
         ingestion.deduplicate_events(spark, published, f"{work}/events", f"{work}/deduplication").awaitTermination()
     assert tuples(read_table(spark, f"{work}/events").selectExpr("year(event_date)")) == [(0,), (10_000,)]

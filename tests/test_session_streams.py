@@ -1,11 +1,15 @@
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartsignal import schemas
 from cartsignal.functions.times import DAY
+from cartsignal.jobs.events import load_events
+from cartsignal.jobs.store import load_online_table
 from cartsignal.sources.tables import read_table
 from cartsignal.streaming import sessions
 from cartsignal.streaming.ingestion import quarantined_records
@@ -70,9 +74,8 @@ def test_the_online_table_is_as_if_events_came_in_order(spark, work, disorder_ho
     assert tuples(read_table(spark, f"{work}/history"), "session_id", "batch_id") == in_order(touched)
 
 
-# Ten batches are enough for the state and the output table to merge their folders on the way.
 @pytest.mark.parametrize(("disorder_hours", "count"), [(30, 4), (10_000, 10)])
-def test_stretches_expire_once_and_release_their_state(spark, work, disorder_hours, count):
+def test_stretches_expire_once_and_late_events_correct_them(spark, work, disorder_hours, count):
     seen = []
     for batch in batches(disorder_hours, count):
         seen += batch
@@ -83,11 +86,49 @@ def test_stretches_expire_once_and_release_their_state(spark, work, disorder_hou
             (rows[0]["session_id"], rows[0]["event_timestamp"], rows[-1]["event_timestamp"], *features_by_hand(rows))
             for rows in stretches_by_hand(seen)
         )
-        assert tuples(sessions.expired_sessions(spark, f"{work}/expired")) == [
+        assert tuples(read_table(spark, f"{work}/expired")) == [
             row for row in stretches if row[2] < horizon
         ]
-        still_open = SessionState(spark, f"{work}/checkpoint/sessions").open_stretches()
-        assert tuples(still_open) == [row for row in stretches if row[2] >= horizon]
+        state = SessionState(spark, f"{work}/checkpoint/sessions")
+        assert tuples(state.ending_on(state.last_days())) == stretches
+
+
+def test_a_batch_reads_only_the_days_in_its_reach_and_files_only_new_products(spark, work):
+    closed = [event(f"day {day}", at(days=day), product="a") for day in (0, 5, 10)]
+    endless = [event("endless", at(days=day), product=f"p{day}") for day in range(21)]
+    track(spark, work, closed + endless)
+
+    # These files are corrupted on purpose, so that a batch that reads one of them fails.
+    state, first_day = Path(work, "checkpoint/sessions"), int(START.timestamp()) // 86_400
+    for day in (first_day, first_day + 10):
+        for folder in (f"days={day}_{day}", f"home=short{day}"):
+            (file,) = state.rglob(f"{folder}/*.parquet")
+            file.write_bytes(b"unreadable")
+
+    on_time, late = event("endless", at(days=21), product="new"), event("day 5", at(days=5, hours=1), product="b")
+    assert track(spark, work, [on_time, late]) == online_by_hand([*closed, *endless, on_time, late])
+    assert len(pd.read_parquet(state / f"products/home=long{first_day}")) == 22
+
+
+def test_tracking_takes_over_a_seeded_table_from_the_latest_position(spark, work):
+    seeds = [(session, 9, 9, 9, at(days=9), 99) for session in ("s", "seeded")]
+    view = SESSION_VIEW.stored_at(deliver(f"{work}/seeds", SESSION_VIEW.schema, seeds), f"{work}/online")
+    load_online_table(spark, view)
+    for session in ("in the backlog", "s"):
+        stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, [processed_record(event(session))])
+        locations = stream, view.online, f"{work}/history", f"{work}/checkpoint"
+        sessions.track_sessions(spark, *locations, start_at="latest").awaitTermination()
+    assert tuples(read_table(spark, view.online), *ONLINE_COLUMNS) == [("s", 0, 0, 0, START), seeds[1][:-1]]
+    assert list(pd.read_parquet(f"{work}/history").session_id) == ["s"]
+
+
+def test_the_event_table_is_a_source_like_plain_parquet(spark, work):
+    events = [event("closed", product="a"), event("open", at(days=2))]
+    load_events(spark, deliver(f"{work}/plain", schemas.SILVER_EVENTS, events), f"{work}/events")
+    sessions.expire_sessions(spark, f"{work}/events", f"{work}/expired", f"{work}/checkpoint").awaitTermination()
+    assert tuples(read_table(spark, f"{work}/expired")) == [("closed", START, START, 0, 1, 0)]
+    with pytest.raises(ValueError, match="cannot be followed as a stream"):
+        sessions.expire_sessions(spark, f"{work}/expired", f"{work}/other", f"{work}/other-checkpoint")
 
 
 def test_a_late_event_joins_a_released_stretch_to_an_open_one(spark, work):
@@ -139,14 +180,15 @@ def test_updates_are_appended_once_and_the_highest_batch_stays_online(spark, wor
 
 
 def test_the_update_feed_is_cumulative_within_its_bound_on_lateness(spark, work):
-    deliveries = [
-        [event(product="a"), event(product=""), event("idle")],
-        [event(time=at(hours=24, minutes=30), kind="add_to_cart", product="b")],
-        [event(time=at(hours=24), product="a"), event("too late", at(hours=23))],
-        [event(time=at(hours=48, minutes=30, seconds=1))],
-    ]
-    for events in deliveries:
-        stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, map(processed_record, events))
+    deliveries = {
+        START: [event(product="a"), event(product=""), event("idle"), event("fast clock", at(days=365))],
+        at(hours=24, minutes=30): [event(time=at(hours=24, minutes=30), kind="add_to_cart", product="b")],
+        at(hours=25): [event(time=at(hours=24), product="a"), event("too late", at(hours=24, microseconds=-1))],
+        at(hours=49): [event(time=at(hours=48, minutes=30, seconds=1))],
+    }
+    for arrival, events in deliveries.items():
+        records = [processed_record(fields, arrival=arrival) for fields in events]
+        stream = deliver(f"{work}/stream", schemas.PROCESSED_RECORDS, records)
         sessions.feed_session_updates(spark, stream, f"{work}/feed", f"{work}/checkpoint").awaitTermination()
     assert tuples(
         read_table(spark, f"{work}/feed/updates"), "event_timestamp", "session_id", *SESSION_VIEW.features
@@ -156,6 +198,8 @@ def test_the_update_feed_is_cumulative_within_its_bound_on_lateness(spark, work)
         (at(hours=24, minutes=30), "s", 0, 1, 1),
         (at(hours=24, minutes=30), "s", 88_200, 2, 1),
         (at(hours=48, minutes=30, seconds=1), "s", 0, 0, 0),
+        (at(days=365), "fast clock", 0, 0, 0),
     ]
     assert tuples(read_table(spark, f"{work}/feed/late"), "session_id") == [("too late",)]
-    assert SessionState(spark, f"{work}/checkpoint/sessions").open_stretches().count() == 1
+    sessions.append_updates(spark, f"{work}/feed/updates", f"{work}/history", f"{work}/appending").awaitTermination()
+    assert spark.read.parquet(f"{work}/history").count() == 6

@@ -1,103 +1,142 @@
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cartsignal import schemas
+from cartsignal.functions.times import instant
+from cartsignal.jobs.events import export_events, load_events
+from cartsignal.sources.frames import between_times
 from cartsignal.sources.scratch import materialize, scratch_folder
-from cartsignal.sources.tables import MicroBatch, Table, read_table
-from tests.support import deliver, frame, tuples
+from cartsignal.sources.stores import OnlineTable, upsert
+from cartsignal.sources.tables import (
+    AppendedTable,
+    MicroBatch,
+    VersionedTable,
+    current_folder,
+    read_dated,
+    read_table,
+)
+from cartsignal.views import SESSION_VIEW
+from tests.support import START, at, deliver, event, failing_commit, frame, physical_plan, tuples
 
 SCHEMA = "name string, rank int, note string"
 
 
-def test_a_file_a_folder_and_a_table_read_alike(spark, work):
+def test_a_file_a_folder_and_both_kinds_of_table_read_alike(spark, work):
     rows = [("a", 1, None)]
     folder = deliver(f"{work}/plain", SCHEMA, rows)
-    Table(spark, f"{work}/table", partition_by="rank").overwrite(frame(spark, SCHEMA, rows))
-    for path in (folder, f"{folder}/0000.parquet", f"{work}/table"):
+    VersionedTable(spark, f"{work}/versioned", partition_by="rank").overwrite(frame(spark, SCHEMA, rows))
+    AppendedTable(spark, f"{work}/appended", SCHEMA).declare().append(frame(spark, SCHEMA, rows))
+    for path in (folder, f"{folder}/0000.parquet", f"{work}/versioned", f"{work}/appended"):
         assert tuples(read_table(spark, path)) == rows
-        assert tuples(read_table(spark, path, "name string")) == [("a",)]
+        assert tuples(read_table(spark, path, "name string, absent int")) == [("a", None)]
 
 
 def test_neither_a_draft_nor_a_failed_write_is_visible(spark, work):
-    table = Table(spark, work)
+    table = VersionedTable(spark, work)
     table.overwrite(frame(spark, SCHEMA, [("old", 1, None)]))
     table.stage(frame(spark, SCHEMA, [("draft", 2, None)]))
     with pytest.raises(Exception, match="disk on fire"):
         table.overwrite(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("disk on fire")).otherwise("x")))
     assert tuples(read_table(spark, work)) == [("old", 1, None)]
+    assert list(pd.read_parquet(current_folder(spark, work)).name) == ["old"]
 
 
 def test_the_first_draft_of_a_table_is_not_mistaken_for_plain_parquet(spark, work):
-    Table(spark, work).stage(frame(spark, SCHEMA, [("draft", 2, None)]))
+    VersionedTable(spark, work).stage(frame(spark, SCHEMA, [("draft", 2, None)]))
     assert tuples(read_table(spark, work, SCHEMA)) == []
 
 
-def test_a_table_is_not_started_on_top_of_plain_parquet(spark, work):
+def test_no_table_is_started_on_top_of_other_data(spark, work):
     deliver(work, SCHEMA, [("plain", 1, None)])
-    with pytest.raises(FileExistsError):
-        Table(spark, work).add(frame(spark, SCHEMA, [("new", 2, None)]))
+    for table in (VersionedTable(spark, work, SCHEMA), AppendedTable(spark, work, SCHEMA)):
+        with pytest.raises(FileExistsError):
+            table.declare()
     assert tuples(read_table(spark, work)) == [("plain", 1, None)]
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced_by_itself(spark, work):
-    table = Table(spark, work)
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced_by_itself(spark, work):
+    table = VersionedTable(spark, work)
     table.overwrite(frame(spark, SCHEMA, [("a", 1, None)]))
     before = table.read()
     table.overwrite(before.withColumn("rank", F.col("rank") + 1))
-    assert tuples(before) == tuples(table.read(version=1)) == [("a", 1, None)]
+    assert tuples(before) == [("a", 1, None)]
     assert tuples(table.read()) == [("a", 2, None)]
-    assert table.unused_folders(keep_versions=2) == []
-    assert table.unused_folders(keep_versions=1) == [str(min(Path(work).glob("_data/*")))]
 
 
 def test_only_the_named_partitions_are_replaced(spark, work):
-    table = Table(spark, work, partition_by="name")
+    table = VersionedTable(spark, work, partition_by="name")
     table.overwrite(frame(spark, SCHEMA, [("007", 1, None), ("a/b: [c]*", 1, None), ("gone", 1, None)]))
     table.overwrite_partitions(frame(spark, SCHEMA, [("a/b: [c]*", 2, None)]), ["a/b: [c]*", "gone"])
     assert tuples(table.read()) == [("007", 1, None), ("a/b: [c]*", 2, None)]
     assert tuples(table.read(["007", "unheard of"])) == [("007", 1, None)]
 
 
-@pytest.mark.parametrize("upsert", [Table.add, Table.merge])
-def test_the_newest_row_of_a_key_wins_whole_and_then_the_last_written(spark, work, upsert):
-    table = Table(spark, work, SCHEMA, key=["name"], newest_by=["rank"])
-    upsert(table, frame(spark, SCHEMA, [("kept", 5, "x"), ("kept", 4, "y"), ("tied", 1, "z"), ("raised", 1, "x")]))
-    upsert(table, frame(spark, SCHEMA, [("kept", 3, "z"), ("tied", 1, "a"), ("raised", 2, None)]))
+def test_the_newest_row_of_a_key_wins_whole_and_then_the_last_written(spark, work):
+    table = VersionedTable(spark, work, SCHEMA)
+    for rows in (
+        [("kept", 5, "x"), ("kept", 4, "y"), ("tied", 1, "z"), ("raised", 1, "x")],
+        [("kept", 3, "z"), ("tied", 1, "a"), ("raised", 2, None)],
+    ):
+        upsert(table, frame(spark, SCHEMA, rows), ["name"], ["rank"])
     assert tuples(read_table(spark, work)) == [("kept", 5, "x"), ("raised", 2, None), ("tied", 1, "a")]
 
 
-def test_a_repeated_micro_batch_is_ignored_but_another_query_is_not(spark, work):
+def test_any_reader_sees_each_appended_batch_once_and_no_failed_one(spark, work):
+    table = AppendedTable(spark, work, SCHEMA).declare()
     for batch in (MicroBatch("first", 0), MicroBatch("first", 0), MicroBatch("second", 0)):
-        Table(spark, work).add(frame(spark, SCHEMA, [(batch.query_id, 1, None)]), batch)
-    assert tuples(read_table(spark, work), "name") == [("first",), ("second",)]
-
-
-@pytest.mark.parametrize("layout", [{}, {"partition_by": "name"}, {"key": ["name"]}])
-def test_micro_batch_folders_are_merged_without_changing_the_table(spark, work, layout):
-    table = Table(spark, work, **layout)
-    rows = [("ab"[number % 2], -number, None) for number in range(9)]
-    for number, row in enumerate(rows):
-        table.add(frame(spark, SCHEMA, [row]), MicroBatch("query", number))
-    assert tuples(table.read()) == sorted(rows[-2:] if "key" in layout else rows)
-    assert len({name.split("_write=")[1].split("/")[0] for name in table.read().inputFiles()}) == 2
+        table.append(frame(spark, SCHEMA, [(batch.query_id, 1, None)]), batch)
+    with failing_commit(work), pytest.raises(OSError):
+        table.append(frame(spark, SCHEMA, [("failed", 1, None)]))
+    assert tuples(spark.read.parquet(work), "name") == [("first",), ("second",)]
+    assert sorted(pd.read_parquet(work).name) == ["first", "second"]
 
 
-@pytest.mark.parametrize(
-    ("schema", "layout"), [("name string, rank double, note string", {}), (SCHEMA, {"key": ["name"]})]
-)
-def test_rows_of_another_layout_can_only_replace_the_whole_table(spark, work, schema, layout):
-    Table(spark, work).add(frame(spark, SCHEMA, [("a", 1, None)]))
+def test_rows_of_another_layout_can_only_replace_the_whole_table(spark, work):
+    table, wider = VersionedTable(spark, f"{work}/versioned", partition_by="name"), SCHEMA.replace("int", "double")
+    table.overwrite(frame(spark, SCHEMA, [("a", 1, None)]))
+    with pytest.raises(ValueError, match="laid out"):
+        table.overwrite_partitions(frame(spark, wider, [("b", 2, None)]), [])
+    table.overwrite(frame(spark, wider, [("b", 2, None)]))
+    assert tuples(table.read()) == [("b", 2, None)]
+    AppendedTable(spark, f"{work}/appended", SCHEMA).declare()
     with pytest.raises(ValueError, match="laid out"):
-        Table(spark, work, **layout).add(frame(spark, schema, [("b", 2, None)]))
-    Table(spark, work, **layout).overwrite(frame(spark, schema, [("b", 2, None)]))
-    assert tuples(read_table(spark, work)) == [("b", 2, None)]
+        AppendedTable(spark, f"{work}/appended", wider).declare()
 
 
 def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, work):
-    assert tuples(Table(spark, work, SCHEMA).read()) == []
+    assert tuples(VersionedTable(spark, work, SCHEMA).read()) == []
     with pytest.raises(FileNotFoundError):
-        Table(spark, work).read()
+        VersionedTable(spark, work).read()
+
+
+def test_one_update_or_lookup_touches_one_bucket(spark, work):
+    online = OnlineTable(spark, work, SESSION_VIEW)
+    online.overwrite(frame(spark, SESSION_VIEW.schema, [(f"s{n}", 0, 0, 0, START, 1) for n in range(100)]))
+    before, update = set(online.read().inputFiles()), frame(spark, SESSION_VIEW.schema, [("s7", 0, 0, 5, START, 2)])
+    online.upsert(update)
+    after = set(online.read().inputFiles())
+    assert len(before) == len(after) == 8
+    assert list(after - before) == online.read(for_entities_of=update).inputFiles()
+    assert tuples(online.read().groupBy("add_to_cart_count").count()) == [(0, 99), (5, 1)]
+
+
+def test_time_bounds_prune_the_event_table_and_an_export_is_plain_parquet(spark, work):
+    events = [event(f"day {day}", at(days=day), "purchase") for day in range(3)]
+    load_events(spark, deliver(f"{work}/plain", schemas.SILVER_EVENTS, events), f"{work}/events")
+    arrivals = read_dated(spark, f"{work}/events", schemas.SILVER_EVENTS)
+    arrivals = between_times(arrivals, "server_timestamp", instant(at(days=1)), None)
+    assert "PartitionFilters: [isnotnull(arrival_date" in physical_plan(arrivals)
+
+    # This file is corrupted on purpose, so that reading the first day fails.
+    (file,) = Path(work).glob(f"events/*/event_date={START.date()}/*/*.parquet")
+    file.write_bytes(b"unreadable")
+    for day, sessions in ((1, ["day 1", "day 2"]), (2, ["day 2"])):
+        published = export_events(spark, f"{work}/events", f"{work}/export", since=at(days=day))
+        assert sorted(pd.read_parquet(published.folder).session_id) == sessions
+    assert tuples(spark.read.parquet(published.folder)) == tuples(published.rows)
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):

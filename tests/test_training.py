@@ -3,6 +3,7 @@ import random
 from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -97,6 +98,37 @@ def test_nothing_is_fitted_without_drift_or_after_an_error(spark, work):
     assert Runs(spark, f"{work}/runs").models.version == 0
 
 
+def test_a_run_that_drift_started_says_so(spark, work):
+    def log(name, carts):
+        rows = [
+            {"prediction_id": n, "logged_at": at(days=-1), "add_to_cart_count": carts + n % 2, "converted": n % 2}
+            for n in range(200)
+        ]
+        return deliver(f"{work}/{name}", schemas.INFERENCE_LOG, rows)
+
+    training.retrain_on_drift(spark, log("before", 0), log("after", 5), f"{work}/reports", f"{work}/runs", START, BRIEF)
+    assert tuples(Runs(spark, f"{work}/runs").models.read(), "trigger_reason") == [("data_drift",)]
+
+
+def test_a_bare_table_of_features_is_fitted_and_its_candidate_moves_to_staging(spark, work):
+    pd.DataFrame({"feature1": [1, 2, 3], "feature2": [0.5, None, 0.1], "target": [0, 1, 0]}).to_parquet(f"{work}/table")
+    scored = training.train_model(spark, f"{work}/table", f"{work}/runs", n_estimators=2, run_id="run")
+    assert tuples(scored, "feature1", "feature2", "target") == [(1, 0.5, 0), (2, None, 1), (3, 0.1, 0)]
+    for stage in ("Candidate", "Staging"):
+        assert promotion.register_model(spark, f"{work}/runs", "run", f"{work}/models", "shop", stage) == 1
+        assert tuples(read_table(spark, f"{work}/models"), "version", "stage") == [(1, stage)]
+    with pytest.raises(ValueError, match="lacks the column.s. target"):
+        training.train_model(spark, deliver(f"{work}/unlabelled", "x int", [(1,)]), f"{work}/runs")
+
+
+def test_text_is_an_unordered_category_compared_exactly(spark, work):
+    rows = [(colour, int(colour in ("red", "blue"))) for colour in ("red", "Red", "green", "blue", None)] * 100
+    table = deliver(f"{work}/table", "`item.colour` string, target int", rows)
+    scored = tuples(training.train_model(spark, table, f"{work}/runs", n_estimators=8), "role", "score", "target")
+    assert len(scored) == 500 and all((score > 0.5) == target for _, score, target in scored)
+    assert 75 <= sum(role == "validation" for role, _, _ in scored) <= 125
+
+
 @pytest.fixture
 def weekly(spark, work):
     """Runs the weekly job on a shop where sessions with two cart events or more end in a purchase."""

@@ -134,6 +134,17 @@ def test_the_daily_job_a_backfill_and_compaction_share_one_history(spark, work):
     assert tuples(read_table(spark, history, USER_VIEW.schema), *PURCHASE_FEATURES) == [(1, 4.0, 8), (1, 4.0, 9)]
 
 
+def test_an_incremental_run_continues_the_tables_of_the_daily_job(spark, work):
+    events = deliver(f"{work}/events", schemas.SILVER_EVENTS, [purchase("u", at(hours=h), 4.0) for h in (-1, 1)])
+    catalog = deliver(f"{work}/catalog", schemas.PRODUCT_CATALOG, CATALOG)
+    snapshots, online = f"{work}/snapshots", f"{work}/online"
+    features.run_daily_user_features(spark, events, catalog, snapshots, online, START)
+    features.update_user_features(spark, events, f"{work}/state", snapshots, at(days=1).date(), catalog, online)
+    columns = "event_timestamp", "lifetime_purchase_count"
+    assert tuples(read_table(spark, snapshots), *columns) == [(START, 1), (at(days=1), 2)]
+    assert tuples(read_table(spark, online), *columns) == [(at(days=1), 2)]
+
+
 def test_incremental_runs_need_only_new_arrivals_and_count_nothing_twice(spark, work, scattered_purchases):
     previous = at(days=-999)
     for run, day in enumerate([0, 1, 1, 3, 1]):
