@@ -166,7 +166,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
                 sizes["n_turns"] += len(turns)
                 sizes["loss_chars"] += len(learned)
                 sizes["formatted_chars"] += len(text)
-            yield {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **sizes}
+            yield dict(sizes, conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
 
     # Only conversations of several parts have to be brought together. A digest takes their parts one at a time.
     is_whole = (F.col("part") == 0) & F.col("is_last")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import stage, with_totals
+from cartsignal.llm.frames import stage
+from cartsignal.operators.salting import with_totals
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import broadcast_if_small, constant, one_row_per_id, stage
+from cartsignal.llm.frames import broadcast_if_small, one_row_per_id, stage
+from cartsignal.sources.frames import constant
 
 _BITS = 64
 _WEIGHT_SCALE = 16

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cartsignal.llm.batches import text_chunks, to_bytes, to_lists
-from cartsignal.llm.frames import constant, other_columns
+from cartsignal.llm.frames import other_columns
 from cartsignal.llm.lattice import id_type, segment_words
 from cartsignal.llm.pieces import Vocabulary, WordSplitter
-from cartsignal.sources.frames import as_struct
+from cartsignal.sources.frames import as_struct, constant
 from cartsignal.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 32 << 20

@@ -1,7 +1,6 @@
 """DataFrame steps that the text operators share."""
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from cartsignal.llm.batches import chunks
-from cartsignal.sources.frames import as_struct
+from cartsignal.sources.frames import as_struct, column_named
 from cartsignal.sources.scratch import materialize
 
-SALTS = 64
 MAX_BROADCAST_ROWS = 2_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,15 +35,10 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
-def constant(values: Sequence, data_type: str) -> Column:
-    """A long list as one literal. ``lit`` would make an expression, and a call to the JVM, of each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), data_type)
-
-
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """Every column but the named ones, whatever characters its name has."""
     taken = {name.lower() for name in names}
-    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in taken]
+    return [column_named(name) for name in rows.columns if name.lower() not in taken]
 
 
 def measure_chunks(measure: Measure, texts: pa.Array, result: pa.StructType) -> pa.StructArray:
@@ -80,25 +73,3 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(
         F.max_by(F.struct(*other_columns(docs)), F.struct("text")).alias("row")
     ).select("row.*")
-
-
-def totals_by(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
-    """Aggregate per key, noting over which salts :func:`join_totals` will spread the key's rows."""
-    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
-    return rows.groupBy(key).agg(*totals, salts.alias("_salts"))
-
-
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Give rows the totals of their key. A hot key goes to many tasks, and a rare key is not copied to them."""
-    in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    copies = totals.withColumn("_salt", F.explode(in_use)).drop("_salts")
-    return rows.withColumn("_salt", _salt(spread_by)).join(copies, [key, "_salt"]).drop("_salt")
-
-
-def with_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
-    """What a window over the key would give, without gathering any key's rows in one task."""
-    return join_totals(rows, totals_by(rows, key, spread_by, *totals), key, spread_by)
-
-
-def _salt(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("int")

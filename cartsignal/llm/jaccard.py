@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from cartsignal.llm.batches import Words, group_sums, members, mix, offsets_of, to_lists
 from cartsignal.llm.components import smallest_reachable
-from cartsignal.llm.frames import join_totals, one_row_per_id, stage, totals_by, with_measures, with_totals
+from cartsignal.llm.frames import one_row_per_id, stage, with_measures
+from cartsignal.operators.salting import join_totals, totals_by, with_totals
 
 _CELL_SHINGLES = 1 << 18
 _POSTINGS_PER_TASK = 2000

@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import constant
 from cartsignal.llm.pieces import MERGE_BASE, Vocabulary
-from cartsignal.sources.frames import small_frame
+from cartsignal.sources.frames import constant, small_frame
 
 
 def id_type(vocabulary: Vocabulary) -> np.dtype:

@@ -11,8 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import constant, other_columns
+from cartsignal.llm.frames import other_columns
 from cartsignal.llm.license_rules import COPYLEFT, CUES, PERMISSIVE, PREAMBLE, RESTRICTED, RULES, SENTENCES, LicenseRule
+from cartsignal.sources.frames import constant
 
 # From the loosest terms to the strictest.
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED)

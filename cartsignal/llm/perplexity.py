@@ -65,7 +65,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 5, min_count: int = 2, head_en
     fitting = int(np.searchsorted(np.cumsum([size for _, size in levels]), head_entries, side="right"))
     head = entries.where(magnitude.isin([level for level, _ in levels[:fitting]])).select("hash", "weight")
     hashes, weights = (column.to_numpy() for column in head.toArrow().sort_by("hash").columns)
-    return NgramModel(order, entries, docs.sparkSession.sparkContext.broadcast((hashes, weights)), fitting < len(levels))
+    shipped = docs.sparkSession.sparkContext.broadcast((hashes, weights))
+    return NgramModel(order, entries, shipped, has_tail=fitting < len(levels))
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -123,7 +124,8 @@ def _estimate(grams: DataFrame, min_count: int) -> DataFrame:
     )
 
     def entry(kind: int, gram: str, weight: Column, count: Column) -> Column:
-        return F.struct(_hash(kind, F.col("n"), F.col(gram)).alias("hash"), weight.alias("weight"), count.alias("count"))
+        key = _hash(kind, F.col("n"), F.col(gram))
+        return F.struct(key.alias("hash"), weight.alias("weight"), count.alias("count"))
 
     followers = F.collect_list(entry(_SHARE, "gram", F.col("share"), F.col("count")))
     backoff = entry(_BACKOFF, "context", 1 - F.sum("share"), F.sum("count"))

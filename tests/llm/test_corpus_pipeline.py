@@ -9,8 +9,8 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, s
 
 
 def test_each_stage_removes_its_own_case_and_keeps_the_rest(spark, work):
-    chance = random.Random(8)
-    clean, passage, item, *others = (prose(chance, "ka ki ku ra ri ru na mo te", size) for size in (200, 60, 15, *[40] * 3))
+    chance, syllables = random.Random(8), "ka ki ku ra ri ru na mo te"
+    clean, passage, item, *others = (prose(chance, syllables, size) for size in (200, 60, 15, *[40] * 3))
     texts = {
         1: clean,
         2: None,

@@ -66,7 +66,8 @@ def test_perplexities_are_those_of_the_textbook_model_however_much_is_broadcast(
         lang: KneserNeyByHand([text for text, own in training if text and own == lang], order, min_count)
         for lang in ("aa", None, "never seen")
     }
-    assert sum(by_hand["aa"].probability(b"ther"[: order - 1] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
+    context = b"ther"[: order - 1]
+    assert sum(by_hand["aa"].probability(context + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     rows = dicts(score_perplexity(docs.withColumn("row", docs.text), model))
     assert len(rows) == len(training + unseen)
     for row in rows:
