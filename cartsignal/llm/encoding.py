@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cartsignal.llm.batches import text_chunks, to_bytes, to_lists
-from cartsignal.llm.frames import other_columns
+from cartsignal.llm.frames import let, other_columns
 from cartsignal.llm.lattice import id_type, segment_words
 from cartsignal.llm.pieces import Vocabulary, WordSplitter
 from cartsignal.sources.frames import as_struct, constant
@@ -70,11 +70,11 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     encoded = [base64.b64encode(surface).decode() for surface in vocabulary.surfaces]
     surfaces = constant(encoded, "array<binary>").cast("array<string>")
     unknown = vocabulary.surfaces[vocabulary.unknown_id].decode()
-    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda number: F.get(surfaces, number)), "", unknown))
+    pieces = let(surfaces, lambda known: F.transform(token_ids, lambda number: F.get(known, number)))
+    text = F.make_valid_utf8(F.array_join(pieces, "", unknown))
     if not vocabulary.adds_space:
         return text
-    # The lambda names the text, so that it is assembled once.
-    return F.transform(F.array(text), lambda whole: F.substr(whole, whole.startswith(" ").cast("int") + 1))[0]
+    return let(text, lambda whole: F.substr(whole, whole.startswith(" ").cast("int") + 1))
 
 
 def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:

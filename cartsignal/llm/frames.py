@@ -35,6 +35,11 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """Every column but the named ones, whatever characters its name has."""
     taken = {name.lower() for name in names}

@@ -4,14 +4,13 @@ A text becomes a sequence of identifiers, one or more for each sentence. Ordered
 that sequence, so wrapping, comment marks, case and punctuation play no part.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import other_columns
+from cartsignal.llm.frames import let, other_columns
 from cartsignal.llm.license_rules import COPYLEFT, CUES, PERMISSIVE, PREAMBLE, RESTRICTED, RULES, SENTENCES, LicenseRule
 from cartsignal.sources.frames import constant
 
@@ -33,16 +32,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A null or empty text, like one without a notice, has empty lists, a null ``license`` and the category ``none``.
     Repeated rows stay repeated.
     """
-    findings = _let(_let(F.lower(F.coalesce("text", F.lit(""))), _identifiers), _findings)
+    findings = let(let(F.lower(F.coalesce("text", F.lit(""))), _identifiers), _findings)
     new = ("license", "license_category", "licenses", "license_sentences")
     return docs.select(*other_columns(docs, *new), F.inline(F.array(findings)))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _has_cue(text: Column) -> Column:
     return reduce(or_, (text.contains(cue) for cue in CUES))
 
@@ -53,7 +47,7 @@ def _identifiers(lowered: Column) -> Column:
         normalised = F.replace(words, F.lit("licenc"), F.lit("licens"))
         # The number of a clause is no sentence.
         plain = F.when(sentence.rlike(r"\p{L}{2}"), F.lit([_PROSE])).otherwise(F.lit([]))
-        return F.when(_has_cue(sentence), _let(normalised, _recognise)).otherwise(plain)
+        return F.when(_has_cue(sentence), let(normalised, _recognise)).otherwise(plain)
 
     identifiers = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), of_sentence))
     return F.when(_has_cue(lowered), identifiers).otherwise(F.lit([]))

@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.frames import stage
+from cartsignal.llm.frames import let, stage
 from cartsignal.sources.frames import constant
 
 ALLOW, BLOCK = "allow", "block"
@@ -83,13 +83,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     Where no rule fits, the ``verdict`` is block if the probability is above ``threshold``, else allow. A URL
     without host and path is judged by the model too. Repeated rows stay repeated.
     """
-    weights = constant(model.weights, "array<double>")
 
-    def add_weight(total: Column, gram: Column) -> Column:
-        # This is the bucket that HashingTF gives an integer term.
-        return total + weights[F.pmod(F.hash(gram), F.lit(len(model.weights)))]
+    def add_up(weights: Column) -> Column:
+        def add(total: Column, gram: Column) -> Column:
+            # This is the bucket that HashingTF gives an integer term.
+            return total + weights[F.pmod(F.hash(gram), F.lit(len(model.weights)))]
 
-    log_odds = F.aggregate(_gram_hashes(), F.lit(float(model.intercept)), add_weight)
+        return F.aggregate(_gram_hashes(), F.lit(float(model.intercept)), add)
+
+    log_odds = let(constant(model.weights, "array<double>"), add_up)
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     scored = with_rules(pages, rules).withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
