@@ -18,7 +18,7 @@ from cartsignal.sources.frames import constant
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED)
 NO_LICENSE = "none"
 
-# Identifiers of a sentence that has a cue but is not known, and of a sentence without a cue.
+# The identifiers that end every sentence with a cue, known or not, and every sentence without one.
 _OTHER_LEGAL, _PROSE = "other", "-"
 _SENTENCE_END = r"(?<!\bv)[.!?]\s|\n[^\p{L}\p{N}\n]*\n"
 
@@ -65,7 +65,7 @@ def _recognise(sentence: Column) -> Column:
 def _as_pattern(number: int, rule: LicenseRule) -> dict:
     """A rule as a pattern on identifiers with a space after each, and what is left where it has matched."""
     between = r"((?:\w+ ){0,8}?)"
-    preamble = rf"(?:(?:{'|'.join(PREAMBLE)}) ){{0,32}}"
+    preamble = rf"(?:(?:{'|'.join(PREAMBLE)}) (?:{_OTHER_LEGAL} )?){{0,32}}"
     return {
         "strictness": CATEGORIES.index(rule.category),
         "precedence": -number,
