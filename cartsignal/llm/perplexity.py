@@ -70,9 +70,10 @@ def fit_ngram_model(docs: DataFrame, order: int = 5, min_count: int = 2, head_en
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Replace ``text`` with its ``perplexity`` per byte, under the model of the row's ``lang``.
+    """Replace ``text`` with its total ``bits`` and its ``perplexity`` per byte, under the model of its ``lang``.
 
-    A null or empty text gets null, and a language that the model lacks gets 256. Repeated rows stay repeated.
+    A null or empty text has 0 bits and null perplexity, and a language that the model lacks has perplexity 256.
+    Repeated rows stay repeated, and columns that already have the new names are replaced.
     """
     order, head, has_tail = model.order, model.head, model.has_tail
 
@@ -80,14 +81,15 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     def fit(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         return _score(texts, seeds.to_numpy(), _SortedHashes(*head.value), order, has_tail)
 
-    row = F.struct(*other_columns(docs, "text", "perplexity")).alias("row")
+    row = F.struct(*other_columns(docs, "text", "bits", "perplexity")).alias("row")
     scored = docs.select(row, language().alias("lang"), fit("text", F.xxhash64(language())).alias("fit"))
     scored = stage(scored.withColumn("row_id", F.monotonically_increasing_id()), "perplexities")
     bits = F.col("fit.bits")
     if has_tail:
         scored = scored.join(_deferred_bits(scored, model), "row_id", "left")
         bits += F.coalesce("deferred_bits", F.lit(0.0))
-    return scored.select("row.*", F.pow(2.0, F.try_divide(bits, "fit.symbols")).alias("perplexity"))
+    perplexity = F.pow(2.0, F.try_divide(bits, "fit.symbols"))
+    return scored.select("row.*", bits.alias("bits"), perplexity.alias("perplexity"))
 
 
 def _all_orders(longest: DataFrame, order: int) -> DataFrame:

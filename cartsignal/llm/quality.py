@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.llm.batches import Words, covered, group_sums, mix, occurrences
-from cartsignal.llm.frames import measure_chunks, stage
+from cartsignal.llm.frames import broadcast_if_small, measure_chunks, stage
 from cartsignal.llm.perplexity import NgramModel, fit_ngram_model, language, score_perplexity
 
 MIN_WORDS = 20
@@ -16,23 +16,28 @@ SYMBOLS = b"#*$%&|<>"
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Quartiles are taken of bits per byte rounded to this many digits, which bounds the state of the aggregate.
-_BIT_DIGITS = 3
+# Bits per word are rounded and have a ceiling, which keeps perplexities finite and bounds the state of a quartile.
+_BIT_DIGITS = 2
+_MAX_BITS = 512.0
 
 
 def assess_quality(
-    docs: DataFrame, model: NgramModel | None = None, fence: float = 3.0, min_margin_bits: float = 0.25
+    docs: DataFrame, model: NgramModel | None = None, fence: float = 2.0, min_margin_bits: float = 1.0
 ) -> DataFrame:
     """Judge every row of ``doc_id``, ``text`` and ``lang``. Other columns are ignored.
 
     Returns ``doc_id``, ``lang``, the ``STATISTICS``, ``base_failed``, ``perplexity``, ``min_perplexity``,
     ``max_perplexity`` and ``kept``. The base rules fail a text of under 20 words, or with over 30% of its words in
-    8-word windows that it holds twice. Any other text is kept if its perplexity is within the band of its language,
-    ends included: gibberish lies above the band and boilerplate below. The model is fitted on all of ``docs``
-    unless one is given.
+    8-word windows that it holds twice. Any other text is kept if its perplexity per word is within the band of its
+    language: gibberish lies above it and boilerplate below. The model is fitted on all ``docs`` unless one is given.
 
-    Null and empty texts have zero counts and null perplexity, and fail. A null ``lang`` becomes ``und``, with a
-    model and band of its own. Repeated rows count each time and stay repeated, and a null ``doc_id`` is passed on.
+    The band is Tukey's, on a log scale: ``fence`` interquartile ranges beyond the language's quartiles, but at least
+    ``min_margin_bits``, so that a language full of copies does not reject everything else. A text shorter than the
+    language's median gets more room, by the square root, as the mean of fewer words scatters more.
+
+    Null texts and those without words have zero counts and null perplexity, and fail. A null ``lang`` becomes
+    ``und``, with a model and band of its own. Repeated rows count each time and stay repeated, and a null
+    ``doc_id`` is passed on.
     """
     result = pa.struct([(name, pa.int64()) for name in STATISTICS])
 
@@ -42,29 +47,35 @@ def assess_quality(
 
     docs = docs.select("doc_id", language().alias("lang"), "text")
     scored = score_perplexity(docs.withColumn("statistics", statistics("text")), model or fit_ngram_model(docs))
+    per_word = F.when(F.col("n_words") > 0, F.least(F.col("bits") / F.col("n_words"), F.lit(_MAX_BITS)))
+    scored = scored.select("doc_id", "lang", "statistics.*", "bits").withColumn("bits", F.round(per_word, _BIT_DIGITS))
+
+    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
+    shortness = F.sqrt(F.greatest(F.try_divide("median_words", "n_words"), F.lit(1.0)))
+    margin = F.least(F.greatest(fence * (upper - lower), F.lit(min_margin_bits)) * shortness, F.lit(_MAX_BITS / 2))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return (
-        scored.join(perplexity_bands(scored, fence, min_margin_bits), "lang")
-        .select("doc_id", "lang", "statistics.*", "perplexity", "min_perplexity", "max_perplexity")
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-        .withColumn("kept", ~F.col("base_failed") & in_band)
+    base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
+    return scored.join(_norms(scored), "lang").select(
+        "doc_id",
+        "lang",
+        *STATISTICS,
+        base_failed.alias("base_failed"),
+        F.pow(2.0, "bits").alias("perplexity"),
+        F.pow(2.0, lower - margin).alias("min_perplexity"),
+        F.pow(2.0, upper + margin).alias("max_perplexity"),
+        (~base_failed & F.col("bits").between(lower - margin, upper + margin)).alias("kept"),
     )
 
 
-def perplexity_bands(scored: DataFrame, fence: float, min_margin_bits: float) -> DataFrame:
-    """Per ``lang``, Tukey's fences around the log perplexities of all its rows.
-
-    The band reaches ``fence`` interquartile ranges beyond the quartiles. It reaches at least ``min_margin_bits``,
-    so that a language full of copies does not reject everything else.
-    """
-    lower, upper = (F.percentile(F.round(F.log2("perplexity"), _BIT_DIGITS), share) for share in (0.25, 0.75))
-    margin = F.greatest(fence * (upper - lower), F.lit(min_margin_bits))
-    bands = scored.groupBy("lang").agg(
-        F.pow(2.0, lower - margin).alias("min_perplexity"), F.pow(2.0, upper + margin).alias("max_perplexity")
+def _norms(scored: DataFrame) -> DataFrame:
+    """What is usual in each language, from all its rows."""
+    norms = scored.groupBy("lang").agg(
+        F.percentile("bits", 0.25).alias("lower_quartile"),
+        F.percentile("bits", 0.75).alias("upper_quartile"),
+        F.median("n_words").alias("median_words"),
     )
-    # Once written, the bands have a known size, and Spark broadcasts them if that allows it.
-    return stage(bands, "perplexity-bands")
+    norms = stage(norms, "perplexity-norms")
+    return broadcast_if_small(norms, norms.count())
 
 
 def _statistics(texts: pa.Array) -> dict:

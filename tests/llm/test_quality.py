@@ -99,12 +99,13 @@ def test_an_empty_table_gives_no_rows(spark):
     assert tuples(assess_quality(frame(spark, LABELLED, []))) == []
 
 
-def test_the_query_applies_the_base_rules_and_keeps_good_documents(spark, data_root):
+def test_the_query_applies_the_base_rules_and_its_bands_tell_junk_from_good_documents(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = {row["doc_id"]: row for row in dicts(queries.document_quality(spark, data_dir))}
     for document in table_rows(data_dir, "documents"):
         row = rows[document["doc_id"]]
         assert tuple(row[name] for name in STATISTICS) == statistics_by_hand(document["text"])
         assert row["base_failed"] == (row["n_words"] < 20 or 100 * row["n_repeat_words"] > 30 * row["n_words"])
-    good = [rows[label["doc_id"]] for label in table_rows(data_dir, "labels") if label["quality"]]
-    assert sum(row["kept"] for row in good) > 0.95 * sum(not row["base_failed"] for row in good)
+    labels = [label for label in table_rows(data_dir, "labels") if not rows[label["doc_id"]]["base_failed"]]
+    junk, good = ([rows[label["doc_id"]]["kept"] for label in labels if label["quality"] == value] for value in (0, 1))
+    assert sum(good) > 0.95 * len(good) and sum(junk) < 0.75 * len(junk)
