@@ -5,10 +5,10 @@ lists are shuffled, to the lattice and back. The blocks lie in a bucketed table,
 words without being shuffled themselves.
 """
 
-import base64
 import math
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cartsignal.llm.batches import text_chunks, to_bytes, to_lists
-from cartsignal.llm.frames import let, other_columns
+from cartsignal.llm.batches import offsets_of, text_chunks, to_bytes, to_lists
+from cartsignal.llm.frames import other_columns
 from cartsignal.llm.lattice import id_type, segment_words
 from cartsignal.llm.pieces import Vocabulary, WordSplitter
-from cartsignal.sources.frames import as_struct, constant
+from cartsignal.sources.frames import as_struct
 from cartsignal.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 32 << 20
 
 # A word is segmented once for this many input partitions, which bounds the list of blocks that wait for it.
 _PARTITIONS_PER_LEXICON = 256
-_WORDS_PER_TASK = 200_000
+_WORDS_PER_TASK = 100_000
 _BLOCK_BITS = 20
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Replace ``text`` with ``token_ids``, the ids that the model's own tokenizer gives, without start or end marks.
 
     A null text gives null and an empty one no ids. Repeated rows stay repeated, and other columns are passed on,
     except one named ``token_ids``. ``block_bytes`` bounds a task's memory and does not change the result. See
     ``pieces.MAX_WORD_BYTES`` for very long runs without a break.
+
+    With ``decoded``, the rows also get a new ``text``: what :func:`decode` makes of the ids, in the same pass.
     """
+    # The flag for a null text takes the one name that no other column can have.
     row = F.struct(F.col("text").isNull().alias("token_ids"), *other_columns(docs, "text", "token_ids"))
     rows = docs.select(row.alias("row"), "text")
     row_type = rows.schema["row"].dataType
@@ -50,15 +55,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     lexicons = _segment_blocks(blocks, vocabulary).repartition(buckets, "block").groupBy("block")
     lexicons = lexicons.agg(F.collect_list("entry").alias("lexicon"))
-    packing = id_type(vocabulary)
+    result = as_struct("ids array<int>, text string").add("row", row_type)
     encoded = (
         blocks.join(lexicons.hint("merge"), "block", "left")
         .select("chunks", "lexicon")
-        .mapInArrow(lambda batches: _unpack(batches, packing), as_struct("ids array<int>").add("row", row_type))
+        .mapInArrow(lambda batches: _unpack(batches, vocabulary, decoded), result)
+    )
+    has_text = ~F.col("row.token_ids")
+    return encoded.select(
+        *[F.col("row")[name].alias(name) for name in row_type.names[1:]],
+        F.when(has_text, F.col("ids")).alias("token_ids"),
+        *[F.when(has_text, F.col("text")).alias("text")] * decoded,
     )
-    ids = F.when(~F.col("row.token_ids"), F.col("ids"))
-    encoded = encoded.select(F.col("row").withField("token_ids", ids).alias("row")).select("row.*")
-    return encoded.select(*other_columns(encoded, "token_ids"), "token_ids")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -67,14 +75,22 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null gives null. Start and end marks give nothing, an id outside the vocabulary reads like the unknown piece,
     and byte pieces that spell no character become U+FFFD.
     """
-    encoded = [base64.b64encode(surface).decode() for surface in vocabulary.surfaces]
-    surfaces = constant(encoded, "array<binary>").cast("array<string>")
-    unknown = vocabulary.surfaces[vocabulary.unknown_id].decode()
-    pieces = let(surfaces, lambda known: F.transform(token_ids, lambda number: F.get(known, number)))
-    text = F.make_valid_utf8(F.array_join(pieces, "", unknown))
-    if not vocabulary.adds_space:
-        return text
-    return let(text, lambda whole: F.substr(whole, whole.startswith(" ").cast("int") + 1))
+
+    @F.arrow_udf("string")
+    def texts(ids: pa.Array) -> pa.Array:
+        return _decode(ids, vocabulary)
+
+    return texts(token_ids)
+
+
+def _decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    numbers = ids.flatten().fill_null(-1).to_numpy()
+    numbers = np.where((numbers >= 0) & (numbers < len(vocabulary.surfaces)), numbers, vocabulary.unknown_id)
+    data, bounds = to_bytes(pa.array(vocabulary.surfaces).take(numbers))
+    bounds = bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
+    added = " " if vocabulary.adds_space else ""
+    texts = [data[start:end].tobytes().decode(errors="replace").removeprefix(added) for start, end in pairwise(bounds)]
+    return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
 def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -144,7 +160,8 @@ def _block(number: int, parts: list[tuple[pa.Array, np.ndarray, pa.DictionaryArr
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], packing: np.dtype) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, decoded: bool) -> Iterator[pa.RecordBatch]:
+    packing = id_type(vocabulary)
     for batch in batches:
         for chunks, lexicon in zip(*batch.columns):
             entries = lexicon.values if lexicon.is_valid else pa.array([], pa.binary())
@@ -156,7 +173,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], packing: np.dtype) -> Iterator[pa
                 slots = np.frombuffer(byte_planes, np.uint8).reshape(4, -1).T.ravel().view("<u4")
                 data, bounds = to_bytes(ids_of_slot.take(slots))
                 ids = to_lists(data.view(packing).astype(np.int32), bounds[offsets] // packing.itemsize)
-                yield pa.record_batch({"ids": ids, "row": chunk["rows"].values})
+                texts = _decode(ids, vocabulary) if decoded else pa.nulls(len(ids), pa.string())
+                yield pa.record_batch({"ids": ids, "text": texts, "row": chunk["rows"].values})
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -1,4 +1,9 @@
-"""Segmenting words into SentencePiece ids with joins and a fold, all inside Spark SQL."""
+"""Segmenting words into SentencePiece ids with joins and a fold, all inside Spark SQL.
+
+Spark interprets a fold step by step, so all that can be is prepared on the edges, in generated code. A path is one
+array: its score, followed by a negative *token* number for each piece, which holds the piece's end and id. The
+greater of two such arrays is the better path, and no back pointers are needed.
+"""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -7,10 +12,15 @@ from pyspark.sql import functions as F
 from cartsignal.llm.pieces import MERGE_BASE, Vocabulary
 from cartsignal.sources.frames import constant, small_frame
 
+_ID_BITS = 24
+
+# Tokens lie below this number, and so below every merge and every sum of scores. A double holds them exactly.
+_TOKEN = -(1 << 52)
+
 
 def id_type(vocabulary: Vocabulary) -> np.dtype:
     """How ids are packed into the binary ``ids`` of a word."""
-    return np.dtype("<u2" if len(vocabulary.surfaces) <= 1 << 16 else "<u4")
+    return np.dtype(">u2" if len(vocabulary.surfaces) <= 1 << 16 else ">u4")
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary, keys: list[str], payload: str) -> DataFrame:
@@ -19,64 +29,64 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, keys: list[str], pay
     ``keys`` identify a row and include ``word``. If the rows are partitioned by them, nothing is shuffled.
     ``payload`` is a column to carry along, which travels on the word's first edge only.
     """
+    rows = [{"piece": piece, "id": vocabulary.ids[piece], "score": score} for piece, score in vocabulary.scores.items()]
     score_type = "array<long>" if vocabulary.is_bpe else "double"
-    rows = [
-        {"piece": piece, "score": score, "ids": _packed(vocabulary, vocabulary.ids[piece])}
-        for piece, score in vocabulary.scores.items()
-    ]
     # The piece table is as large as the model file, whatever the size of the corpus.
-    pieces = F.broadcast(small_frame(words.sparkSession, rows, f"piece string, score {score_type}, ids binary"))
+    pieces = F.broadcast(small_frame(words.sparkSession, rows, f"piece string, id long, score {score_type}"))
 
-    start, end, size = F.col("start"), F.col("end"), F.length("word")
-    longest = max(map(len, vocabulary.scores))
+    start, end, longest = F.col("start"), F.col("end"), max(map(len, vocabulary.scores))
     edges = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(size, start + longest))))
-        .withColumns({"piece": F.substring("word", start + 1, end - start), payload: F.when(end == 1, F.col(payload))})
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(pieces, "piece", "left")
-        .where(F.col("ids").isNotNull() | (end == start + 1))
+        .where(F.col("id").isNotNull() | (end == start + 1))
+        .withColumns({"terms": _terms(vocabulary, longest), payload: F.when(end == 1, F.col(payload))})
     )
     lattices = edges.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"),
+        F.sort_array(F.collect_list(F.struct("end", "start", "terms"))).alias("edges"),
         F.first(payload, ignorenulls=True).alias(payload),
     )
-    return lattices.select(*keys, payload, _viterbi(vocabulary, score_type).alias("ids"))
+    tokens = F.filter(_viterbi(vocabulary), lambda term: term <= _TOKEN)
+    digits = F.transform(tokens, lambda token: _hex_ids(_TOKEN - token.cast("long"), vocabulary))
+    return lattices.select(*keys, payload, F.unhex(F.array_join(digits, "")).alias("ids"))
+
 
+def _terms(vocabulary: Vocabulary, longest: int) -> Column:
+    """What an edge adds to a path: its merges moved to its place in the word, or its score, and its token."""
+    token = _TOKEN - F.shiftleft(F.col("end").cast("long"), _ID_BITS) - F.coalesce("id", F.lit(vocabulary.unknown_id))
+    if not vocabulary.is_bpe:
+        return F.array(F.coalesce("score", F.lit(vocabulary.unknown_score)), token)
+    merges = [F.get("score", step) - F.col("start") * MERGE_BASE for step in range(longest - 1)]
+    return F.slice(F.array(token, *merges), 1, F.col("end") - F.col("start"))
 
-def _viterbi(vocabulary: Vocabulary, score_type: str) -> Column:
-    """Fold the edges, ordered by their ends, into the best path to each position, and take the last path's ids."""
-    unknown_score = F.lit(vocabulary.unknown_score).cast(score_type)
 
-    def extended(score: Column, edge: Column) -> Column:
-        own = F.coalesce(edge.score, unknown_score)
-        if not vocabulary.is_bpe:
-            return score + own
-        merges = F.transform(own, lambda merge: merge - edge.start * MERGE_BASE)
-        return F.when(F.size(own) > 0, F.sort_array(F.concat(score, merges), asc=False)).otherwise(score)
+def _viterbi(vocabulary: Vocabulary) -> Column:
+    """Fold the edges, ordered by their ends, into the best path to each position, and take the last."""
+
+    def extended(path: Column, edge: Column) -> Column:
+        if vocabulary.is_bpe:
+            # Interpreted, flatten is much faster than concat.
+            return F.sort_array(F.flatten(F.array(path, edge.terms)), asc=False)
+        score = F.array(path[0] + edge.terms[0], edge.end - edge.start)
+        return F.concat(score, F.slice(path, 3, F.size(path)), F.array(edge.terms[1]))
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge.start]
-        ids = F.coalesce(edge.ids, _fallback(vocabulary, F.substring("word", edge.end, 1)))
-        path = F.struct(
-            extended(before.score, edge).alias("score"),
-            (edge.end - edge.start).alias("last_length"),
-            F.concat(before.ids, ids).alias("ids"),
-        )
-        return F.concat(F.slice(best, 1, edge.end), F.array(F.greatest(F.get(best, edge.end), path)))
-
-    empty = F.struct(F.lit([] if vocabulary.is_bpe else 0.0), F.lit(0), F.lit(b""))
-    paths = F.array(empty).cast(f"array<struct<score: {score_type}, last_length: int, ids: binary>>")
-    return F.aggregate("edges", paths, relax, lambda best: F.element_at(best, -1).ids)
-
-
-def _fallback(vocabulary: Vocabulary, character: Column) -> Column:
-    """The packed ids of a character that is no piece."""
-    if not vocabulary.byte_ids:
-        return F.lit(_packed(vocabulary, vocabulary.unknown_id))
-    of_byte = constant([_packed(vocabulary, number).hex() for number in vocabulary.byte_ids], "array<string>")
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.unhex(F.array_join(F.transform(digits, lambda byte: of_byte[F.conv(byte, 16, 10).cast("int")]), ""))
+        winner = F.greatest(F.get(best, edge.end), extended(best[edge.start], edge))
+        return F.array_append(F.slice(best, 1, edge.end), winner)
 
+    empty_path = F.lit([]).cast("array<long>") if vocabulary.is_bpe else F.lit([0.0, 0.0])
+    return F.element_at(F.aggregate("edges", F.array(empty_path), relax), -1)
 
-def _packed(vocabulary: Vocabulary, number: int) -> bytes:
-    return np.array(number, id_type(vocabulary)).tobytes()
+
+def _hex_ids(end_and_id: Column, vocabulary: Vocabulary) -> Column:
+    """The id of a token in hexadecimal digits, or the ids of its bytes if it is an unknown character."""
+    digits, number = 2 * id_type(vocabulary).itemsize, end_and_id.bitwiseAND((1 << _ID_BITS) - 1)
+    own = F.lpad(F.hex(number), digits, "0")
+    if not vocabulary.byte_ids:
+        return own
+    of_byte = constant([f"{byte_id:0{digits}x}" for byte_id in vocabulary.byte_ids], "array<string>")
+    character = F.substring("word", F.shiftright(end_and_id, _ID_BITS).cast("int"), 1)
+    in_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+    spelled = F.array_join(F.transform(in_bytes, lambda byte: of_byte[F.conv(byte, 16, 10).cast("int")]), "")
+    return F.when(number == vocabulary.unknown_id, spelled).otherwise(own)

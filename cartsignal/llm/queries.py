@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.llm.decontamination import flag_contamination
-from cartsignal.llm.encoding import decode, encode
+from cartsignal.llm.encoding import encode
 from cartsignal.llm.jaccard import link_similar
 from cartsignal.llm.language import fit_languages, identify_languages
 from cartsignal.llm.licenses import scan_licenses
@@ -45,14 +45,13 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 
 def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, the ``decoded_sha256`` and whether the ``round_trip`` held."""
-    vocabulary = load_vocabulary(model_path)
-    encoded = encode(docs.select("doc_id", "text", F.sha2("text", 256).alias("text_sha256")), vocabulary)
-    return encoded.withColumn("decoded_sha256", F.sha2(decode("token_ids", vocabulary), 256)).select(
+    digested = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return encode(digested, load_vocabulary(model_path), decoded=True).select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "token_ids",
-        "decoded_sha256",
-        F.equal_null("decoded_sha256", "text_sha256").alias("round_trip"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
     )
 
 
