@@ -79,7 +79,7 @@ def test_gibberish_and_boilerplate_leave_the_band_and_odd_rows_are_counted_exact
     chance = random.Random(2)
     clean = [prose(chance, SYLLABLES, 200) for _ in range(40)] + [prose(chance, SYLLABLES, 30_000)]
     gibberish = " ".join("".join(chance.choices("qwxzjkvy#$0123456789", k=7)) for _ in range(50))
-    boilerplate = " ".join("=" * (40 + number) for number in range(30))
+    boilerplate = " ".join(chance.choices(["Home", "Menu", "Login"], k=100))
     repetitive = ["a b c d e f g h\n \n" * 3 + "a b c d e f g h \n", "z " * 8, "z " * 9]
     texts = [*clean, clean[0], gibberish, boilerplate, *repetitive, *ODD_TEXTS]
     rows = [(number, text, "aa", "stale") for number, text in enumerate(texts)] + [(None, clean[1], None, None)] * 2
