@@ -3,8 +3,10 @@
 All of them take rows with a ``score`` and a 0/1 ``label``, and report per group of ``by``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +66,26 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`roc_auc` from the class counts of each distinct score.
 
-    The scores are cut into ranges of equal size. Pairs are counted inside each range first and between
-    ranges afterwards, so no task sorts all scores of a group.
+    The scores are shuffled once, into sorted ranges of equal size. Pairs are counted inside each batch of a range
+    first and between batches afterwards, so no task sorts all scores of a group. A window would shuffle them again.
     """
-    ranged = _with_tied_pairs(counts).repartitionByRange(*by, "score").withColumn("_range", F.spark_partition_id())
-    return _with_auc(_pool_in_order(_pool_in_order(ranged, [*by, "_range"], "score"), by, "_range"))
+    sums = ["n_positive", "n_negative", "_ordered_pairs"]
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positives, negatives, tied = (batch[name].to_numpy().astype(float) for name in sums)
+            below = np.cumsum(negatives) - negatives
+            rows = pa.table(batch).drop_columns(sums[2]).append_column(sums[2], [tied + positives * below])
+            groups = rows.append_column("_below", [below]).group_by(list(by), use_threads=False)
+            pooled = groups.aggregate([("_place", "min"), *((name, "sum") for name in sums), ("_below", "min")])
+            yield from pooled.rename_columns([*by, "_place", *sums, "_below"]).to_batches()
+
+    in_order = _with_tied_pairs(counts).repartitionByRange(*by, "score").sortWithinPartitions(*by, "score")
+    in_order = in_order.select(*by, F.monotonically_increasing_id().alias("_place"), *sums)
+    blocks = in_order.mapInArrow(pool, in_order.withColumn("_below", F.lit(0.0)).schema.toNullable())
+    # The negatives that a batch holds before a group's first row belong to other groups.
+    blocks = blocks.withColumn("_ordered_pairs", F.col("_ordered_pairs") - F.col("n_positive") * F.col("_below"))
+    return _with_auc(_pool_in_order(blocks, by, "_place"))
 
 
 def binned_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

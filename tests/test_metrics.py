@@ -4,7 +4,7 @@ import random
 import pytest
 
 from cartsignal.operators import metrics
-from tests.support import assert_same_rows, auc_by_hand, frame, tuples
+from tests.support import assert_same_rows, auc_by_hand, frame, physical_plan, tuples
 
 SCORED = "score double, label int"
 
@@ -39,6 +39,11 @@ def test_auc_across_many_ranges_equals_the_count_of_pairs(spark, as_if_large):
     )
 
 
+def test_distinct_scores_are_shuffled_once_after_they_are_counted(spark):
+    plan = physical_plan(metrics.roc_auc(frame(spark, f"name string, {SCORED}", [("a", 0.5, 1)] * 9), ["name"]))
+    assert (plan.count("Exchange"), plan.count("Exchange rangepartitioning")) == (3, 1)
+
+
 def test_pair_counts_beyond_the_range_of_a_bigint_do_not_overflow(spark):
     counts = frame(
         spark, "score double, n_positive bigint, n_negative bigint", [(0.1, 0, 10**12), (0.9, 10**12, 10**12)]
