@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.llm.batches import Words, group_sums, members, mix, offsets_of, to_lists
 from cartsignal.llm.components import smallest_reachable
-from cartsignal.llm.frames import one_row_per_id, stage, with_measures
+from cartsignal.llm.frames import broadcast_if_small, one_row_per_id, stage, with_measures
 from cartsignal.operators.salting import join_totals, totals_by, with_totals
 
 _CELL_SHINGLES = 1 << 18
@@ -69,7 +69,8 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each component of :func:`link_similar`, with all its columns."""
     docs = one_row_per_id(docs)
     later = _link(docs, shingle_words, threshold, cell_sets).where("component_id != doc_id").select("doc_id")
-    return docs.join(stage(later, "near-duplicates"), "doc_id", "left_anti")
+    later = stage(later, "near-duplicates")
+    return docs.join(broadcast_if_small(later, later.count()), "doc_id", "left_anti")
 
 
 def _link(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int) -> DataFrame:
@@ -77,13 +78,14 @@ def _link(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int)
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words must be positive")
     similarity = _Similarity(shingle_words, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "size long, fingerprint binary, slack long, sample long, indexed array<long>"
+    schema = "size long, fingerprint binary, slack long, sample long, fewest_shared long, indexed array<long>"
     described = with_measures(texts, lambda: lambda chunk: _describe(chunk, similarity), schema)
     described = stage(described.drop("text"), "shingle-sets")
 
     copies = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
     distinct = stage(totals_by(described, "fingerprint", "doc_id", *copies), "distinct-sets")
-    sets = described.withColumnRenamed("doc_id", "set_id").join(distinct.select("set_id", "copies"), "set_id")
+    firsts = broadcast_if_small(distinct.select("set_id", "copies"), distinct.count())
+    sets = described.withColumnRenamed("doc_id", "set_id").join(firsts, "set_id")
     prefixes = _assign_cells(_choose_prefixes(sets), cell_sets)
     links = _verify(texts, prefixes, _candidate_cells(prefixes, similarity), similarity)
 
@@ -112,15 +114,21 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return hashes[is_new], offsets_of(group_sums(is_new, bounds))
 
 
+def _spare(size: np.ndarray) -> np.ndarray:
+    """How many hashes beyond its slack a set offers, so that its prefix has rare ones to choose from."""
+    return size // 10 + 8
+
+
 def _describe(texts: pa.Array, similarity: _Similarity) -> dict:
     """Each set's size, its fingerprint, and the smallest of its hashes, which are all that is indexed.
 
     Partners agree on their ``spare`` smallest common hashes. These lie in the index of the larger set and in the
     first ``sample`` hashes of the smaller one, so at most ``slack`` of that sample are missing from that index.
+    A set that has a partner therefore shares at least ``fewest_shared`` of its indexed hashes.
     """
     hashes, offsets = _shingle_sets(texts, similarity.shingle_words)
     size = np.diff(offsets)
-    spare = size // 10 + 8
+    spare, fewest_common = _spare(size), size - similarity.slack(size)
     indexed = np.minimum(similarity.slack(size) + spare, size)
     owner, rank = members(indexed)
     unsigned = hashes.view(np.uint64)
@@ -130,17 +138,21 @@ def _describe(texts: pa.Array, similarity: _Similarity) -> dict:
         "fingerprint": [row.tobytes() for row in fingerprints],
         "slack": similarity.slack_upwards(size),
         "sample": np.minimum(similarity.slack_upwards(size) + spare, size),
+        "fewest_shared": np.minimum(_spare(fewest_common), fewest_common),
         "indexed": to_lists(hashes[offsets[owner] + rank], offsets_of(indexed)),
     }
 
 
 def _choose_prefixes(sets: DataFrame) -> DataFrame:
-    """For each set that shares an indexed shingle: those ``shared``, its ``prefix`` and the matches ``needed``."""
+    """For each set that could have a partner: its ``shared`` shingles, its ``prefix`` and the matches ``needed``."""
     postings = sets.select("set_id", "sample", F.posexplode("indexed").alias("rank", "shingle"))
     postings = postings.select("set_id", "shingle", (F.col("rank") < F.col("sample")).alias("sampled"))
     lists = totals_by(postings, "shingle", "set_id", F.count("*").alias("holders"), F.min("set_id").alias("first"))
     shared = join_totals(postings, stage(lists.where("holders > 1"), "shared-shingles"), "shingle", "set_id")
-    per_set = shared.groupBy("set_id").agg(
+    shared = stage(shared, "shared-postings")
+    hopeful = shared.groupBy("set_id").count().join(sets.drop("indexed", "fingerprint"), "set_id")
+    hopeful = hopeful.where("count >= fewest_shared")
+    per_set = shared.join(hopeful, "set_id").groupBy("set_id", "size", "slack", "sample", "copies").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle", "sampled", "first"))).alias("shared"),
         F.mode("first", deterministic=True).alias("leader"),
     )
@@ -150,8 +162,7 @@ def _choose_prefixes(sets: DataFrame) -> DataFrame:
     slack_left = F.col("slack") - (F.col("sample") - F.size("rarest_first"))
     resembles_leader = 3 * F.size(F.filter("shared", lambda entry: entry.first == F.col("leader"))) >= F.col("sample")
     chosen = (
-        per_set.join(sets.drop("indexed"), "set_id")
-        .withColumn("rarest_first", rarest_first)
+        per_set.withColumn("rarest_first", rarest_first)
         .withColumn("slack", slack_left)
         .withColumn("length", F.when(F.col("slack") >= 0, _cheapest_length()).otherwise(0))
         .select(
@@ -231,7 +242,10 @@ def _verify(texts: DataFrame, prefixes: DataFrame, pairs: DataFrame, similarity:
     def shingles(chunk: pa.Array) -> dict:
         return {"shingles": to_lists(*_shingle_sets(chunk, similarity.shingle_words))}
 
-    sets = wanted.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
+    # Few texts are wanted. If their prefixes are within the bound, no text is shuffled.
+    wanted = stage(wanted, "sets-to-verify")
+    wanted = broadcast_if_small(wanted, wanted.agg(F.sum(F.size("prefix") + 1)).first()[0] or 0)
+    sets = texts.withColumnRenamed("doc_id", "set_id").join(wanted, "set_id")
     sets = with_measures(sets, lambda: shingles, "shingles array<long>")
     content = F.collect_list(F.struct("set_id", "copies", "needed", "prefix", "shingles")).alias("sets")
     cells = stage(sets.groupBy("cell").agg(content), "cell-contents")
