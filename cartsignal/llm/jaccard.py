@@ -4,15 +4,15 @@ If a set may lack at most ``slack`` shingles of a partner, any ``slack + k`` of
 partner's. Each set takes its rarest shingles as its prefix, and chooses the ``k`` at which reading more posting
 lists stops paying for itself in candidates saved. Only pairs with ``k`` matches are verified.
 
-Copies never make pairs of rows. Equal sets are joined once. Sets that resemble each other share a *cell* of bounded
-size, Spark pairs cells, and a task settles a pair of cells with matrix products. It reports only how many links
-each set has and what they connect.
+Copies never make pairs of rows. Equal sets are joined once. Sets that resemble each other are first tried against
+one central set, and those linked to it form a *core*, within which no further link could change a component. The
+rest of the join runs on *cells* of bounded size: Spark pairs cells, and a task settles a pair with matrix products.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,18 +49,22 @@ class _Similarity:
         return size * (self.denominator - self.numerator) // (self.denominator + self.numerator)
 
 
-def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, cell_sets: int = 512) -> DataFrame:
+def link_similar(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False, cell_sets: int = 512
+) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Returns per document ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that its links reach, and
-    ``n_links``, the number of other documents that it is linked to. Other columns are ignored. ``cell_sets`` sizes
-    the units of work and does not change the result.
+    Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
+    ``count_links`` adds ``n_links``, the number of other documents that it is linked to. Links within cores then
+    have to be found too, which takes work in the square of their sizes. ``cell_sets`` sizes the units of work and
+    does not change the result. Other columns are ignored.
 
     Words are split at ASCII white space with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text
     shorter than a shingle is one shingle. A null text or one without words has none and is linked to nothing. Rows
     without a ``doc_id`` are left out, and rows that share one are a single document, with the greatest text.
     """
-    return _link(one_row_per_id(docs), shingle_words, threshold, cell_sets)
+    linked = _link(one_row_per_id(docs), shingle_words, threshold, count_links, cell_sets)
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -68,12 +72,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component of :func:`link_similar`, with all its columns."""
     docs = one_row_per_id(docs)
-    later = _link(docs, shingle_words, threshold, cell_sets).where("component_id != doc_id").select("doc_id")
+    later = _link(docs, shingle_words, threshold, False, cell_sets).where("component_id != doc_id").select("doc_id")
     later = stage(later, "near-duplicates")
     return docs.join(broadcast_if_small(later, later.count()), "doc_id", "left_anti")
 
 
-def _link(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int) -> DataFrame:
+def _link(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool, cell_sets: int) -> DataFrame:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words must be positive")
     similarity = _Similarity(shingle_words, *Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
@@ -86,11 +90,14 @@ def _link(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int)
     distinct = stage(totals_by(described, "fingerprint", "doc_id", *copies), "distinct-sets")
     firsts = broadcast_if_small(distinct.select("set_id", "copies"), distinct.count())
     sets = described.withColumnRenamed("doc_id", "set_id").join(firsts, "set_id")
-    prefixes = _assign_cells(_choose_prefixes(sets), cell_sets)
+    prefixes = _choose_prefixes(sets)
+    cores = prefixes.select("set_id").limit(0) if count_links else _core_members(texts, prefixes, similarity)
+    prefixes = _assign_cells(prefixes, cores, cell_sets)
     links = _verify(texts, prefixes, _candidate_cells(prefixes, similarity), similarity)
 
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    roots = smallest_reachable(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
+    edges = links.select("set_id", "root").union(prefixes.where("in_core").select("set_id", "smallest_id"))
+    roots = smallest_reachable(edges).withColumnRenamed("node", "set_id")
     outcomes = distinct.join(degrees, "set_id", "left").join(roots, "set_id", "left")
     has_words = F.col("size") > 0
     return join_totals(described.select("doc_id", "size", "fingerprint"), outcomes, "fingerprint", "doc_id").select(
@@ -160,10 +167,11 @@ def _choose_prefixes(sets: DataFrame) -> DataFrame:
     # Shingles that nobody shares lead the prefix at no cost, and each of them uses up one unit of slack.
     rarest_first = F.filter("shared", lambda entry: entry.sampled)
     slack_left = F.col("slack") - (F.col("sample") - F.size("rarest_first"))
-    resembles_leader = 3 * F.size(F.filter("shared", lambda entry: entry.first == F.col("leader"))) >= F.col("sample")
+    # A set follows the first holder of most of its shared shingles, if these are a third of its sample.
+    resemblance = F.size(F.filter("shared", lambda entry: entry.first == F.col("leader"))) / F.col("sample")
     chosen = (
         per_set.withColumn("rarest_first", rarest_first)
-        .withColumn("slack", slack_left)
+        .withColumns({"slack": slack_left, "resemblance": resemblance})
         .withColumn("length", F.when(F.col("slack") >= 0, _cheapest_length()).otherwise(0))
         .select(
             "set_id",
@@ -172,7 +180,8 @@ def _choose_prefixes(sets: DataFrame) -> DataFrame:
             "shared",
             F.slice("rarest_first", 1, F.col("length")).alias("prefix"),
             F.greatest(F.col("length") - F.col("slack"), F.lit(1)).alias("needed"),
-            F.when(resembles_leader, F.col("leader")).otherwise(F.col("set_id")).alias("leader"),
+            "resemblance",
+            F.when(3 * F.col("resemblance") >= 1, F.col("leader")).otherwise(F.col("set_id")).alias("leader"),
         )
     )
     return stage(chosen, "prefixes")
@@ -196,38 +205,97 @@ def _cheapest_length() -> Column:
     return F.aggregate("rarest_first", start, lengthen, lambda state: state.best.length)
 
 
-def _assign_cells(prefixes: DataFrame, cell_sets: int) -> DataFrame:
-    """Deal the followers of each leader into cells of bounded size. Any assignment gives the same links."""
-    totals = F.count("*").alias("followers"), F.sum("size").alias("shingles")
-    cells = F.ceil(F.greatest(F.col("followers") / cell_sets, F.col("shingles") / _CELL_SHINGLES))
-    dealt = with_totals(prefixes, "leader", "set_id", *totals).withColumns(
-        {"cell": F.xxhash64("leader", F.pmod(F.hash("set_id"), cells)), "alone": F.col("followers") == 1}
+def _with_shingles(sets: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Add all ``shingles`` to some sets. If they are few enough, no other text is shuffled."""
+
+    def shingles(chunk: pa.Array) -> dict:
+        return {"shingles": to_lists(*_shingle_sets(chunk, similarity.shingle_words))}
+
+    sets = stage(sets, "sets-to-verify")
+    ids = broadcast_if_small(sets.select("set_id"), sets.count())
+    with_text = texts.withColumnRenamed("doc_id", "set_id").join(ids, "set_id", "left_semi").join(sets, "set_id")
+    return with_measures(with_text, lambda: shingles, "shingles array<long>").drop("text")
+
+
+def _core_members(texts: DataFrame, prefixes: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Of the followers of each leader, the most typical one and those that are linked to it."""
+
+    @F.arrow_udf("boolean")
+    def are_linked(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array([_is_link(one, other, similarity) for one, other in zip(sets, centres)], pa.bool_())
+
+    totals = F.count("*").alias("followers"), F.max(F.struct("resemblance", "set_id")).set_id.alias("centre")
+    followers = with_totals(prefixes, "leader", "set_id", *totals).where("followers > 1")
+    followers = followers.select("set_id", "centre", "needed", F.col("prefix.shingle").alias("prefix"))
+    sets = _with_shingles(followers, texts, similarity)
+    sets = stage(sets.select("set_id", "centre", F.struct("needed", "prefix", "shingles").alias("own")), "families")
+    of_centre = F.first(F.when(F.col("set_id") == F.col("centre"), F.col("own")), ignorenulls=True)
+    paired = with_totals(sets, "centre", "set_id", of_centre.alias("of_centre"))
+    return stage(paired.select("set_id", are_linked("own", "of_centre").alias("linked")), "cores").where("linked")
+
+
+def _is_link(one: pa.StructScalar, other: pa.StructScalar, similarity: _Similarity) -> bool:
+    """Whether the prefix of the smaller set has the matches that it needs, and the whole sets bear that out."""
+    searcher, indexed = sorted([one, other], key=lambda side: len(side["shingles"]))
+    smaller, larger = searcher["shingles"].values, indexed["shingles"].values
+    if pc.is_in(larger, searcher["prefix"].values).true_count < searcher["needed"].as_py():
+        return smaller.equals(larger)
+    common = pc.is_in(larger, smaller).true_count
+    return similarity.reached(common, len(smaller) + len(larger) - common)
+
+
+def _assign_cells(prefixes: DataFrame, cores: DataFrame, cell_sets: int) -> DataFrame:
+    """Deal each core, and the other followers of each leader, into cells. Any dealing gives the same result.
+
+    Candidates are sought between *units*: a whole core with its ``parts`` cells, or any other cell. A unit is
+    ``settled`` if no link within it is left to find. The more shingles a cell holds, the higher its number.
+    """
+    marked = prefixes.join(cores.select("set_id", F.lit(True).alias("in_core")), "set_id", "left")
+    marked = marked.fillna({"in_core": False})
+    totals = F.count("*").alias("sets"), F.sum("size").alias("shingles"), F.min("set_id").alias("smallest_id")
+    cells = F.ceil(F.greatest(F.col("sets") / cell_sets, F.col("shingles") / _CELL_SHINGLES))
+    in_core, part = F.col("in_core"), F.pmod(F.hash("set_id"), cells)
+    magnitude = F.shiftleft(F.ceil(F.log2(F.col("shingles") / cells)), 56)
+    unit = magnitude + F.shiftrightunsigned(F.xxhash64("leader", F.when(~in_core, part)), 8)
+    dealt = with_totals(marked, ["leader", "in_core"], "set_id", *totals).withColumns(
+        {
+            "unit": unit,
+            "cell": unit + F.when(in_core, part).otherwise(0),
+            "parts": F.when(in_core, cells).otherwise(1),
+            "settled": in_core | (F.col("sets") == 1),
+        }
     )
-    return stage(dealt.drop("leader", "followers", "shingles"), "cells")
+    return stage(dealt.drop("leader", "resemblance", "sets", "shingles"), "cells")
 
 
 def _candidate_cells(prefixes: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Pairs of a ``cell`` and an ``other`` whose index has as many of its prefix shingles as one of its sets needs."""
+    """Pairs of a ``cell`` and a smaller ``other``, where the prefixes of one have the matches needed in the other."""
 
-    def per_cell(entries: str, *more: Column) -> DataFrame:
-        rows = prefixes.select("cell", "alone", "size", "needed", F.inline(entries))
-        return rows.groupBy("cell", "alone", "shingle", "holders").agg(
+    def per_unit(entries: str, *more: Column) -> DataFrame:
+        rows = prefixes.select("unit", "parts", "settled", "size", "needed", F.inline(entries))
+        return rows.groupBy("unit", "parts", "settled", "shingle", "holders").agg(
             F.min("size").alias("smallest"), F.max("size").alias("largest"), *more
         )
 
+    def cells_of(side: str) -> Column:
+        return F.explode(F.sequence(f"{side}.unit", F.col(f"{side}.unit") + F.col(f"{side}.parts") - 1))
+
     # A long posting list is dealt over several tasks, and a probe visits each of them.
     tasks = F.ceil(F.col("holders") / _POSTINGS_PER_TASK)
-    probes = per_cell("prefix", F.min("needed").alias("needed"))
+    probes = per_unit("prefix", F.min("needed").alias("needed"))
     probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), tasks - 1))).alias("probe")
-    index = per_cell("shared").withColumn("salt", F.pmod("cell", tasks)).alias("index")
+    index = per_unit("shared").withColumn("salt", F.pmod(F.xxhash64("unit"), tasks)).alias("index")
     return (
         probes.join(index, ["shingle", "salt"])
-        .where("probe.smallest <= index.largest AND NOT (probe.alone AND probe.cell = index.cell)")
+        .where("probe.smallest <= index.largest AND NOT (probe.settled AND probe.unit = index.unit)")
         .where(similarity.reached(F.col("probe.largest"), F.col("index.smallest")))
-        .groupBy("probe.cell", F.col("index.cell").alias("other"))
+        .groupBy("probe.unit", "probe.parts", "index.unit", "index.parts")
         .agg((F.count("*") >= F.min("needed")).alias("enough"))
         .where("enough")
-        .drop("enough")
+        .select(cells_of("probe").alias("cell"), "index.unit", "index.parts")
+        .select("cell", cells_of("index").alias("other"))
+        .select(F.greatest("cell", "other").alias("cell"), F.least("cell", "other").alias("other"))
+        .distinct()
     )
 
 
@@ -235,26 +303,23 @@ def _verify(texts: DataFrame, prefixes: DataFrame, pairs: DataFrame, similarity:
     """Per pair of cells and linked set: ``set_id``, a ``root`` that it reaches and its ``links`` to documents."""
     pairs = stage(pairs, "cell-pairs")
     in_use = pairs.select(F.explode(F.array("cell", "other")).alias("cell")).distinct()
-    wanted = prefixes.join(in_use, "cell").select(
-        "cell", "set_id", "copies", "needed", F.col("prefix.shingle").alias("prefix")
-    )
-
-    def shingles(chunk: pa.Array) -> dict:
-        return {"shingles": to_lists(*_shingle_sets(chunk, similarity.shingle_words))}
-
-    # Few texts are wanted. If their prefixes are within the bound, no text is shuffled.
-    wanted = stage(wanted, "sets-to-verify")
-    wanted = broadcast_if_small(wanted, wanted.agg(F.sum(F.size("prefix") + 1)).first()[0] or 0)
-    sets = texts.withColumnRenamed("doc_id", "set_id").join(wanted, "set_id")
-    sets = with_measures(sets, lambda: shingles, "shingles array<long>")
+    wanted = prefixes.join(in_use, "cell").withColumn("prefix", F.col("prefix.shingle"))
+    sets = _with_shingles(wanted.select("cell", "set_id", "copies", "needed", "prefix"), texts, similarity)
     content = F.collect_list(F.struct("set_id", "copies", "needed", "prefix", "shingles")).alias("sets")
     cells = stage(sets.groupBy("cell").agg(content), "cell-contents")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.concat_batches([_settle(a.values, b.values, similarity) for a, b in zip(*batch.columns)])
-
-    tiles = pairs.join(cells, "cell").join(cells.toDF("other", "other_sets"), "other").select("sets", "other_sets")
+            searches = [[(a, b), (b, a)] if b.is_valid else [(a, a)] for a, b in zip(*batch.columns)]
+            yield pa.concat_batches([_settle(a.values, b.values, similarity) for a, b in chain(*searches)])
+
+    # Only the smaller cell of a pair is copied through the shuffle. Paired with itself, a cell finds no other.
+    tiles = (
+        pairs.withColumn("other", F.when(F.col("other") == F.col("cell"), -1 - F.col("cell")).otherwise(F.col("other")))
+        .join(cells.toDF("other", "other_sets"), "other", "left")
+        .join(cells, "cell")
+        .select("sets", "other_sets")
+    )
     return stage(tiles.mapInArrow(settle, "set_id long, root long, links long"), "links")
 
 

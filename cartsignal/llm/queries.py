@@ -78,7 +78,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link is 90% of 3-word shingles in common."""
+    """Each document's group of near copies, where a link is 90% of 3-word shingles in common."""
     return link_similar(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
 
 

@@ -3,10 +3,9 @@
 import random
 import re
 
-import duckdb
 import pyarrow.parquet as pq
 
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
 LABELLED = "doc_id long, text string, lang string"
@@ -34,11 +33,3 @@ def prose(chance: random.Random, syllables: str, words: int) -> str:
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-
-def assert_matches_sql_on_documents(result, data_dir: str, statement: str) -> None:
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(tuples(result), expected.fetchall())

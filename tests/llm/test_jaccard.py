@@ -1,15 +1,16 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest import mock
 
 import pytest
 
-from cartsignal.llm import queries
+from cartsignal.llm import jaccard, queries
 from cartsignal.llm.components import smallest_reachable
 from cartsignal.llm.jaccard import drop_near_duplicates, link_similar
 from cartsignal.llm.queries_sql import COMPONENTS_OF_SIMILAR_DOCUMENTS
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_matches_sql_on_documents, corpus, random_words, words_of
-from tests.support import frame, tuples
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, random_words, words_of
+from tests.support import assert_matches_sql, frame, tuples
 
 
 def links_by_hand(texts, size, threshold):
@@ -46,11 +47,21 @@ def families(chance):
     return texts
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize(("size", "threshold", "cell_sets"), [(3, 0.9, 512), (5, 0.8, 4)])
-def test_every_link_of_a_comparison_of_all_pairs_is_found(spark, size, threshold, cell_sets):
+def test_every_link_of_a_comparison_of_all_pairs_is_found(spark, size, threshold, count_links, cell_sets):
     texts = families(random.Random(size))
-    linked = link_similar(corpus(spark, texts), size, threshold, cell_sets)
-    assert tuples(linked) == links_by_hand(texts, size, threshold)
+    linked = link_similar(corpus(spark, texts), size, threshold, count_links, cell_sets)
+    assert tuples(linked) == [row[: 3 + count_links] for row in links_by_hand(texts, size, threshold)]
+
+
+def test_close_copies_are_not_compared_with_each_other(spark):
+    original = random_words(random.Random(9), 200)
+    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(600)]
+    with mock.patch.object(jaccard, "_verify", wraps=jaccard._verify) as verify:
+        assert tuples(link_similar(corpus(spark, texts), cell_sets=8), "component_id") == [(0,)] * len(texts)
+    _, _, pairs_of_cells, _ = verify.call_args.args
+    assert pairs_of_cells.isEmpty()
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -68,6 +79,4 @@ def test_one_of_each_group_stays_among_repeated_ids_and_clashing_columns(spark):
 
 def test_the_query_matches_its_statement(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql_on_documents(
-        queries.similar_documents(spark, data_dir), data_dir, COMPONENTS_OF_SIMILAR_DOCUMENTS
-    )
+    assert_matches_sql(queries.similar_documents(spark, data_dir), data_dir, COMPONENTS_OF_SIMILAR_DOCUMENTS)

@@ -5,8 +5,8 @@ import pytest
 from cartsignal.llm import queries
 from cartsignal.llm.queries_sql import KEPT_WORDS_AFTER_REPEATS
 from cartsignal.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_matches_sql_on_documents, corpus, random_words, words_of
-from tests.support import dicts, frame, tuples
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, random_words, words_of
+from tests.support import assert_matches_sql, dicts, frame, tuples
 
 
 def removed_by_hand(texts, window):
@@ -65,4 +65,4 @@ def test_white_space_repeated_ids_and_clashing_columns(spark):
 
 def test_the_query_matches_its_statement(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql_on_documents(queries.deduplicated_passages(spark, data_dir), data_dir, KEPT_WORDS_AFTER_REPEATS)
+    assert_matches_sql(queries.deduplicated_passages(spark, data_dir), data_dir, KEPT_WORDS_AFTER_REPEATS)
