@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on any file system Spark can reach. None deletes."""
+"""The few file operations that DataFrames lack, on any file system Spark can reach."""
 
 import uuid
 
@@ -54,6 +54,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this very run has named and written."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

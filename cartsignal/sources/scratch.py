@@ -3,10 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartsignal.sources import files
+
+_INTERMEDIATE_FOLDERS: ContextVar[list[str]] = ContextVar("intermediate_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared folder named by ``spark.checkpoint.dir``."""
@@ -18,9 +24,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    _INTERMEDIATE_FOLDERS.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_tidy(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch tables that it materialized on the way."""
+    folders: list[str] = []
+    outer = _INTERMEDIATE_FOLDERS.set(folders)
+    try:
+        rows = compute()
+    finally:
+        _INTERMEDIATE_FOLDERS.reset(outer)
+    result = materialize(rows, purpose)
+    for folder in folders:
+        files.remove_own_folder(rows.sparkSession, folder)
+    return result
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

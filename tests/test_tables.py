@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from cartsignal import schemas
 from cartsignal.functions.times import instant
 from cartsignal.jobs.events import export_events, load_events
+from cartsignal.sources import files
 from cartsignal.sources.frames import between_times
-from cartsignal.sources.scratch import materialize, scratch_folder
+from cartsignal.sources.scratch import materialize, materialize_and_tidy, scratch_folder
 from cartsignal.sources.stores import OnlineTable, upsert
 from cartsignal.sources.tables import (
     AppendedTable,
@@ -143,3 +144,14 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").startswith(shared)
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3), "test").inputFiles())
+
+
+def test_tidying_removes_only_what_the_computation_itself_wrote(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    def compute():
+        steps.append(materialize(given.where("id > 0"), "step"))
+        return steps[0].where("id < 2")
+
+    assert tuples(materialize_and_tidy(compute, "result")) == [(1,)]
+    assert given.count() == 3 and not any(files.exists(spark, name) for name in steps[0].inputFiles())
