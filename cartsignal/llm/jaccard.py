@@ -24,6 +24,7 @@ from cartsignal.llm.batches import Words, group_sums, members, mix, offsets_of,
 from cartsignal.llm.components import smallest_reachable
 from cartsignal.llm.frames import broadcast_if_small, one_row_per_id, stage, with_measures
 from cartsignal.operators.salting import join_totals, totals_by, with_totals
+from cartsignal.sources.scratch import materialize_and_tidy
 
 _CELL_SHINGLES = 1 << 18
 _POSTINGS_PER_TASK = 2000
@@ -72,8 +73,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component of :func:`link_similar`, with all its columns."""
     docs = one_row_per_id(docs)
-    later = _link(docs, shingle_words, threshold, False, cell_sets).where("component_id != doc_id").select("doc_id")
-    later = stage(later, "near-duplicates")
+
+    def find_later() -> DataFrame:
+        return _link(docs, shingle_words, threshold, False, cell_sets).where("component_id != doc_id").select("doc_id")
+
+    later = materialize_and_tidy(find_later, "near-duplicates")
     return docs.join(broadcast_if_small(later, later.count()), "doc_id", "left_anti")
 
 
