@@ -43,31 +43,31 @@ def train_model(
     n_estimators: int = DEFAULT_SETTINGS.n_estimators,
     learning_rate: float = DEFAULT_SETTINGS.learning_rate,
     inputs: Sequence[str] | None = None,
-    key: str = "example_id",
+    key: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Fit and save a model, and return every labelled example with its role and the saved model's score.
 
-    A table with the ``key`` column is split by it, and by default has the shop's eight model inputs. Any other
-    table of features and ``target`` is split at random, has all its other columns as inputs by default, and gets
-    its rows back with their inputs in place of the key. Text inputs are unordered categories.
+    A table with a ``key``, by default ``example_id``, is split by it and has the shop's eight model inputs unless
+    told otherwise. Any other table of features and ``target`` is split at random, has all its other columns as
+    inputs, and gets its rows back with their inputs in place of the key. Text inputs are unordered categories.
     """
     rows = read_table(spark, examples)
-    has_key = key in rows.columns
+    keys = [key] if key else [name for name in rows.columns if name == "example_id"]
     if inputs is None:
-        inputs = schemas.MODEL_INPUTS if has_key else rows.drop("subset", "target").columns
+        inputs = schemas.MODEL_INPUTS if keys else rows.drop("subset", "target").columns
     if not inputs or _ADDED_COLUMNS & set(inputs):
         raise ValueError(f"a model needs inputs, and none may be named {', '.join(sorted(_ADDED_COLUMNS))}")
-    rows = labelled(require_columns(rows, [*inputs, "target"], examples))
+    rows = labelled(require_columns(rows, [*keys, *inputs, "target"], examples))
     if "subset" not in rows.columns:
         rows = rows.withColumn("subset", F.lit(TRAIN))
     rows = rows.where(F.col("subset").isin(TRAIN, TEST))
-    rows = with_validation_flag(rows, key) if has_key else with_random_validation_flag(rows)
+    rows = with_validation_flag(rows, *keys) if keys else with_random_validation_flag(rows)
     settings = BoostingSettings(n_estimators, learning_rate)
     fit = _fit_and_save(subset(rows, TRAIN), inputs, settings, Runs(spark, runs), run_id)
     role = F.when(F.col("subset") == TEST, TEST).when(F.col("is_validation"), "validation").otherwise("fit")
     return with_score(rows, fit.model).select(
-        *map(column_named, [key] if has_key else fit.inputs),
+        *map(column_named, keys or fit.inputs),
         role.alias("role"),
         "target",
         "score",

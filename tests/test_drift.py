@@ -97,6 +97,14 @@ def test_the_method_follows_the_size_of_the_baseline_and_the_number_of_values(sp
     assert (row.n_tested, row.drifted_features, row.dataset_drift) == (4, "a,b", True)
 
 
+def test_a_bounded_check_takes_its_start_but_not_its_end_and_reports_even_on_nothing(spark, work):
+    schema = "add_to_cart_count bigint, preferred_product_category string, logged_at timestamp"
+    log = deliver(f"{work}/log", schema, [(1, "toys", START)] * 3)
+    for bounds, n_rows, method in (({"since": START}, 3, "z"), ({"before": START}, 0, None)):
+        report = check_drift(spark, log, log, f"{work}/reports", START.date(), **bounds).report
+        assert tuples(report, "n_rows", "method", "dataset_drift") == [(n_rows, method, False)] * 2
+
+
 def test_the_drift_job_signals_drift_files_reports_by_date_and_raises_errors(spark, work):
     schema = "add_to_cart_count bigint, propensity double"
     baseline = deliver(f"{work}/baseline", schema, [(n % 3, 0.1) for n in range(60)])
