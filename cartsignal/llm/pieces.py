@@ -34,6 +34,9 @@ MERGE_BASE = 1 << 12
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# Where in some piece three bytes occur.
+_ANYWHERE, _AT_START, _AT_END = 1, 2, 4
+
 Score = float | list[int]
 
 
@@ -42,7 +45,8 @@ class Vocabulary:
     """A model's pieces, with plain spaces for its space marks.
 
     ``surfaces`` has the bytes that each id decodes to. ``byte_ids`` has the id of each byte, and is empty if the
-    model gives unknown characters ``unknown_id`` instead.
+    model gives unknown characters ``unknown_id`` instead. Unless the model ``rewrites`` texts, all that it does to
+    them is to put a space in front, if it ``adds_space``.
     """
 
     model: bytes
@@ -54,6 +58,7 @@ class Vocabulary:
     byte_ids: list[int]
     surfaces: list[bytes]
     adds_space: bool
+    rewrites: bool
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -63,6 +68,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     model, kinds = ModelProto.FromString(content), ModelProto.SentencePiece
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("only unigram and BPE models are supported")
+    if model.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError("models that put the space after a word are not supported")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
         raise ValueError("models with user-defined or unused pieces are not supported")
 
@@ -92,6 +99,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
         surfaces=surfaces,
         adds_space=model.normalizer_spec.add_dummy_prefix,
+        rewrites=bool(model.normalizer_spec.precompiled_charsmap) or model.normalizer_spec.remove_extra_whitespaces,
     )
 
 
@@ -123,12 +131,17 @@ class WordSplitter:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._processor = SentencePieceProcessor(model_proto=vocabulary.model)
-        # Indexed by two adjacent bytes. The bytes of one character always stay together.
-        self._may_cut = np.ones((256, 256), bool)
-        self._may_cut[:, 0x80:0xC0] = False
-        pieces = np.frombuffer(b"\xff".join(piece.encode() for piece in vocabulary.scores), np.uint8)
-        self._may_cut[pieces[:-1], pieces[1:]] = False
+        self._processor = SentencePieceProcessor(model_proto=vocabulary.model) if vocabulary.rewrites else None
+        self._lead = " " if vocabulary.adds_space else ""
+        places = np.zeros((256, 256, 256), np.uint8)
+        for piece in (tuple(piece.encode()) for piece in vocabulary.scores):
+            for triple in zip(piece, piece[1:], piece[2:]):
+                places[triple] |= _ANYWHERE
+            if len(piece) >= 2:
+                places[piece[:3]] |= _AT_START
+            if len(piece) >= 3:
+                places[piece[-3:]] |= _AT_END
+        self._places = places.ravel()
         # Without byte pieces, a run of unknown characters is a single token.
         unknown = f"[^{re.escape(''.join(set(''.join(vocabulary.scores))))}]"
         self._unknown_run = None if vocabulary.byte_ids else re.compile(f"({unknown}){unknown}+")
@@ -136,8 +149,13 @@ class WordSplitter:
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the offsets between the texts. A null text has none."""
         data, bounds = to_bytes(pa.array([self._normalise(text or "") for text in texts.to_pylist()], pa.string()))
+        padded = np.pad(data, 1).astype(np.int32)
+        places = self._places.take(padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:])
+        # A piece across a cut ends one byte after it, starts one byte before it, or holds both triples around it.
+        before, after = places[:-1], places[1:]
+        spanned = (before & _AT_END) | (after & _AT_START) | (before & after & _ANYWHERE)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = (spanned == 0) & (data[1:] & 0xC0 != 0x80)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         too_long = np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)
@@ -150,5 +168,6 @@ class WordSplitter:
         return words, np.searchsorted(cuts, bounds)
 
     def _normalise(self, text: str) -> str:
-        text = self._processor.normalize(text).replace(_SPACE_MARK, " ")
+        text = self._processor.normalize(text) if self._processor else text and self._lead + text
+        text = text.replace(_SPACE_MARK, " ")
         return self._unknown_run.sub(r"\1", text) if self._unknown_run else text

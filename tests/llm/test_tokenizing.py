@@ -23,6 +23,7 @@ def unigram_vocabulary(bpe, path, byte_fallback):
     """Some of the same pieces as a unigram model. Its scores are made up, and few, so that many paths tie."""
     model, chance = ModelProto.FromString(bpe.model), random.Random(3)
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, byte_fallback
+    model.normalizer_spec.remove_extra_whitespaces = not byte_fallback
     characters = set("▁abcdeghinorst" if byte_fallback else "".join(piece.piece for piece in model.pieces[:3000]))
     chosen = [
         piece
@@ -58,10 +59,10 @@ def test_ids_texts_and_counts_are_those_of_the_library(spark, bpe, tmp_path, kin
 
 
 def test_a_run_without_a_break_is_cut_but_loses_nothing(spark, bpe):
-    texts = ["a" * 200 * MAX_WORD_BYTES, "éa" * MAX_WORD_BYTES]
-    encoded = encode(count_tokens(corpus(spark, texts), bpe), bpe)
-    assert tuples(encoded.select("doc_id", decode("token_ids", bpe).alias("text"))) == list(enumerate(texts))
-    assert all(row["n_tokens"] == len(row["token_ids"]) for row in dicts(encoded))
+    texts = ["a" * 200 * MAX_WORD_BYTES, "té" * MAX_WORD_BYTES]
+    rows = dicts(encode(count_tokens(corpus(spark, texts), bpe), bpe, decoded=True))
+    assert sorted((row["doc_id"], row["text"]) for row in rows) == list(enumerate(texts))
+    assert all(row["n_tokens"] == len(row["token_ids"]) for row in rows)
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark, bpe):
