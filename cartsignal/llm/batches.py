@@ -22,6 +22,12 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
 
 
+def then_release(results: Iterator) -> Iterator:
+    """Pass on a task's results, then hand back the Arrow memory that its idle worker would otherwise keep."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def to_bytes(values: pa.Array, suffix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """All values end to end, each followed by ``suffix``, and the offsets between them. Null counts as empty."""
     values = values.cast(pa.binary()).fill_null(b"")

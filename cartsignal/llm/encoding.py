@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cartsignal.llm.batches import offsets_of, text_chunks, to_bytes, to_lists
+from cartsignal.llm.batches import offsets_of, text_chunks, then_release, to_bytes, to_lists
 from cartsignal.llm.frames import other_columns
 from cartsignal.llm.lattice import id_type, segment_words
 from cartsignal.llm.pieces import Vocabulary, WordSplitter
@@ -51,7 +51,8 @@ def encode(
     chunk_type = StructType([StructField("rows", ArrayType(row_type)), *as_struct("offsets array<long>, slots binary")])
     block_type = as_struct("block long, n_words long, words array<string>").add("chunks", ArrayType(chunk_type))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _bucketed(rows.mapInArrow(lambda batches: _pack(batches, vocabulary, block_bytes), block_type), buckets)
+    packed = rows.mapInArrow(lambda batches: then_release(_pack(batches, vocabulary, block_bytes)), block_type)
+    blocks = _bucketed(packed, buckets)
 
     lexicons = _segment_blocks(blocks, vocabulary).repartition(buckets, "block").groupBy("block")
     lexicons = lexicons.agg(F.collect_list("entry").alias("lexicon"))
@@ -59,7 +60,7 @@ def encode(
     encoded = (
         blocks.join(lexicons.hint("merge"), "block", "left")
         .select("chunks", "lexicon")
-        .mapInArrow(lambda batches: _unpack(batches, vocabulary, decoded), result)
+        .mapInArrow(lambda batches: then_release(_unpack(batches, vocabulary, decoded)), result)
     )
     has_text = ~F.col("row.token_ids")
     return encoded.select(

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cartsignal.llm.batches import chunks
+from cartsignal.llm.batches import chunks, then_release
 from cartsignal.sources.frames import as_struct, column_named
 from cartsignal.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
 
+_MEASURE_BYTES = 512 << 10
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Takes a chunk of texts, and gives a column of values for each field of its result.
@@ -49,7 +50,7 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
 def measure_chunks(measure: Measure, texts: pa.Array, result: pa.StructType) -> pa.StructArray:
     """Apply a measure to a batch of texts, chunk by chunk."""
     parts = [pa.array([], result)]
-    for rows in chunks(texts):
+    for rows in chunks(texts, _MEASURE_BYTES):
         values = measure(texts[rows])
         columns = [pa.array(values[field.name], field.type) for field in result]
         parts.append(pa.StructArray.from_arrays(columns, fields=list(result)))
@@ -64,7 +65,7 @@ def with_measures(docs: DataFrame, prepare: Callable[[], Measure], schema: str)
     @F.arrow_udf(fields)
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = prepare()
-        return (measure_chunks(measure, texts, result) for texts in batches)
+        return then_release(measure_chunks(measure, texts, result) for texts in batches)
 
     # Unlike a projection, a generator is not copied into later filters, so the function runs once per row.
     return docs.select(*other_columns(docs, *fields.names), F.inline(F.array(measures("text"))))
