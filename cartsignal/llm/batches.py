@@ -23,9 +23,11 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def then_release(results: Iterator) -> Iterator:
-    """Pass on a task's results, then hand back the Arrow memory that its idle worker would otherwise keep."""
+    """Pass on a task's results, then hand back the memory that its idle worker would otherwise keep."""
     yield from results
     pa.default_memory_pool().release_unused()
+    # This pool trims the C heap, where NumPy's freed arrays lie.
+    pa.system_memory_pool().release_unused()
 
 
 def to_bytes(values: pa.Array, suffix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,9 @@ from cartsignal.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
 
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _MEASURE_BYTES = 512 << 10
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,6 +34,18 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless its user has chosen a size.
+
+    Spark's default suits short rows. A batch of documents takes tens of MB, and is held twice outside the
+    executor's heap and once more by the worker.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return docs
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Hint a broadcast if the counted ``size`` is within the bound. Beyond it, Spark shuffles the join."""
     return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows

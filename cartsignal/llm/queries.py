@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.llm.decontamination import flag_contamination
 from cartsignal.llm.encoding import encode
+from cartsignal.llm.frames import in_small_batches
 from cartsignal.llm.jaccard import link_similar
 from cartsignal.llm.language import fit_languages, identify_languages
 from cartsignal.llm.licenses import scan_licenses
@@ -40,7 +41,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    return encode_and_check(_documents(spark, data_dir), model_path)
+    return encode_and_check(in_small_batches(_documents(spark, data_dir)), model_path)
 
 
 def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
