@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsignal.llm.decontamination import drop_contaminated
-from cartsignal.llm.frames import other_columns, stage
+from cartsignal.llm.frames import in_small_batches, other_columns, stage
 from cartsignal.llm.jaccard import drop_near_duplicates
 from cartsignal.llm.language import fit_languages, identify_languages
 from cartsignal.llm.queries import encode_and_check, load
@@ -22,18 +22,18 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language that ``docs`` has labels for."""
-    rows = over_all_cores(docs).select(F.struct(*other_columns(docs)).alias("row"), "text")
+    rows = over_all_cores(in_small_batches(docs)).select(F.struct(*other_columns(docs)).alias("row"), "text")
     return identify_languages(rows, fit_languages(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their 5-word shingles, keep the smallest id. Texts without words stay."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8).select(*other_columns(docs))
+    return drop_near_duplicates(in_small_batches(docs), shingle_words=5, threshold=0.8).select(*other_columns(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later occurrences of 20-word passages and renew ``n_chars``. Documents that lose every word go."""
-    rows = docs.select("doc_id", "text", F.struct(*other_columns(docs)).alias("document"))
+    rows = in_small_batches(docs).select("doc_id", "text", F.struct(*other_columns(docs)).alias("document"))
     cut = remove_repeated_passages(rows, window=20).where("n_removed = 0 OR n_removed < n_words")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -48,7 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into token ids, and check that they decode to it. A null text has null ids."""
-    return encode_and_check(docs)
+    return encode_and_check(in_small_batches(docs))
 
 
 STAGES = [
