@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsignal.llm.batches import chunks, to_bytes, to_lists
+from cartsignal.llm.batches import chunks, gathered, to_bytes, to_lists
 from cartsignal.llm.frames import other_columns, stage
 from cartsignal.llm.language import UNDETERMINED
 
@@ -26,6 +26,9 @@ _UNIFORM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SHARE, _BACKOFF = 0, 1
 
+# A task adds up the counts of this much text before the shuffle, however small the session's batches are.
+_TALLY_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -176,7 +179,7 @@ def _by_language(texts: pa.Array, languages: np.ndarray) -> Iterator[tuple[objec
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches, _TALLY_BYTES):
         texts = batch["text"]
         for lang, parts in _by_language(texts, batch["lang"].to_numpy(zero_copy_only=False)):
             tallies = pa.concat_arrays([pc.value_counts(_grams(texts.take(rows), order)[0]) for rows in parts])

@@ -1,6 +1,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cartsignal.llm.batches import gathered
 from cartsignal.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, in_small_batches
 
 TEXT_BYTES = 100_000
@@ -24,3 +25,10 @@ def test_a_batch_size_chosen_by_the_user_stays(spark, configure):
     configure(BATCH_BYTES_SETTING, "32m")
     in_small_batches(spark.range(1))
     assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
+def test_gathering_batches_keeps_every_row_in_order():
+    batches = [pa.record_batch({"number": [number]}) for number in range(5)]
+    joined = gathered(iter(batches), 2 * batches[0].nbytes)
+    assert [batch["number"].to_pylist() for batch in joined] == [[0, 1], [2, 3], [4]]
+    assert list(gathered(iter([]), 1)) == []
