@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartsignal.operators.ingestion import filter_events
 from cartsignal.operators.session_features import cart_events, with_session_features
 from cartsignal.operators.skew import BusyKeys
-from cartsignal.operators.timeline import Running, asof_join, busy_over_time
+from cartsignal.operators.timeline import Running, all_busy_over_time, asof_join, busy_over_time
 from cartsignal.operators.user_features import purchase_total_changes, with_purchase_features
 from cartsignal.schemas import BEHAVIOUR_FEATURES, PURCHASE
 
@@ -50,20 +50,21 @@ def examples_from_events(events: DataFrame) -> DataFrame:
 
     Later events decide ``target`` and nothing else. ``session_started_at`` is there for splitting by time.
     """
+    busy = all_busy_over_time((events, ["session_id", "user_id"], "event_timestamp"))
     is_purchase = F.col("event_type") == PURCHASE
     moments = events.groupBy(
         "session_id", "event_timestamp", F.when(~is_purchase, F.col("user_id")).alias("user_id")
     ).agg(cart_events().alias("carts"), F.bool_or(is_purchase).alias("bought"))
     last_purchase = Running(F.max, F.when(F.col("bought"), F.col("event_timestamp")), backward=True)
     examples = (
-        with_session_features(moments, events, last_purchase_at=last_purchase)
+        with_session_features(moments, events, busy["session_id"], last_purchase_at=last_purchase)
         .where(F.col("user_id").isNotNull())
         .withColumn("target", F.when(F.col("last_purchase_at") > F.col("event_timestamp"), 1).otherwise(0))
     )
 
-    busy = busy_over_time("user_id", (events.where(F.col("user_id").isNotNull()), "event_timestamp"))
-    changes = purchase_total_changes(events, busy)
-    examples = asof_join(examples, "event_timestamp", changes, "changed_at", "user_id", "totals", busy=busy)
+    busy_users = busy["user_id"].without_null()
+    changes = purchase_total_changes(events, busy_users)
+    examples = asof_join(examples, "event_timestamp", changes, "changed_at", "user_id", "totals", busy=busy_users)
     return with_purchase_features(examples, "totals", "event_timestamp").select(
         "user_id", "session_id", "event_timestamp", *BEHAVIOUR_FEATURES, "target", "session_started_at"
     )

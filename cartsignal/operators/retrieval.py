@@ -4,7 +4,7 @@ A match is always one history row taken whole, so a null in it is never filled f
 without a match stay, with null features, and repeated history rows never multiply anything.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.times import MICROSECOND, as_utc, instant, micros, seconds_between, utc_date
 from cartsignal.operators.latest import latest_per_key
-from cartsignal.operators.skew import BusyKeys
-from cartsignal.operators.timeline import asof_join, busy_over_time
+from cartsignal.operators.skew import measure_keys
+from cartsignal.operators.timeline import all_busy_over_time, asof_join
 from cartsignal.sources.frames import as_struct, between_times, narrowed_for
 from cartsignal.views import FeatureView
 
@@ -52,10 +52,16 @@ def point_in_time_join(spine: DataFrame, time: str, histories: ViewTables) -> Da
     """
     span = spine.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, last = (F.lit(bound).cast("long") for bound in span)
-    rows = spine
+    reachable = {}
     for view, history in histories.items():
         reach = F.timestamp_micros(first - micros(view.ttl)), F.timestamp_micros(last)
-        history = between_times(history, "event_timestamp", *reach)
+        reachable[view] = between_times(history, "event_timestamp", *reach)
+    busy = all_busy_over_time(
+        (spine, _entities(histories), time),
+        *[(history, [view.entity], "event_timestamp") for view, history in reachable.items()],
+    )
+    rows = spine
+    for view, history in reachable.items():
         rows = asof_join(
             rows,
             time,
@@ -65,7 +71,7 @@ def point_in_time_join(spine: DataFrame, time: str, histories: ViewTables) -> Da
             "_match",
             tolerance=view.ttl,
             tie_breakers=[view.revision],
-            busy=busy_over_time(view.entity, (spine, time), (history, "event_timestamp")),
+            busy=busy[view.entity],
         ).select(
             *rows.columns,
             F.col("_match.event_timestamp").alias(f"{view.name}_timestamp"),
@@ -82,14 +88,16 @@ def lookup_features(
     ``tables`` are online tables with one row per entity. With ``as_of`` they are histories instead, and
     the lookup sees what an online table held at that instant, time to live included.
     """
+    requested = _requested_features(list(tables), names)
+    busy = measure_keys((requests, _entities(requested), F.lit(0)))
     rows = requests
-    for view, features in _requested_features(list(tables), names).items():
+    for view, features in requested.items():
         online = narrowed_for(tables[view], requests, view.entity)
         if as_of is not None:
             online = valid_at(online.drop(*set(view.features) - set(features)), view, as_of)
         found = f"{view.name}_found"
         rows = (
-            BusyKeys.measure(requests, view.entity, F.lit(0))
+            busy[view.entity]
             .left_join(rows, online.select(view.entity, F.lit(True).alias(found), *features))
             .withColumn(found, F.col(found).isNotNull())
         )
@@ -128,6 +136,10 @@ def compact_history(history: DataFrame, view: FeatureView, cutoff: datetime) ->
     )
 
 
+def _entities(views: Iterable[FeatureView]) -> list[str]:
+    return list(dict.fromkeys(view.entity for view in views))
+
+
 def _requested_features(views: Sequence[FeatureView], names: Sequence[str] | None) -> dict[FeatureView, list[str]]:
     if names is None:
         return {view: list(view.features) for view in views}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import whole_seconds_between
+from cartsignal.operators.skew import BusyKeys
 from cartsignal.operators.timeline import Running, busy_over_time, with_running
 from cartsignal.schemas import ADD_TO_CART
 from cartsignal.views import SESSION_VIEW
@@ -36,13 +37,15 @@ def session_features(events: DataFrame) -> DataFrame:
 def session_feature_history(events: DataFrame) -> DataFrame:
     """The features of each session at every moment it had an event, covering its events up to then."""
     moments = events.groupBy("session_id", "event_timestamp").agg(cart_events().alias("carts"))
-    return with_session_features(moments, events).select("session_id", *SESSION_VIEW.features, "event_timestamp")
+    busy = busy_over_time("session_id", (events, "event_timestamp"))
+    return with_session_features(moments, events, busy).select("session_id", *SESSION_VIEW.features, "event_timestamp")
 
 
-def with_session_features(moments: DataFrame, events: DataFrame, **also_running: Running) -> DataFrame:
+def with_session_features(moments: DataFrame, events: DataFrame, busy: BusyKeys, **also_running: Running) -> DataFrame:
     """Add the running session features to moments, and any further aggregates in the same pass.
 
     ``moments`` are the events grouped at least by session and time, with their cart events in ``carts``.
+    ``busy`` holds the busy sessions of the events.
     """
     # A product adds to the distinct count once, when the session first shows it.
     first_sightings = (
@@ -53,7 +56,7 @@ def with_session_features(moments: DataFrame, events: DataFrame, **also_running:
     )
     rows = with_running(
         moments.withColumn("_new_product", F.lit(0)).unionByName(first_sightings, allowMissingColumns=True),
-        busy_over_time("session_id", (events, "event_timestamp")),
+        busy,
         F.unix_micros("event_timestamp"),
         {
             "session_started_at": Running(F.min, F.col("event_timestamp")),

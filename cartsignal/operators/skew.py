@@ -6,6 +6,7 @@ need splitting and where. It steers only the distribution of work: results are t
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,29 +41,15 @@ class BusyKeys:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, position: Column) -> "BusyKeys":
         """Sample the rows along a bigint position, usually a time. Null is a key like any other."""
-        total = estimated_bytes(rows) // _FEWEST_BYTES_PER_ROW
-        setting = rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
-        if total > _MAX_SLICES * int(setting):
-            # Spark's estimate for a join can be absurdly high, and would make the slices far too large.
-            total = rows.count()
-        rows_per_slice = max(int(setting), math.ceil(total / _MAX_SLICES))
-        if total <= 2 * rows_per_slice:
-            return cls(key, {})
-        # The sample holds about _MAX_SLICES * _SAMPLES_PER_SLICE positions at most, so one task can sort it.
-        step = min(_SAMPLES_PER_SLICE, rows_per_slice)
-        busy = (
-            rows.select(key, position.alias("position"))
-            .sample(step / rows_per_slice, seed=0)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-            .where(F.size("positions") > step)
-            .select(key, F.filter("positions", lambda _, index: (index > 0) & (index % step == 0)))
-        )
-        return cls(key, dict(busy.collect()))
+        return measure_keys((rows, [key], position))[key]
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
+    def without_null(self) -> "BusyKeys":
+        """The same cuts, for rows from which those without a key have been removed."""
+        return BusyKeys(self.key, {value: cuts for value, cuts in self.cuts.items() if value is not None})
+
     def only_busy(self, rows: DataFrame) -> DataFrame:
         return self._attach(rows, dict.fromkeys(self.cuts, True), "boolean").where("_attached").drop("_attached")
 
@@ -120,6 +107,41 @@ class BusyKeys:
         return rows.join(busy, F.col(self.key).eqNullSafe(F.col("_busy_key")), "left").drop("_busy_key")
 
 
+def measure_keys(*inputs: tuple[DataFrame, Sequence[str], Column]) -> dict[str, BusyKeys]:
+    """The busy values of several key columns, from one sampling pass over each input.
+
+    An input is some rows, their key columns and their position. A key is measured over all inputs that name it.
+    """
+    cuts = {key: {} for _, keys, _ in inputs for key in keys}
+    together, *others = [
+        rows.select(*keys, position.alias("_position"), F.lit(list(keys)).alias("_names"))
+        for rows, keys, position in inputs
+    ]
+    for other in others:
+        together = together.unionByName(other, allowMissingColumns=True)
+    total = sum(estimated_bytes(rows) for rows, _, _ in inputs) // _FEWEST_BYTES_PER_ROW
+    setting = together.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
+    if total > _MAX_SLICES * int(setting):
+        # Spark's estimate for a join can be absurdly high, and would make the slices far too large.
+        total = together.count()
+    rows_per_slice = max(int(setting), math.ceil(total / _MAX_SLICES))
+    if cuts and total > 2 * rows_per_slice:
+        # A key's sample holds about _MAX_SLICES * _SAMPLES_PER_SLICE positions at most, so one task can sort it.
+        step = min(_SAMPLES_PER_SLICE, rows_per_slice)
+        busy = (
+            together.sample(step / rows_per_slice, seed=0)
+            .withColumn("_name", F.explode("_names"))
+            .groupBy("_name", *[F.when(F.col("_name") == key, F.col(key)).alias(key) for key in cuts])
+            .agg(F.sort_array(F.collect_list("_position")).alias("_positions"))
+            .where(F.size("_positions") > step)
+            .withColumn("_positions", F.filter("_positions", lambda _, index: (index > 0) & (index % step == 0)))
+        )
+        for row in busy.collect():
+            key = row["_name"]
+            cuts[key][row[key]] = row["_positions"]
+    return {key: BusyKeys(key, of_key) for key, of_key in cuts.items()}
+
+
 def _retry_safe_salt() -> Column:
     # Unlike a random number, a row's input partition is the same when a lost task runs again.
     return F.spark_partition_id()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartsignal.functions.times import micros, micros_between
-from cartsignal.operators.skew import CROWDED, LANE, SLICE, BusyKeys
+from cartsignal.operators.skew import CROWDED, LANE, SLICE, BusyKeys, measure_keys
 
 _POSITION = "_position"
 
@@ -116,10 +116,15 @@ def _carried_into_slices(
 
 def busy_over_time(key: str, *timelines: tuple[DataFrame, str]) -> BusyKeys:
     """Measure the busy keys of several tables together, each given with the name of its time column."""
-    together, *others = [rows.select(key, F.col(time).alias("_time")) for rows, time in timelines]
-    for other in others:
-        together = together.union(other)
-    return BusyKeys.measure(together, key, F.unix_micros("_time"))
+    return all_busy_over_time(*[(rows, [key], time) for rows, time in timelines])[key]
+
+
+def all_busy_over_time(*timelines: tuple[DataFrame, Sequence[str], str]) -> dict[str, BusyKeys]:
+    """The same for several keys, reading each table once. A table comes with its key columns and its time column."""
+    position = F.unix_micros("_time")
+    return measure_keys(
+        *[(rows.select(*keys, F.col(time).alias("_time")), keys, position) for rows, keys, time in timelines]
+    )
 
 
 def asof_join(

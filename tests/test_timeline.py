@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cartsignal.operators.skew import LANE, SLICE, BusyKeys
+from cartsignal.operators.skew import LANE, SLICE, BusyKeys, measure_keys
 from cartsignal.operators.timeline import Running, asof_join, with_running
 from tests.support import at, frame, in_order, physical_plan, tuples
 
@@ -32,6 +32,25 @@ def test_no_task_gets_much_of_a_busy_key(spark, as_if_large):
     assert busy.with_slices(rows, "position").groupBy("key", SLICE, LANE).count().agg(F.max("count")).first()[0] < 2000
 
 
+def test_several_keys_are_measured_in_one_pass_over_each_input(spark, as_if_large):
+    as_if_large(500)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    requests = spark.range(6000, numPartitions=2).mapInArrow(counted, "id long")
+    requests = requests.selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS name", "IF(id % 2 = 0, -1, id) AS visit")
+    history = spark.range(3000).selectExpr("id", "'terminal' AS name")
+    busy = measure_keys((requests, ["name", "visit"], F.col("id")), (history, ["name"], F.col("id")))
+    assert rows_read.value == 6000
+    assert set(busy["name"].cuts) == {None, "terminal"}
+    assert set(busy["name"].without_null().cuts) == {"terminal"}
+    assert set(busy["visit"].cuts) == {-1}
+
+
 @pytest.mark.parametrize("rows_per_slice", [25, 1_000_000])
 def test_running_aggregates_match_brute_force(spark, as_if_large, rows_per_slice):
     as_if_large(rows_per_slice)
