@@ -14,6 +14,9 @@ from cartsignal.sources.frames import constant, small_frame
 
 _ID_BITS = 24
 
+# Most edges are this short, and get arrays of just their size instead of a slice of the longest.
+_SHORT_PIECE = 3
+
 # Tokens lie below this number, and so below every merge and every sum of scores. A double holds them exactly.
 _TOKEN = -(1 << 52)
 
@@ -41,10 +44,11 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, keys: list[str], pay
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (end == start + 1))
-        .withColumns({"terms": _terms(vocabulary, longest), payload: F.when(end == 1, F.col(payload))})
+        .withColumn("edge", F.struct(end, start, _terms(vocabulary, longest).alias("terms")))
+        .withColumn(payload, F.when(end == 1, F.col(payload)))
     )
     lattices = edges.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("end", "start", "terms"))).alias("edges"),
+        F.sort_array(F.collect_list("edge")).alias("edges"),
         F.first(payload, ignorenulls=True).alias(payload),
     )
     tokens = F.filter(_viterbi(vocabulary), lambda term: term <= _TOKEN)
@@ -58,25 +62,42 @@ def _terms(vocabulary: Vocabulary, longest: int) -> Column:
     if not vocabulary.is_bpe:
         return F.array(F.coalesce("score", F.lit(vocabulary.unknown_score)), token)
     merges = [F.get("score", step) - F.col("start") * MERGE_BASE for step in range(longest - 1)]
-    return F.slice(F.array(token, *merges), 1, F.col("end") - F.col("start"))
+    length = F.col("end") - F.col("start")
+    terms = F.when(length == 1, F.array(token))
+    for count in range(1, min(_SHORT_PIECE, longest)):
+        terms = terms.when(length == count + 1, F.array(token, *merges[:count]))
+    return terms.otherwise(F.slice(F.array(token, *merges), 1, length))
 
 
 def _viterbi(vocabulary: Vocabulary) -> Column:
-    """Fold the edges, ordered by their ends, into the best path to each position, and take the last."""
+    """Fold the edges, ordered by end and start, into the best path through the word.
+
+    The state has the ``settled`` best path to each earlier position, and the ``leader`` among the paths to the
+    current one. The last edge to a position is always its single character, which settles it.
+    """
+    empty_path = F.lit([]).cast("array<long>") if vocabulary.is_bpe else F.lit([0.0, 0.0])
+    no_path = F.lit(None).cast("array<long>" if vocabulary.is_bpe else "array<double>")
 
-    def extended(path: Column, edge: Column) -> Column:
+    def state_of(settled: Column, leader: Column) -> Column:
+        return F.struct(settled.alias("settled"), leader.alias("leader"))
+
+    def extended(path: Column, edge: Column, has_merges: bool) -> Column:
         if vocabulary.is_bpe:
-            # Interpreted, flatten is much faster than concat.
-            return F.sort_array(F.flatten(F.array(path, edge.terms)), asc=False)
+            # Interpreted, flatten is much faster than concat. A new token is the least term, and needs no sorting.
+            terms = F.flatten(F.array(path, edge.terms))
+            return F.sort_array(terms, asc=False) if has_merges else terms
         score = F.array(path[0] + edge.terms[0], edge.end - edge.start)
         return F.concat(score, F.slice(path, 3, F.size(path)), F.array(edge.terms[1]))
 
-    def relax(best: Column, edge: Column) -> Column:
-        winner = F.greatest(F.get(best, edge.end), extended(best[edge.start], edge))
-        return F.array_append(F.slice(best, 1, edge.end), winner)
+    def relax(state: Column, edge: Column) -> Column:
+        def winner(has_merges: bool) -> Column:
+            return F.greatest(state.leader, extended(state.settled[edge.start], edge, has_merges))
 
-    empty_path = F.lit([]).cast("array<long>") if vocabulary.is_bpe else F.lit([0.0, 0.0])
-    return F.element_at(F.aggregate("edges", F.array(empty_path), relax), -1)
+        still_open = state_of(state.settled, winner(has_merges=True))
+        closed = state_of(F.array_append(state.settled, winner(has_merges=False)), no_path)
+        return F.when(edge.end - edge.start > 1, still_open).otherwise(closed)
+
+    return F.element_at(F.aggregate("edges", state_of(F.array(empty_path), no_path), relax).settled, -1)
 
 
 def _hex_ids(end_and_id: Column, vocabulary: Vocabulary) -> Column:
