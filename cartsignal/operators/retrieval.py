@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartsignal.functions.times import MICROSECOND, as_utc, instant, micros, seconds_between, utc_date
 from cartsignal.operators.latest import latest_per_key
-from cartsignal.operators.skew import measure_keys
+from cartsignal.operators.skew import BusyKeys, measure_keys
 from cartsignal.operators.timeline import all_busy_over_time, asof_join
 from cartsignal.sources.frames import as_struct, between_times, narrowed_for
 from cartsignal.views import FeatureView
@@ -56,10 +56,7 @@ def point_in_time_join(spine: DataFrame, time: str, histories: ViewTables) -> Da
     for view, history in histories.items():
         reach = F.timestamp_micros(first - micros(view.ttl)), F.timestamp_micros(last)
         reachable[view] = between_times(history, "event_timestamp", *reach)
-    busy = all_busy_over_time(
-        (spine, _entities(histories), time),
-        *[(history, [view.entity], "event_timestamp") for view, history in reachable.items()],
-    )
+    busy = _busy_entities(spine, time, reachable)
     rows = spine
     for view, history in reachable.items():
         rows = asof_join(
@@ -112,10 +109,11 @@ def with_device_flags(requests: DataFrame) -> DataFrame:
 
 def feature_coverage(requests: DataFrame, time: str, histories: ViewTables) -> DataFrame:
     """Per UTC date and view, how many requests found fresh, expired or no features."""
+    busy = _busy_entities(requests, time, histories)
 
     def coverage(view: FeatureView, history: DataFrame) -> DataFrame:
-        stamps = history.select(view.entity, "event_timestamp")
-        matched = asof_join(requests.select(view.entity, time), time, stamps, "event_timestamp", view.entity, "_match")
+        asked, stamps = requests.select(view.entity, time), history.select(view.entity, "event_timestamp")
+        matched = asof_join(asked, time, stamps, "event_timestamp", view.entity, "_match", busy=busy[view.entity])
         age = seconds_between("_match.event_timestamp", time)
         fresh = age <= view.ttl.total_seconds()
         return matched.groupBy(utc_date(time).alias("request_date"), F.lit(view.name).alias("view_name")).agg(
@@ -140,6 +138,13 @@ def _entities(views: Iterable[FeatureView]) -> list[str]:
     return list(dict.fromkeys(view.entity for view in views))
 
 
+def _busy_entities(spine: DataFrame, time: str, histories: ViewTables) -> dict[str, BusyKeys]:
+    return all_busy_over_time(
+        (spine, _entities(histories), time),
+        *[(history, [view.entity], "event_timestamp") for view, history in histories.items()],
+    )
+
+
 def _requested_features(views: Sequence[FeatureView], names: Sequence[str] | None) -> dict[FeatureView, list[str]]:
     if names is None:
         return {view: list(view.features) for view in views}
