@@ -2,8 +2,8 @@
 
 MLlib's booster cannot wait out a patience, takes no missing values and makes a pass per tree level. This
 one bins the inputs and groups equal examples into weighted cells, which saves work where inputs are few.
-It then makes one pass per boosting round, from which only histograms of a fixed size come back. Splits
-and leaves follow the second-order rule of Chen and Guestrin (2016).
+It then makes one pass per boosting round. The executors add up its histograms and search them, so only the
+best splits come back. Splits and leaves follow the second-order rule of Chen and Guestrin (2016).
 
 One pass per round is enough because several trees grow at once, each one level behind the one before it.
 Upper splits are thus chosen a few rounds early, while leaf values always rest on current gradients.
@@ -128,13 +128,13 @@ class BinnedExamples:
             while True:
                 if len(finished) + len(growing) < settings.n_estimators:
                     growing.append([])
-                loss, *histograms = margins.summarise(finished, growing, self._value_bins)
+                loss, choices = margins.loss_and_splits(finished, growing, settings)
                 if finished:
                     losses.append(loss / self.n_validation)
                     best_round = int(np.argmin(losses)) + 1
                     if not growing or len(losses) - best_round >= settings.patience:
                         break
-                leaves = [_deepen(levels, sums, settings) for levels, sums in zip(growing, histograms)]
+                leaves = [_deepen(levels, choice, settings) for levels, choice in zip(growing, choices)]
                 if len(growing[0]) == settings.max_depth:
                     finished.append((growing.pop(0), leaves[0]))
         trees = [self._as_nodes(*tree) for tree in finished[:best_round]]
@@ -203,7 +203,6 @@ class _Margins:
     def __init__(self, blocks):
         self._start = self._cached = blocks
         self._cached_trees = 0
-        self._reduce_depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _SUMMARIES_PER_REDUCER))
 
     def __enter__(self) -> "_Margins":
         return self
@@ -211,52 +210,46 @@ class _Margins:
     def __exit__(self, *_) -> None:
         self._release(self._cached)
 
-    def summarise(self, finished: list, growing: list, value_bins: int) -> list:
+    def loss_and_splits(
+        self, finished: list, growing: list, settings: BoostingSettings
+    ) -> tuple[float, list[kernels.Choice]]:
+        """The held-out loss after the finished trees, and the next level of each growing one."""
         previous = self._cached
         pending = finished[self._cached_trees :]
         blocks = previous.map(partial(kernels.add_trees, trees=pending))
         if len(pending) >= _ROUNDS_PER_CACHED_MARGINS:
             self._cached, self._cached_trees = blocks.persist(StorageLevel.MEMORY_AND_DISK), len(finished)
-        summarise = partial(kernels.summarise, growing=growing, value_bins=value_bins, clip=SMALLEST_PROBABILITY)
-        summaries = blocks.mapPartitions(lambda partition: [summarise(partition)])
-        total = summaries.treeReduce(kernels.add_summaries, self._reduce_depth)
+        summarise = partial(
+            kernels.summarise, growing=growing, value_bins=settings.value_bins, clip=SMALLEST_PROBABILITY
+        )
+        choose = partial(kernels.best_splits, l2_penalty=settings.l2_penalty, min_leaf_weight=settings.min_leaf_weight)
+        total = _added_up(blocks.mapPartitionsWithIndex(lambda number, partition: [(number, summarise(partition))]))
+        (found,) = total.map(lambda summary: (summary[0], [choose(sums) for sums in summary[1:]])).collect()
         if self._cached is not previous:
             self._release(previous)
-        return total
+        return found
 
     def _release(self, blocks) -> None:
         if blocks is not self._start:
             blocks.unpersist()
 
 
-def _deepen(levels: kernels.Levels, sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Give the tree another level of best splits, and return the leaf values below that level."""
-    # Axes: gradient or Hessian, node, input, where missing values go, last bin that goes left.
-    sums = sums.swapaxes(1, 2)[..., np.newaxis, :]
-    present = sums[..., kernels.MISSING_BIN + 1 :].cumsum(axis=-1)
-    left = np.concatenate([present, present + sums[..., [kernels.MISSING_BIN]]], axis=-2)
-    whole = sums.sum(axis=-1, keepdims=True)
-    right = whole - left
-
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + settings.l2_penalty)
-
-    def weight(side: np.ndarray) -> np.ndarray:
-        # One example adds at most 1 to the gradient and 1/4 to the Hessian.
-        return np.maximum(np.abs(side[0]), 4 * side[1])
-
-    allowed = np.minimum(weight(left), weight(right)) >= settings.min_leaf_weight
-    gains = np.where(allowed, worth(left) + worth(right) - worth(whole), 0)
-    level, children = [], []
-    for node, node_gains in enumerate(gains):
-        feature, missing_left, last_left = best = np.unravel_index(node_gains.argmax(), node_gains.shape)
-        if node_gains[best] > 0:
-            level.append((int(feature), int(last_left), bool(missing_left)))
-            children += [side[(slice(None), node, *best)] for side in (left, right)]
-        else:
-            level.append(None)
-            children += [whole[:, node, 0, 0, 0], np.zeros(2)]
+def _added_up(summaries):
+    """An RDD of just the total, from one summary per partition that is keyed by the partition's number.
+
+    ``treeReduce`` would collect the summaries of its last level, which adds up to gigabytes over a fit.
+    """
+    remaining, per_task = summaries.getNumPartitions(), _SUMMARIES_PER_REDUCER
+    while remaining > 1:
+        remaining = math.ceil(remaining / per_task)
+        gathered = summaries.partitionBy(remaining, lambda number: number // per_task)
+        summaries = gathered.mapPartitionsWithIndex(kernels.add_summaries)
+    return summaries.values()
+
+
+def _deepen(levels: kernels.Levels, choice: kernels.Choice, settings: BoostingSettings) -> np.ndarray:
+    """Give the tree the chosen level of splits, and return the leaf values below that level."""
+    level, (gradients, hessians) = choice
     levels.append(level)
-    gradients, hessians = np.transpose(children)
     steps = -gradients / (hessians + settings.l2_penalty)
     return settings.learning_rate * steps.clip(-_LARGEST_STEP, _LARGEST_STEP)

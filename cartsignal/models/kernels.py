@@ -1,7 +1,9 @@
 """The NumPy arithmetic that tasks apply to their own rows while a model is applied or fitted."""
 
+import operator
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ Model = tuple[float, list[dict[int, tuple]]]
 Split = tuple[int, int, bool]
 Levels = list[list[Split | None]]
 
+# The next level of a tree, and the gradient and Hessian sums (2 x children) of the nodes below it.
+Choice = tuple[list[Split | None], np.ndarray]
+
 # A block of cells: bins (inputs x cells), positives, examples and margins, and whether it is held out.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bool]
 
@@ -85,8 +90,41 @@ def summarise(blocks: Iterable[Block], growing: Sequence[Levels], value_bins: in
     return sums
 
 
-def add_summaries(left: list, right: list) -> list:
-    return [one + other for one, other in zip(left, right)]
+def add_summaries(number: int, numbered: Iterable[tuple[int, list]]) -> Iterator[tuple[int, list]]:
+    """The total of numbered summaries under a new number. A fixed order of adding keeps fits reproducible."""
+    summaries = [summary for _, summary in sorted(numbered, key=lambda pair: pair[0])]
+    if summaries:
+        yield number, [reduce(operator.add, terms) for terms in zip(*summaries)]
+
+
+def best_splits(sums: np.ndarray, l2_penalty: float, min_leaf_weight: int) -> Choice:
+    """The split that gains most at each node, from a tree's gradient and Hessian sums by input, node and bin."""
+    # Axes: gradient or Hessian, node, input, where missing values go, last bin that goes left.
+    sums = sums.swapaxes(1, 2)[..., np.newaxis, :]
+    present = sums[..., MISSING_BIN + 1 :].cumsum(axis=-1)
+    left = np.concatenate([present, present + sums[..., [MISSING_BIN]]], axis=-2)
+    whole = sums.sum(axis=-1, keepdims=True)
+    right = whole - left
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + l2_penalty)
+
+    def weight(side: np.ndarray) -> np.ndarray:
+        # One example adds at most 1 to the gradient and 1/4 to the Hessian.
+        return np.maximum(np.abs(side[0]), 4 * side[1])
+
+    allowed = np.minimum(weight(left), weight(right)) >= min_leaf_weight
+    gains = np.where(allowed, worth(left) + worth(right) - worth(whole), 0)
+    level, children = [], []
+    for node, node_gains in enumerate(gains):
+        feature, missing_left, last_left = best = np.unravel_index(node_gains.argmax(), node_gains.shape)
+        if node_gains[best] > 0:
+            level.append((int(feature), int(last_left), bool(missing_left)))
+            children += [side[(slice(None), node, *best)] for side in (left, right)]
+        else:
+            level.append(None)
+            children += [whole[:, node, 0, 0, 0], np.zeros(2)]
+    return level, np.transpose(children)
 
 
 def _leaf_positions(tree: dict[int, tuple], number: int, inputs: Mapping[str, np.ndarray], leaves: list[float]):

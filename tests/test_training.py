@@ -1,10 +1,12 @@
 import math
+import pickle
 import random
 from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.errors import AnalysisException
 
 from cartsignal import schemas
@@ -28,6 +30,21 @@ def fit(examples, inputs, settings):
         return binned.fit("run", settings)
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch, configure):
+    """Keeps the cells in several partitions, and lists the size of what each pass over them hands back."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes, collect = [], RDD.collect
+
+    def collect_and_measure(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect_and_measure)
+    return sizes
+
+
 def test_the_split_ignores_row_order_and_partitioning(spark):
     marks = [tuples(with_validation_flag(spark.range(5000).repartition(parts), "id")) for parts in (1, 7)]
     assert marks[0] == marks[1]
@@ -85,6 +102,26 @@ def test_losing_every_cached_block_midway_changes_nothing(spark):
     assert disturbed == fit(examples, ["x"], settings)
 
 
+def test_comparing_settings_collects_splits_instead_of_histograms(spark, work, collected_bytes):
+    rows = [
+        {"example_id": n, "subset": "train", "add_to_cart_count": n % 40, "target": int(n % 40 > 19)}
+        for n in range(400)
+    ]
+    examples = deliver(f"{work}/examples", schemas.MODEL_EXAMPLES, rows)
+    compared = training.compare_settings(spark, examples, f"{work}/runs", [BRIEF, BoostingSettings(4, 0.05)])
+    assert tuples(compared, "best_round", "validation_auc", "chosen") == [(4, 1.0, False), (5, 1.0, True)]
+    assert max(collected_bytes) < 2000
+
+
+@pytest.mark.parametrize(("per_reducer", "total"), [(64, 2.0), (2, 1.0)])
+def test_summaries_are_added_in_partition_order_through_any_number_of_levels(spark, per_reducer, total):
+    # A 1 that is added to 1e17 is lost, so the first total tells the order of the additions.
+    summaries = [(n, [term, np.array([1, n])]) for n, term in enumerate([1e17, 1.0, -1e17, 1.0, 1.0])]
+    with mock.patch.object(boosting, "_SUMMARIES_PER_REDUCER", per_reducer):
+        ((loss, sums),) = boosting._added_up(spark.sparkContext.parallelize(summaries, 5)).collect()
+    assert (loss, list(sums)) == (total, [5, 10])
+
+
 def test_nothing_is_fitted_without_drift_or_after_an_error(spark, work):
     rows = [
         {"prediction_id": n, "logged_at": at(days=n - 30), "add_to_cart_count": n % 3, "converted": n % 2}
