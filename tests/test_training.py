@@ -166,6 +166,13 @@ def test_text_is_an_unordered_category_compared_exactly(spark, work):
     assert 75 <= sum(role == "validation" for role, _, _ in scored) <= 125
 
 
+def test_many_categories_do_not_enlarge_what_a_fit_collects(spark, work, collected_bytes):
+    table = deliver(f"{work}/table", "shelf string, target int", [(f"s{n % 20}", int(n % 20 < 2)) for n in range(2000)])
+    scored = training.train_model(spark, table, f"{work}/runs", n_estimators=5)
+    assert auc_by_hand(tuples(scored, "score", "target")) == 1
+    assert max(collected_bytes) < 2000
+
+
 @pytest.fixture
 def weekly(spark, work):
     """Runs the weekly job on a shop where sessions with two cart events or more end in a purchase."""
