@@ -216,6 +216,11 @@ def test_the_weekly_job_stages_a_better_model_once(spark, work, weekly):
     ]
 
 
+def test_the_weekly_job_collects_splits_instead_of_histograms(weekly, collected_bytes):
+    assert tuples(weekly("sound")) == [(200, 200, 1.0, 0.7, True, True, 3)]
+    assert max(collected_bytes) < 2000
+
+
 def test_the_weekly_job_stops_before_training_on_invalid_data(spark, work, weekly):
     with pytest.raises(CheckFailed, match="has_positives"):
         weekly("nobody_buys")
