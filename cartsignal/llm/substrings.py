Shuffle the texts once in deduplicated_passages

Symptom: remove_repeated_passages shuffled 6.75 times its input, and every text went through two shuffles.
Evidence: On 0.51 GB of documents, the join to the anchors wrote 563 MB of text and the join to the repeats another 565 MB. The repeats were staged in between, which lost their partitioning and cost 81 MB more.
Fix: Both joins now take the same id and text columns within one plan, so Spark writes that shuffle once and reads it twice. The repeats stay partitioned by document, and any other columns are joined on without the text.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 529 -> 467 s, shuffle 3.82 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3404 -> 3222 s, shuffle 40.32 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 12.32 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 0.6 GB of input CPU 322 -> 283 s, shuffle 1.31 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.55 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -49,18 +49,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     docs = one_row_per_id(docs)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select("doc_id", "text")
     period = max(period for period in DIFFERENCE_COVERS if period <= max(window - _MIN_ANCHOR_WORDS + 1, 1))
     anchor = window - period + 1
-    repeats = _later_windows(texts.join(_repeated_anchors(texts, anchor, period), "doc_id"), anchor, window)
+    anchors = stage(_repeated_anchors(_with_long_ids(texts), anchor, period), "repeat-positions")
+    # Both joins take the very same columns within one plan, so Spark shuffles the texts once for the two.
+    repeats = _later_windows(_with_long_ids(texts.join(anchors, "doc_id")), anchor, window)
+    marked = texts.join(repeats, "doc_id", "left")
 
     @F.arrow_udf(_RESULT)
     def cut(texts: pa.Array, positions: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], positions[rows], window) for rows in chunks(texts)])
 
     unchanged = other_columns(docs, *as_struct(_RESULT).names)
-    rows = docs.select(F.struct(*unchanged).alias("row"), F.col("doc_id").cast("long"), "text")
-    return rows.join(repeats, "doc_id", "left").select("row.*", F.inline(F.array(cut("text", "positions"))))
+    row = F.struct(*unchanged).alias("row")
+    rows = marked.join(docs.select("doc_id", row), "doc_id") if len(unchanged) > 1 else marked.select("*", row)
+    return rows.select("row.*", F.inline(F.array(cut("text", "positions"))))
+
+
+def _with_long_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _repeated_anchors(texts: DataFrame, anchor: int, period: int) -> DataFrame:
@@ -110,7 +118,7 @@ def _places(chunk: pa.RecordBatch, text: np.ndarray, position: np.ndarray, **mor
 
 
 def _per_document(places: DataFrame) -> DataFrame:
-    return stage(places.groupBy("doc_id").agg(F.collect_list("position").alias("positions")), "repeat-positions")
+    return places.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
 
 
 def _word_numbers(words: Words, positions: pa.ListArray) -> np.ndarray:

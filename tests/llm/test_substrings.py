@@ -5,8 +5,8 @@ import pytest
 from cartsignal.llm import queries
 from cartsignal.llm.queries_sql import KEPT_WORDS_AFTER_REPEATS
 from cartsignal.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, random_words, words_of
-from tests.support import assert_matches_sql, dicts, frame, tuples
+from tests.llm.support import DOCUMENTS, LABELLED, ODD_TEXTS, corpus, random_words, words_of
+from tests.support import assert_matches_sql, deliver, dicts, frame, shuffles, tuples
 
 
 def removed_by_hand(texts, window):
@@ -63,6 +63,24 @@ def test_white_space_repeated_ids_and_clashing_columns(spark):
     assert tuples(remove_repeated_passages(docs.limit(0))) == []
 
 
+@pytest.mark.parametrize("columns", [["doc_id", "text"], ["lang", "text", "doc_id"]])
+def test_the_texts_are_shuffled_once(spark, work, configure, columns):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.read.parquet(deliver(work, LABELLED, [(1, "a b c d", "en"), (2, "x a b c", None), (3, None, "de")]))
+    cleaned = remove_repeated_passages(docs.select(*columns), 3)
+    assert sum("text" in shuffled for shuffled, _ in shuffles(cleaned)) == 1
+    assert tuples(cleaned, "doc_id", "text") == [(1, "a b c d"), (2, "x "), (3, None)]
+
+
+@pytest.mark.parametrize(("kind", "ids"), [("int", [9, 10, 11, 12]), ("string", ["09", "10", "11", "12"])])
+def test_ids_keep_their_type_and_odd_rows_their_other_columns(spark, kind, ids):
+    rows = [*zip(ids, ["a b c", "a b c", None, ""], ["en", None, "de", "fr"])] * 2 + [(None, "a b c", "en")]
+    docs = frame(spark, f"doc_id {kind}, text string, lang string", rows)
+    expected = [*zip(ids, ["a b c", "", None, ""], [0, 3, 0, 0], ["en", None, "de", "fr"])]
+    assert tuples(remove_repeated_passages(docs, 3), "doc_id", "text", "n_removed", "lang") == expected
+    assert tuples(remove_repeated_passages(docs.drop("lang"), 3), "doc_id", "text") == [row[:2] for row in expected]
+
+
 def test_the_query_matches_its_statement(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     assert_matches_sql(queries.deduplicated_passages(spark, data_dir), data_dir, KEPT_WORDS_AFTER_REPEATS)

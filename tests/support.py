@@ -164,6 +164,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute the rows, and give the columns and the number of records of each shuffle that was written."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def _as_dicts(schema, rows) -> list[dict]:
     names = as_struct(schema).names
     return [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
