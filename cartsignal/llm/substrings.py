Keep known repeats out of the hash shuffles of deduplicated_passages

Symptom: Grouping anchors and windows by hash made up 1965 of the 2795 MB that remove_repeated_passages shuffled on 0.51 GB of documents.
Evidence: Occurrences that a task had already found to be repeats were still sent one by one, with their hashes and a counter to spread them. A fifth of the 41.1 M window rows added nothing to the result.
Fix: Such occurrences are keyed by their document instead of a hash, so the counter column goes and the remaining columns are ordered to compress. Of a run of known repeated windows, only enough to cover its words are sent. All others are still compared by 128 bits.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 529 -> 467 s, shuffle 3.82 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3404 -> 3222 s, shuffle 40.32 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 12.32 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 0.6 GB of input CPU 322 -> 283 s, shuffle 1.31 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.55 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -84,17 +84,16 @@ def _repeated_anchors(texts: DataFrame, anchor: int, period: int) -> DataFrame:
             hashes = words.hash_windows(text, position, anchor)
             nth, times = occurrences(hashes)
             # A negative number tells that the chunk itself repeats the anchor.
-            yield _places(chunk, text, np.where(times > 1, ~position, position), hash=hashes, nth=nth)
+            yield _places(chunk, text, np.where(times > 1, ~position, position), settled=nth > 0, key=hashes)
 
-    anchors = texts.mapInArrow(hash_anchors, "doc_id long, position int, hash long, nth int")
-    # Only the first occurrence in each chunk has to meet the others, so a hot anchor is spread by ``nth``.
-    elsewhere = F.count("*").over(Window.partitionBy("hash", "nth")) > 1
+    anchors = texts.mapInArrow(hash_anchors, "doc_id long, key long, position int")
+    elsewhere = F.count("*").over(Window.partitionBy("key")) > 1
     repeated = anchors.withColumn("elsewhere", elsewhere).where("position < 0 OR elsewhere")
     return _per_document(repeated.withColumn("position", F.greatest("position", F.bitwise_not("position"))))
 
 
 def _later_windows(anchored: DataFrame, anchor: int, window: int) -> DataFrame:
-    """Per document, the ``positions`` of the windows that also start earlier."""
+    """Per document, the ``positions`` of enough windows that also start earlier to cover the words of them all."""
 
     def extend_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -106,15 +105,39 @@ def _later_windows(anchored: DataFrame, anchor: int, window: int) -> DataFrame:
             chosen = holds_anchor[words.offsets[text] + position]
             text, position = text[chosen], position[chosen]
             high, low = (words.hash_windows(text, position, window, seed) for seed in (1, 2))
-            yield _places(chunk, text, position, high=high, low=low, nth=occurrences(high, low)[0])
-
-    windows = anchored.mapInArrow(extend_anchors, "doc_id long, position int, high long, low long, nth int")
-    rank = F.row_number().over(Window.partitionBy("high", "low", "nth").orderBy("doc_id", "position"))
-    return _per_document(windows.withColumn("rank", rank).where("nth > 0 OR rank > 1"))
+            settled = occurrences(high, low)[0] > 0
+            places = _places(chunk, text, position, settled, key=high, low=pa.array(low, mask=settled))
+            yield places.filter(~_redundant(words.offsets[text] + position, settled, window))
+
+    windows = anchored.mapInArrow(extend_anchors, "doc_id long, key long, low long, position int")
+    rank = F.row_number().over(Window.partitionBy("key", "low").orderBy("doc_id", "position"))
+    return _per_document(windows.withColumn("rank", rank).where("low IS NULL OR rank > 1"))
+
+
+def _places(
+    chunk: pa.RecordBatch,
+    text: np.ndarray,
+    position: np.ndarray,
+    settled: np.ndarray,
+    key: np.ndarray,
+    **more: pa.Array,
+) -> pa.RecordBatch:
+    """Occurrences as rows to be grouped by their hash, ``key``. Those that follow one in the chunk are ``settled``.
+
+    Only the first occurrence in each chunk has to meet the others. The settled ones get their document's id for a
+    key, which spreads a hot passage and, unlike a hash, compresses.
+    """
+    ids = chunk["doc_id"].take(text)
+    # Rows compress best with the columns that always differ side by side.
+    columns = {"doc_id": ids, "key": pc.if_else(settled, ids, key), **more, "position": position.astype(np.int32)}
+    return pa.record_batch(columns)
 
 
-def _places(chunk: pa.RecordBatch, text: np.ndarray, position: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": chunk["doc_id"].take(text), "position": position.astype(np.int32), **more})
+def _redundant(starts: np.ndarray, settled: np.ndarray, window: int) -> np.ndarray:
+    """In each run of consecutive settled windows, all but the first, the last and one in ``window``, which cover it."""
+    inside = np.zeros(len(starts), bool)
+    inside[1:-1] = settled[:-2] & settled[1:-1] & settled[2:] & (starts[2:] - starts[:-2] == 2)
+    return inside & (starts % window != 0)
 
 
 def _per_document(places: DataFrame) -> DataFrame:

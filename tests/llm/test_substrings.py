@@ -72,6 +72,31 @@ def test_the_texts_are_shuffled_once(spark, work, configure, columns):
     assert tuples(cleaned, "doc_id", "text") == [(1, "a b c d"), (2, "x "), (3, None)]
 
 
+def test_repeats_within_a_chunk_are_not_shuffled_window_by_window(spark):
+    passage = random_words(random.Random(0), 50)
+    cleaned = remove_repeated_passages(corpus(spark, [" ".join(passage * 40)]), 20)
+    (windows,) = [records for columns, records in shuffles(cleaned) if "low" in columns]
+    assert windows <= 50 + 1950 // 20 + 2
+    assert tuples(cleaned, "n_words", "n_removed") == [(2000, 1950)]
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 20])
+def test_repeats_within_and_across_chunks_overlap_freely(spark, configure, window):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance = random.Random(window)
+    source = random_words(chance, 1500)
+
+    def excerpt():
+        start = chance.randrange(len(source))
+        return " ".join(source[start : start + chance.randrange(4 * window)] * chance.randint(1, 3))
+
+    texts = [*(" ".join(excerpt() for _ in range(4)) for _ in range(60)), *ODD_TEXTS]
+    rows = dicts(remove_repeated_passages(corpus(spark, texts, 8), window).orderBy("doc_id"))
+    removed = [{at for span in row["removed_spans"] for at in range(span["start"], span["end"])} for row in rows]
+    assert removed == removed_by_hand(texts, window)
+
+
 @pytest.mark.parametrize(("kind", "ids"), [("int", [9, 10, 11, 12]), ("string", ["09", "10", "11", "12"])])
 def test_ids_keep_their_type_and_odd_rows_their_other_columns(spark, kind, ids):
     rows = [*zip(ids, ["a b c", "a b c", None, ""], ["en", None, "de", "fr"])] * 2 + [(None, "a b c", "en")]
