@@ -6,7 +6,8 @@ partitions within the idle limit of its events. An idle stretch thus leaves the
 clock and no sweep: it is never read or written again, unless a late event comes close enough to join it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from cartsignal.sources import files
 from cartsignal.sources.frames import cached, clustered_by, narrowed_for, small_frame
 from cartsignal.sources.tables import MicroBatch, VersionedTable
 
+# Takes the summaries of all partitions that a batch has rewritten.
+AfterCommit = Callable[[DataFrame, MicroBatch], None]
+
 
 class SessionState:
     """The stretches of all sessions, kept at a path beside the query's checkpoint. Days count from 1970, in UTC."""
@@ -39,19 +43,31 @@ class SessionState:
         names = self._summaries.notes["changed"] if changed_only else self._summaries.partitions
         return {_first_and_last(name)[1] for name in names}
 
-    def ending_on(self, days: set[int]) -> DataFrame:
-        """The features of the stretches that end on the given days."""
-        names = [name for name in self._summaries.partitions if _first_and_last(name)[1] in days]
-        return stretches.stretch_features(self._summaries.read(names))
+    def ending_on(self, days: set[int], rewritten: DataFrame | None = None) -> DataFrame:
+        """The features of the stretches that end on the given days.
+
+        Given the summaries that the last batch has ``rewritten``, only the other partitions are read.
+        """
+        names = {name for name in self._summaries.partitions if _first_and_last(name)[1] in days}
+        if rewritten is None:
+            return stretches.stretch_features(self._summaries.read(names))
+        changed = set(self._summaries.notes["changed"])
+        fresh = rewritten.where(~F.col("days").isin(sorted(changed - names)))
+        return stretches.stretch_features(fresh.unionByName(self._summaries.read(names - changed)))
 
     def touched_by(self, last_batch: MicroBatch) -> DataFrame:
         """The features of the stretches that took in an event of the last batch."""
         changed = self._summaries.read(self._summaries.notes["changed"])
         return stretches.stretch_features(changed.where(F.col("batch_id") == last_batch.batch_id))
 
-    def take_in(self, events: DataFrame, batch: MicroBatch) -> bool:
-        """Fold a micro-batch into the state once, however often it is offered. Tells whether it had any event."""
+    def take_in(self, events: DataFrame, batch: MicroBatch, then: AfterCommit | None = None) -> bool:
+        """Fold a micro-batch into the state once, however often it is offered. Tells whether it had any event.
+
+        If it had, ``then`` is called each time. It gets the summaries from the cache, or on a replay from the table.
+        """
         if self._summaries.has_applied(batch):
+            if then:
+                then(self._summaries.read(self._summaries.notes["changed"]), batch)
             return True
         with cached(stretches.event_fragments(events, self._idle_limit)) as fragments:
             bounds = F.unix_micros(F.min("started_at")), F.unix_micros(F.max("ended_at"))
@@ -59,7 +75,7 @@ class SessionState:
             if times:
                 known = narrowed_for(self._summaries.read(self._in_reach(times)), fragments, "session_id")
                 with cached(stretches.chain_spans(known, fragments, self._idle_limit)) as spans:
-                    self._merge(fragments, spans, max(last for _, last in times), batch)
+                    self._merge(fragments, spans, max(last for _, last in times), batch, then)
         return bool(times)
 
     def _in_reach(self, times: list[tuple[int, int]]) -> list[str]:
@@ -69,13 +85,18 @@ class SessionState:
         spans = {name: _first_and_last(name) for name in self._summaries.partitions}
         return [name for name, (first, last) in spans.items() if any(a <= last and first <= b for a, b in reaches)]
 
-    def _merge(self, fragments: DataFrame, spans: DataFrame, latest_event: int, batch: MicroBatch) -> None:
+    def _merge(
+        self, fragments: DataFrame, spans: DataFrame, latest_event: int, batch: MicroBatch, then: AfterCommit | None
+    ) -> None:
         is_known = ~F.col("is_new")
         homes, losing, gaining = spans.agg(
             F.collect_set(F.when(is_known, F.col("home"))),
             F.collect_set(F.when(is_known, _days("started_at", "ended_at"))),
             F.collect_set(_days("stretch.started_at", "stretch.ended_at")),
         ).first()
+        changed = sorted({*losing, *gaining})
+        latest_event = max(latest_event, self._summaries.notes.get("latest_event", latest_event))
+        notes = {"changed": changed, "latest_event": latest_event}
 
         stored = narrowed_for(self._products_at(homes), fragments, "session_id")
         sightings = fragments.select(*stored.columns).where(F.col("product_id").isNotNull()).union(stored)
@@ -86,12 +107,13 @@ class SessionState:
             grown = stretches.summarise(spans, products).withColumns(
                 {"batch_id": F.lit(batch.batch_id).cast("long"), "days": _days("started_at", "ended_at")}
             )
-            changed = sorted({*losing, *gaining})
             others = self._summaries.read(changed).join(spans.where(is_known), ["session_id", "started_at"], "anti")
-            draft = self._summaries.stage(grown.unionByName(others))
-        latest_event = max(latest_event, self._summaries.notes.get("latest_event", latest_event))
-        notes = {"changed": changed, "latest_event": latest_event}
-        self._summaries.commit(draft, replace_partitions=changed, batch=batch, notes=notes)
+            rewritten = _by_last_day(grown.unionByName(others))
+            with cached(rewritten) if then else nullcontext():
+                draft = self._summaries.stage(rewritten, cluster=False)
+                self._summaries.commit(draft, replace_partitions=changed, batch=batch, notes=notes)
+                if then:
+                    then(rewritten, batch)
 
     def _products_at(self, homes: Iterable[str]) -> DataFrame:
         folders = [path for home in homes if files.exists(self._spark, path := f"{self._products}/home={home}")]
@@ -100,6 +122,11 @@ class SessionState:
         return self._spark.read.schema(stretches.PRODUCTS).option("basePath", self._products).parquet(*folders)
 
 
+def _by_last_day(summaries: DataFrame) -> DataFrame:
+    """One arrangement that suits both the state's partitions and a table that is partitioned by the last day alone."""
+    return clustered_by(summaries.withColumn("last_day", period_number("ended_at", DAY)), "last_day").drop("last_day")
+
+
 def _days(started_at: str, ended_at: str) -> Column:
     return F.concat_ws("_", period_number(started_at, DAY), period_number(ended_at, DAY))
 

@@ -127,13 +127,17 @@ def expire_sessions(
     expired = VersionedTable(spark, output, _EXPIRED_SESSIONS, partition_by="_last_day").declare()
 
     def update(events: DataFrame, batch: MicroBatch) -> None:
-        if not state.take_in(events, batch) or expired.has_applied(batch):
+        state.take_in(events, batch, then=write_expired)
+
+    def write_expired(rewritten: DataFrame, batch: MicroBatch) -> None:
+        if expired.has_applied(batch):
             return
         horizon = state.latest_event - micros(idle_limit)
         first, last = (time // micros(DAY) for time in (expired.notes.get("horizon", horizon), horizon))
         days = {day for day in state.last_days() if first <= day} | state.last_days(changed_only=True)
-        closed = state.ending_on({day for day in days if day <= last}).where(F.unix_micros("ended_at") < horizon)
-        draft = expired.stage(closed.withColumn("_last_day", period_number("ended_at", DAY)))
+        ended = state.ending_on({day for day in days if day <= last}, rewritten)
+        closed = ended.where(F.unix_micros("ended_at") < horizon)
+        draft = expired.stage(closed.withColumn("_last_day", period_number("ended_at", DAY)), cluster=False)
         expired.commit(draft, replace_partitions=days, batch=batch, notes={"horizon": horizon})
 
     events = read_stream(spark, source, SILVER_EVENTS)

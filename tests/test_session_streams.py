@@ -10,7 +10,7 @@ from cartsignal import schemas
 from cartsignal.functions.times import DAY
 from cartsignal.jobs.events import load_events
 from cartsignal.jobs.store import load_online_table
-from cartsignal.sources.tables import read_table
+from cartsignal.sources.tables import VersionedTable, read_table
 from cartsignal.streaming import sessions
 from cartsignal.streaming.ingestion import quarantined_records
 from cartsignal.streaming.session_state import SessionState
@@ -64,6 +64,13 @@ def track(spark, work, events):
     return tuples(sessions.online_sessions(spark, f"{work}/online"), *ONLINE_COLUMNS)
 
 
+def expire(spark, work, events):
+    if events is not None:
+        deliver(f"{work}/stream", schemas.SILVER_EVENTS, events)
+    sessions.expire_sessions(spark, f"{work}/stream", f"{work}/expired", f"{work}/checkpoint").awaitTermination()
+    return tuples(read_table(spark, f"{work}/expired"))
+
+
 @pytest.mark.parametrize("disorder_hours", [30, 10_000])
 def test_the_online_table_is_as_if_events_came_in_order(spark, work, disorder_hours):
     seen, touched = [], []
@@ -93,6 +100,31 @@ def test_stretches_expire_once_and_late_events_correct_them(spark, work, disorde
         assert tuples(state.ending_on(state.last_days())) == stretches
 
 
+def test_expiry_does_not_read_back_the_summaries_that_its_batch_wrote(spark, work, monkeypatch):
+    scanned, scan = [], VersionedTable.scan
+
+    def recording_scan(table, schema, by_write):
+        if table.path.endswith("/stretches"):
+            scanned.extend(name for names in by_write.values() for name in names)
+        return scan(table, schema, by_write)
+
+    monkeypatch.setattr(VersionedTable, "scan", recording_scan)
+    closed = ("closed", START, START, 0, 1, 0)
+    assert expire(spark, work, [event("closed", product="a"), event("idle", at(days=2))]) == [closed]
+    assert scanned == []
+    assert expire(spark, work, [event("open", at(days=9))]) == [closed, ("idle", at(days=2), at(days=2), 0, 0, 0)]
+    assert len(scanned) == 1
+
+
+def test_expiry_keeps_odd_rows_through_an_empty_and_a_replayed_batch(spark, work):
+    events = [event(kind="add_to_cart", product=product) for product in (None, "", " ", "a", "a")]
+    events += [event(None, product="a"), event("open", at(days=2))]
+    assert expire(spark, work, []) == []
+    with failing_commit(f"{work}/expired"), pytest.raises(StreamingQueryException):
+        expire(spark, work, events)
+    assert expire(spark, work, None) == [(None, START, START, 0, 0, 0), ("s", START, START, 0, 2, 5)]
+
+
 def test_a_batch_reads_only_the_days_in_its_reach_and_files_only_new_products(spark, work):
     closed = [event(f"day {day}", at(days=day), product="a") for day in (0, 5, 10)]
     endless = [event("endless", at(days=day), product=f"p{day}") for day in range(21)]
