Shuffle only ids for the product count in session_features_batch

Symptom: session_features shuffled 66 MB for 43 MB of events.
Evidence: Next to count_distinct, Spark kept the first time, the last time and the cart count per session and product, and carried them through both shuffles: 1,169,883 rows in 41 MB, then 836,864 rows in 25 MB.
Fix: Products are de-duplicated as bare pairs of ids, without null and empty ones. Times and cart counts go straight to the aggregate per session. A busy session stays spread over tasks, and nothing is broadcast.
Effect: at 1 GB of input CPU 155 -> 174 s, shuffle 0.71 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 490 -> 456 s, shuffle 4.48 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 188 -> 178 s, shuffle 0.62 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -25,10 +25,13 @@ def cart_events() -> Column:
 
 def session_features(events: DataFrame) -> DataFrame:
     """One row per session, stamped with the time of its last event."""
+    # Next to ``count_distinct``, the times and the cart count would be shuffled with every product of a session, twice.
+    products = events.where(viewed_product().isNotNull()).select("session_id", "product_id").distinct()
+    rows = events.select("session_id", "event_timestamp", "event_type").unionByName(products, allowMissingColumns=True)
     first, last = F.min("event_timestamp"), F.max("event_timestamp")
-    return events.groupBy("session_id").agg(
+    return rows.groupBy("session_id").agg(
         whole_seconds_between(first, last).alias("session_duration_seconds"),
-        F.count_distinct(viewed_product()).alias("distinct_products_viewed_count"),
+        F.count("product_id").alias("distinct_products_viewed_count"),
         cart_events().alias("add_to_cart_count"),
         last.alias("event_timestamp"),
     )

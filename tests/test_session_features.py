@@ -6,7 +6,7 @@ from cartsignal import schemas
 from cartsignal.functions.times import DAY
 from cartsignal.operators.labels import examples_from_events, label_events
 from cartsignal.operators.session_features import session_feature_history, session_features
-from tests.support import START, assert_same_rows, at, event, features_by_hand, frame, in_order, tuples
+from tests.support import START, assert_same_rows, at, event, features_by_hand, frame, in_order, shuffles, tuples
 
 
 @pytest.fixture
@@ -36,6 +36,31 @@ def test_products_count_once_on_any_event_type_unless_empty(spark):
     ]
 
 
+def test_products_are_shuffled_without_times_or_counts(spark, clickstream):
+    features = session_features(frame(spark, schemas.SILVER_EVENTS, clickstream))
+    columns, _ = max(shuffles(features), key=lambda shuffle: shuffle[1])
+    assert columns == ["session_id", "product_id"]
+
+
+def test_a_busy_session_and_repeated_rows_match_brute_force(spark, clickstream):
+    sessions = {e["session_id"]: [o for o in clickstream if o["session_id"] == e["session_id"]] for e in clickstream}
+    assert tuples(session_features(frame(spark, schemas.SILVER_EVENTS, clickstream))) == in_order(
+        (session, *features_by_hand(rows), max(e["event_timestamp"] for e in rows))
+        for session, rows in sessions.items()
+    )
+
+
+def test_sessions_without_an_id_a_time_or_a_product_keep_their_row(spark):
+    events = [event(None, product="a"), event(None, at(seconds=3), "add_to_cart", "b")] * 2
+    events += [event("no time", None, None, "a"), event("no product", product="")]
+    assert tuples(session_features(frame(spark, schemas.SILVER_EVENTS, events))) == [
+        (None, 3, 2, 2, at(seconds=3)),
+        ("no product", 0, 0, 0, START),
+        ("no time", None, 1, 0, None),
+    ]
+    assert tuples(session_features(frame(spark, schemas.SILVER_EVENTS, []))) == []
+
+
 def test_only_a_strictly_later_purchase_of_the_session_labels_an_event(spark):
     events = [event(time=at(seconds=second)) for second in (0, 0, 5, 9)] + [event("other")]
     events += [event(time=at(seconds=second), kind="purchase") for second in (5, 5, 9)]
