Keep the anchor sort of deduplicated_passages within its former memory

Symptom: With anchors grouped by a single column, the tasks that sort them took more memory at some partition sizes.
Evidence: Spark sorts on one numeric key with a radix sort, which can fill only half of its pointer array instead of two thirds, so the array doubles sooner.
Fix: Anchors are ordered by document within their key, which brings back the ordinary sort. The count still covers the whole group.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 529 -> 467 s, shuffle 3.82 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3404 -> 3222 s, shuffle 40.32 -> 27.08 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 12.32 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 0.6 GB of input CPU 322 -> 283 s, shuffle 1.31 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.55 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -87,7 +87,9 @@ def _repeated_anchors(texts: DataFrame, anchor: int, period: int) -> DataFrame:
             yield _places(chunk, text, np.where(times > 1, ~position, position), settled=nth > 0, key=hashes)
 
     anchors = texts.mapInArrow(hash_anchors, "doc_id long, key long, position int")
-    elsewhere = F.count("*").over(Window.partitionBy("key")) > 1
+    # Sorting by the key alone would make Spark use its radix sort, which reserves more memory per row.
+    in_order = Window.partitionBy("key").orderBy("doc_id")
+    elsewhere = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 1
     repeated = anchors.withColumn("elsewhere", elsewhere).where("position < 0 OR elsewhere")
     return _per_document(repeated.withColumn("position", F.greatest("position", F.bitwise_not("position"))))
 
