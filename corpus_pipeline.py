@@ -34,6 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later occurrences of 20-word passages and renew ``n_chars``. Documents that lose every word go."""
     rows = in_small_batches(docs).select("doc_id", "text", F.struct(*other_columns(docs)).alias("document"))
+    # The text inside ``document`` is replaced below, so this second copy need not be shuffled.
+    rows = rows.withColumn("document", F.col("document").withField("text", F.lit("")))
     cut = remove_repeated_passages(rows, window=20).where("n_removed = 0 OR n_removed < n_words")
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

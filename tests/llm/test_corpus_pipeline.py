@@ -3,7 +3,7 @@ import random
 import corpus_pipeline
 from cartsignal.llm.frames import stage
 from tests.llm.support import prose
-from tests.support import deliver, dicts, frame, tuples
+from tests.support import deliver, dicts, frame, shuffles, tuples
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score int, row int, n_words int"
 
@@ -37,6 +37,14 @@ def test_each_stage_removes_its_own_case_and_keeps_the_rest(spark, work):
     assert tuples(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id in expected[-1]]
 
 
+def test_cutting_passages_shuffles_one_copy_of_each_text(spark, work, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(1, "x" * 100_000, "aa", None, 100_000, 1, 2, 3), (2, None, None, "web", None, 1, 2, 3)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(deliver(work, COLUMNS, rows)), work)
+    assert 100_000 < sum(size for _, size in shuffles(cut, "dataSize")) < 110_000
+    assert tuples(cut) == rows
+
+
 def test_empty_tables_pass_through_every_stage(spark, work):
     deliver(f"{work}/documents.parquet", COLUMNS, [])
     deliver(f"{work}/benchmark.parquet", "item_id long, text string", [])

@@ -164,13 +164,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
-    """Compute the rows, and give the columns and the number of records of each shuffle that was written."""
+def shuffles(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[tuple[list[str], int]]:
+    """Compute the rows, and give the columns and one of Spark's metrics for each shuffle that was written."""
 
     def below(node):
         kind = node.getClass().getSimpleName()
         if kind == "ShuffleExchangeExec":
-            yield list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), node.metrics().apply(metric).value()
         if kind == "AdaptiveSparkPlanExec":
             yield from below(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
