@@ -68,7 +68,9 @@ def test_the_texts_are_shuffled_once(spark, work, configure, columns):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = spark.read.parquet(deliver(work, LABELLED, [(1, "a b c d", "en"), (2, "x a b c", None), (3, None, "de")]))
     cleaned = remove_repeated_passages(docs.select(*columns), 3)
-    assert sum("text" in shuffled for shuffled, _ in shuffles(cleaned)) == 1
+    shuffled = [name for names, _ in shuffles(cleaned) for name in names]
+    # The windows must be grouped in this very plan, or an earlier job would have shuffled the texts for them.
+    assert (shuffled.count("text"), shuffled.count("position")) == (1, 1)
     assert tuples(cleaned, "doc_id", "text") == [(1, "a b c d"), (2, "x "), (3, None)]
 
 
